@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platequant.config import DEFAULT_ASSAY, AssayConfig, RunStamp
+from platequant.config import DEFAULT_ASSAY, DEFAULT_STAMP, AssayConfig, RunStamp
 from platequant.functions.columns import named
 from platequant.functions.labels import format_run_time, low_droplets, outlier_label
 from platequant.functions.ratios import ratio_status
@@ -56,12 +56,12 @@ class Analysis(ABC):
         """The wells that were left out of pooling."""
         return self._well_table(self.flagged.rows().where("is_outlier")).drop("low_droplets")
 
-    def run_metadata(self, stamp: RunStamp) -> DataFrame:
+    def run_metadata(self, stamp: RunStamp = DEFAULT_STAMP) -> DataFrame:
         """One row per plate: the version, time and factor of this run, and the plate's control figures."""
         controls = control_background(tally_samples(self.flagged.rows()), self.config.control_name)
         run = named(
             version=F.lit(stamp.version or self.version),
-            run_time=format_run_time(stamp.run_time),
+            run_time=format_run_time(stamp.at_run_time().run_time),
             is_factor=F.lit(float(self.config.is_factor)),
         )
         return controls.select("plate_id", *run, *controls.columns[1:])

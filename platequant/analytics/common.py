@@ -11,7 +11,9 @@ from platequant.operators.channels import split_channels
 from platequant.schemas import ROW
 
 IS_USABLE = "status = 'OK' AND ref_sum > 0"
-IS_ON_GRID = r"well RLIKE r'^[A-H](0[1-9]|1[0-2])\z'"
+
+GRID = tuple(f"{row}{column:02d}" for row in "ABCDEFGH" for column in range(1, 13))
+IS_ON_GRID = f"well IN {GRID}"
 
 INSTRUMENT = ("instrument_id",)
 RUN_ORDER = ("run_at", "plate_id")

@@ -29,8 +29,9 @@ def position_effects(readings: DataFrame, plates: DataFrame, config: AssayConfig
 
     def with_plate_level(rows: DataFrame, grouping: Grouping) -> DataFrame:
         refs, _ = split_channels(rows, "either", config)
-        counted = refs.where(f"droplets IS NOT NULL AND {IS_ON_GRID}").select(*ROW, "well", "droplets").distinct()
-        return with_run(grouping.attach(counted, PLATE, level="avg(droplets)").where("level > 0"), plates)
+        counted = refs.where(f"droplets IS NOT NULL AND {IS_ON_GRID}").select(*ROW, "well", "droplets")
+        levelled = grouping.attach(grouping.distinct(counted), PLATE, level="avg(droplets)")
+        return with_run(levelled.where("level > 0"), plates)
 
     return (
         per_plate(readings, with_plate_level)
@@ -49,9 +50,9 @@ def position_effects(readings: DataFrame, plates: DataFrame, config: AssayConfig
 def approximate_quantiles(readings: DataFrame, plates: DataFrame, config: AssayConfig = DEFAULT_ASSAY) -> DataFrame:
     """Per instrument, the approximate 5th, 50th and 95th percentile of droplet counts and of both concentrations."""
 
-    def logged_once(rows: DataFrame, _: Grouping) -> DataFrame:
+    def logged_once(rows: DataFrame, grouping: Grouping) -> DataFrame:
         values = tag_channels(rows, "either", config).select(*ROW, "is_ref", "conc", "droplets")
-        return with_run(values.distinct(), plates)
+        return with_run(grouping.distinct(values), plates)
 
     sketches = [
         F.struct(

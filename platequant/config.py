@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime
 
 
@@ -40,7 +40,14 @@ DEFAULT_ASSAY = AssayConfig()
 
 @dataclass(frozen=True)
 class RunStamp:
-    """The version label and time printed on reports. Without a label, the method's own is used."""
+    """The version label and time printed on reports: by default the method's own label, and the time of writing."""
 
     version: str | None = None
-    run_time: datetime = field(default_factory=datetime.now)
+    run_time: datetime | None = None
+
+    def at_run_time(self) -> RunStamp:
+        """The stamp with its time fixed, so that several outputs show the same one."""
+        return RunStamp(self.version, self.run_time or datetime.now())
+
+
+DEFAULT_STAMP = RunStamp()

@@ -25,14 +25,19 @@ def parse_count(text: Expression) -> Column:
     return F.coalesce(as_column(text).try_cast("bigint"), F.when(number == F.rint(number), truncate_copies(number)))
 
 
+def plain_cell(value: Expression) -> Column:
+    """A whole number or a marker as text, empty for null."""
+    return F.coalesce(as_column(value).cast("string"), F.lit(""))
+
+
 def number_cell(number: Expression) -> Column:
-    """A number as text that reads back to the same value, empty for null.
+    """A double as text that reads back to the same value, empty for null.
 
     Spark would print a ratio rounded to four places as ``2.0E-4``; that decade is spelt out.
     """
-    text = as_column(number).cast("string")
-    spelt_out = F.regexp_replace(text, r"(\d)\.(\d*?)0*E-4$", "0.000$1$2")
-    return F.when(text.endswith("E-4"), spelt_out).otherwise(F.coalesce(text, F.lit("")))
+    number = as_column(number)
+    spelt_out = F.regexp_replace(number.cast("string"), r"(\d)\.(\d*?)0*E-4$", "0.000$1$2")
+    return F.when(F.abs(number).between(1e-4, 1e-3), spelt_out).otherwise(plain_cell(number))
 
 
 def text_cell(text: Expression) -> Column:
@@ -40,7 +45,7 @@ def text_cell(text: Expression) -> Column:
     text = as_column(text)
     quote = F.lit('"')
     quoted = F.concat(quote, F.replace(text, quote, F.lit('""')), quote)
-    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(F.coalesce(text, F.lit("")))
+    return F.when(text.rlike('[",\r\n]'), quoted).otherwise(plain_cell(text))
 
 
 def report_label(prefix: str, number: Expression) -> Column:

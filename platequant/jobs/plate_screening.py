@@ -10,7 +10,8 @@ from platequant.functions.columns import named
 from platequant.functions.ratios import finite
 from platequant.operators.channels import channel_of
 from platequant.plans.keys import KeySet
-from platequant.plans.plates import Plates
+from platequant.plans.plates import distinct_rows
+from platequant.plans.workspace import cached
 from platequant.schemas import WELL
 from platequant.sources.tables import write_table
 
@@ -19,8 +20,8 @@ _STATUS = """CASE WHEN n_hex = 0 OR n_hex != n_fam OR n_unpaired > 0 THEN 'REJEC
                   ELSE 'OK' END"""
 
 
-def _findings(counted: DataFrame, config: AssayConfig) -> DataFrame:
-    """Per plate, from its distinct readings and the ``count`` of each: what is wrong with it, and how badly."""
+def _findings(once: DataFrame, as_loaded: DataFrame, config: AssayConfig) -> DataFrame:
+    """Per plate, from its readings without and with their copies: what is wrong with it, and how badly."""
     channel = channel_of("either")
     facts = {
         "is_fam": channel.eqNullSafe(config.target_channel),
@@ -30,14 +31,13 @@ def _findings(counted: DataFrame, config: AssayConfig) -> DataFrame:
     }
     counts = {
         "n_rows": "count(*)",
-        "n_repeats": "sum(count - 1)",
         "n_fam": "count_if(is_fam)",
         "n_hex": "count_if(is_hex)",
         "n_other": "count_if(NOT (is_fam OR is_hex))",
         "n_unnamed": "count_if((is_fam OR is_hex) AND (well IS NULL OR sample IS NULL))",
         "n_bad_conc": "count_if((is_fam OR is_hex) AND (conc IS NULL OR conc < 0))",
     }
-    wells = counted.withColumns(facts).groupBy(*WELL).agg(*named(**counts, has_control="any(is_hex AND is_control)"))
+    wells = once.withColumns(facts).groupBy(*WELL).agg(*named(**counts, has_control="any(is_hex AND is_control)"))
     plates = wells.groupBy("plate_id").agg(
         *named(
             **{name: f"sum({name})" for name in counts},
@@ -45,7 +45,9 @@ def _findings(counted: DataFrame, config: AssayConfig) -> DataFrame:
             has_control="any(has_control)",
         )
     )
-    return plates.withColumn("status", F.expr(_STATUS))
+    return plates.join(as_loaded.groupBy("plate_id").count(), "plate_id").select(
+        "plate_id", "n_rows", *named(n_repeats="count - n_rows"), *plates.columns[2:], *named(status=_STATUS)
+    )
 
 
 def screen_plates(readings: DataFrame, folder: str, config: AssayConfig = DEFAULT_ASSAY) -> DataFrame:
@@ -54,11 +56,10 @@ def screen_plates(readings: DataFrame, folder: str, config: AssayConfig = DEFAUL
     A plate is rejected if its channels cannot be paired one to one. A missing control, foreign channels,
     missing names and impossible concentrations only give a warning.
     """
-    counted = Plates.of(readings).map(lambda rows, _: rows.groupBy(*readings.columns).count())
-    with counted.cached():
-        findings = write_table(_findings(counted.rows(), config), f"{folder}/findings")
+    once = distinct_rows(readings)
+    with cached(once):
+        findings = write_table(_findings(once, readings, config), f"{folder}/findings")
         rejected = KeySet(findings.where("status = 'REJECT'").select("plate_id"))
-        once = counted.rows().drop("count")
         write_table(rejected.keep(once), f"{folder}/quarantine")
         write_table(rejected.drop(once), f"{folder}/clean")
     return findings

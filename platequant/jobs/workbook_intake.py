@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platequant.config import DEFAULT_ASSAY
-from platequant.jobs.reading_store import ReadingStore
+from platequant.jobs.reading_store import ReadingStore, plates_in
 from platequant.plans.workspace import cached
 from platequant.sources.keyed_table import KeyedTable
 from platequant.sources.tables import write_table
@@ -37,13 +37,19 @@ def scan_folder(
         return write_table(workbook_readings(decoded), f"{output_folder}/readings")
 
 
-def load_folder(store: ReadingStore, input_folder: str, sheet: str = DEFAULT_ASSAY.sheet) -> DataFrame:
-    """Put a folder's plates into the store, each in place of all its earlier rows, and return the rejected files."""
+def load_folder(store: ReadingStore, input_folder: str) -> DataFrame:
+    """Put a folder's plates into the store, each in place of all its earlier rows, and return the rejected files.
+
+    If the store keeps a summary, those plates are analysed again.
+    """
     rejected = KeyedTable(
         store.spark, f"{store.folder}/rejected_files", "path string, status string, reason string", keys=["path"]
     )
-    decoded = decode_folder(store.spark, input_folder, sheet)
+    decoded = decode_folder(store.spark, input_folder, store.config.sheet)
+    readings = workbook_readings(decoded)
     with cached(decoded):
         rejected.replace(rejected_files(decoded), keys=decoded)
-        store.replace_plates(workbook_readings(decoded), origin="workbook")
+        store.replace_plates(readings, origin="workbook")
+        if store.summary.exists():
+            store.refresh_summary(plates_in(readings))
     return rejected.read()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platequant.analysis import METHODS, Analysis
-from platequant.config import DEFAULT_ASSAY, AssayConfig, RunStamp
+from platequant.config import DEFAULT_ASSAY, DEFAULT_STAMP, AssayConfig, RunStamp
 from platequant.functions.columns import named, timestamp_literal
 from platequant.operators.pooling import tally_samples
 from platequant.plans.workspace import cached
@@ -42,7 +42,7 @@ class ReportJob:
     output_folder: str
     method: str = "corrected"
     config: AssayConfig = DEFAULT_ASSAY
-    stamp: RunStamp | None = None
+    stamp: RunStamp = DEFAULT_STAMP
     files_per_wave: int = 5_000_000
 
     @property

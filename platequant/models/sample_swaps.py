@@ -19,23 +19,27 @@ def misfits(released: DataFrame, min_misfit: float = MIN_MISFIT) -> DataFrame:
     """Results that lie far outside the span of the patient's results just before and after them.
 
     ``observed`` is the log level and ``expected`` the mean of those neighbours. A relapse or a response
-    lasts, so it lies within the span and is no misfit.
+    lasts, so it lies within the span and is no misfit. A first or last result has only one neighbour, and
+    is not blamed if that neighbour is itself at odds with both of its own.
     """
     history = with_running(
         visits(released, "plate_id").withColumn("observed", F.expr(LOG_LEVEL)),
         PATIENT,
         VISIT_ORDER,
-        before=previous("observed"),
-        after=following("observed"),
+        before=previous("sample", "observed"),
+        after=following("sample", "observed"),
     )
     low, high = "least(before.observed, after.observed)", "greatest(before.observed, after.observed)"
-    return history.where(F.expr(f"greatest(observed - {high}, {low} - observed)") >= min_misfit).select(
-        "plate_id",
-        "sample",
-        "patient_id",
-        "observed",
-        *named(expected=f"({low} + {high}) / 2", n_neighbours="bigint(before IS NOT NULL) + bigint(after IS NOT NULL)"),
+    far = history.where(F.expr(f"greatest(observed - {high}, {low} - observed)") >= min_misfit)
+    facts = named(
+        expected=f"({low} + {high}) / 2",
+        n_neighbours="bigint(before IS NOT NULL) + bigint(after IS NOT NULL)",
+        neighbour="coalesce(before.sample, after.sample)",
     )
+    far = checkpoint(far.select("plate_id", "sample", "patient_id", "observed", *facts))
+    inner = far.where("n_neighbours = 2")
+    ends = far.where("n_neighbours = 1").join(inner.selectExpr("sample AS neighbour"), "neighbour", "left_anti")
+    return inner.unionByName(ends).drop("neighbour")
 
 
 def swap_suspects(
@@ -53,7 +57,7 @@ def swap_suspects(
     def cells_around(level: str) -> str:
         return f"explode(sequence({cell(level)} - 1, {cell(level)} + 1))"
 
-    candidates = checkpoint(misfits(released, min_misfit))
+    candidates = misfits(released, min_misfit)
     specimen = "struct(sample, patient_id, observed, expected, n_neighbours)"
     too_high = candidates.where("observed > expected").select(
         "plate_id", *named(high=specimen, upper_cell=cell("observed"), lower_cell=cell("expected"))

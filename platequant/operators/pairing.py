@@ -101,7 +101,7 @@ def pair_channels(
 def unpaired_readings(tagged: DataFrame, grouping: Grouping = WINDOWED) -> DataFrame:
     """The readings that pairing by well name leaves out, as ``UNNAMED``, ``READ_TWICE`` or ``NO_PARTNER``."""
     firsts = grouping.attach(
-        tagged.distinct(),
+        tagged,
         WELL,
         first_ref="min(IF(is_ref, row_no, NULL))",
         first_target="min(IF(is_ref, NULL, row_no))",
@@ -109,13 +109,13 @@ def unpaired_readings(tagged: DataFrame, grouping: Grouping = WINDOWED) -> DataF
     reason = """CASE WHEN well IS NULL THEN 'UNNAMED'
                      WHEN row_no > IF(is_ref, first_ref, first_target) THEN 'READ_TWICE'
                      WHEN first_ref IS NULL THEN 'NO_PARTNER' END"""
-    return firsts.select(*tagged.columns, *named(reason=reason)).where("reason IS NOT NULL")
+    return firsts.select(*tagged.columns, *named(reason=reason)).where("reason IS NOT NULL").distinct()
 
 
 def pair_both_ways(tagged: DataFrame, grouping: Grouping = WINDOWED) -> DataFrame:
     """``pair_by_position``, plus ``own_target_conc`` from the reading with the well's name and ``is_mispaired``."""
     own_target = "min_by(conc, IF(NOT is_ref AND well IS NOT NULL, row_no, NULL))"
-    wells = pair_by_position(grouping.attach(tagged.distinct(), WELL, own_target_conc=own_target), grouping)
+    wells = pair_by_position(grouping.attach(tagged, WELL, own_target_conc=own_target), grouping)
     return wells.withColumn("is_mispaired", F.expr("partner_row_no IS NULL OR partner_well IS DISTINCT FROM well"))
 
 

@@ -28,6 +28,9 @@ class Grouping(Protocol):
     def rank(self, rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
         """Number each group's rows from 1. Only copies may tie; they share a number and may be merged."""
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        """Keep one of the copies that share a ``plate_id`` and ``row_no``."""
+
 
 class Windowed:
     """For groups known to be small: plain windows, which need no shuffle once rows are partitioned by plate."""
@@ -42,6 +45,11 @@ class Windowed:
     def rank(self, rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
         return rows.withColumn(name, F.dense_rank().over(Window.partitionBy(*keys).orderBy(order)).cast("bigint"))
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        # Rows arrive nearly in sheet order, so sorting them is much cheaper than hashing all their columns.
+        row_before = F.lag("row_no").over(Window.partitionBy("plate_id").orderBy("row_no"))
+        return rows.withColumn("_before", row_before).where("_before IS DISTINCT FROM row_no").drop("_before")
+
 
 class Spread:
     """For groups of any size: partial aggregates, salted joins and sliced ranks. No task sees a whole group."""
@@ -59,17 +67,22 @@ class Spread:
     def rank(self, rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
         return with_running(rows.distinct(), keys, [order], **{name: place()})
 
+    def distinct(self, rows: DataFrame) -> DataFrame:
+        return rows.distinct()
+
     @staticmethod
     def _salted(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The rows with their group and a salt. Both sides of the join read them, so they are computed once."""
-        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS))
+        """The rows with their group and a salt. The checkpoint shows both sides of the join the same salts."""
+        salt = F.floor(F.rand(seed=0) * SALTS)
         return checkpoint(rows.withColumns({"_group": F.struct(*keys), "_salt": salt}))
 
     @staticmethod
     def _join_back(salted: DataFrame, groups: DataFrame) -> DataFrame:
         """Copy each group's row to the salts that its rows have, so small groups are hardly copied at all."""
-        copies = groups.withColumn("_salt", F.explode("_salts"))
-        return salted.join(copies, ["_group", "_salt"]).drop("_group", "_salt", "_salts")
+        # Group and salt form one key, so that Spark can never settle for partitioning by the group alone.
+        key = F.struct("_group", "_salt")
+        copies = groups.withColumn("_salt", F.explode("_salts")).withColumn("_key", key)
+        return salted.withColumn("_key", key).join(copies, "_key").drop("_key", "_group", "_salt", "_salts")
 
 
 WINDOWED: Grouping = Windowed()

@@ -59,4 +59,4 @@ def per_plate(rows: DataFrame, step: Step) -> DataFrame:
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """Drop copies, leaving each ordinary plate in one partition for a later join, aggregate or write."""
-    return Plates.of(rows).map(lambda part, _: part.distinct()).rows()
+    return per_plate(rows, lambda part, grouping: grouping.distinct(part))

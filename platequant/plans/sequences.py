@@ -96,21 +96,15 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
     """
     # The cuts come from a random sample, so they are fixed by a checkpoint before two plans rely on them.
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    n_slices = sliced.rdd.getNumPartitions()
     piece = ["_slice", *keys]
+    if n_slices > 1:
+        # Only the first and last group of a slice can cross a cut, so there are at most two carries per slice.
+        carries = F.broadcast(_carries(sliced, keys, order, columns))
+        mended = sliced.repartitionById(n_slices, "_slice").join(carries, piece, "left")
+    else:
+        mended = sliced.withColumns({f"_carry_{name}": F.lit(None) for name in columns})
 
-    sort_key = F.struct(*order)
-    summaries = sliced.groupBy(*piece).agg(
-        *named(**{name: column.summarise(column.value, sort_key) for name, column in columns.items()})
-    )
-    slices = Window.partitionBy(*keys).orderBy("_slice")
-    carries = summaries.select(
-        *piece,
-        *named(**{f"_carry_{name}": column.scan(as_column(name), slices) for name, column in columns.items()}),
-        F.count("*").over(_whole(slices)).alias("_n_slices"),
-    ).where("_n_slices > 1")
-
-    # Only the first and last group of a slice can cross a cut: at most two carries per shuffle partition.
-    mended = sliced.join(F.broadcast(carries), piece, "left")
     inside = Window.partitionBy(*piece).orderBy(*order)
     values = {
         name: column.combine(column.scan(column.value, inside), as_column(f"_carry_{name}"))
@@ -119,6 +113,18 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
     return mended.select(*rows.columns, *named(**values))
 
 
+def _carries(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    """For each slice of a group that has several, what the other slices contribute to each column."""
+    sort_key = F.struct(*order)
+    summaries = sliced.groupBy("_slice", *keys).agg(
+        *named(**{name: column.summarise(column.value, sort_key) for name, column in columns.items()})
+    )
+    slices = Window.partitionBy(*keys).orderBy("_slice")
+    carried = {f"_carry_{name}": column.scan(as_column(name), slices) for name, column in columns.items()}
+    n_slices = F.count("*").over(_whole(slices))
+    return summaries.select("_slice", *keys, *named(_n_slices=n_slices, **carried)).where("_n_slices > 1")
+
+
 def overlapping_blocks(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], overlap: int, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
@@ -128,9 +134,10 @@ def overlapping_blocks(
     at most ``overlap`` rows can then run per block, on no more than ``block_rows + overlap`` rows.
     """
     own_block = f"(place - 1) div {block_rows:d}"
-    last_block = f"(place - 1 + {overlap:d}) div {block_rows:d}"
+    last_block = f"(least(place + {overlap:d}, _n_rows) - 1) div {block_rows:d}"
     return (
-        with_running(rows, keys, order, place=place())
+        with_running(rows, keys, order, place=place(), _n_rows=group_total("1"))
         .selectExpr("*", f"explode(sequence({own_block}, {last_block})) AS block")
         .selectExpr("*", f"block > {own_block} AS is_lead_in")
+        .drop("_n_rows")
     )

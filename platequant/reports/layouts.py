@@ -13,9 +13,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platequant.config import AssayConfig
-from platequant.functions.text import number_cell, report_label, text_cell
+from platequant.functions.text import number_cell, plain_cell, report_label, text_cell
 
 SUMMARY, OUTLIERS, WELLS, FOOTER = range(4)
+HEADER_LINE = 2
 FIRST_DATA_LINE = 3
 
 # Fixed wording of both reports, which the laboratories' templates rely on.
@@ -46,6 +47,10 @@ class Layout(ABC):
     def summary_cells(self) -> list[Column]:
         """A summary row as text, in header order."""
 
+    @abstractmethod
+    def measured_cells(self) -> list[Column]:
+        """The four measured values of a well as text."""
+
     @abstractmethod
     def summary_title(self) -> Column:
         """The first record, from a plate's run metadata."""
@@ -54,6 +59,11 @@ class Layout(ABC):
     def footer(self) -> list[Column]:
         """The last records, from a plate's run metadata."""
 
+    def well_cells(self) -> list[Column]:
+        """A well as text, in header order. The outlier table prints all but the last cell."""
+        markers = map(plain_cell, ("droplets", "outlier_well", "low_droplets"))
+        return [text_cell("well"), text_cell("sample"), *self.measured_cells(), *markers]
+
     def well_header(self, config: AssayConfig) -> tuple[str, ...]:
         """The header of the table of all wells."""
         return (*self.outlier_header, LOW_DROPLETS_HEADER.format(limit=config.min_droplets))
@@ -81,9 +91,12 @@ class CorrectedLayout(Layout):
             number_cell("ref_sum"),
             not_determinable.otherwise(number_cell("corr_pct_ratio")),
             not_determinable.otherwise(number_cell("corr_pct_is")),
-            number_cell("droplets_sum"),
+            plain_cell("droplets_sum"),
         ]
 
+    def measured_cells(self) -> list[Column]:
+        return [number_cell("target_conc"), number_cell("ref_conc"), number_cell("pct_ratio"), number_cell("pct_is")]
+
     def summary_title(self) -> Column:
         return record(SUMMARY_TITLE, "", "", number_cell("background_reported"), "", "", number_cell("is_factor"))
 
@@ -107,15 +120,18 @@ class UncorrectedLayout(Layout):
     def summary_cells(self) -> list[Column]:
         no_ratio = F.when(F.expr("status = 'ND'"), "inf").when(F.expr("status = 'UNDEFINED'"), "nan")
         return [
-            number_cell("sample_no"),
+            plain_cell("sample_no"),
             text_cell("sample"),
-            number_cell("target_copies"),
-            number_cell("ref_copies"),
+            plain_cell("target_copies"),
+            plain_cell("ref_copies"),
             no_ratio.otherwise(number_cell("ratio")),
             no_ratio.otherwise(number_cell("pct_ratio")),
-            number_cell("droplets_sum"),
+            plain_cell("droplets_sum"),
         ]
 
+    def measured_cells(self) -> list[Column]:
+        return [plain_cell("target_copies"), plain_cell("ref_copies"), number_cell("ratio"), number_cell("pct_ratio")]
+
     def summary_title(self) -> Column:
         return record(SUMMARY_TITLE)
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from platequant.config import DEFAULT_ASSAY
 from platequant.functions.columns import Expression, as_column, named
 from platequant.reports import layouts
-from platequant.reports.layouts import FIRST_DATA_LINE, FOOTER, LAYOUTS, OUTLIERS, SUMMARY
+from platequant.reports.layouts import FIRST_DATA_LINE, FOOTER, HEADER_LINE, LAYOUTS, OUTLIERS, SUMMARY
 from platequant.reports.names import plate_of
 from platequant.sources.files import STAGED_FILE, column_values, list_files, share_out, spark_schema
 from platequant.sources.paths import open_folder, qualified
@@ -107,7 +107,7 @@ def read_records(spark: SparkSession, *folders: str) -> DataFrame:
 def _printed_number(cell: Expression, kind: str = "double") -> Column:
     """The finite number in a cell. Markers such as ``.`` are ruled out first, since a failing cast is slow."""
     cell = as_column(cell)
-    return F.when(cell.rlike(r"^-?\d"), cell.try_cast(kind))
+    return F.when(F.substring(cell, -1, 1).between("0", "9"), cell.try_cast(kind))
 
 
 def report_cells(records: DataFrame) -> DataFrame:
@@ -116,7 +116,7 @@ def report_cells(records: DataFrame) -> DataFrame:
     A name stays text even if it is all digits. The footer's background line gives both its label and its figure.
     """
     cells = records.selectExpr("*", "posexplode(cells) AS (offset, cell)").where("cell != ''")
-    is_name = F.expr(f"part = {FOOTER} OR offset = 1 OR (offset = 0 AND part != {SUMMARY})")
+    is_name = F.expr(f"part = {FOOTER} OR line_no = {HEADER_LINE} OR offset = 1 OR (offset = 0 AND part != {SUMMARY})")
     is_background = F.expr(f"layout = 'corrected' AND part = {FOOTER} AND line_no = 4")
     label_length = len(layouts.BACKGROUND_LABEL)
     figure = F.when(is_background, F.expr(f"substr(cell, {label_length + 1})")).when(~is_name, F.col("cell"))

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platequant.analysis import Analysis
-from platequant.config import AssayConfig, RunStamp
+from platequant.config import DEFAULT_STAMP, AssayConfig, RunStamp
 from platequant.functions.columns import named
-from platequant.functions.text import number_cell, text_cell
 from platequant.reports import layouts
 from platequant.reports.layouts import LAYOUTS, OUTLIERS, SUMMARY, WELLS, Layout, record
 from platequant.reports.names import report_path
@@ -43,16 +42,13 @@ def _data_lines(table: DataFrame, part: int, order: str, cells: Iterable[Column]
 def report_lines(analysis: Analysis, stamp: RunStamp) -> DataFrame:
     """The text of all reports. Ordered by ``part`` and ``line_no``, a plate's rows are the lines of its file."""
     layout = LAYOUTS[analysis.method]
-    well_cells = [
-        text_cell(name) if kind == "string" else number_cell(name)
-        for name, kind in analysis.wells.drop("plate_id", "row_no").dtypes
-    ]
+    well_cells = layout.well_cells()
     return reduce(
         DataFrame.unionByName,
         [
             _fixed_text(analysis.run_metadata(stamp), layout, analysis.config),
             _data_lines(analysis.summary, SUMMARY, layout.summary_order, layout.summary_cells()),
-            _data_lines(analysis.outliers, OUTLIERS, "row_no", well_cells[: len(layout.outlier_header)]),
+            _data_lines(analysis.outliers, OUTLIERS, "row_no", well_cells[:-1]),
             _data_lines(analysis.wells, WELLS, "row_no", well_cells),
         ],
     )
@@ -76,13 +72,13 @@ def _deliver(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Reco
     yield pa.record_batch({"n_reports": [n_reports]})
 
 
-def write_reports(analysis: Analysis, folder: str, stamp: RunStamp | None = None) -> int:
+def write_reports(analysis: Analysis, folder: str, stamp: RunStamp = DEFAULT_STAMP) -> int:
     """Deliver one report per plate with a well to ``<folder>/<plate_id>.csv``, and return how many.
 
     A plate's earlier report is replaced in one step. Reports of other plates are left alone.
     """
     with analysis.flagged.cached():
-        lines = report_lines(analysis, stamp or RunStamp())
+        lines = report_lines(analysis, stamp)
         ordered = lines.repartition("plate_id").sortWithinPartitions("plate_id", "part", "line_no")
         deliver = partial(_deliver, qualified(lines.sparkSession, folder))
         counts = ordered.select("plate_id", "text").mapInArrow(deliver, "n_reports bigint")

@@ -13,8 +13,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Rows partitioned by plate can be joined on plate and sample without moving again.
-    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     # Recording a Python call site for every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

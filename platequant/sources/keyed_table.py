@@ -56,8 +56,9 @@ class KeyedTable:
         if changes:
             changed = self._read(_CHANGES, changes)
             newest = changed.groupBy(*self.keys).agg(F.max("revision").alias("revision"))
-            replacements = changed.where("NOT is_marker").join(newest, [*self.keys, "revision"], "left_semi")
-            rows = rows.join(newest, list(self.keys), "left_anti").unionByName(replacements)
+            if len(changes) > 1:
+                changed = changed.join(newest, [*self.keys, "revision"], "left_semi")
+            rows = rows.join(newest, list(self.keys), "left_anti").unionByName(changed.where("NOT is_marker"))
         return rows.select(*column_names(self.schema))
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -8,15 +8,23 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Sequence
+from typing import IO
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element, ParseError
 
 # What the zip and XML readers raise on a file that is cut short, encrypted or otherwise not a workbook.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
+_DAMAGE = (zipfile.BadZipFile, zlib.error, ParseError, EOFError, LookupError, OSError, RuntimeError, ValueError)
 
 # The format writes characters that XML cannot hold, such as a carriage return, as _x000D_.
 _ESCAPE = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 _BOOLEANS = {"0": "FALSE", "1": "TRUE"}
 
+# Element names, in the namespaces of the transitional and the strict form of the format.
+_NAMESPACES = ("http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://purl.oclc.org/ooxml/spreadsheetml/main")
+_ROW, _VALUE, _INLINE_STRING, _TEXT, _PIECE = (
+    {name, *(f"{{{namespace}}}{name}" for namespace in _NAMESPACES)} for name in ("row", "v", "is", "t", "r")
+)
+
 
 class UnreadableWorkbook(Exception):
     """The content is not an intact workbook."""
@@ -54,7 +62,7 @@ def _find_sheet(archive: zipfile.ZipFile, sheet: str) -> tuple[str, list[str]]:
     ]
     for entry in ElementTree.fromstring(archive.read(book)).iterfind("{*}sheets/{*}sheet"):
         if entry.get("name") == sheet:
-            link_id = {_local_name(key): value for key, value in entry.items()}["id"]
+            link_id = {key.rpartition("}")[2]: value for key, value in entry.items()}["id"]
             return {name: part for name, _, part in links}[link_id], strings
     raise MissingSheet(f"no sheet named {sheet!r}")
 
@@ -67,50 +75,57 @@ def _relationships(archive: zipfile.ZipFile, part: str) -> Iterator[tuple[str, s
         yield link.attrib["Id"], posixpath.basename(link.attrib["Type"]), target
 
 
-def _sheet_rows(stream: io.IOBase) -> Iterator[tuple[int, dict[int, ElementTree.Element]]]:
-    """Each row's number and its cells by column. A row or cell without a position follows the one before."""
+def _sheet_rows(stream: IO[bytes]) -> Iterator[tuple[int, dict[str, Element]]]:
+    """Each row's number and its cells by column letters. A row or cell without a position follows the one before."""
     row_no = 0
     for _, row in ElementTree.iterparse(stream):
-        if _local_name(row.tag) != "row":
+        if row.tag not in _ROW:
             continue
         row_no = int(row.get("r", row_no + 1))
-        cells, column = {}, 0
+        if not 0 < row_no < 2**63:
+            raise ValueError(f"impossible row number {row_no}")
+        cells, column = {}, ""
         for cell in row:
-            position = cell.get("r")
-            column = _column_number(position.rstrip("0123456789")) if position else column + 1
+            column = cell.get("r", "").rstrip("0123456789") or _column_after(column)
             cells[column] = cell
         yield row_no, cells
         row.clear()
 
 
-def _select(rows: Iterator[tuple[int, dict]], strings: list[str], headers: Sequence[str]) -> tuple[set[str], list[tuple]]:
-    columns: dict[str | None, int] = {}
-    selected = []
+def _column_after(letters: str) -> str:
+    if not letters:
+        return "A"
+    return _column_after(letters[:-1]) + "A" if letters[-1] == "Z" else letters[:-1] + chr(ord(letters[-1]) + 1)
+
+
+def _select(
+    rows: Iterator[tuple[int, dict[str, Element]]], strings: list[str], headers: Sequence[str]
+) -> tuple[set[str], list[tuple]]:
+    columns: dict[str | None, str] = {}
+    wanted, selected = [], []
     for row_no, cells in rows:
         if row_no == 1:
-            for column in sorted(cells):
+            for column in sorted(cells, key=lambda letters: (len(letters), letters)):
                 columns.setdefault(_cell_text(cells[column], strings), column)
+            wanted = [columns.get(header) for header in headers]
             continue
-        values = [_cell_text(cells.get(columns.get(header)), strings) for header in headers]
+        values = [_cell_text(cells[column], strings) if column in cells else None for column in wanted]
         if any(values):
             selected.append((row_no, *values))
     return set(headers) & set(columns), selected
 
 
-def _cell_text(cell: ElementTree.Element | None, strings: list[str]) -> str | None:
-    if cell is None:
-        return None
-    kind = cell.get("t", "n")
+def _cell_text(cell: Element, strings: list[str]) -> str | None:
     for child in cell:
-        name = _local_name(child.tag)
-        if name == "is":
-            return _rich_text(child) or None
-        if name == "v" and child.text:
+        if child.tag in _VALUE and (stored := child.text):
+            kind = cell.get("t", "n")
             if kind == "s":
-                return strings[int(child.text)] or None
+                return strings[int(stored)] or None
             if kind == "n":
-                return _number_text(child.text)
-            return _BOOLEANS.get(child.text, child.text) if kind == "b" else _unescape(child.text)
+                return _number_text(stored)
+            return _BOOLEANS.get(stored, stored) if kind == "b" else _unescape(stored)
+        if child.tag in _INLINE_STRING:
+            return _rich_text(child) or None
     return None
 
 
@@ -125,28 +140,16 @@ def _number_text(stored: str) -> str:
     return str(int(number)) if number.is_integer() else stored
 
 
-def _rich_text(item: ElementTree.Element) -> str:
+def _rich_text(item: Element) -> str:
     """A string that is stored whole or in formatted pieces, without its phonetic hints."""
-    pieces = []
+    text = ""
     for child in item:
-        name = _local_name(child.tag)
-        if name == "t":
-            pieces.append(_unescape(child.text or ""))
-        elif name == "r":
-            pieces.append(_rich_text(child))
-    return "".join(pieces)
+        if child.tag in _TEXT:
+            text += _unescape(child.text or "")
+        elif child.tag in _PIECE:
+            text += _rich_text(child)
+    return text
 
 
 def _unescape(text: str) -> str:
     return _ESCAPE.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
-
-
-def _local_name(tag: str) -> str:
-    return tag.rpartition("}")[2]
-
-
-def _column_number(letters: str) -> int:
-    number = 0
-    for letter in letters:
-        number = number * 26 + ord(letter) - ord("A") + 1
-    return number
