@@ -18,7 +18,7 @@ from platequant.operators.channels import ChannelSource
 from platequant.operators.correction import control_background, correct_background
 from platequant.operators.outliers import flag_outliers
 from platequant.operators.pairing import Pairing, pair_channels
-from platequant.operators.pooling import number_samples, pool_samples, pooled_ratio, tally_samples
+from platequant.operators.pooling import number_samples, pool_samples, pooled_ratio
 from platequant.plans.grouping import Grouping
 from platequant.plans.plates import Plates
 from platequant.schemas import CORRECTED_SUMMARY, UNCORRECTED_SUMMARY, column_names
@@ -58,7 +58,7 @@ class Analysis(ABC):
 
     def run_metadata(self, stamp: RunStamp = DEFAULT_STAMP) -> DataFrame:
         """One row per plate: the version, time and factor of this run, and the plate's control figures."""
-        controls = control_background(tally_samples(self.flagged.rows()), self.config.control_name)
+        controls = control_background(self.flagged.rows(), self.config.control_name)
         run = named(
             version=F.lit(stamp.version or self.version),
             run_time=format_run_time(stamp.at_run_time().run_time),

@@ -21,7 +21,7 @@ from platequant.functions.columns import named
 from platequant.operators.channels import split_channels
 from platequant.plans.grouping import Grouping
 from platequant.plans.plates import per_plate
-from platequant.plans.sequences import BLOCK_ROWS, group_total, overlapping_blocks, total_before, with_running
+from platequant.plans.sequences import group_total, overlapping_blocks, total_before, with_running
 from platequant.schemas import WELL
 
 PRIOR_PLATES = 20
@@ -62,7 +62,7 @@ def control_chart(
     )
 
 
-def smoothed_backgrounds(runs: DataFrame, weight: float = SMOOTHING_WEIGHT, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def smoothed_backgrounds(runs: DataFrame, weight: float = SMOOTHING_WEIGHT) -> DataFrame:
     """Per instrument, the exponentially smoothed ``background`` of its plates in run order: its last and peak value.
 
     The recurrence is sequential, but it forgets: after enough plates the share of the starting value is below
@@ -74,12 +74,12 @@ def smoothed_backgrounds(runs: DataFrame, weight: float = SMOOTHING_WEIGHT, bloc
 
     def step(state: Column, run: Column) -> Column:
         smoothed = F.coalesce(weight * run.background + (1 - weight) * state.smoothed, run.background)
-        return F.struct(smoothed.alias("smoothed"), F.when(~run.is_lead_in, F.greatest(state.peak, smoothed)).alias("peak"))
+        return F.struct(*named(smoothed=smoothed, peak=F.when(~run.is_lead_in, F.greatest(state.peak, smoothed))))
 
     in_order = F.expr("sort_array(collect_list(struct(place, background, is_lead_in)))")
     start = F.expr("named_struct('smoothed', double(NULL), 'peak', double(NULL))")
     return (
-        overlapping_blocks(runs, INSTRUMENT, RUN_ORDER, overlap=memory, block_rows=block_rows)
+        overlapping_blocks(runs, INSTRUMENT, RUN_ORDER, overlap=memory)
         .groupBy(*INSTRUMENT, "block")
         .agg(*named(last="max(struct(place, plate_id, background))", state=F.aggregate(in_order, start, step)))
         .groupBy(*INSTRUMENT)
@@ -96,7 +96,10 @@ def smoothed_backgrounds(runs: DataFrame, weight: float = SMOOTHING_WEIGHT, bloc
 
 
 def episodes(readings: DataFrame, plates: DataFrame, config: AssayConfig = DEFAULT_ASSAY) -> DataFrame:
-    """Unbroken runs of two or more plates on one instrument whose blanks show target. Plates without blanks are skipped."""
+    """Unbroken runs of two or more plates on one instrument whose blanks show target.
+
+    A plate without blanks is skipped and breaks no run.
+    """
     levels = target_readings_of(readings, config.blank_name, config).groupBy("plate_id").agg(*named(level="max(conc)"))
     # The plates of one episode have the same number of clean plates before them.
     clean = "int(level <= 0)"

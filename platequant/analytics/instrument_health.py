@@ -64,11 +64,12 @@ def approximate_quantiles(readings: DataFrame, plates: DataFrame, config: AssayC
         )
         for name, value in _MEASURES.items()
     ]
+    levels = named(p05="quantiles[0]", p50="quantiles[1]", p95="quantiles[2]")
     return (
         per_plate(readings, logged_once)
         .groupBy("instrument_id")
         .agg(F.array(*sketches).alias("measures"))
         .selectExpr("instrument_id", "inline(measures)")
         .where("n_values > 0")
-        .select("instrument_id", "measure", "n_values", *named(p05="quantiles[0]", p50="quantiles[1]", p95="quantiles[2]"))
+        .select("instrument_id", "measure", "n_values", *levels)
     )

@@ -14,7 +14,7 @@ from platequant.functions.columns import named
 from platequant.operators.outliers import is_outlier, replicate_stats
 from platequant.plans.grouping import Grouping
 from platequant.plans.plates import Plates
-from platequant.plans.workspace import checkpoint
+from platequant.plans.workspace import loop_state
 from platequant.schemas import ROW, SAMPLE
 
 SWEEP_WIDTHS = (1.75, 2.0, 2.25, 2.5, 3.0)
@@ -23,7 +23,7 @@ SWEEP_WIDTHS = (1.75, 2.0, 2.25, 2.5, 3.0)
 MAD_TO_Z = 0.6745
 MAX_ROBUST_Z = 3.5
 
-_TESTS_PER_CHECKPOINT = 3
+_TESTS_PER_PASS = 3
 
 
 def threshold_sweep(wells: Plates, widths: Sequence[float] = SWEEP_WIDTHS) -> DataFrame:
@@ -85,9 +85,9 @@ def repeated_removal(wells: Plates, k: float = DEFAULT_ASSAY.outlier_sds) -> Dat
         settled = []
         for number in count(1):
             active = test(active, grouping, number)
-            if number % _TESTS_PER_CHECKPOINT:
+            if number % _TESTS_PER_PASS:
                 continue
-            tested = checkpoint(grouping.attach(active, SAMPLE, goes_on=f"any(removed_in_round <=> {number})"))
+            tested = loop_state(grouping.attach(active, SAMPLE, goes_on=f"any(removed_in_round <=> {number})"))
             settled.append(tested.where("NOT goes_on").drop("goes_on"))
             active = tested.where("goes_on")
             if active.isEmpty():

@@ -14,6 +14,7 @@ from platequant.functions.columns import Expression, as_column, named
 from platequant.functions.labels import month_label
 from platequant.operators.pooling import tally_samples
 from platequant.plans.sequences import previous, with_running
+from platequant.plans.workspace import checkpoint
 from platequant.schemas import SAMPLE
 
 # Molecular response levels, each with the highest percent on the International Scale that still reaches it.
@@ -55,7 +56,7 @@ def released_results(summary: DataFrame, specimens: DataFrame, plates: DataFrame
 def rerun_agreement(summary: DataFrame, specimens: DataFrame, plates: DataFrame) -> DataFrame:
     """Each later result of a registered specimen beside the one before it."""
     registered = _with_run_time(usable_results(summary), plates).join(specimens, "sample", "left_semi")
-    results = registered.selectExpr("sample", *RUN_ORDER, "corr_pct_is AS pct_is")
+    results = checkpoint(registered.selectExpr("sample", *RUN_ORDER, "corr_pct_is AS pct_is"))
     return (
         with_running(results, ["sample"], RUN_ORDER, before=previous("plate_id", "pct_is"))
         .where("before IS NOT NULL")

@@ -89,7 +89,8 @@ def _analyze(spark: SparkSession, args: Namespace) -> None:
 
 def _screen(spark: SparkSession, args: Namespace) -> None:
     """Sort stored plates into clean and quarantined ones."""
-    screen_plates(read_table(spark, args.tables, "readings"), args.output, _config(args)).groupBy("status").count().show()
+    findings = screen_plates(read_table(spark, args.tables, "readings"), args.output, _config(args))
+    findings.groupBy("status").count().show()
 
 
 def _seed(spark: SparkSession, args: Namespace) -> None:
@@ -110,6 +111,11 @@ def _amend(spark: SparkSession, args: Namespace) -> None:
     write_table(store.amend(read_table(spark, args.tables, "reading_changes")), args.output)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a reading store whole, so that reads no longer merge its changes."""
+    ReadingStore(spark, args.store).compact()
+
+
 def _backfill(spark: SparkSession, args: Namespace) -> None:
     """Analyse old and current exports into a results table split by month."""
     backfill(*read_tables(spark, args.tables, "readings", "plates"), args.output, args.months, _config(args))
@@ -163,10 +169,11 @@ def _parser() -> ArgumentParser:
     command("seed", _seed, ["tables", "store"], assay)
     command("load", _load, ["exports", "store"], assay)
     command("amend", _amend, ["tables", "store", "output"], assay)
+    command("compact", _compact, ["store"])
     command("backfill", _backfill, ["tables", "output"], assay).add_argument(
         "--months", nargs=2, metavar=("FIRST", "LAST"), help="such as 2024-01 2024-06; default: all"
     )
-    command("import-reports", _import_reports, ["output"]).add_argument("archives", nargs="+", help="folders of reports")
+    command("import-reports", _import_reports, ["output"]).add_argument("archives", nargs="+", help="report folders")
     query = command("query", _query, ["tables"])
     query.add_argument("name", choices=sorted(_QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")

@@ -9,6 +9,7 @@ from platequant.analysis import analyze_corrected
 from platequant.config import DEFAULT_ASSAY, AssayConfig
 from platequant.functions.columns import named
 from platequant.functions.labels import month_label
+from platequant.plans.workspace import checkpoint
 from platequant.sources.keyed_table import KeyedTable
 
 UNKNOWN_MONTH = "unknown"
@@ -54,7 +55,7 @@ def backfill(
 
 def _results(readings: DataFrame, logged: DataFrame, config: AssayConfig) -> DataFrame:
     forms = readings.groupBy("plate_id").agg(*named(export_form="IF(count(dye) = 0, 'old', 'current')"))
-    plates = forms.join(logged, "plate_id", "left").fillna({"run_month": UNKNOWN_MONTH})
+    plates = checkpoint(forms.join(logged, "plate_id", "left").fillna({"run_month": UNKNOWN_MONTH}))
     results = analyze_corrected(readings, config, by="either").summary.join(plates, "plate_id")
     # Unlike a repartition, a rebalance gathers small months into few files and still splits a large one.
     return results.hint("rebalance", "run_month")

@@ -21,6 +21,9 @@ from platequant.plans.workspace import checkpoint
 from platequant.schemas import CORRECTED_SUMMARY, READING_COLUMNS, SAMPLE, SHEET_ROW, TABLES
 from platequant.sources.keyed_table import KeyedTable
 
+BUCKETS_SETTING = "spark.platequant.storeBuckets"
+DEFAULT_BUCKETS = 8
+
 # A deleted row stays behind with the time of its deletion, so that an older edit that arrives late cannot revive it.
 _STORED_ROW = f"{SHEET_ROW}, origin string, changed_at timestamp_ntz, change_id bigint, is_deleted boolean"
 
@@ -51,7 +54,8 @@ class ReadingStore:
     @property
     def rows(self) -> KeyedTable:
         """The last version of every sheet row, deleted ones included."""
-        return KeyedTable(self.spark, f"{self.folder}/readings", _STORED_ROW)
+        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+        return KeyedTable(self.spark, f"{self.folder}/readings", _STORED_ROW, buckets=buckets)
 
     @property
     def summary(self) -> KeyedTable:
@@ -63,9 +67,9 @@ class ReadingStore:
         """The changes that were not applied because their ``op`` is unknown."""
         return KeyedTable(self.spark, f"{self.folder}/quarantined_changes", TABLES["reading_changes"], ["change_id"])
 
-    def readings(self) -> DataFrame:
-        """The current readings, each once, with their ``origin`` and the edit that last set them."""
-        return self.rows.read().where("NOT is_deleted").drop("is_deleted")
+    def readings(self, plates: KeySet | None = None) -> DataFrame:
+        """The current readings of all or some plates, with their ``origin`` and the edit that last set them."""
+        return self.rows.read(plates).where("NOT is_deleted").drop("is_deleted")
 
     def seed(self, readings: DataFrame) -> None:
         """Fill a new store. One that already has rows is left as it is."""
@@ -94,7 +98,7 @@ class ReadingStore:
         if plates is None or not self.summary.exists():
             self.summary.overwrite(analyze_corrected(self.readings(), self.config).summary)
         elif not plates.is_empty:
-            self.summary.replace(analyze_corrected(plates.keep(self.readings()), self.config).summary, plates.frame)
+            self.summary.replace(analyze_corrected(self.readings(plates), self.config).summary, plates.frame)
 
     def amend(self, changes: DataFrame) -> DataFrame:
         """Apply edits, refresh the touched plates, and list all their results, old beside new, for reissue."""
@@ -102,14 +106,22 @@ class ReadingStore:
         touched = self.apply_changes(changes)
         self.refresh_summary(touched)
         old = touched.keep(before).selectExpr(*SAMPLE, "status AS old_status", "corr_pct_is AS old_pct_is")
-        new = touched.keep(self.summary.read()).selectExpr(*SAMPLE, "status AS new_status", "corr_pct_is AS new_pct_is")
-        action = "CASE WHEN old_status IS NULL THEN 'ADDED' WHEN new_status IS NULL THEN 'REMOVED' ELSE 'RECOMPUTED' END"
+        new = self.summary.read(touched).selectExpr(*SAMPLE, "status AS new_status", "corr_pct_is AS new_pct_is")
+        action = """CASE WHEN old_status IS NULL THEN 'ADDED'
+                         WHEN new_status IS NULL THEN 'REMOVED'
+                         ELSE 'RECOMPUTED' END"""
         return old.join(new, list(SAMPLE), "full").select(
             *SAMPLE, *named(action=action), "old_status", "old_pct_is", "new_status", "new_pct_is"
         )
 
+    def compact(self) -> None:
+        """Rewrite readings and summary whole. Worth doing once the changes are a good part of the store."""
+        for table in (self.rows, self.summary):
+            if table.exists():
+                table.compact()
+
     def _merge(self, versions: DataFrame) -> KeySet:
         touched = plates_in(versions)
         if not touched.is_empty:
-            self.rows.replace(latest_versions(touched.keep(self.rows.read()).unionByName(versions)))
+            self.rows.replace(latest_versions(self.rows.read(touched).unionByName(versions)))
         return touched

@@ -17,6 +17,7 @@ from platequant.plans.workspace import cached
 from platequant.reports.writer import write_reports
 from platequant.sources.files import list_files, read_files
 from platequant.sources.keyed_table import KeyedTable
+from platequant.sources.paths import make_folder
 from platequant.sources.workbooks import decode_workbooks, workbook_readings
 
 PROGRESS = (
@@ -63,12 +64,15 @@ class ReportJob:
         """Handle every file of the input folder, replacing earlier reports, and return how many there were."""
         return self._in_waves(list_files(self.spark, self.input_folder))
 
-    def resume(self, modified_before: datetime | None = None) -> int:
-        """Handle the unfinished files, or only those saved before a time in UTC, and return how many there were."""
+    def resume(self, modified_before: datetime | None = None, run_no: int | None = None) -> int:
+        """Handle the unfinished files, or only those saved before a time in UTC, and return how many there were.
+
+        They are recorded under ``run_no``, by default one more than the last run that finished any file.
+        """
         listing = self.unfinished_files()
         if modified_before is not None:
             listing = listing.where(F.col("modified_at") < timestamp_literal(modified_before))
-        return self._in_waves(listing)
+        return self._in_waves(listing, run_no)
 
     def unfinished_files(self) -> DataFrame:
         """The listing of the input files that have no record of progress."""
@@ -86,10 +90,12 @@ class ReportJob:
                     results.replace(analysis.summary.join(decoded.select("plate_id", "modified_at"), "plate_id"))
                 self.progress.replace(_outcomes(decoded, analysis, run_no))
 
-    def _in_waves(self, listing: DataFrame) -> int:
+    def _in_waves(self, listing: DataFrame, run_no: int | None = None) -> int:
+        make_folder(self.spark, self.reports_folder)
         n_files = listing.count()
         n_waves = math.ceil(n_files / self.files_per_wave)
-        run_no = 1 + (self.progress.read().agg(F.max("run_no")).first()[0] or 0)
+        if run_no is None:
+            run_no = 1 + (self.progress.read().agg(F.max("run_no")).first()[0] or 0)
         for wave in range(n_waves):
             self.deliver(listing.where(F.pmod(F.xxhash64("path"), F.lit(n_waves)) == wave), run_no)
         return n_files

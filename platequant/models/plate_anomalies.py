@@ -67,7 +67,12 @@ def anomaly_scores(readings: DataFrame, plates: DataFrame, config: AssayConfig =
         traits.join(usual, keys)
         .withColumn("z", F.expr("value - usual_value") / spread)
         .groupBy("plate_id", *INSTRUMENT, "run_at")
-        .agg(*named(anomaly_score="round(sqrt(sum(z * z)), 6)", main="max(struct(abs(z), trait, z, value, usual_value))"))
+        .agg(
+            *named(
+                anomaly_score="round(sqrt(sum(z * z)), 6)",
+                main="max(struct(abs(z), trait, z, value, usual_value))",
+            )
+        )
         .withColumn("descending", -F.col("anomaly_score"))
     )
     return with_running(scores, INSTRUMENT, ["descending", "plate_id"], place=place()).selectExpr(

@@ -10,17 +10,18 @@ from platequant.functions.columns import named
 from platequant.plans.sequences import following, previous, with_running
 from platequant.plans.workspace import checkpoint
 
-# Both in log10 units: a result tenfold off its own history, and within about threefold of the other's.
-MIN_MISFIT = 1.0
-MAX_SWAPPED_MISFIT = 0.5
+MIN_OWN_Z = 3.0
+MAX_SWAPPED_Z = 2.0
 
+# In log10 units: no history predicts a result more closely than the assay can measure it.
+_MIN_SD = 0.15
 
-def misfits(released: DataFrame, min_misfit: float = MIN_MISFIT) -> DataFrame:
-    """Results that lie far outside the span of the patient's results just before and after them.
 
-    ``observed`` is the log level and ``expected`` the mean of those neighbours. A relapse or a response
-    lasts, so it lies within the span and is no misfit. A first or last result has only one neighbour, and
-    is not blamed if that neighbour is itself at odds with both of its own.
+def expected_levels(released: DataFrame) -> DataFrame:
+    """Each result's ``observed`` log level, with the level ``expected`` from the results next to it, and its ``sd``.
+
+    Levels fall under treatment, so a first result is normally above the next and a last one below the one
+    before. A regression over all patients, one for each ``position`` in a history, learns by how much.
     """
     history = with_running(
         visits(released, "plate_id").withColumn("observed", F.expr(LOG_LEVEL)),
@@ -29,48 +30,70 @@ def misfits(released: DataFrame, min_misfit: float = MIN_MISFIT) -> DataFrame:
         before=previous("sample", "observed"),
         after=following("sample", "observed"),
     )
-    low, high = "least(before.observed, after.observed)", "greatest(before.observed, after.observed)"
-    far = history.where(F.expr(f"greatest(observed - {high}, {low} - observed)") >= min_misfit)
-    facts = named(
-        expected=f"({low} + {high}) / 2",
-        n_neighbours="bigint(before IS NOT NULL) + bigint(after IS NOT NULL)",
-        neighbour="coalesce(before.sample, after.sample)",
+    context = named(
+        position="CASE WHEN before IS NULL THEN 'first' WHEN after IS NULL THEN 'last' ELSE 'middle' END",
+        around="coalesce((before.observed + after.observed) / 2, before.observed, after.observed)",
+    )
+    placed = history.select("*", *context).where("around IS NOT NULL")
+    slope = "coalesce(regr_slope(observed, around), 0)"
+    fits = placed.groupBy("position").agg(
+        *named(
+            slope=slope,
+            intercept=f"avg(observed) - {slope} * avg(around)",
+            sd=f"sqrt(greatest(var_pop(observed) - {slope} * covar_pop(observed, around), {_MIN_SD**2}))",
+        )
     )
-    far = checkpoint(far.select("plate_id", "sample", "patient_id", "observed", *facts))
-    inner = far.where("n_neighbours = 2")
-    ends = far.where("n_neighbours = 1").join(inner.selectExpr("sample AS neighbour"), "neighbour", "left_anti")
-    return inner.unionByName(ends).drop("neighbour")
+    # There are only three positions.
+    return placed.join(F.broadcast(fits), "position").withColumn("expected", F.expr("intercept + slope * around"))
 
 
-def swap_suspects(
-    released: DataFrame, min_misfit: float = MIN_MISFIT, max_swapped_misfit: float = MAX_SWAPPED_MISFIT
-) -> DataFrame:
+def misfits(released: DataFrame, min_z: float = MIN_OWN_Z) -> DataFrame:
+    """Results at least ``min_z`` deviations from their expected level that resemble neither neighbour.
+
+    A relapse or a response lasts, and so resembles one of them. A first or last result has only one
+    neighbour, and is not blamed if that neighbour is itself at odds with both of its own.
+    """
+    far = checkpoint(
+        expected_levels(released)
+        .where(F.expr("abs(observed - expected) / sd") >= min_z)
+        .where("least(abs(observed - before.observed), abs(observed - after.observed)) > sd")
+        .withColumn("neighbour", F.expr("coalesce(before.sample, after.sample)"))
+        .select("plate_id", "sample", "patient_id", "observed", "expected", "sd", "position", "neighbour")
+    )
+    inner = far.where("position = 'middle'")
+    ends = far.where("position != 'middle'").join(inner.selectExpr("sample AS neighbour"), "neighbour", "left_anti")
+    return inner.unionByName(ends).drop("position", "neighbour")
+
+
+def swap_suspects(released: DataFrame, min_own_z: float = MIN_OWN_Z, max_swapped_z: float = MAX_SWAPPED_Z) -> DataFrame:
     """Pairs of one result that is too high and one that is too low for its patient, and that fit once exchanged.
 
-    ``gain`` is how much of the two misfits the exchange removes. Only misfits are matched, and only through a
-    grid over observed and expected level, so the specimens of a plate are never compared all with all.
+    ``evidence`` is the log likelihood ratio of exchanged over as labelled. Only misfits are matched, and only
+    through a grid over observed and expected level, so the specimens of a plate are never compared all with all.
     """
+    candidates = misfits(released, min_own_z)
+    cell_width = max_swapped_z * (candidates.agg(F.max("sd")).first()[0] or _MIN_SD)
 
     def cell(level: str) -> str:
-        return f"floor({level} / {max_swapped_misfit!r}D)"
+        return f"floor({level} / {cell_width!r}D)"
 
     def cells_around(level: str) -> str:
         return f"explode(sequence({cell(level)} - 1, {cell(level)} + 1))"
 
-    candidates = misfits(released, min_misfit)
-    specimen = "struct(sample, patient_id, observed, expected, n_neighbours)"
+    def z(result: str, history: str) -> str:
+        return f"abs({result}.observed - {history}.expected) / {history}.sd"
+
+    specimen = "struct(sample, patient_id, observed, expected, sd)"
     too_high = candidates.where("observed > expected").select(
         "plate_id", *named(high=specimen, upper_cell=cell("observed"), lower_cell=cell("expected"))
     )
     too_low = candidates.where("observed < expected").select(
         "plate_id", *named(low=specimen, upper_cell=cells_around("expected"), lower_cell=cells_around("observed"))
     )
-    own_misfit = "high.observed - high.expected + low.expected - low.observed"
-    upper_misfit, lower_misfit = "abs(high.observed - low.expected)", "abs(low.observed - high.expected)"
     return (
         too_high.join(too_low, ["plate_id", "upper_cell", "lower_cell"])
         .where("high.patient_id != low.patient_id")
-        .where(F.expr(f"greatest({upper_misfit}, {lower_misfit})") <= max_swapped_misfit)
+        .where(F.expr(f"greatest({z('high', 'low')}, {z('low', 'high')})") <= max_swapped_z)
         .select(
             "plate_id",
             *named(
@@ -82,10 +105,9 @@ def swap_suspects(
                 high_expected_log="high.expected",
                 low_log="low.observed",
                 low_expected_log="low.expected",
-                n_neighbours="high.n_neighbours + low.n_neighbours",
-                own_misfit=own_misfit,
-                swapped_misfit=f"{upper_misfit} + {lower_misfit}",
+                own_misfit=f"hypot({z('high', 'high')}, {z('low', 'low')})",
+                swapped_misfit=f"hypot({z('high', 'low')}, {z('low', 'high')})",
             ),
         )
-        .withColumn("gain", F.expr("own_misfit - swapped_misfit"))
+        .withColumn("evidence", F.expr("(own_misfit * own_misfit - swapped_misfit * swapped_misfit) / 2"))
     )

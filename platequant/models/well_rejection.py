@@ -86,10 +86,11 @@ def held_out_quality(scores: DataFrame) -> DataFrame:
         .agg(*named(n_rejected="count_if(label = 'reject')", n_accepted="count_if(label = 'accept')"))
     )
     ranked = with_running(counts, ["held_out"], ["reject_prob"], accepted_below=total_before("n_accepted"))
+    pairs_in_order = "sum(n_rejected * (accepted_below + n_accepted / 2))"
     return ranked.selectExpr(
         "coalesce(sum(n_rejected), 0) AS n_rejected",
         "coalesce(sum(n_accepted), 0) AS n_accepted",
-        "try_divide(sum(n_rejected * (accepted_below + n_accepted / 2)), double(sum(n_rejected)) * sum(n_accepted)) AS auc",
+        f"try_divide({pairs_in_order}, double(sum(n_rejected)) * sum(n_accepted)) AS auc",
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from platequant.config import DEFAULT_ASSAY
 from platequant.functions.columns import named
 from platequant.functions.ratios import clamp_positive, percent, to_is, well_ratio
+from platequant.operators.pooling import tally_samples
 from platequant.plans.grouping import WINDOWED, Grouping
 from platequant.schemas import PLATE
 
@@ -29,19 +30,12 @@ def _mark_control(samples: DataFrame, control: str | Column) -> DataFrame:
     return samples.withColumn("is_control", F.col("sample") == control)
 
 
-def control_background(samples: DataFrame, control: str = DEFAULT_ASSAY.control_name) -> DataFrame:
-    """One row per plate of ``tally_samples``: how many control wells it has and keeps, and both backgrounds."""
-    return (
-        _mark_control(samples, control)
-        .groupBy(*PLATE)
-        .agg(
-            *named(
-                n_control="sum(IF(is_control, n_wells, 0))",
-                n_control_kept="sum(IF(is_control, n_kept, 0))",
-                **_BACKGROUNDS,
-            )
-        )
-    )
+def control_background(flagged: DataFrame, control: str = DEFAULT_ASSAY.control_name) -> DataFrame:
+    """One row per plate of flagged wells: how many control wells it has and keeps, and both backgrounds."""
+    # All other samples are tallied as one, which only keeps plates without a control in the result.
+    samples = tally_samples(flagged.withColumn("sample", F.when(F.col("sample") == control, control)))
+    counts = {"n_control": "sum(IF(is_control, n_wells, 0))", "n_control_kept": "sum(IF(is_control, n_kept, 0))"}
+    return _mark_control(samples, control).groupBy(*PLATE).agg(*named(**counts, **_BACKGROUNDS))
 
 
 def attach_background(

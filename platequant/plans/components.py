@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platequant.plans.workspace import checkpoint
+from platequant.plans.workspace import checkpoint, loop_state
 
 MAX_EDGES_IN_ONE_TASK = 100_000
 
@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGE
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
-    return checkpoint(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    return loop_state(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:

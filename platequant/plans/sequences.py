@@ -93,6 +93,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
     """Add running values to each group of ``keys``, however large it is.
 
     Keys must not be null. ``order`` sorts ascending with nulls first and must leave no ties within a group.
+    Choosing the cuts runs the last stage of ``rows`` an extra time, so checkpoint them first if that stage is costly.
     """
     # The cuts come from a random sample, so they are fixed by a checkpoint before two plans rely on them.
     sliced = checkpoint(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))

@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platequant.sources.tables import write_table
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
@@ -39,13 +41,23 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def loop_state(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, for rows that each pass of a loop hands to the next: they are written as a table.
+
+    A checkpoint keeps its plan's size estimate. Every self-join squares that estimate, and after some
+    thirty passes Spark would spend minutes just multiplying it. A table starts again from its real size.
+    """
+    return write_table(rows, new_folder(rows.sparkSession, "loop-state"))
+
+
 @contextmanager
 def cached(*frames: DataFrame) -> Iterator[None]:
     """Keep frames in the executors' caches while several outputs are written. Lost blocks are recomputed."""
     fresh = [frame for frame in frames if not frame.is_cached]
-    for frame in fresh:
-        frame.persist()
     try:
+        for frame in fresh:
+            # Filled at once: branches of one plan that found the cache empty would each compute it.
+            frame.persist().count()
         yield
     finally:
         for frame in fresh:

@@ -12,8 +12,8 @@ from platequant.sources.tables import read_table, read_tables
 
 def conversion_factor_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each site's yearly International Scale factor as its calibrators imply it, against the fixed one."""
-    summary = corrected_analysis(spark, data_dir).summary
-    return calibration.conversion_factors(summary, *read_tables(spark, data_dir, "calibrators", "plates", "instruments"))
+    lookups = read_tables(spark, data_dir, "calibrators", "plates", "instruments")
+    return calibration.conversion_factors(corrected_analysis(spark, data_dir).summary, *lookups)
 
 
 def calibrator_linearity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,9 @@ WITH levels AS (
     GROUP BY instrument_id, run_at, plate_id
 ),
 positives AS (
-    SELECT *, place - row_number() OVER (PARTITION BY instrument_id ORDER BY place) AS episode FROM levels WHERE level > 0
+    SELECT *, place - row_number() OVER (PARTITION BY instrument_id ORDER BY place) AS episode
+    FROM levels
+    WHERE level > 0
 )
 SELECT instrument_id, arg_min(plate_id, place) AS first_plate_id, arg_max(plate_id, place) AS last_plate_id,
        min(run_at) AS started_at, max(run_at) AS ended_at, count(*) AS n_plates, max(level) AS peak_conc,

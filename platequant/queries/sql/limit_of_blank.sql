@@ -1,6 +1,7 @@
 WITH controls AS (
     SELECT lot, plate_id, conc,
-           100 * count(*) OVER (PARTITION BY lot ORDER BY conc) >= 95 * count(*) OVER (PARTITION BY lot) AS is_high_enough
+           100 * count(*) OVER (PARTITION BY lot ORDER BY conc)
+               >= 95 * count(*) OVER (PARTITION BY lot) AS is_high_enough
     FROM $clean_readings
     JOIN plates USING (plate_id)
     WHERE channel = 'FAM' AND sample = 'Negative' AND conc IS NOT NULL AND lot IS NOT NULL

@@ -3,7 +3,9 @@ WITH attempts AS (
     LEFT JOIN $corrected_summary USING (plate_id, sample)
 )
 SELECT sample, patient_id, count(*) OVER (PARTITION BY sample) AS n_attempts, plate_id, run_at,
-       CASE WHEN status IS NULL THEN 'ALL_OUTLIERS' WHEN status = 'NO_CONTROL' THEN status ELSE 'NO_REFERENCE' END AS reason
+       CASE WHEN status IS NULL THEN 'ALL_OUTLIERS'
+            WHEN status = 'NO_CONTROL' THEN status
+            ELSE 'NO_REFERENCE' END AS reason
 FROM attempts
 JOIN specimens USING (sample)
 LEFT JOIN plates USING (plate_id)

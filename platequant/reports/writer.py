@@ -32,7 +32,7 @@ def _fixed_text(metadata: DataFrame, layout: Layout, config: AssayConfig) -> Dat
         [*gap, *layout.footer()],
     ]
     texts = F.array(*(F.concat_ws("\n", *map(F.lit, lines)) for lines in openings))
-    return metadata.select("plate_id", F.posexplode(texts).alias("part", "text"), *named(line_no="CAST(NULL AS bigint)"))
+    return metadata.select("plate_id", F.posexplode(texts).alias("part", "text"), *named(line_no="bigint(NULL)"))
 
 
 def _data_lines(table: DataFrame, part: int, order: str, cells: Iterable[Column]) -> DataFrame:
@@ -63,8 +63,7 @@ def _plate_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, byte
             yield plate_id, f"{text}\n".encode()
 
 
-def _deliver(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    delivery = FileDelivery(folder)
+def _deliver(delivery: FileDelivery, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_reports = 0
     for plate_id, chunks in groupby(_plate_chunks(batches), key=itemgetter(0)):
         delivery.deliver(report_path(plate_id), map(itemgetter(1), chunks))
@@ -79,7 +78,7 @@ def write_reports(analysis: Analysis, folder: str, stamp: RunStamp = DEFAULT_STA
     """
     with analysis.flagged.cached():
         lines = report_lines(analysis, stamp)
+        delivery = FileDelivery(qualified(lines.sparkSession, folder))
         ordered = lines.repartition("plate_id").sortWithinPartitions("plate_id", "part", "line_no")
-        deliver = partial(_deliver, qualified(lines.sparkSession, folder))
-        counts = ordered.select("plate_id", "text").mapInArrow(deliver, "n_reports bigint")
+        counts = ordered.select("plate_id", "text").mapInArrow(partial(_deliver, delivery), "n_reports bigint")
         return counts.agg(F.sum("n_reports")).first()[0] or 0

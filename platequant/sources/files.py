@@ -110,7 +110,7 @@ def read_files(listing: DataFrame, folder: str) -> DataFrame:
 
 
 class FileDelivery:
-    """Writes files into a folder from a task, so that each appears whole or not at all.
+    """Creates a folder, and lets tasks write files into it so that each appears whole or not at all.
 
     A retried or duplicate task delivers the same files again, which does no harm.
     """

@@ -1,11 +1,12 @@
 """A Parquet table in which the rows of some keys can be replaced in one step.
 
 Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`` marker there.
-So a stopped job leaves the table as it was, a job can read the table that it writes, and an update costs
-as much as the keys it touches. Nothing is ever deleted. A table has one writer at a time.
+So a stopped job leaves the table as it was, a job can read the table that it writes, and an update writes
+only the keys it touches. Nothing is ever deleted. A table has one writer at a time.
 
     <path>/snapshots/revision=1/   all rows
     <path>/changes/revision=2/     the new rows of some keys, and marker rows for keys that may have none left
+    <path>/folded/revision=40/     all changes since the snapshot in one, so that reads stay quick
 """
 
 from __future__ import annotations
@@ -13,16 +14,17 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platequant.plans.keys import KeySet
 from platequant.schemas import PLATE, column_names
 from platequant.sources.paths import glob, literal_path
 
-_SNAPSHOTS = "snapshots"
-_CHANGES = "changes"
-_REVISION = re.compile(rf"/({_SNAPSHOTS}|{_CHANGES})/revision=(\d+)(/_SUCCESS)?$")
+_SNAPSHOTS, _FOLDED, _CHANGES = "snapshots", "folded", "changes"
+_REVISION = re.compile(rf"/({_SNAPSHOTS}|{_FOLDED}|{_CHANGES})/revision=(\d+)(/_SUCCESS)?$")
 
 
 @dataclass(frozen=True)
@@ -33,7 +35,8 @@ class KeyedTable:
         schema: The table's flat schema. Other columns of written rows are left out.
         keys: The columns, never null, whose rows are replaced together.
         partition_by: Columns by which each revision is split into folders.
-        compact_after: Changes are folded into a new snapshot when there are this many.
+        buckets: If set, new snapshots are split into this many folders by key hash, so that a lookup opens few.
+        fold_after: How many changes may pile up before they are folded into one.
     """
 
     spark: SparkSession
@@ -41,68 +44,94 @@ class KeyedTable:
     schema: str
     keys: Sequence[str] = PLATE
     partition_by: Sequence[str] = ()
-    compact_after: int = 200
+    buckets: int | None = None
+    fold_after: int = 30
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._revisions("/_SUCCESS"))
+        return bool(self._live_revisions())
 
-    def read(self) -> DataFrame:
-        """The current rows, or none if nothing was written yet. Later writes do not change the returned frame."""
-        snapshot, changes = self._current()
-        if snapshot is None:
+    def read(self, only: KeySet | None = None) -> DataFrame:
+        """The current rows, of all keys or ``only`` some. Later writes do not change the returned frame."""
+        live = self._live_revisions()
+        if not live:
             return self.spark.createDataFrame([], self.schema).limit(0)
-        rows = self._read(_SNAPSHOTS, [snapshot])
-        if changes:
-            changed = self._read(_CHANGES, changes)
-            newest = changed.groupBy(*self.keys).agg(F.max("revision").alias("revision"))
-            if len(changes) > 1:
-                changed = changed.join(newest, [*self.keys, "revision"], "left_semi")
-            rows = rows.join(newest, list(self.keys), "left_anti").unionByName(changed.where("NOT is_marker"))
-        return rows.select(*column_names(self.schema))
+        (snapshot,) = live.pop(_SNAPSHOTS)
+        rows = self._scan(_SNAPSHOTS, self._bucket_folders(snapshot, only) or [snapshot], only)
+        if live:
+            changes = self._newest_changes(live, only)
+            rows = rows.join(changes.select(*self.keys).distinct(), list(self.keys), "left_anti").unionByName(changes)
+        return rows.where("NOT is_marker").select(*column_names(self.schema))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._write(_SNAPSHOTS, self._stored(rows))
+        """Make ``rows`` the whole table. If it has buckets, rows that are partitioned by key give the fewest files."""
+        if self.buckets is None:
+            self._write(_SNAPSHOTS, self._stored(rows))
+        else:
+            self._write(_SNAPSHOTS, self._stored(rows).withColumn("bucket", self._bucket(self.buckets)), "bucket")
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Further ``keys`` lose their rows and get none."""
-        snapshot, changes = self._current()
-        if snapshot is None:
-            self.overwrite(rows)
+        live = self._live_revisions()
+        if not live.pop(_SNAPSHOTS, None):
+            self.overwrite(rows if self.buckets is None else rows.hint("rebalance", *self.keys))
             return
+        if len(live.get(_CHANGES, ())) >= self.fold_after:
+            self._write(_FOLDED, self._newest_changes(live).drop("revision"))
         stored = self._stored(rows)
         if keys is not None:
             markers = keys.select(*self.keys, F.lit(True).alias("is_marker"))
             stored = stored.unionByName(markers, allowMissingColumns=True)
         self._write(_CHANGES, stored)
-        if len(changes) + 1 >= self.compact_after:
-            self.compact()
 
     def compact(self) -> None:
-        """Fold all changes into a new snapshot. Older revisions are no longer read and may be archived."""
-        self.overwrite(self.read())
+        """Write the current rows as a new snapshot. Older revisions are no longer read and may be archived."""
+        self.overwrite(self.read().hint("rebalance", *self.keys))
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*column_names(self.schema), F.lit(False).alias("is_marker"))
 
+    def _bucket(self, n_buckets: int) -> Column:
+        """A key's bucket, as ``3of8``. It uses the hash of Spark's shuffles, so that partitions line up with it."""
+        return F.expr(f"concat(pmod(hash({', '.join(self.keys)}), {n_buckets:d}), 'of{n_buckets:d}')")
+
+    def _bucket_folders(self, snapshot: str, only: KeySet | None) -> list[str]:
+        """The folders of a bucketed snapshot that can hold the given keys."""
+        folders = glob(self.spark, f"{literal_path(snapshot)}/bucket=*") if only is not None else []
+        if not folders:
+            return []
+        buckets = only.frame.select(self._bucket(int(folders[0].rpartition("of")[2]))).distinct()
+        wanted = {f"bucket={bucket}" for (bucket,) in buckets.collect()}
+        return [folder for folder in folders if folder.rpartition("/")[2] in wanted] or folders[:1]
+
+    def _newest_changes(self, live: dict[str, list[str]], only: KeySet | None = None) -> DataFrame:
+        """For each changed key, the rows and markers of the last revision that names it."""
+        changes = reduce(DataFrame.unionByName, (self._scan(kind, folders, only) for kind, folders in live.items()))
+        if sum(map(len, live.values())) == 1:
+            return changes
+        newest = changes.groupBy(*self.keys).agg(F.max("revision").alias("revision"))
+        return changes.join(newest, [*self.keys, "revision"], "left_semi")
+
+    def _scan(self, kind: str, folders: Sequence[str], only: KeySet | None) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, is_marker boolean, revision bigint")
+        rows = reader.option("basePath", f"{self.path}/{kind}").parquet(*map(literal_path, folders)).drop("bucket")
+        return rows if only is None else only.keep(rows)
+
     def _revisions(self, suffix: str = "") -> list[tuple[int, str]]:
         paths = glob(self.spark, f"{literal_path(self.path)}/*/revision=*{suffix}")
         return sorted((int(match[2]), match[1]) for match in map(_REVISION.search, paths) if match)
 
-    def _current(self) -> tuple[int | None, list[int]]:
-        """The newest finished snapshot, and the finished changes since."""
-        finished = self._revisions("/_SUCCESS")
-        snapshot = max((number for number, kind in finished if kind == _SNAPSHOTS), default=None)
-        return snapshot, [number for number, _ in finished if snapshot is not None and number > snapshot]
-
-    def _read(self, kind: str, revisions: Sequence[int]) -> DataFrame:
-        base = f"{self.path}/{kind}"
-        reader = self.spark.read.schema(f"{self.schema}, is_marker boolean, revision bigint").option("basePath", base)
-        return reader.parquet(*(f"{literal_path(base)}/revision={number}" for number in revisions))
+    def _live_revisions(self) -> dict[str, list[str]]:
+        """By kind, the folders of the finished revisions that no later one supersedes."""
+        live: dict[str, list[str]] = {}
+        for number, kind in self._revisions("/_SUCCESS"):
+            if kind != _CHANGES:
+                live = {_SNAPSHOTS: live[_SNAPSHOTS]} if kind == _FOLDED else {}
+            live.setdefault(kind, []).append(f"{self.path}/{kind}/revision={number}")
+        return live
 
-    def _write(self, kind: str, stored: DataFrame) -> None:
+    def _write(self, kind: str, stored: DataFrame, *split_by: str) -> None:
         # Unfinished revisions keep their numbers, so the remains of a stopped write are never written into.
         number = 1 + max((number for number, _ in self._revisions()), default=0)
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*self.partition_by).parquet(f"{self.path}/{kind}/revision={number}")
+        writer.partitionBy(*split_by, *self.partition_by).parquet(f"{self.path}/{kind}/revision={number}")

@@ -31,6 +31,12 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    filesystem, location = _hadoop_path(spark, path)
+    filesystem.mkdirs(location)
+
+
 def open_folder(qualified_path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system behind a qualified path, and the path within it."""
     scheme, rest = qualified_path.split(":", 1)

@@ -20,7 +20,10 @@ _ESCAPE = re.compile(r"_x(00[01][0-9A-Fa-f]|005[Ff])_")
 _BOOLEANS = {"0": "FALSE", "1": "TRUE"}
 
 # Element names, in the namespaces of the transitional and the strict form of the format.
-_NAMESPACES = ("http://schemas.openxmlformats.org/spreadsheetml/2006/main", "http://purl.oclc.org/ooxml/spreadsheetml/main")
+_NAMESPACES = (
+    "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
+    "http://purl.oclc.org/ooxml/spreadsheetml/main",
+)
 _ROW, _VALUE, _INLINE_STRING, _TEXT, _PIECE = (
     {name, *(f"{{{namespace}}}{name}" for namespace in _NAMESPACES)} for name in ("row", "v", "is", "t", "r")
 )

@@ -128,6 +128,6 @@ class BackgroundMonitor(_Monitor):
             instruments = KeySet(runs.select(*INSTRUMENT).distinct())
             if not instruments.is_empty:
                 self.backgrounds.replace(runs)
-                self.table.replace(smoothed_backgrounds(instruments.keep(self.backgrounds.read())))
+                self.table.replace(smoothed_backgrounds(self.backgrounds.read(instruments)))
 
         return start_stream(plate_backgrounds(readings, self.config), handle, self.folder, every)

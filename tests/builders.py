@@ -25,6 +25,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 _MAIN = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+_PACKAGE = "http://schemas.openxmlformats.org/package/2006/relationships"
 _LINKS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
 
@@ -48,9 +49,9 @@ def plate(wells: Iterable[tuple], plate_id: str = "p") -> list[Reading]:
     """A FAM and then a HEX row for each ``(sample, target, reference[, droplets])``, readable by both methods."""
     rows = []
     for index, (sample, target, reference, *droplets) in enumerate(wells):
-        for offset, (channel, conc) in enumerate([("FAM", target), ("HEX", reference)]):
-            count = droplets[0] if droplets else 15000
-            rows.append(Reading(plate_id, 2 + 2 * index + offset, well_name(index), sample, channel, channel, conc, count))
+        count = droplets[0] if droplets else 15000
+        for channel, conc in [("FAM", target), ("HEX", reference)]:
+            rows.append(Reading(plate_id, 2 + len(rows), well_name(index), sample, channel, channel, conc, count))
     return rows
 
 
@@ -108,7 +109,7 @@ class RawCell(NamedTuple):
 
 def _relationships(links: Iterable[tuple[str, str]]) -> str:
     items = (f'<Relationship Id="r{n}" Type="{_LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(links))
-    return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(items)}</Relationships>'
+    return f'<Relationships xmlns="{_PACKAGE}">{"".join(items)}</Relationships>'
 
 
 def workbook(sheets: Mapping[str, Mapping[int, Sequence]], shared: bool = True) -> bytes:

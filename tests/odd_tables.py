@@ -9,9 +9,12 @@ from random import Random
 
 from tests.builders import Reading, well_name, write_rows
 
-ODD_PLATE_IDS = ["", "a", "a/", "a.csv/b", "../up", "/abs//x", "_staging/.hid", "50% [x]*?{y}:z+^", "é/検体", "😀", "～", "n" * 400]
-ODD_SAMPLES = ["", " ", "0123", "two\nlines", "cr\rlf\r\n", 'say "x", y', "a\\b", "Summary Results:", "ND", "s1 ", "\tS2", "negative"]
-CALIBRATORS = {"C-high": 10.0, "C-mid": 1.0, "C-low": 0.1, "C-zero": 0.0, "C-none": None, "C-nan": math.nan, "C-idle": 2.0}
+ODD_PLATE_IDS = ["", "a", "a/", "a.csv/b", "../up", "/abs//x", "_staging/.hid"]
+ODD_PLATE_IDS += ["50% [x]*?{y}:z+^", "é/検体", "😀", "～", "n" * 400]
+ODD_SAMPLES = ["", " ", "0123", "two\nlines", "cr\rlf\r\n", 'say "x", y', "a\\b"]
+ODD_SAMPLES += ["Summary Results:", "ND", "s1 ", "\tS2", "negative"]
+CALIBRATORS = {"C-high": 10.0, "C-mid": 1.0, "C-low": 0.1}
+CALIBRATORS |= {"C-zero": 0.0, "C-none": None, "C-nan": math.nan, "C-idle": 2.0}
 SPECIMENS = [f"S{number}" for number in range(160)]
 START = datetime(2024, 10, 1)
 
@@ -58,7 +61,8 @@ def _plate(random: Random, plate_id: str) -> list[Reading]:
 
 def _changes(random: Random, readings: list[Reading]) -> list[tuple]:
     edited = [row for row in readings if row.plate_id in ("a", "run-1", "run-2", "run-3")]
-    edits = [(random.choice(["upsert", "upsert", "delete", "UPSERT", "", None]), row) for row in random.sample(edited, 25) * 3]
+    ops = ["upsert", "upsert", "delete", "UPSERT", "", None]
+    edits = [(random.choice(ops), row) for row in random.sample(edited, 25) * 3]
     edits += [("delete", row) for row in readings if row.plate_id == "run-4"]
     edits += [("upsert", row) for row in _plate(random, "added")]
     edits += [("delete", row._replace(plate_id="never stored")) for row in edited[:2]]
@@ -83,6 +87,10 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
     def moment() -> datetime:
         return START + timedelta(days=10 * random.randrange(20), hours=random.choice([0, 23]))
 
+    def patient() -> int | None:
+        """Patient 0 has a third of the specimens."""
+        return _sometimes(random, max(0, random.randrange(-12, 25)), None)
+
     return {
         "readings": readings,
         "reading_changes": _changes(random, readings),
@@ -93,7 +101,7 @@ def odd_tables(seed: int = 0) -> dict[str, list[tuple]]:
         "instruments": [(1, "North", None), (2, "South", "M2"), (3, "Idle", "M3")],
         "calibrators": list(CALIBRATORS.items()),
         "specimens": [
-            (sample, _sometimes(random, max(0, random.randrange(-12, 25)), None), _sometimes(random, moment(), None), None)
+            (sample, patient(), _sometimes(random, moment(), None), None)
             for sample in [*SPECIMENS[:100], *SPECIMENS[105:], "", "0123"]
         ],
         "assay_settings": [

@@ -19,7 +19,13 @@ from tests.builders import CONTROL, EVERY_BRANCH, by, frame, plate, values
 PLATES = {
     "every branch": EVERY_BRANCH,
     "stray control": [*[("Negative", 1, 1000)] * 5, ("Negative", 7, 1000), ("P1", 10, 1000), ("P1", 20, 1000)],
-    "interleaved": [("A", 100, 1000), ("B", 10, 500), ("B", 30, 500), *[("A", 10, 1000)] * 5, *[("Negative", 0, 1000)] * 2],
+    "interleaved": [
+        ("A", 100, 1000),
+        ("B", 10, 500),
+        ("B", 30, 500),
+        *[("A", 10, 1000)] * 5,
+        *[("Negative", 0, 1000)] * 2,
+    ],
     "lone control": [("Negative", 1, 1000), ("P1", 10, 1000), ("P1", 20, 1000)],
     "blanks": [*CONTROL, ("Negative", None, 1000), ("M", math.nan, 1000, None), ("M", 10, 1000), ("M", 20, 1000)],
     "rounding": [("R", 2.5, 1000.5), ("R", 3.5, 1001.5), ("R", 0.75, 998.75)],
@@ -75,7 +81,8 @@ def test_summary_covers_every_branch(corrected):
 
 
 def test_strays_lone_wells_and_identical_wells_are_outliers_but_zeros_are_not(wells):
-    assert [wells["every branch"][well].sample for well in _outliers(wells["every branch"])] == ["P1", "Single", "Twin", "Twin"]
+    mixed = wells["every branch"]
+    assert [mixed[well].sample for well in _outliers(mixed)] == ["P1", "Single", "Twin", "Twin"]
     assert _outliers(wells["identical"]) == ["A01", "A02", "A03"]
 
 
@@ -96,7 +103,8 @@ def test_the_subtracted_background_includes_outliers_and_the_printed_one_does_no
 
 
 def test_without_a_kept_control_results_are_unknown_rather_than_zero(corrected):
-    assert [_result(row) for row in corrected["lone control"].values()] == [(2, 30, 2000, None, None, None, "NO_CONTROL")]
+    (only,) = corrected["lone control"].values()
+    assert _result(only) == (2, 30, 2000, None, None, None, "NO_CONTROL")
 
 
 def test_a_missing_value_adds_nothing_but_its_well_counts(corrected):
@@ -121,13 +129,14 @@ def test_the_methods_order_samples_by_first_well_and_by_first_kept_well(correcte
 
 def test_the_earlier_method_rounds_wells_to_even_and_cuts_sums(readings, uncorrected):
     rounded = analyze_uncorrected(readings).wells.where("plate_id = 'rounding'")
-    assert values(rounded, "well", "target_copies", "ref_copies") == [("A01", 2, 1000), ("A02", 4, 1002), ("A03", 1, 999)]
+    copies = values(rounded, "well", "target_copies", "ref_copies")
+    assert copies == [("A01", 2, 1000), ("A02", 4, 1002), ("A03", 1, 999)]
     assert uncorrected["rounding"]["R"][3:] == (6, 3000, 0.0022, 0.2249, 45000, "OK")
 
 
 def test_the_earlier_method_tells_the_two_ratios_over_zero_apart(uncorrected):
-    results = uncorrected["every branch"]
-    assert [(results[name].ratio, results[name].status) for name in ("NoRef", "NTC")] == [(None, "ND"), (None, "UNDEFINED")]
+    results = [uncorrected["every branch"][name] for name in ("NoRef", "NTC")]
+    assert [(row.ratio, row.status) for row in results] == [(None, "ND"), (None, "UNDEFINED")]
 
 
 @pytest.mark.parametrize(("pairing", "targets"), [("position", [10, 30, None]), ("well", [10, None, 30])])
@@ -144,7 +153,9 @@ def test_pairing_by_name_accounts_for_what_it_leaves_out(spark):
     assert values(left_out, "row_no", "reason") == [(4, "NO_PARTNER"), (8, "READ_TWICE"), (9, "UNNAMED")]
 
 
-@pytest.mark.parametrize(("source", "refs", "targets"), [("dye", [3], []), ("target", [3, 5], [2, 4]), ("either", [3], [4])])
+@pytest.mark.parametrize(
+    ("source", "refs", "targets"), [("dye", [3], []), ("target", [3, 5], [2, 4]), ("either", [3], [4])]
+)
 def test_channel_names_match_exactly(spark, source, refs, targets):
     rows = [row._replace(dye=dye) for row, dye in zip(plate(CONTROL), ["fam", "HEX", None, "HEX "], strict=True)]
     found = [[row_no for (row_no,) in values(side, "row_no")] for side in split_channels(frame(spark, rows), source)]

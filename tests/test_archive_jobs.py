@@ -46,14 +46,15 @@ def test_amending_rewrites_only_touched_plates_and_lists_their_results(spark, st
     assert reissue == [("edited", "Negative", "RECOMPUTED"), ("edited", "P1", "REMOVED"), ("edited", "P2", "ADDED")]
     store.amend(changes)
     assert_same_rows(store.summary.read(), analyze_corrected(store.readings()).summary)
-    assert values(spark.read.parquet(f"{store.summary.path}/changes").select("plate_id").distinct(), "plate_id") == [("edited",)]
+    assert set(values(spark.read.parquet(f"{store.summary.path}/changes"), "plate_id")) == {("edited",)}
 
 
 def test_loading_replaces_whole_plates_and_keeps_the_summary_in_step(spark, store, tmp_path):
     store.seed(frame(spark, plate(EVERY_BRANCH, "again") + plate(CONTROL, "empty") * 2 + plate(CONTROL, "broken")))
     store.refresh_summary()
     good = export(plate(CONTROL))
-    folder = write_files(tmp_path / "in", {"again.xlsx": good, "new.xlsx": good, "empty.xlsx": export([]), "broken.xlsx": b""})
+    files = {"again.xlsx": good, "new.xlsx": good, "empty.xlsx": export([]), "broken.xlsx": b""}
+    folder = write_files(tmp_path / "in", files)
     for _ in range(2):
         assert values(load_folder(store, folder), "path") == [("broken.xlsx",)]
     assert values(store.readings().groupBy("plate_id", "origin").count(), "plate_id", "origin", "count") == [

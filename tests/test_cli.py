@@ -10,7 +10,8 @@ pytestmark = pytest.mark.usefixtures("spark")
 
 def test_reports_from_a_folder_with_the_given_constants(tmp_path, capsys):
     exports = write_files(tmp_path / "in", {"run.xlsx": export(plate(EVERY_BRANCH)), "empty.xlsx": b""})
-    main(["reports", exports, str(tmp_path), "--is-factor", "1.5", "--run-time", "2025-02-03 04:05", "--version-label", "x"])
+    options = ["--is-factor", "1.5", "--run-time", "2025-02-03 04:05", "--version-label", "x"]
+    main(["reports", exports, str(tmp_path), *options])
     footer = read_reports(tmp_path / "reports")["run.csv"].decode().splitlines()[-4:-1]
     assert footer == ["x", "Date and Time:,2025-02-03 04:05:00", "%IS correction Parameter:1.5 "]
     assert "empty.xlsx" in capsys.readouterr().out

@@ -19,7 +19,8 @@ CASES = [
     (text.parse_number, "string", dict.fromkeys(["inf", "NaN", "1e999", "1d", "0x1p3", "1,5", "1_0", "#DIV/0!"])),
     (text.parse_count, "string", {"15000.0": 15000, " 12 ": 12, "1.5e4": 15000, str(2**62 + 1): 2**62 + 1}),
     (text.parse_count, "string", dict.fromkeys(["12.5", "1e30", "many"])),
-    (text.number_cell, "double", {0.0002: "0.0002", -0.000125: "-0.000125", 0.0001: "0.0001", 1e-14: "1.0E-14", None: ""}),
+    (text.number_cell, "double", {0.0002: "0.0002", -0.000125: "-0.000125", 0.0001: "0.0001"}),
+    (text.number_cell, "double", {0.001: "0.001", 1e-14: "1.0E-14", None: ""}),
     (text.text_cell, "string", {" a\\b ": " a\\b ", 'a,"b"': '"a,""b"""', "a\rb": '"a\rb"', None: ""}),
 ]
 

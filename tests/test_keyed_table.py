@@ -1,10 +1,12 @@
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
+from platequant.plans.keys import KeySet
 from platequant.sources.keyed_table import KeyedTable
 from tests.builders import frame, values, write_rows
 
@@ -45,9 +47,25 @@ def test_an_unfinished_write_is_never_read(spark, table):
     assert _rows(table) == [("a", 1), ("b", 2)]
 
 
-def test_compaction_keeps_the_rows_and_stops_reading_old_revisions(spark, table):
-    table = replace(table, compact_after=2)
-    for row in [("a", 1), ("b", 2), ("a", 3)]:
+def _revisions_read(rows):
+    return sorted({re.search(r"\w+/revision=\d+", file)[0] for file in rows.inputFiles()})
+
+
+def test_folding_and_compaction_keep_the_rows_and_read_fewer_revisions(spark, table):
+    table = replace(table, fold_after=2)
+    table.replace(frame(spark, [("a", 1), ("gone", 1)], SCHEMA))
+    table.replace(frame(spark, [("b", 2)], SCHEMA), keys=frame(spark, [("gone", 0)], SCHEMA))
+    for row in [("b", 3), ("c", 4)]:
         table.replace(frame(spark, [row], SCHEMA))
-    assert _rows(table) == [("a", 3), ("b", 2)]
-    assert all("snapshots/revision=4" in file for file in table.read().inputFiles())
+    assert _rows(table) == [("a", 1), ("b", 3), ("c", 4)]
+    assert _revisions_read(table.read()) == ["changes/revision=5", "folded/revision=4", "snapshots/revision=1"]
+    table.compact()
+    assert _rows(table) == [("a", 1), ("b", 3), ("c", 4)]
+    assert _revisions_read(table.read()) == ["snapshots/revision=6"]
+
+
+def test_a_lookup_opens_only_its_bucket_even_after_the_setting_has_changed(spark, table):
+    replace(table, buckets=5).replace(frame(spark, [(str(n), n) for n in range(40)], SCHEMA))
+    found = replace(table, buckets=3).read(KeySet(frame(spark, [("17",)], "plate_id string")))
+    assert values(found, "plate_id", "n") == [("17", 17)]
+    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 5)

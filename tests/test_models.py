@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import math
 from datetime import datetime, timedelta
 from random import Random
 
@@ -46,16 +45,13 @@ def test_rejections_are_predicted_on_wells_that_the_model_never_saw(spark, data_
 def test_later_verdicts_change_no_score_and_odd_wells_get_one(spark, tmp_path):
     tables = odd_tables()
     flipped = [(*review[:4], "reject") if review[3] >= CUTOFF else review for review in tables["well_reviews"]]
-    first, second = (
-        values(
-            train_and_score(frame(spark, readings), frame(spark, reviews, "well_reviews"), CUTOFF, str(tmp_path / name)),
-            "plate_id",
-            "row_no",
-            "reject_prob",
-        )
-        for name, readings, reviews in [("a", tables["readings"], tables["well_reviews"]), ("b", tables["readings"][::-1], flipped)]
-    )
-    assert first == second
+
+    def chances(readings, reviews, folder):
+        scores = train_and_score(frame(spark, readings), frame(spark, reviews, "well_reviews"), CUTOFF, str(folder))
+        return values(scores, "plate_id", "row_no", "reject_prob")
+
+    first = chances(tables["readings"], tables["well_reviews"], tmp_path / "a")
+    assert first == chances(tables["readings"][::-1], flipped, tmp_path / "b")
     assert all(0 <= chance <= 1 for *_, chance in first)
 
 
@@ -73,7 +69,8 @@ def test_forecasts_beat_repeating_the_previous_result(spark, data_dir, tmp_path)
     assert_same_rows(forecasts.drop("predicted_log"), run_sql(levels, data_dir))
 
     found = forecasts.toPandas()
-    rmse, naive = (math.sqrt(((found[guess] - found.actual_log) ** 2).mean()) for guess in ("predicted_log", "previous_log"))
+    errors = found[["predicted_log", "previous_log"]].sub(found.actual_log, axis=0)
+    rmse, naive = np.sqrt((errors**2).mean())
     assert rmse <= 0.9 * naive
     assert spark.read.parquet(str(tmp_path / "errors")).first() == approx((len(found), rmse, naive))
 
@@ -97,37 +94,51 @@ def _histories(n_patients, n_visits, scatter):
 def test_a_forecast_sees_neither_its_own_result_nor_later_ones(spark, tmp_path):
     results = frame(spark, _histories(30, 7, 0.3).values(), RELEASED)
     altered = results.withColumn("pct_is", F.expr("IF(sample RLIKE '-[56]$', 50, pct_is)"))
-    first, second = (
-        values(train_and_forecast(rows, CUTOFF, str(tmp_path / name)).where("sample RLIKE '-[45]$'"), "sample", "predicted_log")
-        for name, rows in [("a", results), ("b", altered)]
-    )
-    assert first == second and len(first) == 60
+
+    def forecasts(rows, folder):
+        up_to_altered = train_and_forecast(rows, CUTOFF, str(folder)).where("sample RLIKE '-[45]$'")
+        return values(up_to_altered, "sample", "predicted_log")
+
+    first = forecasts(results, tmp_path / "a")
+    assert len(first) == 60
+    assert first == forecasts(altered, tmp_path / "b")
 
 
 def test_planted_swaps_are_found_but_not_lasting_changes_or_swaps_between_plates(spark):
-    results = _histories(40, 5, 0.05)
+    results = _histories(400, 5, 0.05)
 
     def swap(a, b):
         results[a], results[b] = (*results[a][:4], results[b][4]), (*results[b][:4], results[a][4])
 
     swap((1, 2), (7, 2))
     swap((12, 1), (16, 1))
+    swap((52, 4), (58, 4))
     swap((3, 2), (28, 2))
     for visit in (2, 3, 4):
         swap((31, visit), (38, visit))
-    suspects = swap_suspects(frame(spark, results.values(), RELEASED))
-    assert values(suspects, "high_sample", "low_sample") == [("S1-2", "S7-2"), ("S12-1", "S16-1")]
+    suspects = values(swap_suspects(frame(spark, results.values(), RELEASED)), "high_sample", "low_sample")
+    assert suspects == [("S1-2", "S7-2"), ("S12-1", "S16-1"), ("S52-4", "S58-4")]
+
+
+def test_the_usual_fall_after_a_first_result_is_no_sign_of_a_swap(spark):
+    falling = [(*row[:3], "one plate", row[4] / 100**visit) for (_, visit), row in _histories(100, 2, 0.1).items()]
+    assert swap_suspects(frame(spark, falling, RELEASED)).isEmpty()
 
 
 def test_the_grid_finds_every_pair_that_comparing_all_would(spark):
-    results = frame(spark, [(*row[:3], "one plate", row[4]) for row in _histories(60, 5, 1.5).values()], RELEASED)
+    random = Random(1)
+    rows = [
+        (*row[:3], "one plate", 10 ** random.uniform(-3, 2) if random.random() < 0.05 else row[4])
+        for row in _histories(400, 5, 0.3).values()
+    ]
+    results = frame(spark, rows, RELEASED)
     candidates = misfits(results).collect()
     expected = [
         (high.sample, low.sample)
         for high in candidates
         for low in candidates
         if high.observed > high.expected and low.observed < low.expected and high.patient_id != low.patient_id
-        if max(abs(high.observed - low.expected), abs(low.observed - high.expected)) <= 0.5
+        if abs(high.observed - low.expected) <= 2 * low.sd and abs(low.observed - high.expected) <= 2 * high.sd
     ]
     assert values(swap_suspects(results), "high_sample", "low_sample") == sorted(expected) != []
 
@@ -137,12 +148,12 @@ def anomalies(spark):
     """Two instruments with different usual droplet counts, and three spoilt plates on the first."""
     random = Random(0)
 
+    def about(level):
+        return level * random.uniform(0.9, 1.1)
+
     def wells(droplets, blank=0.0, reference=2000):
         levels = [("Negative", 0.2), ("NTC", blank), ("P1", 50), ("P2", 300)] * 4
-        return [
-            (name, level * random.uniform(0.9, 1.1), reference * random.uniform(0.9, 1.1), int(random.gauss(droplets, 400)))
-            for name, level in levels
-        ]
+        return [(name, about(level), about(reference), int(random.gauss(droplets, 400))) for name, level in levels]
 
     plates = {f"usual {n}": (1 + n % 2, wells(13500 if n % 2 else 20000)) for n in range(40)} | {
         "few droplets": (1, wells(13500)),

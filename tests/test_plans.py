@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from random import Random
 from types import SimpleNamespace
 
@@ -18,7 +19,7 @@ from platequant.plans.keys import KeySet
 from platequant.plans.linear import solve_positive_definite
 from platequant.plans.plates import Plates
 from platequant.plans.quantiles import discrete_quantiles, interpolated_quantiles
-from platequant.plans.workspace import cached, shared_folder
+from platequant.plans.workspace import cached, loop_state, shared_folder
 from tests.builders import CONTROL, by, frame, plate, values
 from tests.comparison import assert_same_rows
 
@@ -69,7 +70,9 @@ def test_running_values_carry_across_slices(rows):
 def test_blocks_hold_their_rows_and_the_lead_in(rows, overlap):
     blocks = sequences.overlapping_blocks(rows.where("key = 'hot'"), ["key"], ["step"], overlap, block_rows=10)
     assert values(blocks, "block", "step", "is_lead_in") == [
-        (block, step, step < 10 * block) for block in range(40) for step in range(max(0, 10 * block - overlap), 10 * block + 10)
+        (block, step, step < 10 * block)
+        for block in range(40)
+        for step in range(max(0, 10 * block - overlap), 10 * block + 10)
     ]
 
 
@@ -86,7 +89,8 @@ def test_quantiles_are_exact(rows):
 def test_both_groupings_give_the_same_values(rows):
     def facts(grouping):
         ranked = grouping.rank(rows, ["key"], "step", "rank")
-        return grouping.attach_median(grouping.attach(ranked, ["key", "value"], n="count(*)"), ["key"], "value", "median")
+        counted = grouping.attach(ranked, ["key", "value"], n="count(*)")
+        return grouping.attach_median(counted, ["key"], "value", "median")
 
     assert_same_rows(facts(SPREAD), facts(WINDOWED))
 
@@ -115,7 +119,8 @@ def test_keys_select_the_same_rows_listed_or_joined(cramped, rows, max_listed):
 
 @pytest.mark.parametrize("max_edges_in_one_task", [0, 30, 1000])
 def test_components_of_a_long_chain_a_star_and_a_ring(spark, max_edges_in_one_task):
-    chain, star, ring = ([f"{name}{number:03d}" for number in range(size)] for name, size in [("c", 200), ("s", 50), ("r", 5)])
+    sizes = {"chain": 200, "star": 50, "ring": 5}
+    chain, star, ring = ([f"{name}{number:03d}" for number in range(size)] for name, size in sizes.items())
     edges = [*zip(chain, chain[1:]), *((leaf, star[-1]) for leaf in star), *zip(ring, ring[1:] + ring[:1]), ("x", "x")]
     components = connected_components(frame(spark, edges * 2, "a string, b string"), max_edges_in_one_task)
     members = components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
@@ -126,10 +131,19 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark, max_edges_in_one_ta
 def test_linear_systems_are_solved_either_way(spark, max_unknowns_in_one_task):
     matrix, right_side = np.array([[9.0, 2, 0], [2, 5, 1], [0, 1, 3]]), [1.0, -2.0, 4.0]
     entries = [(str(i), str(j), a, right_side[i]) for (i, j), a in np.ndenumerate(matrix) if a]
-    solution = solve_positive_definite(frame(spark, entries, "i string, j string, a double, b double"), max_unknowns_in_one_task)
+    system = frame(spark, entries, "i string, j string, a double, b double")
+    solution = solve_positive_definite(system, max_unknowns_in_one_task)
     assert [x for _, x in values(solution, "i", "x")] == approx(np.linalg.solve(matrix, right_side))
 
 
+def test_size_estimates_do_not_grow_from_pass_to_pass(spark, capsys):
+    numbers = spark.range(3)
+    for _ in range(4):
+        numbers = loop_state(numbers.join(numbers.distinct(), "id"))
+    numbers.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\b", capsys.readouterr().out)
+
+
 def test_an_inner_cache_block_leaves_the_outer_one_in_force(spark):
     numbers = spark.range(3)
     with cached(numbers):

@@ -17,6 +17,7 @@ WELL = st.tuples(
     st.sampled_from([None, 0, 1, 1, 1, 1, 2, 3, 64]),
     st.sampled_from([None, 0, 256, 256, 256, 256, 512]),
 )
+PLATES = st.lists(st.lists(WELL, min_size=8, max_size=40), min_size=12, max_size=20)
 
 
 def exact_summary(wells):
@@ -45,7 +46,7 @@ def exact_summary(wells):
     phases=[Phase.generate],
     suppress_health_check=list(HealthCheck),
 )
-@given(plates=st.lists(st.lists(WELL, min_size=8, max_size=40), min_size=12, max_size=20), random=st.randoms(use_true_random=True))
+@given(plates=PLATES, random=st.randoms(use_true_random=True))
 def test_results_are_exact_whatever_the_order_the_copies_and_the_other_plates(spark, plates, random):
     rows = [row for number, wells in enumerate(plates) for row in plate(wells, str(number))]
     rows += random.sample(rows, len(rows) // 3)

@@ -77,7 +77,8 @@ def results(request, spark, cramped, data_dir, tmp_path_factory):
         session, folder = spark, data_dir
     else:
         session, folder = cramped, write_odd_tables(tmp_path_factory.mktemp("odd"))
-    selected = dict.fromkeys(item.callspec.params["query"] for item in request.session.items if item.path == request.path)
+    tests = (item for item in request.session.items if item.path == request.path)
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
     pool = ThreadPoolExecutor(5)
     yield folder, {query: pool.submit(lambda query: query(session, folder).toArrow(), query) for query in selected}
     pool.shutdown(cancel_futures=True)

@@ -80,8 +80,8 @@ def test_a_resumed_run_finishes_the_rest_and_leaves_finished_reports_alone(spark
 
 def test_a_file_is_not_finished_until_its_report_is_delivered(spark, tmp_path):
     job = _job(spark, tmp_path)
-    write_files(tmp_path / "out", {"reports": b"a file where the folder should be"})
-    with pytest.raises(Exception, match="reports"):
+    write_files(tmp_path / "out", {"reports/2023": b"a file where a folder should be"})
+    with pytest.raises(Exception, match="reports/2023"):
         job.resume()
     assert job.unfinished_files().count() == len(FILES)
 

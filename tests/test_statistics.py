@@ -49,11 +49,11 @@ def test_calibrator_consensus(spark, folder):
 
 
 def test_consensus_is_exact_even_from_coarse_bins(spark):
-    random = np.random.default_rng(0)
-    samples = {"skewed": random.lognormal(size=300), "mostly zero": np.array([0, 0, 0, 5.0]), "few": np.array([1.0, 2.0])}
-    rows = frame(spark, [(name, value) for name, group in samples.items() for value in group], "sample string, value double")
-    found = by(robust_consensus(rows, bins=12), "sample")
-    assert {name: row[1:] for name, row in found.items()} == {name: algorithm_a(samples[name]) for name in list(samples)[:2]}
+    skewed = np.random.default_rng(0).lognormal(size=300)
+    samples = {"skewed": skewed, "mostly zero": [0, 0, 0, 5], "too few": [1, 2]}
+    rows = [(name, value) for name, group in samples.items() for value in group]
+    found = by(robust_consensus(frame(spark, rows, "sample string, value double"), bins=12), "sample")
+    assert {name: row[1:] for name, row in found.items()} == {"skewed": algorithm_a(skewed), "mostly zero": (4, 0, 0)}
 
 
 def test_instrument_and_lot_effects_minimise_the_penalised_error(spark, folder):
@@ -97,7 +97,8 @@ def test_bootstrap_intervals(spark, folder):
 def test_a_huge_sample_is_resampled_in_pieces_and_repeatably(cramped):
     targets, refs = np.random.default_rng(2).uniform(1, 2, size=(2, 2500))
     rows = plate([("huge", *well) for well in zip(targets, refs, strict=True)] + [("small", n, 10) for n in (1, 2, 3)])
-    first, second = (bootstrap_intervals(analyze_corrected(frame(cramped, side)).flagged) for side in (rows, rows[::-1]))
+    analyses = (analyze_corrected(frame(cramped, order)) for order in (rows, rows[::-1]))
+    first, second = (bootstrap_intervals(analysis.flagged) for analysis in analyses)
     assert_same_rows(first, second)
     found = by(first, "sample")
     ratios = targets / refs
@@ -138,7 +139,8 @@ def test_approximate_counts_of_patients_are_close(spark, folder):
 def test_smoothing_a_long_history_in_blocks_equals_smoothing_it_in_one_go(cramped):
     backgrounds = np.random.default_rng(3).lognormal(size=9000)
     backgrounds[4095] = 1e30
-    runs = [(f"p{n:05d}", 1, datetime(2024, 1, 1) + timedelta(hours=n // 3), level) for n, level in enumerate(backgrounds)]
+    start = datetime(2024, 1, 1)
+    runs = [(f"p{n:05d}", 1, start + timedelta(hours=n // 3), level) for n, level in enumerate(backgrounds)]
     rows = frame(cramped, runs, "plate_id string, instrument_id bigint, run_at timestamp_ntz, background double")
     smoothed = pd.Series(backgrounds).ewm(alpha=0.2, adjust=False).mean()
     (found,) = smoothed_backgrounds(rows).collect()

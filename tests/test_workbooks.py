@@ -53,7 +53,7 @@ def test_text_comes_back_unchanged(text, shared):
         (RawCell("n", ""), None),
         (RawCell("b", "<v>1</v>"), "TRUE"),
         (RawCell("str", "<f>A1</f><v>formula</v>"), "formula"),
-        (RawCell("inlineStr", "<is><r><rPr><b/></rPr><t>Neg</t></r><r><t>ative</t></r><rPh><t>x</t></rPh></is>"), "Negative"),
+        (RawCell("inlineStr", "<is><r><rPr><b/></rPr><t>N</t></r><r><t>TC</t></r><rPh><t>x</t></rPh></is>"), "NTC"),
         ("a_x000D_b_x005F_x000D_", "a\rb_x000D_"),
     ],
 )
@@ -80,7 +80,7 @@ def test_a_folder_of_exports_reads_back_as_the_plates_that_were_exported(spark,
     plates = {name: plate(EVERY_BRANCH, name) for name in ["a b/v1.2 [x]", "_rerun/.hidden", "x.xlsx/50%: é", "old"]}
     plates["old"] = [row._replace(dye=None) for row in plates["old"]]
     files = {
-        f"{name}.xlsx": export(rows, old_columns if name == "old" else list(reversed(HEADERS)), shared=len(name) % 2 == 0)
+        f"{name}.xlsx": export(rows, old_columns, shared=False) if name == "old" else export(rows, list(HEADERS)[::-1])
         for name, rows in plates.items()
     }
     scanned = read_workbooks(spark, write_files(tmp_path / "in [1]", files))
@@ -121,7 +121,8 @@ def test_validation_says_why_and_quarantines_the_faulty(spark, tmp_path):
         "upper.XLSX": ("IGNORED", None, None, None),
     }
     quarantine = spark.read.parquet(str(tmp_path / "quarantine")).where("reason != ''")
-    assert dict(values(quarantine, "path", "content")) == {path: FAULTY[path] for path in FAULTY if path.endswith(".xlsx")}
+    faulty_workbooks = {path: content for path, content in FAULTY.items() if path.endswith(".xlsx")}
+    assert dict(values(quarantine, "path", "content")) == faulty_workbooks
 
 
 def test_a_scan_lists_every_file_that_it_skips(spark, tmp_path):
