@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platequant.analytics.common import Z_95, target_readings_of, usable_results, with_site
@@ -108,6 +108,29 @@ def instrument_lot_effects(summary: DataFrame, calibrators: DataFrame, plates: D
     )
 
 
+def limit_of_detection(summary: DataFrame, calibrators: DataFrame, plates: DataFrame, hit_pct: int = 95) -> DataFrame:
+    """Per reagent lot and assigned calibrator level, how often the target was detected.
+
+    The lot's ``detection_limit`` is the lowest level from which on every level was detected in at least
+    ``hit_pct`` percent of its results, or null if even the highest was not.
+    """
+    levels = (
+        usable_results(summary)
+        .join(calibrators.where(finite("assigned_is") > 0), "sample")
+        .join(plates.where("lot IS NOT NULL"), "plate_id")
+        .groupBy("lot", "assigned_is")
+        .agg(*named(n_results="count(*)", n_detected="count_if(corr_pct_is > 0)"))
+    )
+    # A lot has at most one row per calibrator by now.
+    lot = Window.partitionBy("lot")
+    is_met = levels.n_detected * 100 >= levels.n_results * hit_pct
+    is_reliable = F.bool_and(is_met).over(lot.orderBy(F.desc("assigned_is")))
+    limit = F.expr("min(IF(is_reliable, assigned_is, NULL))").over(lot)
+    return levels.withColumn("is_reliable", is_reliable).select(
+        *levels.columns, *named(detected_share="n_detected / n_results", detection_limit=limit)
+    )
+
+
 def limit_of_blank(readings: DataFrame, plates: DataFrame, config: AssayConfig = DEFAULT_ASSAY) -> DataFrame:
     """Per reagent lot, how often control wells show target, and the level that 95% of them do not exceed."""
     lots = plates.where("lot IS NOT NULL").select("plate_id", "lot")

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from platequant.analytics.specimens import RESPONSE_LEVELS
 from platequant.functions.columns import named
-from platequant.plans.sequences import following, least_before, place, previous, total_before, with_running
+from platequant.plans.sequences import following, group_total, least_before, place, previous, total_before, with_running
 
 PATIENT = ("patient_id",)
 VISIT_ORDER = ("collected_at", "sample")
 MAJOR_RESPONSE_IS = RESPONSE_LEVELS["MR3"]
+DEEP_RESPONSE_IS = RESPONSE_LEVELS["MR4"]
 
 # Histories are compared on a log10 scale, on which anything below 0.001% counts as 0.001%.
 FLOOR_LOG = -3
@@ -81,6 +82,31 @@ def response_losses(released: DataFrame, threshold: float = MAJOR_RESPONSE_IS) -
     )
 
 
+def sustained_responses(
+    released: DataFrame, threshold: float = DEEP_RESPONSE_IS, min_days: int = 730, min_results: int = 4
+) -> DataFrame:
+    """Patients whose latest result is at or below the threshold, and how long their results have stayed there.
+
+    A deep response that has held for two years and four results is the usual condition for stopping treatment.
+    """
+    results = visits(released).withColumn("is_high", (F.col("pct_is") > threshold).cast("int"))
+    history = with_running(results, PATIENT, VISIT_ORDER, before=total_before("is_high"), n_high=group_total("is_high"))
+    spells = (
+        history.where("before = n_high")
+        .groupBy(*PATIENT)
+        .agg(
+            *named(
+                n_results="count(*)",
+                response_since="min(collected_at)",
+                last_collected_at="max(collected_at)",
+                days_held="bigint(datediff(max(collected_at), min(collected_at)))",
+                highest_pct_is="max(pct_is)",
+            )
+        )
+    )
+    return spells.withColumn("is_sustained", (spells.days_held >= min_days) & (spells.n_results >= min_results))
+
+
 def time_to_response(released: DataFrame, threshold: float = MAJOR_RESPONSE_IS) -> DataFrame:
     """Kaplan-Meier curves of reaching the threshold, for patients who start above it, by year of first result.
 

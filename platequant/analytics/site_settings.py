@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platequant.config import DEFAULT_ASSAY, AssayConfig
@@ -13,18 +13,23 @@ from platequant.operators.pairing import pair_channels
 from platequant.operators.pooling import pool_samples
 from platequant.plans.grouping import Grouping
 from platequant.plans.plates import per_plate
+from platequant.plans.sequences import latest_before, with_running
 from platequant.schemas import SAMPLE
 
 
 def settings_in_force(plates: DataFrame, instruments: DataFrame, settings: DataFrame) -> DataFrame:
-    """For each plate that has one, its site's last setting from before the run; ties go to the greatest id."""
-    succession = Window.partitionBy("site").orderBy("valid_from", "setting_id")
-    spans = settings.withColumn("valid_to", F.lead("valid_from").over(succession)).join(instruments, "site")
-    return (
-        plates.join(spans, "instrument_id")
-        .where("valid_from <= run_at AND (valid_to IS NULL OR run_at < valid_to)")
-        .select("plate_id", "setting_id", "is_factor", "outlier_sds", "min_droplets", "control_name")
+    """For each plate with a known site, the site's last setting not after the run; ties go to the greatest id."""
+    setting = "struct(setting_id, is_factor, outlier_sds, min_droplets, control_name) AS setting"
+    changes = settings.selectExpr("site", "valid_from AS moment", "setting_id", setting)
+    runs = plates.join(instruments, "instrument_id").selectExpr("site", "run_at AS moment", "plate_id")
+    # A setting has no plate, so it sorts before a run that starts at the same moment.
+    timeline = with_running(
+        changes.unionByName(runs, allowMissingColumns=True),
+        ["site"],
+        ["moment", "plate_id", "setting_id"],
+        in_force=latest_before("setting"),
     )
+    return timeline.where("plate_id IS NOT NULL").select("plate_id", "in_force.*")
 
 
 def summary_with_site_settings(

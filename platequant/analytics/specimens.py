@@ -13,6 +13,7 @@ from platequant.config import DEFAULT_ASSAY, AssayConfig
 from platequant.functions.columns import Expression, as_column, named
 from platequant.functions.labels import month_label
 from platequant.operators.pooling import tally_samples
+from platequant.plans.quantiles import interpolated_quantiles
 from platequant.plans.sequences import previous, with_running
 from platequant.plans.workspace import checkpoint
 from platequant.schemas import SAMPLE
@@ -89,6 +90,27 @@ def rerun_worklist(analysis: CorrectedAnalysis, specimens: DataFrame, plates: Da
     )
 
 
+def turnaround_times(summary: DataFrame, specimens: DataFrame, plates: DataFrame, instruments: DataFrame) -> DataFrame:
+    """Per site and month, the median and 90th percentile of the hours from collection to first usable run.
+
+    Specimens without a collection time, or with one after that run, are left out.
+    """
+    first_runs = (
+        usable_results(summary)
+        .join(with_site(plates, instruments), "plate_id")
+        .groupBy("sample")
+        .agg(*named(first="min(struct(run_at, plate_id, site))"))
+    )
+    waits = (
+        first_runs.join(specimens, "sample")
+        .where("collected_at <= first.run_at")
+        .select("first.site", "first.run_at", "collected_at", *named(run_month=month_label("first.run_at")))
+    )
+    hours = "bigint(run_at - collected_at) / 3600"
+    times = interpolated_quantiles(waits, ["site", "run_month"], hours, median_hours=0.5, p90_hours=0.9)
+    return times.withColumnRenamed("n_values", "n_specimens")
+
+
 def reconcile_names(
     readings: DataFrame, specimens: DataFrame, calibrators: DataFrame, config: AssayConfig = DEFAULT_ASSAY
 ) -> DataFrame:

@@ -85,7 +85,7 @@ class ReadingStore:
         if self.rows.exists():
             return self._merge(_unedited(clean_readings(readings), "stored"))
         self.seed(readings)
-        return plates_in(readings)
+        return plates_in(self.rows.read())
 
     def apply_changes(self, changes: DataFrame) -> KeySet:
         """Apply any piece of the edit log, in any order, and return the plates that it touches."""

@@ -79,6 +79,16 @@ def least_before(value: Expression) -> Running:
     )
 
 
+def latest_before(value: Expression) -> Running:
+    """The last non-null value of all earlier rows. Over the union of two tables, this is an as-of join."""
+    return Running(
+        as_column(value),
+        scan=lambda column, window: F.last(column, ignorenulls=True).over(_earlier(window)),
+        summarise=lambda column, sort_key: F.max_by(column, F.when(column.isNotNull(), sort_key)),
+        combine=F.coalesce,
+    )
+
+
 def previous(*columns: str) -> Running:
     """A struct of the given columns from the row just before, null for the first."""
     return Running(F.struct(*columns), lambda column, window: F.lag(column).over(window), F.max_by, F.coalesce)

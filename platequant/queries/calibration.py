@@ -33,6 +33,12 @@ def instrument_lot_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return calibration.instrument_lot_effects(summary, *read_tables(spark, data_dir, "calibrators", "plates"))
 
 
+def limit_of_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each reagent lot detects each calibrator level, and the lowest level that it detects reliably."""
+    summary = corrected_analysis(spark, data_dir).summary
+    return calibration.limit_of_detection(summary, *read_tables(spark, data_dir, "calibrators", "plates"))
+
+
 def limit_of_blank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reagent lot's false-positive rate and limit of blank."""
     return calibration.limit_of_blank(*read_tables(spark, data_dir, "readings", "plates"))

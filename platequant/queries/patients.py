@@ -26,6 +26,12 @@ def rerun_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return specimens.rerun_worklist(analysis, *read_tables(spark, data_dir, "specimens", "plates"))
 
 
+def turnaround_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long specimens wait for their first usable run, by site and month."""
+    lookups = read_tables(spark, data_dir, "specimens", "plates", "instruments")
+    return specimens.turnaround_times(corrected_analysis(spark, data_dir).summary, *lookups)
+
+
 def specimen_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Specimens that were never run, and names on plates that are misspelt or unknown."""
     return specimens.reconcile_names(*read_tables(spark, data_dir, "readings", "specimens", "calibrators"))
@@ -52,6 +58,11 @@ def response_loss_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.response_losses(released(spark, data_dir))
 
 
+def sustained_deep_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients now in deep molecular response, and whether it has held long enough to consider stopping treatment."""
+    return patients.sustained_responses(released(spark, data_dir))
+
+
 def time_to_major_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each yearly cohort that has reached a major response, day by day."""
     return patients.time_to_response(released(spark, data_dir))

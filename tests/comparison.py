@@ -9,16 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from platequant.schemas import TABLES
-
 
 def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
     """The result of a statement over the tables of a folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            table = Path(data_dir, f"{name}.parquet")
-            if table.exists():
-                connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table / "*.parquet" if table.is_dir() else table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

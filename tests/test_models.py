@@ -25,15 +25,7 @@ RELEASED = "sample string, patient_id bigint, collected_at timestamp_ntz, plate_
 
 def test_rejections_are_predicted_on_wells_that_the_model_never_saw(spark, data_dir, tmp_path):
     scores = train_and_score(*read_tables(spark, data_dir, "readings", "well_reviews"), CUTOFF, str(tmp_path))
-    labels = f"""
-        WITH latest AS (
-            SELECT *, min(reviewed_at) OVER (PARTITION BY plate_id, well) AS first_at FROM well_reviews
-            QUALIFY row_number() OVER (PARTITION BY plate_id, well ORDER BY reviewed_at DESC, review_id DESC) = 1
-        )
-        SELECT plate_id, row_no, well, if(verdict IN ('accept', 'reject'), verdict, NULL) AS label,
-               label IS NOT NULL AND first_at >= '2025-01-01' AS held_out
-        FROM ({load_sql("well_table")}) LEFT JOIN latest USING (plate_id, well)"""
-    assert_same_rows(scores.drop("reject_prob"), run_sql(labels, data_dir))
+    assert_same_rows(scores.drop("reject_prob"), run_sql(load_sql("well_labels"), data_dir))
 
     held_out = scores.where("held_out").toPandas()
     rejected, accepted = (held_out.reject_prob[held_out.label == label].to_numpy() for label in ("reject", "accept"))
@@ -62,11 +54,7 @@ def test_without_verdicts_every_well_is_an_even_chance(spark, tmp_path):
 
 def test_forecasts_beat_repeating_the_previous_result(spark, data_dir, tmp_path):
     forecasts = train_and_forecast(released(spark, data_dir), CUTOFF, str(tmp_path))
-    levels = f"""
-        SELECT sample, patient_id, log10(greatest(pct_is, 0.001)) AS actual_log,
-               lag(actual_log) OVER (PARTITION BY patient_id ORDER BY visit_no) AS previous_log
-        FROM ({load_sql("visits")}) QUALIFY previous_log IS NOT NULL AND collected_at >= '2025-01-01'"""
-    assert_same_rows(forecasts.drop("predicted_log"), run_sql(levels, data_dir))
+    assert_same_rows(forecasts.drop("predicted_log"), run_sql(load_sql("follow_up_levels"), data_dir))
 
     found = forecasts.toPandas()
     errors = found[["predicted_log", "previous_log"]].sub(found.actual_log, axis=0)

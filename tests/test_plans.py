@@ -49,6 +49,7 @@ def test_running_values_carry_across_slices(rows):
         before=sequences.total_before("value"),
         total=sequences.group_total("value"),
         least=sequences.least_before("value"),
+        latest=sequences.latest_before("value"),
         previous=sequences.previous("value"),
         following=sequences.following("value"),
     )
@@ -58,6 +59,7 @@ def test_running_values_carry_across_slices(rows):
             sum(_known(group[:step])),
             sum(_known(group)) if _known(group) else None,
             min(_known(group[:step]), default=None),
+            next(reversed(_known(group[:step])), None),
             (group[step - 1],) if step else None,
             (group[step + 1],) if step + 1 < len(group) else None,
         )

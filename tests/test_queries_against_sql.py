@@ -30,6 +30,7 @@ _SAME_NAME = [
     archive.duplicate_plate_exports,
     calibration.conversion_factor_estimate,
     calibration.calibrator_linearity,
+    calibration.limit_of_detection,
     calibration.limit_of_blank,
     calibration.rerun_agreement,
     methods.version_comparison,
@@ -49,10 +50,12 @@ _SAME_NAME = [
     quality.neighbour_carryover,
     patients.specimen_results,
     patients.rerun_worklist,
+    patients.turnaround_times,
     patients.specimen_reconciliation,
     patients.linked_plate_groups,
     patients.patient_trends,
     patients.response_loss_alerts,
+    patients.sustained_deep_response,
     patients.time_to_major_response,
 ]
 

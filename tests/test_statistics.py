@@ -25,8 +25,8 @@ def folder(request, data_dir, tmp_path_factory):
     return data_dir if request.param == "sample tables" else write_odd_tables(tmp_path_factory.mktemp("odd"))
 
 
-def _table(statement, folder, rest=""):
-    return run_sql(f"SELECT * FROM ({load_sql(statement)}) {rest}", folder).to_pandas()
+def _table(statement, folder):
+    return run_sql(load_sql(statement), folder).to_pandas()
 
 
 def algorithm_a(results):
@@ -41,7 +41,8 @@ def algorithm_a(results):
 
 
 def test_calibrator_consensus(spark, folder):
-    results = _table("usable_results", folder, "JOIN calibrators USING (sample)").groupby("sample").corr_pct_is
+    calibrators = pd.read_parquet(f"{folder}/calibrators.parquet")
+    results = _table("usable_results", folder).merge(calibrators, on="sample").groupby("sample").corr_pct_is
     found = by(calibration.calibrator_robust_consensus(spark, folder), "sample")
     assert {name: row[2:] for name, row in found.items()} == {
         name: algorithm_a(group.to_numpy()) for name, group in results if len(group) >= 3
@@ -57,7 +58,7 @@ def test_consensus_is_exact_even_from_coarse_bins(spark):
 
 
 def test_instrument_and_lot_effects_minimise_the_penalised_error(spark, folder):
-    results = _table("calibrator_results", folder, "WHERE lot IS NOT NULL")
+    results = _table("calibrator_results", folder).dropna(subset="lot")
     bias = np.log(results.corr_pct_is / results.assigned_is)
     design = pd.get_dummies(results[["instrument_id", "lot"]].astype(str), dtype=float)
     penalised = np.vstack([design, np.eye(design.shape[1])])
@@ -83,7 +84,7 @@ def _is_close_to_true_interval(row, targets, refs):
 
 
 def test_bootstrap_intervals(spark, folder):
-    wells = _table("well_table", folder, "WHERE outlier_well = '.' AND target_conc IS NOT NULL AND ref_conc > 0")
+    wells = _table("well_table", folder).query("outlier_well == '.' and ref_conc > 0").dropna(subset="target_conc")
     samples = {key: group for key, group in wells.groupby(["plate_id", "sample"]) if len(group) >= 3}
     found = {row[:2]: row for row in methods.bootstrap_ratio_intervals(spark, folder).collect()}
     assert found.keys() == samples.keys()
@@ -108,7 +109,7 @@ def test_a_huge_sample_is_resampled_in_pieces_and_repeatably(cramped):
 
 
 def test_approximate_quantiles_stay_within_their_rank_error(spark, folder):
-    readings = _table("clean_readings", folder, "JOIN plates USING (plate_id)")
+    readings = _table("clean_readings", folder).merge(pd.read_parquet(f"{folder}/plates.parquet"), on="plate_id")
     sources = {"droplets": ("HEX", "droplets"), "ref_conc": ("HEX", "conc"), "target_conc": ("FAM", "conc")}
     exact = {
         (instrument, measure): np.sort(group.dropna())
@@ -124,15 +125,9 @@ def test_approximate_quantiles_stay_within_their_rank_error(spark, folder):
 
 
 def test_approximate_counts_of_patients_are_close(spark, folder):
-    exact = run_sql(
-        f"""SELECT site, coalesce(month, 'all'), count(DISTINCT sample), count(DISTINCT patient_id)
-            FROM readings JOIN specimens USING (sample)
-            JOIN (SELECT *, strftime(run_at, '%Y-%m') AS month FROM ({load_sql("sited_plates")})) USING (plate_id)
-            GROUP BY GROUPING SETS ((site, month), (site))""",
-        folder,
-    )
+    exact = _table("patients_tested", folder)
     assert {row[:2]: row[2:] for row in patients.approx_patients_tested(spark, folder).collect()} == {
-        row[:2]: approx(row[2:], rel=0.05, abs=2) for row in exact.to_pandas().itertuples(index=False)
+        row[:2]: approx(row[2:], rel=0.05, abs=2) for row in exact.itertuples(index=False)
     }
 
 
