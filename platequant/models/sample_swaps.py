@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platequant.analytics.patients import LOG_LEVEL, PATIENT, VISIT_ORDER, visits
@@ -66,13 +66,40 @@ def misfits(released: DataFrame, min_z: float = MIN_OWN_Z) -> DataFrame:
 
 
 def swap_suspects(released: DataFrame, min_own_z: float = MIN_OWN_Z, max_swapped_z: float = MAX_SWAPPED_Z) -> DataFrame:
-    """Pairs of one result that is too high and one that is too low for its patient, and that fit once exchanged.
+    """Each misfit that would fit if exchanged with an opposite misfit on its plate, and so would that one.
 
-    ``evidence`` is the log likelihood ratio of exchanged over as labelled. Only misfits are matched, and only
-    through a grid over observed and expected level, so the specimens of a plate are never compared all with all.
+    ``n_partners`` counts such specimens, and ``partner_sample`` is the one with the most ``evidence``: the log
+    likelihood ratio of exchanged over as labelled. A plain swap gives two rows that name each other.
     """
-    candidates = misfits(released, min_own_z)
-    cell_width = max_swapped_z * (candidates.agg(F.max("sd")).first()[0] or _MIN_SD)
+    # At one decimal, finer than the assay can tell, a plate has a bounded number of profiles however large it is.
+    profile = "named_struct('observed', round(observed, 1), 'expected', round(expected, 1), 'sd', sd) AS own"
+    candidates = misfits(released, min_own_z).selectExpr("plate_id", "sample", "patient_id", profile)
+    profiles = candidates.groupBy("plate_id", "own").agg(*named(n="count(*)", first="min(struct(sample, patient_id))"))
+    matches = (
+        _mirrored_profiles(checkpoint(profiles), max_swapped_z)
+        .groupBy("plate_id", "own")
+        .agg(*named(n_partners="sum(n)", best="min(struct(-evidence, first, evidence, other))"))
+    )
+    return candidates.join(matches, ["plate_id", "own"]).select(
+        "plate_id",
+        "sample",
+        "patient_id",
+        *named(
+            observed_log="own.observed",
+            expected_log="own.expected",
+            partner_sample="best.first.sample",
+            partner_patient_id="best.first.patient_id",
+            partner_observed_log="best.other.observed",
+            partner_expected_log="best.other.expected",
+            evidence="best.evidence",
+        ),
+        "n_partners",
+    )
+
+
+def _mirrored_profiles(profiles: DataFrame, max_z: float) -> DataFrame:
+    """Match profiles whose observed levels each fit the other's history, through a grid over both levels."""
+    cell_width = max_z * (profiles.agg(F.max("own.sd")).first()[0] or _MIN_SD)
 
     def cell(level: str) -> str:
         return f"floor({level} / {cell_width!r}D)"
@@ -80,34 +107,16 @@ def swap_suspects(released: DataFrame, min_own_z: float = MIN_OWN_Z, max_swapped
     def cells_around(level: str) -> str:
         return f"explode(sequence({cell(level)} - 1, {cell(level)} + 1))"
 
-    def z(result: str, history: str) -> str:
-        return f"abs({result}.observed - {history}.expected) / {history}.sd"
+    def z(result: str, history: str) -> Column:
+        return F.expr(f"({result}.observed - {history}.expected) / {history}.sd")
 
-    specimen = "struct(sample, patient_id, observed, expected, sd)"
-    too_high = candidates.where("observed > expected").select(
-        "plate_id", *named(high=specimen, upper_cell=cell("observed"), lower_cell=cell("expected"))
-    )
-    too_low = candidates.where("observed < expected").select(
-        "plate_id", *named(low=specimen, upper_cell=cells_around("expected"), lower_cell=cells_around("observed"))
+    seekers = profiles.select("plate_id", "own", *named(x=cell("own.observed"), y=cell("own.expected")))
+    offers = profiles.select(
+        "plate_id", "n", "first", *named(other="own", x=cells_around("own.expected"), y=cells_around("own.observed"))
     )
+    as_labelled, exchanged = (z("own", "own"), z("other", "other")), (z("own", "other"), z("other", "own"))
     return (
-        too_high.join(too_low, ["plate_id", "upper_cell", "lower_cell"])
-        .where("high.patient_id != low.patient_id")
-        .where(F.expr(f"greatest({z('high', 'low')}, {z('low', 'high')})") <= max_swapped_z)
-        .select(
-            "plate_id",
-            *named(
-                high_sample="high.sample",
-                low_sample="low.sample",
-                high_patient_id="high.patient_id",
-                low_patient_id="low.patient_id",
-                high_log="high.observed",
-                high_expected_log="high.expected",
-                low_log="low.observed",
-                low_expected_log="low.expected",
-                own_misfit=f"hypot({z('high', 'high')}, {z('low', 'low')})",
-                swapped_misfit=f"hypot({z('high', 'low')}, {z('low', 'high')})",
-            ),
-        )
-        .withColumn("evidence", F.expr("(own_misfit * own_misfit - swapped_misfit * swapped_misfit) / 2"))
+        seekers.join(offers, ["plate_id", "x", "y"])
+        .where((as_labelled[0] * as_labelled[1] < 0) & (F.greatest(*map(F.abs, exchanged)) <= max_z))
+        .withColumn("evidence", F.round((F.hypot(*as_labelled) ** 2 - F.hypot(*exchanged) ** 2) / 2, 6))
     )

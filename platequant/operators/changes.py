@@ -36,7 +36,8 @@ def reading_history(readings: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each edited row, with the span in which it held and the kind of edit that ended it."""
     values = ("sample", "conc", "droplets")
     edits = valid_changes(changes).select(*ROW, *EDIT_ORDER, "op", *values)
-    originals = clean_readings(readings).join(edits, list(ROW), "left_semi").select(*ROW, *values)
+    edited_rows = edits.select(*ROW).distinct()
+    originals = clean_readings(readings).join(edited_rows, list(ROW), "left_semi").select(*ROW, *values)
     events = with_running(
         edits.unionByName(originals, allowMissingColumns=True).distinct(),
         ROW,

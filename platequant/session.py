@@ -13,7 +13,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording a Python call site for every column expression takes longer than planning the query.
+    # Size the partitions of a cached plan by its data, so that a small run does not write hundreds of files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One micro-batch generates more classes than the default cache holds, so each would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

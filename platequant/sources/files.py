@@ -26,7 +26,7 @@ from platequant.sources.paths import open_folder, qualified
 
 STAGING_FOLDER = "_staging"
 STAGED_FILE = rf"(^|/){STAGING_FOLDER}/\w+\.part$"
-FOLDERS_PER_TASK = 1000
+LISTED_PER_TASK = 20_000
 FILES_PER_TASK = 5000
 _BATCH_BYTES = 16 << 20
 
@@ -51,26 +51,25 @@ def _describe(path: str, file: fs.FileInfo) -> dict:
 
 
 def _walk(folder: str, budget: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the given subfolders and up to ``budget`` more below them. Hand back those not reached."""
+    """List the given subfolders, and those below them until ``budget`` entries are seen. Hand back the rest."""
     filesystem, root = open_folder(folder)
-    pending = deque(column_values(batches, "path"))
-    budget += len(pending)
-    while pending and budget:
-        budget -= 1
-        prefix = pending.popleft()
+    given, found = deque(column_values(batches, "path")), deque()
+    while given or (found and budget > 0):
+        prefix = (given or found).popleft()
         entries = filesystem.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
-        pending.extend(f"{prefix}{entry.base_name}/" for entry in entries if entry.type == fs.FileType.Directory)
+        budget -= len(entries)
+        found.extend(f"{prefix}{entry.base_name}/" for entry in entries if entry.type == fs.FileType.Directory)
         files = [_describe(prefix + entry.base_name, entry) for entry in entries if entry.is_file]
         yield pa.RecordBatch.from_pylist(files, _LISTING)
-    yield pa.RecordBatch.from_pylist([{"path": path, "is_folder": True} for path in pending], _LISTING)
+    yield pa.RecordBatch.from_pylist([{"path": path, "is_folder": True} for path in found], _LISTING)
 
 
-def list_files(spark: SparkSession, folder: str, folders_per_task: int = FOLDERS_PER_TASK) -> DataFrame:
+def list_files(spark: SparkSession, folder: str, entries_per_task: int = LISTED_PER_TASK) -> DataFrame:
     """The relative ``path``, ``modified_at`` (in UTC) and ``n_bytes`` of every file below a folder, as found now.
 
     Subfolders beyond one task's share go to the next wave of tasks, so a large tree is listed in parallel.
     """
-    walk = partial(_walk, qualified(spark, folder), folders_per_task)
+    walk = partial(_walk, qualified(spark, folder), entries_per_task)
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     files = None
     while True:

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import datetime, timedelta
+from itertools import permutations
 from random import Random
 
 import numpy as np
@@ -104,8 +106,9 @@ def test_planted_swaps_are_found_but_not_lasting_changes_or_swaps_between_plates
     swap((3, 2), (28, 2))
     for visit in (2, 3, 4):
         swap((31, visit), (38, visit))
-    suspects = values(swap_suspects(frame(spark, results.values(), RELEASED)), "high_sample", "low_sample")
-    assert suspects == [("S1-2", "S7-2"), ("S12-1", "S16-1"), ("S52-4", "S58-4")]
+    suspects = values(swap_suspects(frame(spark, results.values(), RELEASED)), "sample", "partner_sample")
+    planted = [("S1-2", "S7-2"), ("S12-1", "S16-1"), ("S52-4", "S58-4")]
+    assert suspects == sorted(planted + [pair[::-1] for pair in planted])
 
 
 def test_the_usual_fall_after_a_first_result_is_no_sign_of_a_swap(spark):
@@ -113,22 +116,24 @@ def test_the_usual_fall_after_a_first_result_is_no_sign_of_a_swap(spark):
     assert swap_suspects(frame(spark, falling, RELEASED)).isEmpty()
 
 
-def test_the_grid_finds_every_pair_that_comparing_all_would(spark):
+def test_the_grid_finds_the_same_partners_that_comparing_all_would(spark):
     random = Random(1)
     rows = [
         (*row[:3], "one plate", 10 ** random.uniform(-3, 2) if random.random() < 0.05 else row[4])
         for row in _histories(400, 5, 0.3).values()
     ]
     results = frame(spark, rows, RELEASED)
-    candidates = misfits(results).collect()
-    expected = [
-        (high.sample, low.sample)
-        for high in candidates
-        for low in candidates
-        if high.observed > high.expected and low.observed < low.expected and high.patient_id != low.patient_id
-        if abs(high.observed - low.expected) <= 2 * low.sd and abs(low.observed - high.expected) <= 2 * high.sd
+    candidates = misfits(results).withColumns({level: F.round(level, 1) for level in ("observed", "expected")})
+    partners = defaultdict(list)
+    for a, b in permutations(candidates.collect(), 2):
+        own = np.array([(a.observed - a.expected) / a.sd, (b.observed - b.expected) / b.sd])
+        exchanged = np.array([(a.observed - b.expected) / b.sd, (b.observed - a.expected) / a.sd])
+        if own.prod() < 0 and np.abs(exchanged).max() <= 2:
+            partners[a.sample].append((round((exchanged @ exchanged - own @ own) / 2, 6), b.sample))
+    assert max(map(len, partners.values())) > 1
+    assert values(swap_suspects(results), "sample", "n_partners", "partner_sample") == [
+        (sample, len(found), min(found)[1]) for sample, found in sorted(partners.items())
     ]
-    assert values(swap_suspects(results), "high_sample", "low_sample") == sorted(expected) != []
 
 
 @pytest.fixture(scope="module")

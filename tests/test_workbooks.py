@@ -135,6 +135,6 @@ def test_a_deep_tree_is_listed_in_waves_and_read_with_its_times(cramped, tmp_pat
     files = {f"{a}/{b}/{c}/f": f"{a}{b}{c}".encode() for a in "12" for b in "123" for c in "12"} | {"top": b""}
     folder = write_files(tmp_path, files)
     os.utime(tmp_path / "top", ns=(0, 86_400_000_001_000))
-    found = by(read_files(list_files(cramped, folder, folders_per_task=2), folder), "path")
+    found = by(read_files(list_files(cramped, folder, entries_per_task=4), folder), "path")
     assert {path: row.content for path, row in found.items()} == files
     assert found["top"].modified_at == datetime(1970, 1, 2, microsecond=1)
