@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import datetime
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
@@ -26,12 +27,18 @@ from platequant.sources.files import list_files, read_files
 from platequant.sources.tables import read_table, read_tables, write_table
 from platequant.streaming.workbook_watch import watch_folder
 
-_QUERIES = {
-    name: function
-    for module in (analysis, archive, calibration, methods, patients, quality, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+_QUERIES = _public_functions(analysis, archive, calibration, methods, patients, quality, streams)
+_STREAMS = _public_functions(streams)
 
 _FOLDERS = {
     "exports": "folder of .xlsx plate exports, searched with its subfolders",
@@ -66,6 +73,11 @@ def _watch(spark: SparkSession, args: Namespace) -> None:
     watch_folder(_report_job(spark, args), every=args.every).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the streaming queries, going on from the progress stored in the output folder."""
+    _STREAMS[args.name](spark, args.tables, args.output, args.every)
+
+
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check every file of an export folder, and quarantine the faulty ones."""
     files = read_files(list_files(spark, args.exports), args.exports)
@@ -96,8 +108,7 @@ def _screen(spark: SparkSession, args: Namespace) -> None:
 def _seed(spark: SparkSession, args: Namespace) -> None:
     """Start a reading store, with its summary, from a readings table."""
     store = ReadingStore(spark, args.store, _config(args))
-    store.seed(read_table(spark, args.tables, "readings"))
-    store.refresh_summary()
+    store.seed(read_table(spark, args.tables, "readings"), with_summary=True)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -177,6 +188,9 @@ def _parser() -> ArgumentParser:
     query = command("query", _query, ["tables"])
     query.add_argument("name", choices=sorted(_QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("--output", help="write the result here as Parquet instead of showing its first rows")
+    follow = command("follow", _follow, ["tables", "output"])
+    follow.add_argument("name", choices=sorted(_STREAMS), metavar="name", help="one of: %(choices)s")
+    follow.add_argument("--every", help="such as '5 minutes'; without it, handle what has arrived and end")
     return parser
 
 

@@ -18,8 +18,8 @@ def finite(value: Expression) -> Column:
 
 
 def well_ratio(target: Expression, reference: Expression) -> Column:
-    """Target over reference, or 0 if either is missing or the reference is 0."""
-    return F.coalesce(F.try_divide(as_column(target), as_column(reference)), F.lit(0.0))
+    """Target over reference, or 0 if either is missing or the quotient is not finite."""
+    return F.coalesce(finite(F.try_divide(as_column(target), as_column(reference))), F.lit(0.0))
 
 
 def percent(ratio: Expression) -> Column:

@@ -71,10 +71,12 @@ class ReadingStore:
         """The current readings of all or some plates, with their ``origin`` and the edit that last set them."""
         return self.rows.read(plates).where("NOT is_deleted").drop("is_deleted")
 
-    def seed(self, readings: DataFrame) -> None:
-        """Fill a new store. One that already has rows is left as it is."""
+    def seed(self, readings: DataFrame, *, with_summary: bool = False) -> None:
+        """Fill a new store. Readings and a summary that it already has are left as they are."""
         if not self.rows.exists():
             self.rows.overwrite(_unedited(distinct_rows(clean_readings(readings)), "stored"))
+        if with_summary and not self.summary.exists():
+            self.refresh_summary()
 
     def replace_plates(self, readings: DataFrame, origin: str) -> None:
         """Make the given readings, which hold no copies, the only rows of their plates."""

@@ -5,7 +5,7 @@ WITH firsts AS (
 ),
 wells AS (
     SELECT h.plate_id, h.row_no, h.sample, h.droplets, f.conc AS target_conc, h.conc AS ref_conc,
-           coalesce(f.conc / nullif(h.conc, 0), 0) * 100 AS pct_ratio
+           if(isfinite(f.conc / nullif(h.conc, 0)), f.conc / h.conc, 0) * 100 AS pct_ratio
     FROM firsts h
     LEFT JOIN firsts f ON f.dye = 'FAM' AND f.plate_id = h.plate_id AND f.well = h.well
     WHERE h.dye = 'HEX' AND h.sample IS NOT NULL

@@ -1,4 +1,8 @@
-"""The streaming jobs, run on a table's files until all that have arrived are handled."""
+"""The streaming jobs, run on the files of a table.
+
+Each keeps its tables and progress in ``folder``, by default a new one; given the same folder again, it goes on
+from there. It returns its table once all files are handled, or keeps running if ``every`` names an interval.
+"""
 
 from __future__ import annotations
 
@@ -6,47 +10,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platequant.jobs.reading_store import ReadingStore
 from platequant.plans.workspace import new_folder
-from platequant.queries.inputs import seeded_store
 from platequant.sources.tables import read_table, stream_table
 from platequant.streaming.monitors import BackgroundMonitor, LowDropletMonitor, WellMonitor
 from platequant.streaming.summaries import follow_changes, follow_readings
 
-FILES_PER_BATCH = 2000
-
 
-def stream_corrected_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_corrected_summary(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """The corrected summary, kept current as readings stream in."""
-    store = ReadingStore(spark, new_folder(spark, "streamed-summary"))
-    follow_readings(stream_table(spark, data_dir, "readings", FILES_PER_BATCH), store).awaitTermination()
+    store = ReadingStore(spark, folder or new_folder(spark, "streamed-summary"))
+    follow_readings(stream_table(spark, data_dir, "readings"), store, every).awaitTermination()
     return store.summary.read()
 
 
-def stream_amended_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_amended_summary(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """The corrected summary, kept in step with the stored readings as edits stream in."""
-    store = seeded_store(spark, data_dir)
-    store.refresh_summary()
-    follow_changes(stream_table(spark, data_dir, "reading_changes", FILES_PER_BATCH), store).awaitTermination()
+    store = ReadingStore(spark, folder or new_folder(spark, "amended-summary"))
+    store.seed(read_table(spark, data_dir, "readings"), with_summary=True)
+    follow_changes(stream_table(spark, data_dir, "reading_changes"), store, every).awaitTermination()
     return store.summary.read()
 
 
-def stream_channel_pairing(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_channel_pairing(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each well's two readings matched as they arrive, with the wells whose partner never came."""
-    monitor = WellMonitor(spark, new_folder(spark, "well-monitor"))
-    monitor.start(stream_table(spark, data_dir, "readings", FILES_PER_BATCH)).awaitTermination()
+    monitor = WellMonitor(spark, folder or new_folder(spark, "well-monitor"))
+    monitor.start(stream_table(spark, data_dir, "readings"), every).awaitTermination()
     return monitor.table.read()
 
 
-def stream_low_droplet_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_low_droplet_windows(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each instrument's share of low-droplet wells in sliding windows of reading time."""
-    monitor = LowDropletMonitor(spark, new_folder(spark, "low-droplet-monitor"))
-    readings = stream_table(spark, data_dir, "readings", FILES_PER_BATCH)
-    monitor.start(readings, read_table(spark, data_dir, "plates")).awaitTermination()
+    monitor = LowDropletMonitor(spark, folder or new_folder(spark, "low-droplet-monitor"))
+    plates = read_table(spark, data_dir, "plates")
+    monitor.start(stream_table(spark, data_dir, "readings"), plates, every).awaitTermination()
     return monitor.table.read()
 
 
-def stream_background_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_background_drift(
+    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
+) -> DataFrame:
     """Each instrument's smoothed control background, which shows slow contamination."""
-    monitor = BackgroundMonitor(spark, new_folder(spark, "background-monitor"))
-    readings = stream_table(spark, data_dir, "readings", FILES_PER_BATCH)
-    monitor.start(readings, read_table(spark, data_dir, "plates")).awaitTermination()
+    monitor = BackgroundMonitor(spark, folder or new_folder(spark, "background-monitor"))
+    plates = read_table(spark, data_dir, "plates")
+    monitor.start(stream_table(spark, data_dir, "readings"), plates, every).awaitTermination()
     return monitor.table.read()

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where that costs the next step a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark remove the checkpoints of frames that are no longer used, or a stream would pile them up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Size the partitions of a cached plan by its data, so that a small run does not write hundreds of files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     # One micro-batch generates more classes than the default cache holds, so each would compile them all again.

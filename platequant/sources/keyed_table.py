@@ -21,10 +21,10 @@ from pyspark.sql import functions as F
 
 from platequant.plans.keys import KeySet
 from platequant.schemas import PLATE, column_names
-from platequant.sources.paths import glob, literal_path
+from platequant.sources.paths import exists, glob, literal_path
 
 _SNAPSHOTS, _FOLDED, _CHANGES = "snapshots", "folded", "changes"
-_REVISION = re.compile(rf"/({_SNAPSHOTS}|{_FOLDED}|{_CHANGES})/revision=(\d+)(/_SUCCESS)?$")
+_REVISION = re.compile(rf"/({_SNAPSHOTS}|{_FOLDED}|{_CHANGES})/revision=(\d+)$")
 
 
 @dataclass(frozen=True)
@@ -117,17 +117,19 @@ class KeyedTable:
         rows = reader.option("basePath", f"{self.path}/{kind}").parquet(*map(literal_path, folders)).drop("bucket")
         return rows if only is None else only.keep(rows)
 
-    def _revisions(self, suffix: str = "") -> list[tuple[int, str]]:
-        paths = glob(self.spark, f"{literal_path(self.path)}/*/revision=*{suffix}")
-        return sorted((int(match[2]), match[1]) for match in map(_REVISION.search, paths) if match)
+    def _revisions(self) -> list[tuple[int, str]]:
+        """The number and kind of every revision that was begun, newest first."""
+        paths = glob(self.spark, f"{literal_path(self.path)}/*/revision=*")
+        return sorted(((int(match[2]), match[1]) for match in map(_REVISION.search, paths) if match), reverse=True)
 
     def _live_revisions(self) -> dict[str, list[str]]:
         """By kind, the folders of the finished revisions that no later one supersedes."""
         live: dict[str, list[str]] = {}
-        for number, kind in self._revisions("/_SUCCESS"):
-            if kind != _CHANGES:
-                live = {_SNAPSHOTS: live[_SNAPSHOTS]} if kind == _FOLDED else {}
-            live.setdefault(kind, []).append(f"{self.path}/{kind}/revision={number}")
+        for number, kind in self._revisions():
+            folder = f"{self.path}/{kind}/revision={number}"
+            is_superseded = _SNAPSHOTS in live or (_FOLDED in live and kind != _SNAPSHOTS)
+            if not is_superseded and exists(self.spark, f"{folder}/_SUCCESS"):
+                live.setdefault(kind, []).append(folder)
         return live
 
     def _write(self, kind: str, stored: DataFrame, *split_by: str) -> None:

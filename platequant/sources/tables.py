@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from platequant.schemas import TABLES
 from platequant.sources.paths import literal_path
 
+FILES_PER_BATCH = 2000
+
 
 def _table_path(data_dir: str, name: str) -> str:
     return f"{literal_path(data_dir).rstrip('/')}/{name}.parquet"
@@ -22,19 +24,16 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The same table as a stream of its files. However old a file is, it is not skipped."""
     reader = spark.readStream.schema(TABLES[name]).options(**file_stream_options(files_per_batch))
     # A file stream refuses the path of a single file, but takes a pattern that matches only that file or folder.
     return reader.parquet(_table_path(data_dir, "{" + name + "}"))
 
 
-def file_stream_options(files_per_batch: int | None) -> dict[str, str]:
+def file_stream_options(files_per_batch: int) -> dict[str, str]:
     """Options for a file stream. Left alone, Spark ignores files a week older than the newest it has seen."""
-    options = {"maxFileAge": "365000d"}
-    if files_per_batch is not None:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return options
+    return {"maxFileAge": "365000d", "maxFilesPerTrigger": str(files_per_batch)}
 
 
 def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -25,13 +25,13 @@ def results_table(job: ReportJob) -> KeyedTable:
     return KeyedTable(job.spark, f"{job.output_folder}/results", f"{_SUMMARIES[job.method]}, modified_at timestamp_ntz")
 
 
-def watch_folder(job: ReportJob, every: str | None = None, files_per_batch: int | None = None) -> StreamingQuery:
+def watch_folder(job: ReportJob, every: str | None = None) -> StreamingQuery:
     """Run the job on each batch of new files. Files should be moved into the folder whole, not written in place."""
     root = qualified(job.spark, job.input_folder)
     arrivals = (
         job.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup="true", **file_stream_options(files_per_batch))
+        .options(recursiveFileLookup="true", **file_stream_options(job.files_per_wave))
         .load(literal_path(root))
         .select(F.substr("path", F.lit(len(root) + 2)).alias("path"))
     )

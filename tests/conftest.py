@@ -10,6 +10,9 @@ from pyspark.sql import SparkSession
 from platequant import build_session
 from platequant.plans.plates import MAX_PLATE_ROWS_SETTING
 
+# On inputs this small, the JVM's optimising compiler and growing heap never pay for themselves.
+_QUICK_START = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-XX:+UseParallelGC", "-Xms2g"]
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -17,8 +20,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
-        # The optimising compiler never pays for itself on inputs this small.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": " ".join(_QUICK_START),
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[8]", settings)

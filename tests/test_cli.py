@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from platequant.cli import main
+from platequant.streaming.monitors import WellMonitor
 from tests.builders import EVERY_BRANCH, export, plate, read_reports, values, write_files, write_rows
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -31,6 +32,14 @@ def test_a_query_by_name(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "out")), "n_wells", "n_outliers", "n_lost_samples") == [(17, 4, 2)]
 
 
+def test_following_a_table_goes_on_where_it_ended(spark, tmp_path):
+    for name in ("first", "second"):
+        write_rows(tmp_path / f"readings.parquet/{name}.parquet", plate(EVERY_BRANCH, name), "readings")
+        main(["follow", str(tmp_path), str(tmp_path / "out"), "stream_channel_pairing"])
+    wells = WellMonitor(spark, str(tmp_path / "out")).table
+    assert (wells.read().count(), spark.read.parquet(f"{wells.path}/changes").count()) == (34, 17)
+
+
 def test_an_unknown_query_is_refused_with_the_choices(capsys):
     with pytest.raises(SystemExit):
         main(["query", "tables", "read_table"])

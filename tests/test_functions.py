@@ -32,6 +32,6 @@ def test_function_of_one_value(spark, function, kind, expected):
 
 
 def test_undefined_ratios(spark):
-    inputs = frame(spark, [(1, 4), (1, 0), (-1, 0), (0, 0)], "t double, r double")
+    inputs = frame(spark, [(1, 4), (1, 0), (-1, 0), (0, 0), (1e300, 1e-300)], "t double, r double")
     found = inputs.select(ratios.well_ratio("t", "r"), ratios.ratio_status("t", "r")).collect()
-    assert list(map(tuple, found)) == [(0.25, "OK"), (0, "ND"), (0, "ND"), (0, "UNDEFINED")]
+    assert list(map(tuple, found)) == [(0.25, "OK"), (0, "ND"), (0, "ND"), (0, "UNDEFINED"), (0, "OK")]
