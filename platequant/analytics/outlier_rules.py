@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
-from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from pyspark.sql import functions as F
 from platequant.config import DEFAULT_ASSAY
 from platequant.functions.columns import named
 from platequant.operators.outliers import is_outlier, replicate_stats
-from platequant.plans.grouping import Grouping
-from platequant.plans.plates import Plates
+from platequant.plans.grouping import WINDOWED, Grouping
+from platequant.plans.plates import Plates, max_rows_per_task
 from platequant.plans.workspace import loop_state
 from platequant.schemas import ROW, SAMPLE
 
@@ -23,6 +22,7 @@ SWEEP_WIDTHS = (1.75, 2.0, 2.25, 2.5, 3.0)
 MAD_TO_Z = 0.6745
 MAX_ROBUST_Z = 3.5
 
+# Tests that follow each other share one sort, so several are run before the settled samples are set aside.
 _TESTS_PER_PASS = 3
 
 
@@ -82,16 +82,19 @@ def repeated_removal(wells: Plates, k: float = DEFAULT_ASSAY.outlier_sds) -> Dat
 
     def until_settled(rows: DataFrame, grouping: Grouping) -> DataFrame:
         active = rows.withColumn("removed_in_round", F.lit(None).cast("bigint"))
-        settled = []
-        for number in count(1):
-            active = test(active, grouping, number)
-            if number % _TESTS_PER_PASS:
-                continue
-            tested = loop_state(grouping.attach(active, SAMPLE, goes_on=f"any(removed_in_round <=> {number})"))
-            settled.append(tested.where("NOT goes_on").drop("goes_on"))
+        settled, n_tests = [], 0
+        while True:
+            for _ in range(_TESTS_PER_PASS):
+                n_tests += 1
+                active = test(active, grouping, n_tests)
+            lost_a_well = f"any(removed_in_round <=> {n_tests})"
+            tested = loop_state(grouping.attach(active, SAMPLE, n_wells="count(*)", goes_on=lost_a_well))
+            settled.append(tested.where("NOT goes_on").drop("n_wells", "goes_on"))
             active = tested.where("goes_on")
-            if active.isEmpty():
-                break
-        return reduce(DataFrame.unionByName, settled)
+            largest = active.agg(F.max("n_wells")).first()[0]
+            if largest is None:
+                return reduce(DataFrame.unionByName, settled)
+            if largest <= max_rows_per_task(rows.sparkSession):
+                grouping = WINDOWED
 
     return wells.map(until_settled).rows()

@@ -1,34 +1,41 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-Each pass merges every node into the neighbour with the least hash. That shrinks any graph by a constant
+Each pass merges every node into the linked node with the least hash. That shrinks any graph by a constant
 factor in expectation, so long chains take logarithmically many passes and the data only ever gets smaller.
+Like a combiner, each task first follows the links among its own edges, which saves most of the passes.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from platequant.functions.columns import named
 from platequant.plans.workspace import checkpoint, loop_state
 
-MAX_EDGES_IN_ONE_TASK = 100_000
+EDGES_IN_MEMORY = 250_000
 
+_OFFER = pa.struct([("node", pa.string()), ("hash", pa.int64()), ("leader", pa.string())])
 
-def connected_components(edges: DataFrame, max_edges_in_one_task: int = MAX_EDGES_IN_ONE_TASK) -> DataFrame:
+HashedNode = tuple[int, str]
+
+
+def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
     """For edges between the strings ``a`` and ``b``, each linked ``node`` with one member as its ``component``."""
     edges = _simplified(edges)
     passes: list[DataFrame] = []
-    while edges.count() > max_edges_in_one_task:
-        leaders = checkpoint(_leaders(edges, seed=len(passes)))
+    while not edges.isEmpty():
+        leaders = checkpoint(_leaders(edges, len(passes), edges_in_memory))
         passes.append(leaders)
         for end in ("a", "b"):
             edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
         edges = _simplified(edges)
 
-    components = edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
+    components = edges.toDF("node", "component").limit(0)
     for leaders in reversed(passes):
         merged = leaders.join(components.toDF("leader", "component"), "leader", "left")
         components = merged.selectExpr("node", "coalesce(component, leader) AS component")
@@ -39,26 +46,33 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return loop_state(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
-    return offers.groupBy("node").agg(F.min("offer")["node"].alias("leader"))
+def _leaders(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
+    """For each node, the one with the least hash among those that any task found it linked to, itself included."""
+    return (
+        edges.selectExpr(f"xxhash64({seed}, a) AS hash_a", "a", f"xxhash64({seed}, b) AS hash_b", "b")
+        .mapInArrow(partial(_offer_leaders, edges_in_memory), "node string, hash bigint, leader string")
+        .groupBy("node")
+        .agg(*named(leader="min(struct(hash, leader)).leader"))
+    )
+
+
+def _offer_leaders(edges_in_memory: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    edges = ((row[:2], row[2:]) for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
+    while roots := _least_linked(islice(edges, edges_in_memory)):
+        yield pa.RecordBatch.from_struct_array(pa.array([(node, *root) for (_, node), root in roots.items()], _OFFER))
 
 
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Finish a graph that has been counted and found small."""
-    parents: dict[str, str] = {}
+def _least_linked(edges: Iterable[tuple[HashedNode, HashedNode]]) -> dict[HashedNode, HashedNode]:
+    """For each node of the edges, the least node that they connect it to, by union-find."""
+    parents: dict[HashedNode, HashedNode] = {}
 
-    def root(node: str) -> str:
+    def root(node: HashedNode) -> HashedNode:
         while (parent := parents.setdefault(node, node)) != node:
             parents[node] = parents[parent]
             node = parents[node]
         return node
 
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            first, second = sorted((root(a), root(b)))
-            parents[second] = first
-    nodes = list(parents)
-    yield pa.record_batch({"node": pa.array(nodes, pa.string()), "component": pa.array(map(root, nodes), pa.string())})
+    for a, b in edges:
+        first, second = sorted((root(a), root(b)))
+        parents[second] = first
+    return {node: root(node) for node in parents}

@@ -12,7 +12,7 @@ from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from platequant.plans.grouping import SPREAD, WINDOWED, Grouping
 from platequant.plans.keys import KeySet
@@ -24,6 +24,11 @@ DEFAULT_MAX_PLATE_ROWS = 50_000
 Step = Callable[[DataFrame, Grouping], DataFrame]
 
 
+def max_rows_per_task(spark: SparkSession) -> int:
+    """The size up to which a plate, or a group within one, is left to a single task."""
+    return int(spark.conf.get(MAX_PLATE_ROWS_SETTING, str(DEFAULT_MAX_PLATE_ROWS)))
+
+
 @dataclass(frozen=True)
 class Plates:
     """Rows of many plates, in parts that each hold whole plates and know which grouping suits them."""
@@ -33,7 +38,7 @@ class Plates:
     @classmethod
     def of(cls, rows: DataFrame) -> Plates:
         """Set the oversized plates apart. Runs one job, which counts rows per plate before it shuffles."""
-        limit = int(rows.sparkSession.conf.get(MAX_PLATE_ROWS_SETTING, str(DEFAULT_MAX_PLATE_ROWS)))
+        limit = max_rows_per_task(rows.sparkSession)
         oversized = KeySet(rows.groupBy("plate_id").count().where(f"count > {limit}").select("plate_id"))
         if oversized.is_empty:
             return cls(((rows.repartition("plate_id"), WINDOWED),))

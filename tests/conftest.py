@@ -23,7 +23,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.driver.extraJavaOptions": " ".join(_QUICK_START),
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[8]", settings)
+    session = build_session("local[8,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -119,12 +119,12 @@ def test_keys_select_the_same_rows_listed_or_joined(cramped, rows, max_listed):
     assert (keys.keep(rows).count(), keys.drop(rows).count(), keys.is_empty) == (4, rows.count() - 4, False)
 
 
-@pytest.mark.parametrize("max_edges_in_one_task", [0, 30, 1000])
-def test_components_of_a_long_chain_a_star_and_a_ring(spark, max_edges_in_one_task):
+@pytest.mark.parametrize("edges_in_memory", [1, 30, 1000])
+def test_components_of_a_long_chain_a_star_and_a_ring(spark, edges_in_memory):
     sizes = {"chain": 200, "star": 50, "ring": 5}
     chain, star, ring = ([f"{name}{number:03d}" for number in range(size)] for name, size in sizes.items())
     edges = [*zip(chain, chain[1:]), *((leaf, star[-1]) for leaf in star), *zip(ring, ring[1:] + ring[:1]), ("x", "x")]
-    components = connected_components(frame(spark, edges * 2, "a string, b string"), max_edges_in_one_task)
+    components = connected_components(frame(spark, edges * 2, "a string, b string"), edges_in_memory)
     members = components.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert values(members, "nodes") == [(chain,), (ring,), (star,)]
 

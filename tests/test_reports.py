@@ -5,6 +5,7 @@ from datetime import datetime
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
 from platequant import AssayConfig, RunStamp, analyze_corrected, analyze_uncorrected, write_reports
 from platequant.jobs.report_import import import_reports
@@ -108,6 +109,21 @@ def test_a_report_longer_than_a_batch_is_still_one_whole_file(spark, tmp_path):
     assert read_reports(tmp_path) == dict.fromkeys(["a.csv", "b.csv"], _file(CORRECTED_REPORT))
 
 
+def test_a_task_that_dies_in_the_middle_of_a_report_is_made_good_by_its_retry(spark, tmp_path, monkeypatch):
+    class DiesOnce(FileDelivery):
+        def deliver(self, path, chunks):
+            def cut_short():
+                yield b"half"
+                raise ConnectionError
+
+            super().deliver(path, chunks if TaskContext.get().attemptNumber() else cut_short())
+
+    monkeypatch.setattr("platequant.reports.writer.FileDelivery", DiesOnce)
+    analysis = analyze_corrected(frame(spark, plate(WELLS, "a") + plate(WELLS, "b")))
+    assert write_reports(analysis, str(tmp_path), STAMP) == 2
+    assert read_reports(tmp_path) == dict.fromkeys(["a.csv", "b.csv"], _file(CORRECTED_REPORT))
+
+
 def test_a_failed_delivery_leaves_the_earlier_file_and_nothing_else(tmp_path):
     def chunks():
         yield b"half"
