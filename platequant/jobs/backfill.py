@@ -9,6 +9,7 @@ from platequant.analysis import analyze_corrected
 from platequant.config import DEFAULT_ASSAY, AssayConfig
 from platequant.functions.columns import named
 from platequant.functions.labels import month_label
+from platequant.plans.keys import KeySet
 from platequant.plans.workspace import checkpoint
 from platequant.sources.keyed_table import KeyedTable
 
@@ -46,9 +47,9 @@ def backfill(
     first, last = months
     in_range = F.col("run_month").between(first, last)
     if first <= UNKNOWN_MONTH <= last:
-        chosen = readings.join(logged.where(~in_range), "plate_id", "left_anti")
+        chosen = KeySet(logged.where(~in_range).select("plate_id")).drop(readings)
     else:
-        chosen = readings.join(logged.where(in_range), "plate_id", "left_semi")
+        chosen = KeySet(logged.where(in_range).select("plate_id")).keep(readings)
     table.replace(_results(chosen, logged, config), keys=table.read().where(in_range).select("run_month").distinct())
     return table.read()
 

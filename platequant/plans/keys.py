@@ -6,34 +6,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_LISTED_KEYS = 200
+MAX_BROADCAST_BYTES = 32 << 20
+
+
+def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """The keys, marked for broadcast only if they have been measured and fit.
+
+    Spark takes distinct keys to be as large as the table they come from. It would notice its mistake
+    only after it had shuffled the whole other side of the join.
+    """
+    key_bytes = F.octet_length(F.concat_ws(" ", *keys.columns)) + 32
+    (n_bytes,) = keys.agg(F.sum(key_bytes)).first()
+    return F.broadcast(keys) if (n_bytes or 0) <= max_bytes else keys
 
 
 class KeySet:
-    """The distinct, non-null values of a one-column DataFrame.
+    """The values of a one-column DataFrame, which must be distinct and not null.
 
-    A few keys become a filter, which needs no shuffle and lets Parquet skip row groups.
-    Beyond ``max_listed`` they stay distributed and are joined.
+    A few keys become a filter, which lets Parquet skip row groups. More are broadcast while they fit,
+    and beyond that they are joined by a shuffle.
     """
 
-    def __init__(self, keys: DataFrame, max_listed: int = MAX_LISTED_KEYS) -> None:
+    def __init__(
+        self, keys: DataFrame, max_listed: int = MAX_LISTED_KEYS, max_broadcast_bytes: int = MAX_BROADCAST_BYTES
+    ) -> None:
         (self._column,) = keys.columns
         self.frame = keys
-        first = keys.take(max_listed + 1)
-        self._listed = [key for (key,) in first] if len(first) <= max_listed else None
+        self._listed = [key for (key,) in keys.take(max_listed + 1)]
+        self._joined = broadcast_if_small(keys, max_broadcast_bytes) if len(self._listed) > max_listed else None
 
     @property
     def is_empty(self) -> bool:
         """Whether there is no key at all."""
-        return self._listed == []
+        return not self._listed
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        if self._listed is None:
-            return rows.join(self.frame, self._column, "left_semi")
-        return rows.where(F.col(self._column).isin(self._listed))
+        if self._joined is None:
+            return rows.where(F.col(self._column).isin(self._listed))
+        return rows.join(self._joined, self._column, "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
-        if self._listed is None:
-            return rows.join(self.frame, self._column, "left_anti")
-        return rows.where(~F.col(self._column).isin(self._listed))
+        if self._joined is None:
+            return rows.where(~F.col(self._column).isin(self._listed))
+        return rows.join(self._joined, self._column, "left_anti")

@@ -19,7 +19,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platequant.plans.keys import KeySet
+from platequant.plans.keys import KeySet, broadcast_if_small
 from platequant.schemas import PLATE, column_names
 from platequant.sources.paths import exists, glob, literal_path
 
@@ -60,7 +60,10 @@ class KeyedTable:
         rows = self._scan(_SNAPSHOTS, self._bucket_folders(snapshot, only) or [snapshot], only)
         if live:
             changes = self._newest_changes(live, only)
-            rows = rows.join(changes.select(*self.keys).distinct(), list(self.keys), "left_anti").unionByName(changes)
+            changed_keys = changes.select(*self.keys).distinct()
+            if only is None:
+                changed_keys = broadcast_if_small(changed_keys)
+            rows = rows.join(changed_keys, list(self.keys), "left_anti").unionByName(changes)
         return rows.where("NOT is_marker").select(*column_names(self.schema))
 
     def overwrite(self, rows: DataFrame) -> None:

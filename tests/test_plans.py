@@ -113,10 +113,14 @@ def test_long_plates_and_heaps_of_copies_are_set_apart(cramped):
     ]
 
 
-@pytest.mark.parametrize("max_listed", [1, 2])
-def test_keys_select_the_same_rows_listed_or_joined(cramped, rows, max_listed):
-    keys = KeySet(frame(cramped, [("a",), ("lone",)], "key string"), max_listed)
+@pytest.mark.parametrize(
+    ("max_listed", "max_bytes", "joins"), [(2, 0, []), (1, 100, ["BroadcastHashJoin"]), (1, 50, ["SortMergeJoin"])]
+)
+def test_keys_select_the_same_rows_listed_broadcast_or_shuffled(cramped, rows, capsys, max_listed, max_bytes, joins):
+    keys = KeySet(frame(cramped, [("a",), ("lone",)], "key string"), max_listed, max_bytes)
     assert (keys.keep(rows).count(), keys.drop(rows).count(), keys.is_empty) == (4, rows.count() - 4, False)
+    keys.keep(rows).explain()
+    assert re.findall(r"\w+Join", capsys.readouterr().out) == joins
 
 
 @pytest.mark.parametrize("edges_in_memory", [1, 30, 1000])
