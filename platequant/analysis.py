@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from functools import cached_property
 from typing import ClassVar
 
@@ -21,7 +22,7 @@ from platequant.operators.pairing import Pairing, pair_channels
 from platequant.operators.pooling import number_samples, pool_samples, pooled_ratio
 from platequant.plans.grouping import Grouping
 from platequant.plans.plates import Plates
-from platequant.schemas import CORRECTED_SUMMARY, UNCORRECTED_SUMMARY, column_names
+from platequant.schemas import CORRECTED_SUMMARY, PLATE, UNCORRECTED_SUMMARY, column_names
 
 
 class Analysis(ABC):
@@ -37,10 +38,15 @@ class Analysis(ABC):
         )
 
     @cached_property
-    def flagged(self) -> Plates:
-        """Every well with its replicate statistics and outlier decision. All three tables derive from it."""
+    def tested(self) -> Plates:
+        """Every well with its replicate statistics and outlier decision."""
         return self.paired.map(lambda wells, grouping: flag_outliers(wells, grouping, k=self.config.outlier_sds))
 
+    @cached_property
+    def flagged(self) -> Plates:
+        """Every well with just its outlier decision. All three tables derive from it, so it is what jobs cache."""
+        return self.tested.map(lambda wells, _: wells.drop("n_replicates", "pct_mean", "pct_sd", "pct_band"))
+
     @cached_property
     def summary(self) -> DataFrame:
         """One row per plate and sample with a kept well."""
@@ -87,9 +93,10 @@ class CorrectedAnalysis(Analysis):
     method = "corrected"
     version = "v4"
 
-    def correct(self, samples: DataFrame, grouping: Grouping) -> DataFrame:
+    def correct(self, samples: DataFrame, grouping: Grouping, per: Sequence[str] = PLATE) -> DataFrame:
         """Background correction with this analysis's control name and factor."""
-        return correct_background(samples, grouping, control=self.config.control_name, is_factor=self.config.is_factor)
+        config = self.config
+        return correct_background(samples, grouping, control=config.control_name, is_factor=config.is_factor, per=per)
 
     def _well_values(self) -> list[Column | str]:
         return ["target_conc", "ref_conc", "pct_ratio", "pct_is"]

@@ -10,7 +10,7 @@ from platequant.config import DEFAULT_ASSAY, AssayConfig
 from platequant.functions.columns import named
 from platequant.functions.labels import is_low
 from platequant.functions.ratios import percent, to_is
-from platequant.operators.outliers import flag_outliers
+from platequant.operators.outliers import is_outlier, replicate_stats
 from platequant.operators.pooling import pool_samples
 from platequant.plans.grouping import Grouping
 from platequant.plans.plates import Plates
@@ -73,16 +73,31 @@ def denominator_swaps(analysis: CorrectedAnalysis) -> DataFrame:
 def low_droplet_exclusion_impact(analysis: CorrectedAnalysis) -> DataFrame:
     """Each sample's standard result beside the strict one, for which low-droplet wells go right after pairing."""
     config = analysis.config
-    low = is_low("droplets", config.min_droplets)
+    variant = (*PLATE, "is_strict")
 
-    def compare(wells: DataFrame, grouping: Grouping) -> DataFrame:
-        def results(chosen: DataFrame, prefix: str) -> DataFrame:
-            samples = pool_samples(flag_outliers(chosen, grouping, k=config.outlier_sds), n_low="max(n_low)")
-            return analysis.correct(samples, grouping).selectExpr(
-                *SAMPLE, "n_low", f"status AS {prefix}status", f"corr_pct_is AS {prefix}pct_is"
-            )
-
-        counted = grouping.attach(wells, SAMPLE, n_low=F.count_if(low))
-        return results(counted, "").join(results(counted.where(~low), "strict_"), [*SAMPLE, "n_low"], "full")
+    def analyse_both(flagged: DataFrame, grouping: Grouping) -> DataFrame:
+        marked = flagged.withColumn("is_low", is_low("droplets", config.min_droplets))
+        retested = replicate_stats(marked.selectExpr("*", "IF(is_low, NULL, pct_ratio) AS pct"), grouping, of="pct")
+        # In the strict variant a low well is in no sum and no mean, but it stays to be counted.
+        is_left_out = F.col("is_low") | is_outlier(config.outlier_sds)
+        as_variant = {
+            "is_outlier": F.when(F.col("is_strict"), is_left_out).otherwise(F.col("is_outlier")),
+            "target_conc": F.expr("IF(is_strict AND is_low, NULL, target_conc)"),
+        }
+        wells = retested.selectExpr("*", "explode(array(false, true)) AS is_strict").withColumns(as_variant)
+        samples = pool_samples(wells, variant, n_low="count_if(is_low)")
+        return analysis.correct(samples, grouping, variant)
 
-    return analysis.paired.map(compare).rows()
+    return (
+        analysis.flagged.map(analyse_both)
+        .rows()
+        .groupBy(*SAMPLE, "n_low")
+        .agg(
+            *named(
+                status="max(IF(is_strict, NULL, status))",
+                pct_is="max(IF(is_strict, NULL, corr_pct_is))",
+                strict_status="max(IF(is_strict, status, NULL))",
+                strict_pct_is="max(IF(is_strict, corr_pct_is, NULL))",
+            )
+        )
+    )

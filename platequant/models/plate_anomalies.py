@@ -15,7 +15,8 @@ from platequant.plans.quantiles import interpolated_quantiles
 from platequant.plans.sequences import place, with_running
 from platequant.plans.workspace import checkpoint
 
-UNUSUAL_SCORE = 6.0
+# An ordinary plate scores about 3, and about one in twenty lies beyond this.
+UNUSUAL_SCORE = 10.0
 _SDS_PER_IQR = 1.349
 
 # Each trait of a plate, with the least spread that is assumed for it. Several are the same on most plates,
@@ -43,7 +44,7 @@ def plate_traits(readings: DataFrame, config: AssayConfig = DEFAULT_ASSAY) -> Da
     }
     return (
         analyze_corrected(readings, config, by="either")
-        .flagged.rows()
+        .tested.rows()
         .withColumns(roles)
         .groupBy("plate_id")
         .agg(*named(**{name: measure for name, (measure, _) in TRAITS.items()}))

@@ -7,6 +7,8 @@ Both are null unless a control well is kept.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +41,14 @@ def control_background(flagged: DataFrame, control: str = DEFAULT_ASSAY.control_
 
 
 def attach_background(
-    samples: DataFrame, grouping: Grouping = WINDOWED, *, control: str | Column = DEFAULT_ASSAY.control_name
+    samples: DataFrame,
+    grouping: Grouping = WINDOWED,
+    *,
+    control: str | Column = DEFAULT_ASSAY.control_name,
+    per: Sequence[str] = PLATE,
 ) -> DataFrame:
-    """Give every sample both backgrounds of its plate."""
-    return grouping.attach(_mark_control(samples, control), PLATE, **_BACKGROUNDS)
+    """Give every sample both backgrounds of its plate, or of its variant of the plate if ``per`` names one."""
+    return grouping.attach(_mark_control(samples, control), per, **_BACKGROUNDS)
 
 
 def correct_background(
@@ -51,6 +57,7 @@ def correct_background(
     *,
     control: str | Column = DEFAULT_ASSAY.control_name,
     is_factor: float | Column = DEFAULT_ASSAY.is_factor,
+    per: Sequence[str] = PLATE,
 ) -> DataFrame:
     """Add ``corr_target``, ``corr_pct_ratio``, ``corr_pct_is`` and ``status`` to pooled samples.
 
@@ -71,7 +78,7 @@ def correct_background(
         "status": status,
     }
     return (
-        attach_background(samples, grouping, control=control)
+        attach_background(samples, grouping, control=control, per=per)
         .withColumn("_excess", F.when(F.abs(excess) <= NOISE_COPIES, 0.0).otherwise(excess))
         .withColumns(corrected)
         .drop("_excess")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,16 +11,17 @@ from platequant.config import DEFAULT_ASSAY
 from platequant.functions.columns import Expression, named
 from platequant.functions.ratios import percent, to_is
 from platequant.plans.grouping import WINDOWED, Grouping
-from platequant.schemas import PLATE, SAMPLE
+from platequant.schemas import PLATE
 
 
-def tally_samples(flagged: DataFrame, **extra: Expression) -> DataFrame:
+def tally_samples(flagged: DataFrame, per: Sequence[str] = PLATE, **extra: Expression) -> DataFrame:
     """One row per plate and sample, even if all its wells are outliers, with any ``extra`` aggregates.
 
     Sums and ``n_kept`` cover the kept wells, where a missing value adds 0 but its well still counts.
     ``first_row``, ``n_wells`` and ``target_mean_all`` cover all wells.
+    To analyse variants of a plate side by side, add the column that tells them apart to ``per``.
     """
-    return flagged.groupBy(*SAMPLE).agg(
+    return flagged.groupBy(*per, "sample").agg(
         *named(
             first_row="min(row_no)",
             first_kept_row="min(IF(is_outlier, NULL, row_no))",
@@ -33,9 +36,9 @@ def tally_samples(flagged: DataFrame, **extra: Expression) -> DataFrame:
     )
 
 
-def pool_samples(flagged: DataFrame, **extra: Expression) -> DataFrame:
+def pool_samples(flagged: DataFrame, per: Sequence[str] = PLATE, **extra: Expression) -> DataFrame:
     """The rows of ``tally_samples`` for samples with at least one kept well."""
-    return tally_samples(flagged, **extra).where("n_kept > 0")
+    return tally_samples(flagged, per, **extra).where("n_kept > 0")
 
 
 def pooled_ratio(pooled: DataFrame, is_factor: float = DEFAULT_ASSAY.is_factor) -> DataFrame:

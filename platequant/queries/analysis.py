@@ -31,8 +31,8 @@ def paired_wells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flagged_wells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well beside its sample's mean and two-deviation band, with the outlier decision."""
-    flagged = corrected_analysis(spark, data_dir).flagged.rows()
-    return flagged.select(*ROW, "well", "sample", "pct_ratio", "n_replicates", "pct_mean", "pct_band", "is_outlier")
+    tested = corrected_analysis(spark, data_dir).tested.rows()
+    return tested.select(*ROW, "well", "sample", "pct_ratio", "n_replicates", "pct_mean", "pct_band", "is_outlier")
 
 
 def outlier_table(spark: SparkSession, data_dir: str) -> DataFrame:
