@@ -8,9 +8,9 @@ from platequant.analysis import Analysis
 from platequant.sources.tables import write_table
 
 
-def write_result_tables(analysis: Analysis, folder: str, mode: str = "errorifexists") -> DataFrame:
+def write_result_tables(analysis: Analysis, folder: str) -> DataFrame:
     """Write ``wells``, ``outliers`` and ``summary`` from one pass over the readings, and return the summary."""
     with analysis.flagged.cached():
-        write_table(analysis.wells, f"{folder}/wells", mode)
-        write_table(analysis.outliers, f"{folder}/outliers", mode)
-        return write_table(analysis.summary, f"{folder}/summary", mode)
+        write_table(analysis.wells, f"{folder}/wells")
+        write_table(analysis.outliers, f"{folder}/outliers")
+        return write_table(analysis.summary, f"{folder}/summary")

@@ -18,7 +18,10 @@ from platequant.sources.tables import read_table, read_tables, write_table
 
 def workbook_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each waiting export can be used and if not, why. Faulty ones are also written to quarantine."""
-    files = read_table(spark, data_dir, "workbooks").hint("rebalance", "path")
+    files = read_table(spark, data_dir, "workbooks")
+    # Opening a workbook costs far more than scanning its bytes, so a small table is spread over idle cores.
+    if files.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
+        files = files.repartition(cores, "path")
     return validate_workbooks(files, new_folder(spark, "workbook-validation"))
 
 

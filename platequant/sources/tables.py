@@ -36,7 +36,7 @@ def file_stream_options(files_per_batch: int) -> dict[str, str]:
     return {"maxFileAge": "365000d", "maxFilesPerTrigger": str(files_per_batch)}
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write rows as Parquet and return the written table."""
-    rows.write.mode(mode).parquet(path)
+def write_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write rows as Parquet to a path that does not exist yet, and return the written table."""
+    rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal_path(path))
