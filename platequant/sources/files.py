@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from platequant.plans.workspace import checkpoint
-from platequant.sources.paths import open_folder, qualified
+from platequant.sources.paths import exists, open_folder, qualified
 
 STAGING_FOLDER = "_staging"
 STAGED_FILE = rf"(^|/){STAGING_FOLDER}/\w+\.part$"
@@ -69,6 +69,8 @@ def list_files(spark: SparkSession, folder: str, entries_per_task: int = LISTED_
 
     Subfolders beyond one task's share go to the next wave of tasks, so a large tree is listed in parallel.
     """
+    if not exists(spark, folder):
+        raise FileNotFoundError(f"there is no folder {folder}")
     walk = partial(_walk, qualified(spark, folder), entries_per_task)
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     files = None

@@ -1,6 +1,9 @@
 from __future__ import annotations
 
+import io
 import os
+import re
+import zipfile
 from datetime import datetime
 from random import Random
 
@@ -61,6 +64,15 @@ def test_cells_of_every_kind(stored, text):
     assert _cell(stored) == text
 
 
+def test_rows_and_cells_without_positions_follow_each_other():
+    positioned = workbook({"S": {1: ["x"] * 27 + ["wanted"], 2: list(range(28)), 3: list(range(1, 29))}})
+    content = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(positioned)) as source, zipfile.ZipFile(content, "w") as stripped:
+        for name in source.namelist():
+            stripped.writestr(name, re.sub(rb' r="[^"]*"', b"", source.read(name)))
+    assert read_columns(content.getvalue(), "S", ["wanted"]) == ({"wanted"}, [(2, "27"), (3, "28")])
+
+
 def test_damage_anywhere_in_a_file_is_reported_and_never_raises_anything_else():
     random = Random(0)
     for _ in range(1500):
@@ -131,6 +143,12 @@ def test_a_scan_lists_every_file_that_it_skips(spark, tmp_path):
     assert set(by(spark.read.parquet(str(tmp_path / "out/rejected")), "path")) == set(FAULTY)
 
 
+def test_a_missing_folder_is_an_error_but_an_empty_one_is_not(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="typo"):
+        read_workbooks(spark, str(tmp_path / "typo"))
+    assert read_workbooks(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_deep_tree_is_listed_in_waves_and_read_with_its_times(cramped, tmp_path):
     files = {f"{a}/{b}/{c}/f": f"{a}{b}{c}".encode() for a in "12" for b in "123" for c in "12"} | {"top": b""}
     folder = write_files(tmp_path, files)
