@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from platequant.analytics.common import usable_results
 from platequant.functions.columns import named
 from platequant.plans.quantiles import interpolated_quantiles
-from platequant.plans.workspace import checkpoint, loop_state
+from platequant.plans.workspace import checkpoint, scratch_table
 
 # The constants of Algorithm A.
 MAD_TO_SD = 1.483
@@ -59,7 +59,7 @@ def robust_consensus(values: DataFrame, bins: int = BINS) -> DataFrame:
         ranges = histogram.join(cut, ["sample", "bin"]).select("sample", "bin", "low", "high")
         finer_bin = F.expr(f"concat_ws('/', bin, width_bucket(value, low, high, {bins:d}))")
         refined = binned.join(ranges, ["sample", "bin"], "left").withColumn("bin", finer_bin)
-        binned = loop_state(refined.drop("low", "high"))
+        binned = scratch_table(refined.drop("low", "high"))
 
 
 def _fit(bins: pd.DataFrame) -> pd.DataFrame:

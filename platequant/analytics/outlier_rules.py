@@ -13,7 +13,7 @@ from platequant.functions.columns import named
 from platequant.operators.outliers import is_outlier, replicate_stats
 from platequant.plans.grouping import WINDOWED, Grouping
 from platequant.plans.plates import Plates, max_rows_per_task
-from platequant.plans.workspace import loop_state
+from platequant.plans.workspace import scratch_table
 from platequant.schemas import ROW, SAMPLE
 
 SWEEP_WIDTHS = (1.75, 2.0, 2.25, 2.5, 3.0)
@@ -88,7 +88,7 @@ def repeated_removal(wells: Plates, k: float = DEFAULT_ASSAY.outlier_sds) -> Dat
                 n_tests += 1
                 active = test(active, grouping, n_tests)
             lost_a_well = f"any(removed_in_round <=> {n_tests})"
-            tested = loop_state(grouping.attach(active, SAMPLE, n_wells="count(*)", goes_on=lost_a_well))
+            tested = scratch_table(grouping.attach(active, SAMPLE, n_wells="count(*)", goes_on=lost_a_well))
             settled.append(tested.where("NOT goes_on").drop("n_wells", "goes_on"))
             active = tested.where("goes_on")
             largest = active.agg(F.max("n_wells")).first()[0]

@@ -2,77 +2,88 @@
 
 Each pass merges every node into the linked node with the least hash. That shrinks any graph by a constant
 factor in expectation, so long chains take logarithmically many passes and the data only ever gets smaller.
-Like a combiner, each task first follows the links among its own edges, which saves most of the passes.
+Like a combiner, each task first follows the links among a bounded number of edges, which saves most passes.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import islice
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from platequant.functions.columns import named
-from platequant.plans.workspace import checkpoint, loop_state
+from platequant.plans.keys import salted_lookup
+from platequant.plans.workspace import scratch_table
 
-EDGES_IN_MEMORY = 250_000
-
-_OFFER = pa.struct([("node", pa.string()), ("hash", pa.int64()), ("leader", pa.string())])
-
-HashedNode = tuple[int, str]
+EDGES_IN_MEMORY = 500_000
 
 
 def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMORY) -> DataFrame:
-    """For edges between the strings ``a`` and ``b``, each linked ``node`` with one member as its ``component``."""
-    edges = _simplified(edges)
+    """For edges between ``a`` and ``b``, each linked ``node`` with one member as its ``component``."""
     passes: list[DataFrame] = []
-    while not edges.isEmpty():
-        leaders = checkpoint(_leaders(edges, len(passes), edges_in_memory))
+    while True:
+        edges = scratch_table(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+        n_shares = max(1, math.ceil(edges.count() / edges_in_memory))
+        leaders = scratch_table(_leaders(edges.coalesce(n_shares), len(passes), edges_in_memory))
+        if n_shares == 1:
+            break
         passes.append(leaders)
-        for end in ("a", "b"):
-            edges = edges.join(leaders.toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
-        edges = _simplified(edges)
+        for end, other in ("ab", "ba"):
+            edges = salted_lookup(edges, leaders.toDF(end, "leader"), end, other).selectExpr(f"leader AS {end}", other)
 
-    components = edges.toDF("node", "component").limit(0)
+    components = leaders.toDF("node", "component")
     for leaders in reversed(passes):
-        merged = leaders.join(components.toDF("leader", "component"), "leader", "left")
-        components = merged.selectExpr("node", "coalesce(component, leader) AS component")
+        merged = salted_lookup(leaders, components.toDF("leader", "component"), "leader", "node", "left")
+        components = scratch_table(merged.selectExpr("node", "coalesce(component, leader) AS component"))
     return components
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    return loop_state(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+def least_linked(a: np.ndarray, b: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For nodes numbered from 0 and edges held in memory, the least node that each is connected to."""
+    roots = np.arange(n_nodes)
+    while len(a):
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(above := roots[roots], roots):
+            roots = above
+        a, b = roots[a], roots[b]
+        apart = a != b
+        a, b = a[apart], b[apart]
+    return roots
 
 
 def _leaders(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
     """For each node, the one with the least hash among those that any task found it linked to, itself included."""
+    node_type = edges.schema["a"].dataType.simpleString()
     return (
-        edges.selectExpr(f"xxhash64({seed}, a) AS hash_a", "a", f"xxhash64({seed}, b) AS hash_b", "b")
-        .mapInArrow(partial(_offer_leaders, edges_in_memory), "node string, hash bigint, leader string")
+        edges.selectExpr("a", "b", f"xxhash64({seed}, a) AS hash_a", f"xxhash64({seed}, b) AS hash_b")
+        .mapInArrow(partial(_offer_leaders, edges_in_memory), f"node {node_type}, hash bigint, leader {node_type}")
         .groupBy("node")
         .agg(*named(leader="min(struct(hash, leader)).leader"))
     )
 
 
 def _offer_leaders(edges_in_memory: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    edges = ((row[:2], row[2:]) for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
-    while roots := _least_linked(islice(edges, edges_in_memory)):
-        yield pa.RecordBatch.from_struct_array(pa.array([(node, *root) for (_, node), root in roots.items()], _OFFER))
-
-
-def _least_linked(edges: Iterable[tuple[HashedNode, HashedNode]]) -> dict[HashedNode, HashedNode]:
-    """For each node of the edges, the least node that they connect it to, by union-find."""
-    parents: dict[HashedNode, HashedNode] = {}
-
-    def root(node: HashedNode) -> HashedNode:
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parents[node]
-        return node
-
-    for a, b in edges:
-        first, second = sorted((root(a), root(b)))
-        parents[second] = first
-    return {node: root(node) for node in parents}
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) > edges_in_memory:
+            edges = pa.concat_batches(held)
+            yield _offers(edges[:edges_in_memory])
+            held = [edges[edges_in_memory:]]
+    if held:
+        yield _offers(pa.concat_batches(held))
+
+
+def _offers(edges: pa.RecordBatch) -> pa.RecordBatch:
+    ends = pa.concat_arrays([edges["a"], edges["b"]]).dictionary_encode()
+    numbers = ends.indices.to_numpy()
+    hashes = np.empty(len(ends.dictionary), np.int64)
+    hashes[numbers] = np.concatenate([edges["hash_a"], edges["hash_b"]])
+    by_hash = np.argsort(hashes)
+    ranks = np.argsort(by_hash)
+    leaders = by_hash[least_linked(*np.split(ranks[numbers], 2), len(ranks))[ranks]]
+    return pa.record_batch({"node": ends.dictionary, "hash": hashes[leaders], "leader": ends.dictionary.take(leaders)})

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platequant.functions.columns import Expression, as_column, named
+from platequant.plans.keys import SALTS
 from platequant.plans.quantiles import interpolated_quantiles
 from platequant.plans.sequences import place, with_running
 from platequant.plans.workspace import checkpoint
 
-SALTS = 1024
-
 
 class Grouping(Protocol):
     """What the per-plate operators need to know about a row's group."""

@@ -1,4 +1,4 @@
-"""Selecting rows by a set of keys that is usually small, but need not be."""
+"""Joining on keys that may be few or many, and of which any one may be on a large share of the rows."""
 
 from __future__ import annotations
 
@@ -7,6 +7,19 @@ from pyspark.sql import functions as F
 
 MAX_LISTED_KEYS = 200
 MAX_BROADCAST_BYTES = 32 << 20
+SALTS = 1024
+
+
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """Join rows to a table that has few rows per key, with each key's rows spread by the column ``spread_by``.
+
+    A table row is copied only to the salts that its key really has, so rare keys are hardly copied at all.
+    ``rows`` is read twice. ``how`` is ``inner`` or ``left``.
+    """
+    # Key and salt form one value, so that Spark can never settle for partitioning by the key alone.
+    salted = rows.withColumn("_salted", F.struct(key, F.pmod(F.xxhash64(spread_by), F.lit(SALTS)).alias("salt")))
+    wanted = salted.select("_salted").distinct().withColumn(key, F.col("_salted")[key])
+    return salted.join(wanted.join(table, key).drop(key), "_salted", how).drop("_salted")
 
 
 def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:

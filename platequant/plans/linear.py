@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 
 from platequant.functions.columns import named
-from platequant.plans.workspace import checkpoint, loop_state
+from platequant.plans.workspace import checkpoint, scratch_table
 
 MAX_UNKNOWNS_IN_ONE_TASK = 1000
 _RESIDUAL_REDUCTION = 1e-24
@@ -37,7 +37,7 @@ def _conjugate_gradients(entries: DataFrame) -> DataFrame:
     size = start = _total(state, "residual * residual / diagonal")
     while size > start * _RESIDUAL_REDUCTION:
         products = entries.join(state.selectExpr("i AS j", "direction"), "j")
-        state = loop_state(state.join(products.groupBy("i").agg(*named(image="sum(a * direction)")), "i"))
+        state = scratch_table(state.join(products.groupBy("i").agg(*named(image="sum(a * direction)")), "i"))
         step = size / _total(state, "direction * image")
         moved = {"x": state.x + step * state.direction, "residual": state.residual - step * state.image}
         state = state.withColumns(moved)

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import os
 import re
-import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,11 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platequant.sources.tables import write_table
 
+LOCAL_FOLDER_VARIABLE = "PLATEQUANT_LOCAL_DIR"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives any of them.
 
-    Only a single-machine session may leave it unset, and then gets a temporary folder.
+    Only a single-machine session may leave it unset. It then works in the folder that the environment
+    variable ``PLATEQUANT_LOCAL_DIR`` names, or else in its warehouse.
     """
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -24,7 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="platequant-")
+        folder = os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints"
     if not in_use:
         context.setCheckpointDir(folder)
     return folder
@@ -41,13 +45,24 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def loop_state(rows: DataFrame) -> DataFrame:
-    """Like ``checkpoint``, for rows that each pass of a loop hands to the next: they are written as a table.
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Like ``checkpoint``, but written as a table: compressed, readable by column, and of a known size.
 
-    A checkpoint keeps its plan's size estimate. Every self-join squares that estimate, and after some
-    thirty passes Spark would spend minutes just multiplying it. A table starts again from its real size.
+    Loops need this. A checkpoint keeps its plan's size estimate, every self-join squares that estimate,
+    and after some thirty passes Spark would spend minutes just multiplying it.
     """
-    return write_table(rows, new_folder(rows.sparkSession, "loop-state"))
+    return write_table(rows, new_folder(rows.sparkSession, "scratch"))
+
+
+@contextmanager
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write as it ends, not whenever garbage is next collected."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 @contextmanager

@@ -15,8 +15,9 @@ _QUICK_START = ["-XX:TieredStopAtLevel=1", "-XX:ReservedCodeCacheSize=512m", "-X
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.default.parallelism": "4",
         "spark.driver.memory": "4g",
@@ -43,4 +44,6 @@ def cramped(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder of sample tables with a few hundred plates."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables under sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))

@@ -19,7 +19,7 @@ from platequant.plans.keys import KeySet
 from platequant.plans.linear import solve_positive_definite
 from platequant.plans.plates import Plates
 from platequant.plans.quantiles import discrete_quantiles, interpolated_quantiles
-from platequant.plans.workspace import cached, loop_state, shared_folder
+from platequant.plans.workspace import cached, scratch_table, shared_folder
 from tests.builders import CONTROL, by, frame, plate, values
 from tests.comparison import assert_same_rows
 
@@ -145,7 +145,7 @@ def test_linear_systems_are_solved_either_way(spark, max_unknowns_in_one_task):
 def test_size_estimates_do_not_grow_from_pass_to_pass(spark, capsys):
     numbers = spark.range(3)
     for _ in range(4):
-        numbers = loop_state(numbers.join(numbers.distinct(), "id"))
+        numbers = scratch_table(numbers.join(numbers.distinct(), "id"))
     numbers.explain("cost")
     assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)\b", capsys.readouterr().out)
 
