@@ -169,6 +169,15 @@ def gathered(items: Iterable[Item], limit: int, size: Callable[[Item], int] = le
         yield held
 
 
+def parcels(items: np.ndarray, targets: np.ndarray, buckets: np.ndarray) -> pa.Array:
+    """For each of the ascending buckets, the items whose target it is, packed into one binary value.
+
+    A shuffle costs far more per row than per byte, so many small items are best sent this way.
+    """
+    order = np.argsort(targets)
+    return Ragged(items.take(order), np.append(np.searchsorted(targets[order], buckets), len(items))).to_binary()
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the ``doc_id`` and ``text`` of documents, with null texts made empty."""
     return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))

@@ -23,8 +23,9 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platequant.functions.columns import named
@@ -34,6 +35,7 @@ from platequant.llm.blocks import (
     Ragged,
     gathered,
     id_and_text,
+    parcels,
     scrambled,
     shuffle_partitions,
     starts_run,
@@ -41,6 +43,7 @@ from platequant.llm.blocks import (
     text_blocks,
 )
 from platequant.llm.partenum import PartEnum
+from platequant.llm.rare_shingles import split_blocks
 from platequant.llm.shingles import SHINGLE_WORDS, shingle_hashes
 from platequant.plans.components import connected_components, least_linked
 from platequant.plans.grouping import SPREAD
@@ -130,15 +133,15 @@ def _candidates(docs: DataFrame, threshold: float, n_words: int, chunk_docs: int
     originals = profiles.where("doc_id = first_id").select("doc_id", "set_id", "n_shingles").distinct()
     weighted = originals.withColumn("weight", jaccard_tiles.weight(chunk_docs))
     placed = scratch_table(_sized(weighted.join(blocks, "doc_id")))
-    wanted = texts.join(broadcast_if_small(placed.select("doc_id")), "doc_id", "left_semi")
-    members = scratch_table(_shingle_sets(wanted.distinct(), n_words).join(placed, ["doc_id", "set_id", "n_shingles"]))
+    wanted = texts.join(broadcast_if_small(placed), "doc_id").distinct()
+    members = scratch_table(wanted.mapInArrow(partial(_shingle, n_words), f"{placed.schema.toDDL()}, shingles binary"))
 
     oversized = members.where("n_chunks > 1")
     if oversized.isEmpty():
         return _Candidates(scheme, profiles, members, members.select("block", "doc_id").limit(0))
-    parts = scratch_table(_sized(_split_by_rare_shingles(oversized, scheme)))
+    parts = scratch_table(_sized(split_blocks(oversized, scheme)))
     pivots = parts.where("n_chunks > 1").groupBy("block").agg(*named(doc_id="max(struct(typicality, doc_id)).doc_id"))
-    moved = oversized.select("doc_id", "set_id", "shingles").join(parts.drop("typicality"), ["doc_id", "set_id"])
+    moved = oversized.drop("block", "n_chunks", "weight").join(parts.drop("typicality"), ["doc_id", "set_id"])
     return _Candidates(scheme, profiles, members.where("n_chunks = 1").unionByName(moved), scratch_table(pivots))
 
 
@@ -150,24 +153,28 @@ def _sized(members: DataFrame) -> DataFrame:
 
 def _profiles(texts: DataFrame, n_words: int) -> DataFrame:
     """For each row, the size and ``set_id`` of its set, and the ``first_id`` with that set unless it is empty."""
-    sets = scratch_table(
-        texts.mapInArrow(partial(_describe_sets, n_words, False), "doc_id bigint, n_shingles bigint, set_id binary")
-    )
+    schema = "doc_id bigint, n_shingles bigint, set_id binary"
+    sets = scratch_table(texts.mapInArrow(partial(_describe_sets, n_words), schema))
     firsts = sets.where("n_shingles > 0").groupBy("set_id").agg(*named(first_id="min(doc_id)"))
     return scratch_table(salted_lookup(sets, firsts, "set_id", "doc_id", "left"))
 
 
-def _shingle_sets(texts: DataFrame, n_words: int) -> DataFrame:
-    schema = "doc_id bigint, n_shingles bigint, set_id binary, shingles binary"
-    return texts.mapInArrow(partial(_describe_sets, n_words, True), schema)
+def _set_ids(sets: Ragged) -> pa.Array:
+    return pa.array([xxhash.xxh3_128_digest(sets[row].data) for row in range(len(sets))])
 
 
-def _describe_sets(n_words: int, with_shingles: bool, batches: Batches) -> Batches:
+def _describe_sets(n_words: int, batches: Batches) -> Batches:
     for block in text_blocks(batches):
         sets = shingle_hashes(block["text"], n_words).as_sets()
-        set_ids = [xxhash.xxh3_128_digest(sets[row].data) for row in range(len(sets))]
-        described = pa.record_batch({"doc_id": block["doc_id"], "n_shingles": sets.lengths, "set_id": set_ids})
-        yield described.append_column("shingles", sets.to_binary()) if with_shingles else described
+        yield pa.record_batch({"doc_id": block["doc_id"], "n_shingles": sets.lengths, "set_id": _set_ids(sets)})
+
+
+def _shingle(n_words: int, batches: Batches) -> Batches:
+    """The rows whose text has the set that they name, with its ``shingles`` in place of the text."""
+    for block in text_blocks(batches):
+        sets = shingle_hashes(block["text"], n_words).as_sets()
+        shingled = block.drop_columns("text").append_column("shingles", sets.to_binary())
+        yield shingled.filter(pc.equal(block["set_id"], _set_ids(sets)))
 
 
 def _signature_edges(texts: DataFrame, scheme: PartEnum, n_words: int, n_buckets: int) -> DataFrame:
@@ -193,14 +200,8 @@ def _deal_signatures(scheme: PartEnum, n_words: int, n_buckets: int, batches: Ba
         postings, edges = _combine(np.concatenate(held))
         targets = [(scrambled(keys) % n_buckets).view(np.int64) for keys in (postings["signature"], edges["a"])]
         buckets = np.union1d(*targets)
-        parcels = [_parcels(items, target, buckets) for items, target in zip((postings, edges), targets, strict=True)]
-        yield pa.record_batch([buckets, *parcels], ["bucket", "postings", "edges"])
-
-
-def _parcels(items: np.ndarray, targets: np.ndarray, buckets: np.ndarray) -> pa.Array:
-    """For each bucket, the items that go to it packed into one value."""
-    order = np.argsort(targets)
-    return Ragged(items.take(order), np.append(np.searchsorted(targets[order], buckets), len(items))).to_binary()
+        packed = [parcels(items, target, buckets) for items, target in zip((postings, edges), targets, strict=True)]
+        yield pa.record_batch([buckets, *packed], ["bucket", "postings", "edges"])
 
 
 def _link_bucket(batches: Batches) -> Batches:
@@ -219,34 +220,3 @@ def _combine(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     ids, ends = np.unique(postings["doc_id"][np.concatenate([repeats - 1, repeats])], return_inverse=True)
     roots = ids[least_linked(*np.split(ends, 2), len(ids))]
     return postings.compress(fresh), np.rec.fromarrays([ids, roots], _EDGE)[ids != roots]
-
-
-def _split_by_rare_shingles(members: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The members that may still have a link, each with a smaller ``block`` and its ``typicality``.
-
-    With shingles ranked by how many of these members hold them, the first shingle that similar sets share
-    comes so early in both that only the share of them which the threshold lets differ can precede it.
-    Boilerplate ranks last, so it joins only documents that consist of little else.
-    """
-    shingles = members.select("doc_id", "set_id", "n_shingles", "weight", "shingles")
-    listed = shingles.mapInArrow(_unpack_shingles, f"{shingles.schema[:-1].toDDL()}, shingles array<bigint>")
-    held = scratch_table(listed).withColumn("shingle", F.explode("shingles")).drop("shingles")
-    holders = held.groupBy("shingle").agg(*named(n_holders="count(*)", first_holder="min(doc_id)"))
-    by_rarity = Window.partitionBy("doc_id", "set_id").orderBy("n_holders", "shingle")
-    needed = f"(n_shingles * {scheme.threshold.numerator} - 1) div {scheme.threshold.denominator} + 1"
-    rarest = scratch_table(
-        salted_lookup(held, holders, "shingle", "doc_id")
-        .withColumn("place", F.row_number().over(by_rarity))
-        .where(f"n_holders > 1 AND place <= n_shingles - ({needed}) + 1")
-        .groupBy("doc_id", "set_id", "n_shingles", "weight")
-        .agg(*named(partners="collect_set(first_holder)", typicality="sum(n_holders) / n_shingles"))
-    )
-    blocks = connected_components(rarest.selectExpr("doc_id AS a", "explode(partners) AS b")).toDF("doc_id", "block")
-    return rarest.drop("partners").join(blocks, "doc_id")
-
-
-def _unpack_shingles(batches: Batches) -> Batches:
-    for batch in batches:
-        sets = Ragged.of_bytes(batch["shingles"], np.int64)
-        listed = pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.values)
-        yield batch.drop_columns("shingles").append_column("shingles", listed)

@@ -43,6 +43,10 @@ class PartEnum:
         """Whether sets with these intersection and union sizes are similar, in exact arithmetic."""
         return n_shared * self.threshold.denominator >= n_in_either * self.threshold.numerator
 
+    def least_overlap(self, size: np.ndarray) -> np.ndarray:
+        """How many of its elements a set of this size shares with any similar set."""
+        return -(-size * self.threshold.numerator // self.threshold.denominator)
+
     def signatures(self, sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The signatures of sets of 64-bit hashes, and the row that each belongs to. Empty sets have none."""
         rows, tops = self._bands(sets.lengths)
