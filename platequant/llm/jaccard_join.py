@@ -181,12 +181,15 @@ def _signature_edges(texts: DataFrame, scheme: PartEnum, n_words: int, n_buckets
     """Edges ``a``, ``b`` that connect all documents that share a signature.
 
     Each task links the holders of a signature among its own documents and sends on only one of them. Which
-    one depends on the order of the rows, so that is fixed, for a retried task to send the same.
+    one depends on the order of the rows, so that is fixed, for a retried task to send the same. Near copies
+    share signatures in many buckets, so the edges of all buckets are merged before they become rows.
     """
+    n_partitions = shuffle_partitions(texts)
     ordered = texts.where("doc_id IS NOT NULL").sortWithinPartitions("doc_id", "text")
-    deal = partial(_deal_signatures, scheme, n_words, max(n_buckets, shuffle_partitions(texts)))
+    deal = partial(_deal_signatures, scheme, n_words, max(n_buckets, n_partitions))
     dealt = ordered.mapInArrow(deal, "bucket bigint, postings binary, edges binary")
-    return stream_groups(dealt.groupBy("bucket"), _link_bucket, "a bigint, b bigint")
+    linked = stream_groups(dealt.groupBy("bucket"), partial(_link_bucket, n_partitions), "share bigint, edges binary")
+    return stream_groups(linked.groupBy("share"), _merge_edges, "a bigint, b bigint")
 
 
 def _postings(scheme: PartEnum, n_words: int, batches: Batches) -> Iterator[np.ndarray]:
@@ -204,19 +207,35 @@ def _deal_signatures(scheme: PartEnum, n_words: int, n_buckets: int, batches: Ba
         yield pa.record_batch([buckets, *packed], ["bucket", "postings", "edges"])
 
 
-def _link_bucket(batches: Batches) -> Batches:
-    seen = np.empty(0, _POSTING)
-    for parcels in text_blocks(batches, SIGNATURES_IN_MEMORY * _POSTING.itemsize, "postings"):
-        seen, found = _combine(np.concatenate([seen, Ragged.of_bytes(parcels["postings"], _POSTING).values]))
-        edges = np.concatenate([found, Ragged.of_bytes(parcels["edges"], _EDGE).values])
-        yield pa.record_batch({"a": edges["a"], "b": edges["b"]})
+def _link_bucket(n_shares: int, batches: Batches) -> Batches:
+    """A bucket's edges, which do not depend on the order in which its parcels arrive."""
+    seen, edges = np.empty(0, _POSTING), np.empty(0, _EDGE)
+    for received in text_blocks(batches, SIGNATURES_IN_MEMORY * _POSTING.itemsize, "postings"):
+        seen, found = _combine(np.concatenate([seen, Ragged.of_bytes(received["postings"], _POSTING).values]))
+        edges = np.concatenate([edges, found, Ragged.of_bytes(received["edges"], _EDGE).values])
+        edges = _spanning(edges["a"], edges["b"])
+    targets = (scrambled(edges["a"]) % n_shares).view(np.int64)
+    shares = np.unique(targets)
+    yield pa.record_batch({"share": shares, "edges": parcels(edges, targets, shares)})
+
+
+def _merge_edges(batches: Batches) -> Batches:
+    for received in text_blocks(batches, SIGNATURES_IN_MEMORY * _EDGE.itemsize, "edges"):
+        edges = Ragged.of_bytes(received["edges"], _EDGE).values
+        merged = _spanning(edges["a"], edges["b"])
+        yield pa.record_batch({"a": merged["a"], "b": merged["b"]})
 
 
 def _combine(postings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One posting of each signature, and at most one edge per document to connect those that share any."""
+    """One posting of each signature, and edges that connect the documents that share any."""
     postings = postings.take(np.argsort(postings["signature"]))
     fresh = starts_run(postings["signature"])
     repeats = np.flatnonzero(~fresh)
-    ids, ends = np.unique(postings["doc_id"][np.concatenate([repeats - 1, repeats])], return_inverse=True)
+    return postings.compress(fresh), _spanning(postings["doc_id"][repeats - 1], postings["doc_id"][repeats])
+
+
+def _spanning(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """An edge from each document to the least one that these edges connect it to."""
+    ids, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
     roots = ids[least_linked(*np.split(ends, 2), len(ids))]
-    return postings.compress(fresh), np.rec.fromarrays([ids, roots], _EDGE)[ids != roots]
+    return np.rec.fromarrays([ids, roots], _EDGE)[ids != roots]
