@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
+import struct
 from functools import partial
 from pathlib import Path
 
@@ -13,6 +15,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from platequant.llm.blocks import Batches, Ragged, id_and_text, ranges, text_blocks
 
@@ -35,6 +38,12 @@ _KINDS = {
     _WIDE: bytes(byte for byte in range(0xC3, 0xF5) if byte not in b"\xe1\xe2\xe3"),
 }
 
+# Latin letters after at most one space are a single word to the split pattern.
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
+# A byte-level vocabulary writes the bytes that have no visible character as the code points from 256 on.
+_INVISIBLE_BYTES = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_CHARACTERS = [256 + _INVISIBLE_BYTES.index(byte) if byte in _INVISIBLE_BYTES else byte for byte in range(256)]
+
 
 def tokenizer_file(name: str) -> str:
     """The path of a file in the folder that the environment variable ``TOKENIZER_DIR`` names."""
@@ -98,13 +107,19 @@ class CachingEncoder:
             self._tokenizer.encode_special_tokens = True
             self._tokenizer.no_truncation()
             self._tokenizer.no_padding()
-        return pa.array([self._cache.get(word) or self._encode_word(word) for word in words], pa.binary())
+        model = self._tokenizer.model
+        return pa.array([self._cache.get(word) or self._encode_word(word, model) for word in words], pa.binary())
 
-    def _encode_word(self, word: bytes) -> bytes:
+    def _encode_word(self, word: bytes, model: Model) -> bytes:
+        """A plain word needs no splitting, which takes longer than merging, so it goes straight to the model."""
         if self._cached_bytes > CACHED_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        ids = self._tokenizer.encode(word.decode(errors="replace"), add_special_tokens=False).ids
-        self._cache[word] = packed = np.array(ids, ID_TYPE).tobytes()
+        text = word.decode(errors="replace")
+        if self._may_cut and _PLAIN_WORD.fullmatch(text):
+            ids = [token.id for token in model.tokenize(word.decode("latin-1").translate(_BYTE_CHARACTERS))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        self._cache[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
         self._cached_bytes += len(word) + len(packed) + _CACHE_ENTRY_OVERHEAD
         return packed
 

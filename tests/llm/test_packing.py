@@ -61,6 +61,12 @@ def test_cached_words_give_the_ids_of_whole_texts(name):
     agrees()
 
 
+def test_every_latin_character_is_encoded_as_the_tokenizer_would():
+    texts = [f"a{chr(point)}b {chr(point)}" for point in range(0x300)]
+    ids = CachingEncoder(Path(tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")).encode(pa.array(texts))
+    assert [ids[row].tolist() for row in range(len(texts))] == list(map(_tokenizer(), texts))
+
+
 def test_recipes_are_all_shallow_sums():
     sums = {c[::-1] for depth in (1, 2, 3) for c in combinations_with_replacement(range(1, 18), depth) if sum(c) == 17}
     assert sorted(recipes(17, 3)) == sorted(sums)
