@@ -1,12 +1,16 @@
 """95% intervals for pooled percent ratios, by resampling each sample's replicate wells.
 
-All randomness is seeded from the data, so the intervals depend neither on partitioning nor on retries.
+A resample draws as many wells as the sample has, uniformly and with replacement. The wells are cut into pieces
+in sheet order, most samples being a single piece. A resample's draws are split over the pieces by a
+multinomial, and each piece makes its own. All randomness is seeded by the number of wells, so the intervals
+depend neither on partitioning nor on retries or repeated readings.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
-from itertools import product
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -14,102 +18,87 @@ from pyspark.sql import DataFrame
 
 from platequant.functions.columns import named
 from platequant.operators.outliers import kept_wells
-from platequant.plans.grouping import WINDOWED, Grouping
+from platequant.plans.grouping import Grouping
 from platequant.plans.plates import Plates
+from platequant.plans.workspace import checkpoint
 from platequant.schemas import SAMPLE
 
 RESAMPLES = 2000
 LEVELS = (0.025, 0.975)
 MIN_WELLS = 3
+PIECE_WELLS = 1000
 
-# From this size on, drawing each well a Poisson number of times is as good as drawing exactly n wells.
-MAX_WELLS_IN_ONE_ROW = 2000
 _SAMPLES_PER_PRODUCT = 256
-
+_LOW_RANK, _HIGH_RANK = (int(level * RESAMPLES) for level in LEVELS)
 _FIGURES = {
     "n_wells": "count(*)",
-    "pooled_pct": "sum(target_conc) / sum(ref_conc) * 100",
+    "target_sum": "sum(target_conc)",
+    "ref_sum": "sum(ref_conc)",
     "least_pct": "min(pct_ratio)",
     "greatest_pct": "max(pct_ratio)",
 }
-_INTERVALS = (
-    "plate_id string, sample string, n_wells bigint, pooled_pct double, least_pct double, greatest_pct double, "
-    "low double, high double"
+_RESAMPLED = (
+    "plate_id string, sample string, n_wells bigint, target_sum double, ref_sum double, least_pct double, "
+    "greatest_pct double, low double, high double, targets array<double>, refs array<double>"
 )
 
 
-def bootstrap_intervals(flagged: Plates, max_wells_in_one_row: int = MAX_WELLS_IN_ONE_ROW) -> DataFrame:
+def bootstrap_intervals(flagged: Plates, piece_wells: int = PIECE_WELLS) -> DataFrame:
     """Per sample with enough kept, measured wells: its ``pooled_pct`` and the interval ``pct_low`` to ``pct_high``."""
 
-    def resample(rows: DataFrame, grouping: Grouping) -> DataFrame:
+    def cut(rows: DataFrame, grouping: Grouping) -> DataFrame:
         wells = kept_wells(rows).where("target_conc IS NOT NULL AND ref_conc > 0")
-        if grouping is WINDOWED:
-            return _resample_whole(wells)
-        wells = grouping.attach(wells, SAMPLE, n_usable="count(*)")
-        is_large = wells.n_usable > max_wells_in_one_row
-        return _resample_whole(wells.where(~is_large)).unionByName(_resample_in_pieces(wells.where(is_large)))
-
-    return flagged.map(resample).rows().selectExpr(
+        return (
+            grouping.attach(grouping.rank(wells, SAMPLE, "row_no", "place"), SAMPLE, **_FIGURES)
+            .where(f"n_wells >= {MIN_WELLS}")
+            .groupBy(*SAMPLE, *_FIGURES, *named(piece=f"(place - 1) div {piece_wells:d}"))
+            .agg(*named(wells="sort_array(collect_list(struct(place, target_conc, ref_conc)))"))
+            .select(*SAMPLE, *_FIGURES, "piece", "wells.target_conc", "wells.ref_conc")
+        )
+
+    pieces = checkpoint(flagged.map(cut).rows().mapInPandas(partial(_resample, piece_wells), _RESAMPLED))
+    ratios = "sort_array(collect_list(target / ref))"
+    added_up = (
+        pieces.selectExpr("*", "posexplode(arrays_zip(targets, refs)) AS (resample, drawn)")
+        .groupBy(*SAMPLE, *_FIGURES, "resample")
+        .agg(*named(target="sum(drawn.targets)", ref="sum(drawn.refs)"))
+        .groupBy(*SAMPLE, *_FIGURES)
+        .agg(*named(low=f"{ratios}[{_LOW_RANK}]", high=f"{ratios}[{_HIGH_RANK}]"))
+    )
+    return added_up.unionByName(pieces.where("targets IS NULL").drop("targets", "refs")).selectExpr(
         *SAMPLE,
         "n_wells",
-        "pooled_pct",
-        "least(greatest(low, least_pct), greatest_pct) AS pct_low",
-        "least(greatest(high, least_pct), greatest_pct) AS pct_high",
+        "target_sum / ref_sum * 100 AS pooled_pct",
+        "least(greatest(low * 100, least_pct), greatest_pct) AS pct_low",
+        "least(greatest(high * 100, least_pct), greatest_pct) AS pct_high",
     )
 
 
-def _resample_whole(wells: DataFrame) -> DataFrame:
-    """For samples of bounded size: one row per sample, resampled many samples at a time."""
-    return (
-        wells.groupBy(*SAMPLE)
-        .agg(*named(**_FIGURES, wells="sort_array(collect_list(struct(row_no, target_conc, ref_conc)))"))
-        .where(f"n_wells >= {MIN_WELLS}")
-        .select(*SAMPLE, *_FIGURES, "wells.target_conc", "wells.ref_conc")
-        .mapInPandas(_intervals, _INTERVALS)
-    )
-
+def draw_counts(n_wells: int, piece: int, piece_wells: int = PIECE_WELLS) -> np.ndarray:
+    """How often each resample draws each well of one piece.
 
-def _draw_counts(n_wells: int) -> Iterator[np.ndarray]:
-    """How often each resample draws each well, in blocks of bounded size. Few wells get every possible resample."""
-    if n_wells <= 4:
-        yield np.array([np.bincount(draw, minlength=n_wells) for draw in product(range(n_wells), repeat=n_wells)])
-        return
-    random = np.random.default_rng(n_wells)
-    for block in np.array_split(np.arange(RESAMPLES), 1 + n_wells // 1000):
-        yield random.multinomial(n_wells, np.full(n_wells, 1 / n_wells), size=len(block))
+    The multinomial over the pieces is taken by halving, with each split seeded by its place. So all pieces
+    agree on it, though each works out only the splits above itself.
+    """
+    draws, first, stop = np.full(RESAMPLES, n_wells), 0, n_wells
+    while stop - first > piece_wells:
+        middle = first + math.ceil((stop - first) / piece_wells) // 2 * piece_wells
+        before = np.random.default_rng([n_wells, first, stop]).binomial(draws, (middle - first) / (stop - first))
+        draws, first, stop = (before, first, middle) if piece * piece_wells < middle else (draws - before, middle, stop)
+    return np.random.default_rng([n_wells, first, stop]).multinomial(draws, np.full(stop - first, 1 / (stop - first)))
 
 
-def _intervals(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _resample(piece_wells: int, batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each piece's sums in every resample. Where they are the whole sample's, only the interval is passed on."""
     for batch in batches:
-        batch_no = batch.groupby("n_wells").cumcount() // _SAMPLES_PER_PRODUCT
-        for (n_wells, _), samples in batch.groupby(["n_wells", batch_no]):
-            targets, refs = np.stack(samples["target_conc"].to_numpy()), np.stack(samples["ref_conc"].to_numpy())
-            ratios = np.hstack([(targets @ counts.T) / (refs @ counts.T) for counts in _draw_counts(n_wells)])
-            ratios.sort(axis=1)
-            low, high = (100 * ratios[:, int(level * ratios.shape[1])] for level in LEVELS)
-            yield samples.drop(columns=["target_conc", "ref_conc"]).assign(low=low, high=high)
-
-
-def _resample_in_pieces(wells: DataFrame) -> DataFrame:
-    """For samples of any size: the Poisson bootstrap, in which pieces of a sample are resampled independently."""
-    pieces = wells.selectExpr(
-        *SAMPLE, "row_no", "target_conc", "ref_conc", "pmod(xxhash64(row_no), n_usable div 1000 + 1) AS piece"
-    )
-    low, high = LEVELS
-    intervals = (
-        pieces.groupBy(*SAMPLE, "piece")
-        .applyInPandas(_piece_sums, "plate_id string, sample string, resample int, target double, ref double")
-        .groupBy(*SAMPLE, "resample")
-        .agg(*named(pct="try_divide(sum(target), sum(ref)) * 100"))
-        .groupBy(*SAMPLE)
-        .agg(*named(low=f"percentile(pct, {low})", high=f"percentile(pct, {high})"))
-    )
-    return wells.groupBy(*SAMPLE).agg(*named(**_FIGURES)).join(intervals, list(SAMPLE))
-
-
-def _piece_sums(piece: pd.DataFrame) -> pd.DataFrame:
-    piece = piece.sort_values("row_no")
-    random = np.random.default_rng(int(piece["piece"].iloc[0]))
-    counts = random.poisson(size=(RESAMPLES, len(piece)))
-    sums = pd.DataFrame(counts @ piece[["target_conc", "ref_conc"]].to_numpy(), columns=["target", "ref"])
-    return sums.assign(plate_id=piece["plate_id"].iloc[0], sample=piece["sample"].iloc[0], resample=range(RESAMPLES))
+        for (n_wells, piece), alike in batch.groupby(["n_wells", "piece"]):
+            counts = draw_counts(n_wells, piece, piece_wells).T.astype(float)
+            for start in range(0, len(alike), _SAMPLES_PER_PRODUCT):
+                pieces = alike.iloc[start : start + _SAMPLES_PER_PRODUCT]
+                targets, refs = (np.stack(pieces[name].to_numpy()) @ counts for name in ("target_conc", "ref_conc"))
+                figures = pieces[[*SAMPLE, *_FIGURES]]
+                if n_wells > piece_wells:
+                    yield figures.assign(low=None, high=None, targets=list(targets), refs=list(refs))
+                else:
+                    ratios = np.sort(targets / refs, axis=1)
+                    yield figures.assign(low=ratios[:, _LOW_RANK], high=ratios[:, _HIGH_RANK], targets=None, refs=None)

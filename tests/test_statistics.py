@@ -10,7 +10,7 @@ import pytest
 from pytest import approx
 
 from platequant import analyze_corrected
-from platequant.analytics.bootstrap import bootstrap_intervals
+from platequant.analytics.bootstrap import bootstrap_intervals, draw_counts
 from platequant.analytics.consensus import robust_consensus
 from platequant.analytics.contamination import control_chart, smoothed_backgrounds
 from platequant.queries import calibration, methods, patients, quality
@@ -95,10 +95,17 @@ def test_bootstrap_intervals(spark, folder):
     assert np.mean(close) >= 0.99
 
 
-def test_a_huge_sample_is_resampled_in_pieces_and_repeatably(cramped):
+@pytest.mark.parametrize("n_wells", [3, 10, 11, 47])
+def test_the_pieces_of_a_resample_draw_exactly_its_wells_and_each_alike(n_wells):
+    counts = np.hstack([draw_counts(n_wells, piece, piece_wells=10) for piece in range(-(-n_wells // 10))])
+    assert set(counts.sum(axis=1)) == {n_wells}
+    assert counts.mean(axis=0) == approx([1] * n_wells, abs=0.1)
+
+
+def test_a_huge_sample_has_one_interval_however_it_is_repeated_ordered_or_split(spark, cramped):
     targets, refs = np.random.default_rng(2).uniform(1, 2, size=(2, 2500))
     rows = plate([("huge", *well) for well in zip(targets, refs, strict=True)] + [("small", n, 10) for n in (1, 2, 3)])
-    analyses = (analyze_corrected(frame(cramped, order)) for order in (rows, rows[::-1]))
+    analyses = analyze_corrected(frame(spark, rows)), analyze_corrected(frame(cramped, rows[::-1] * 11))
     first, second = (bootstrap_intervals(analysis.flagged) for analysis in analyses)
     assert_same_rows(first, second)
     found = by(first, "sample")
