@@ -66,40 +66,13 @@ def misfits(released: DataFrame, min_z: float = MIN_OWN_Z) -> DataFrame:
 
 
 def swap_suspects(released: DataFrame, min_own_z: float = MIN_OWN_Z, max_swapped_z: float = MAX_SWAPPED_Z) -> DataFrame:
-    """Each misfit that would fit if exchanged with an opposite misfit on its plate, and so would that one.
+    """Each pair of opposite misfits, of different patients on one plate, that would both fit if exchanged.
 
-    ``n_partners`` counts such specimens, and ``partner_sample`` is the one with the most ``evidence``: the log
-    likelihood ratio of exchanged over as labelled. A plain swap gives two rows that name each other.
+    A pair appears once, with the lesser name as ``sample``. Its ``evidence`` is the log likelihood ratio of
+    exchanged over as labelled. A grid over both levels finds the pairs without comparing all of a plate's misfits.
     """
-    # At one decimal, finer than the assay can tell, a plate has a bounded number of profiles however large it is.
-    profile = "named_struct('observed', round(observed, 1), 'expected', round(expected, 1), 'sd', sd) AS own"
-    candidates = misfits(released, min_own_z).selectExpr("plate_id", "sample", "patient_id", profile)
-    profiles = candidates.groupBy("plate_id", "own").agg(*named(n="count(*)", first="min(struct(sample, patient_id))"))
-    matches = (
-        _mirrored_profiles(checkpoint(profiles), max_swapped_z)
-        .groupBy("plate_id", "own")
-        .agg(*named(n_partners="sum(n)", best="min(struct(-evidence, first, evidence, other))"))
-    )
-    return candidates.join(matches, ["plate_id", "own"]).select(
-        "plate_id",
-        "sample",
-        "patient_id",
-        *named(
-            observed_log="own.observed",
-            expected_log="own.expected",
-            partner_sample="best.first.sample",
-            partner_patient_id="best.first.patient_id",
-            partner_observed_log="best.other.observed",
-            partner_expected_log="best.other.expected",
-            evidence="best.evidence",
-        ),
-        "n_partners",
-    )
-
-
-def _mirrored_profiles(profiles: DataFrame, max_z: float) -> DataFrame:
-    """Match profiles whose observed levels each fit the other's history, through a grid over both levels."""
-    cell_width = max_z * (profiles.agg(F.max("own.sd")).first()[0] or _MIN_SD)
+    candidates = checkpoint(misfits(released, min_own_z))
+    cell_width = max_swapped_z * (candidates.agg(F.max("sd")).first()[0] or _MIN_SD)
 
     def cell(level: str) -> str:
         return f"floor({level} / {cell_width!r}D)"
@@ -110,13 +83,26 @@ def _mirrored_profiles(profiles: DataFrame, max_z: float) -> DataFrame:
     def z(result: str, history: str) -> Column:
         return F.expr(f"({result}.observed - {history}.expected) / {history}.sd")
 
-    seekers = profiles.select("plate_id", "own", *named(x=cell("own.observed"), y=cell("own.expected")))
-    offers = profiles.select(
-        "plate_id", "n", "first", *named(other="own", x=cells_around("own.expected"), y=cells_around("own.observed"))
-    )
+    misfit = "struct(sample, patient_id, observed, expected, sd)"
+    seekers = candidates.select("plate_id", *named(own=misfit, x=cell("observed"), y=cell("expected")))
+    offers = candidates.select("plate_id", *named(other=misfit, x=cells_around("expected"), y=cells_around("observed")))
     as_labelled, exchanged = (z("own", "own"), z("other", "other")), (z("own", "other"), z("other", "own"))
     return (
         seekers.join(offers, ["plate_id", "x", "y"])
-        .where((as_labelled[0] * as_labelled[1] < 0) & (F.greatest(*map(F.abs, exchanged)) <= max_z))
-        .withColumn("evidence", F.round((F.hypot(*as_labelled) ** 2 - F.hypot(*exchanged) ** 2) / 2, 6))
+        .where("own.sample < other.sample AND own.patient_id != other.patient_id")
+        .where((as_labelled[0] * as_labelled[1] < 0) & (F.greatest(*map(F.abs, exchanged)) <= max_swapped_z))
+        .select(
+            "plate_id",
+            "own.sample",
+            "own.patient_id",
+            *named(
+                observed_log="own.observed",
+                expected_log="own.expected",
+                partner_sample="other.sample",
+                partner_patient_id="other.patient_id",
+                partner_observed_log="other.observed",
+                partner_expected_log="other.expected",
+                evidence=(F.hypot(*as_labelled) ** 2 - F.hypot(*exchanged) ** 2) / 2,
+            ),
+        )
     )

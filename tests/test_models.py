@@ -1,8 +1,7 @@
 from __future__ import annotations
 
-from collections import defaultdict
 from datetime import datetime, timedelta
-from itertools import permutations
+from itertools import combinations
 from random import Random
 
 import numpy as np
@@ -107,8 +106,7 @@ def test_planted_swaps_are_found_but_not_lasting_changes_or_swaps_between_plates
     for visit in (2, 3, 4):
         swap((31, visit), (38, visit))
     suspects = values(swap_suspects(frame(spark, results.values(), RELEASED)), "sample", "partner_sample")
-    planted = [("S1-2", "S7-2"), ("S12-1", "S16-1"), ("S52-4", "S58-4")]
-    assert suspects == sorted(planted + [pair[::-1] for pair in planted])
+    assert suspects == [("S1-2", "S7-2"), ("S12-1", "S16-1"), ("S52-4", "S58-4")]
 
 
 def test_the_usual_fall_after_a_first_result_is_no_sign_of_a_swap(spark):
@@ -116,24 +114,21 @@ def test_the_usual_fall_after_a_first_result_is_no_sign_of_a_swap(spark):
     assert swap_suspects(frame(spark, falling, RELEASED)).isEmpty()
 
 
-def test_the_grid_finds_the_same_partners_that_comparing_all_would(spark):
+def test_the_grid_finds_the_same_pairs_that_comparing_all_would(spark):
     random = Random(1)
     rows = [
         (*row[:3], "one plate", 10 ** random.uniform(-3, 2) if random.random() < 0.05 else row[4])
         for row in _histories(400, 5, 0.3).values()
     ]
     results = frame(spark, rows, RELEASED)
-    candidates = misfits(results).withColumns({level: F.round(level, 1) for level in ("observed", "expected")})
-    partners = defaultdict(list)
-    for a, b in permutations(candidates.collect(), 2):
+    pairs = []
+    for a, b in combinations(misfits(results).orderBy("sample").collect(), 2):
         own = np.array([(a.observed - a.expected) / a.sd, (b.observed - b.expected) / b.sd])
         exchanged = np.array([(a.observed - b.expected) / b.sd, (b.observed - a.expected) / a.sd])
-        if own.prod() < 0 and np.abs(exchanged).max() <= 2:
-            partners[a.sample].append((round((exchanged @ exchanged - own @ own) / 2, 6), b.sample))
-    assert max(map(len, partners.values())) > 1
-    assert values(swap_suspects(results), "sample", "n_partners", "partner_sample") == [
-        (sample, len(found), min(found)[1]) for sample, found in sorted(partners.items())
-    ]
+        if a.patient_id != b.patient_id and own.prod() < 0 and np.abs(exchanged).max() <= 2:
+            pairs.append((a.sample, b.sample, approx((own @ own - exchanged @ exchanged) / 2)))
+    assert len(pairs) > len({sample for sample, _, _ in pairs})
+    assert values(swap_suspects(results), "sample", "partner_sample", "evidence") == pairs
 
 
 @pytest.fixture(scope="module")
