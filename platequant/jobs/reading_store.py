@@ -21,9 +21,6 @@ from platequant.plans.workspace import checkpoint
 from platequant.schemas import CORRECTED_SUMMARY, READING_COLUMNS, SAMPLE, SHEET_ROW, TABLES
 from platequant.sources.keyed_table import KeyedTable
 
-BUCKETS_SETTING = "spark.platequant.storeBuckets"
-DEFAULT_BUCKETS = 8
-
 # A deleted row stays behind with the time of its deletion, so that an older edit that arrives late cannot revive it.
 _STORED_ROW = f"{SHEET_ROW}, origin string, changed_at timestamp_ntz, change_id bigint, is_deleted boolean"
 
@@ -54,8 +51,7 @@ class ReadingStore:
     @property
     def rows(self) -> KeyedTable:
         """The last version of every sheet row, deleted ones included."""
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
-        return KeyedTable(self.spark, f"{self.folder}/readings", _STORED_ROW, buckets=buckets)
+        return KeyedTable(self.spark, f"{self.folder}/readings", _STORED_ROW)
 
     @property
     def summary(self) -> KeyedTable:
@@ -117,7 +113,7 @@ class ReadingStore:
         )
 
     def compact(self) -> None:
-        """Rewrite readings and summary whole. Worth doing once the changes are a good part of the store."""
+        """Rewrite readings and summary whole. Never needed, but it lets all older layers be archived."""
         for table in (self.rows, self.summary):
             if table.exists():
                 table.compact()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_LISTED_KEYS = 200
+MAX_LISTED_KEYS = 5000
 MAX_BROADCAST_BYTES = 32 << 20
 SALTS = 1024
 
@@ -36,8 +36,8 @@ def broadcast_if_small(keys: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 class KeySet:
     """The values of a one-column DataFrame, which must be distinct and not null.
 
-    A few keys become a filter, which lets Parquet skip row groups. More are broadcast while they fit,
-    and beyond that they are joined by a shuffle.
+    Up to some thousand keys become a filter, which lets Parquet skip row groups. Of more, only their range
+    does; they are broadcast while they fit, and beyond that they are joined by a shuffle.
     """
 
     def __init__(
@@ -45,22 +45,21 @@ class KeySet:
     ) -> None:
         (self._column,) = keys.columns
         self.frame = keys
-        self._listed = [key for (key,) in keys.take(max_listed + 1)]
-        self._joined = broadcast_if_small(keys, max_broadcast_bytes) if len(self._listed) > max_listed else None
-
-    @property
-    def is_empty(self) -> bool:
-        """Whether there is no key at all."""
-        return not self._listed
+        listed = [key for (key,) in keys.take(max_listed + 1)]
+        self.is_empty = not listed
+        if len(listed) <= max_listed:
+            self._filter, self._joined = F.col(self._column).isin(listed), None
+        else:
+            self._filter = F.col(self._column).between(*keys.agg(F.min(self._column), F.max(self._column)).first())
+            self._joined = broadcast_if_small(keys, max_broadcast_bytes)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
-        if self._joined is None:
-            return rows.where(F.col(self._column).isin(self._listed))
-        return rows.join(self._joined, self._column, "left_semi")
+        rows = rows.where(self._filter)
+        return rows if self._joined is None else rows.join(self._joined, self._column, "left_semi")
 
     def drop(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
         if self._joined is None:
-            return rows.where(~F.col(self._column).isin(self._listed))
+            return rows.where(~self._filter)
         return rows.join(self._joined, self._column, "left_anti")

@@ -1,30 +1,51 @@
 """A Parquet table in which the rows of some keys can be replaced in one step.
 
-Every write goes to a new numbered folder and counts only once Spark has put its ``_SUCCESS`` marker there.
-So a stopped job leaves the table as it was, a job can read the table that it writes, and an update writes
-only the keys it touches. Nothing is ever deleted. A table has one writer at a time.
+Every write adds a layer that holds only the keys it touches, and a key's rows are those of its newest layer.
+A layer counts once a numbered entry of the log lists it, so a stopped job leaves the table as it was, and a
+job can read the table that it writes. Nothing is ever deleted. A table has one writer at a time.
 
-    <path>/snapshots/revision=1/   all rows
-    <path>/changes/revision=2/     the new rows of some keys, and marker rows for keys that may have none left
-    <path>/folded/revision=40/     all changes since the snapshot in one, so that reads stay quick
+    <path>/layers/<name>/bucket=3/   rows sorted by key, and marker rows for keys that may have none left
+    <path>/log/17.json               the layers that make up the table after the 17th write, oldest first
+
+A layer is merged with the newer ones once they hold seven times its rows. So the layers to read, and the
+times that a row is rewritten, grow only with the logarithm of the table's size. In each layer, a lookup opens
+just the buckets of its keys, and Parquet skips the row groups that hold none of them.
 """
 
 from __future__ import annotations
 
-import re
+import bisect
+import json
+import math
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platequant.plans.keys import KeySet, broadcast_if_small
+from platequant.plans.workspace import cached
 from platequant.schemas import PLATE, column_names
-from platequant.sources.paths import exists, glob, literal_path
+from platequant.sources.paths import exists, literal_path, read_text, write_text
+
+MERGE_RATIO = 7
+_ROWS_OF_ONE_BUCKET = 4096
+_ROW_GROUP_ROWS = 8192
+
 
-_SNAPSHOTS, _FOLDED, _CHANGES = "snapshots", "folded", "changes"
-_REVISION = re.compile(rf"/({_SNAPSHOTS}|{_FOLDED}|{_CHANGES})/revision=(\d+)$")
+class Layer(NamedTuple):
+    """A folder of the table, and the rows and markers that it holds."""
+
+    name: str
+    n_rows: int
+
+    @property
+    def n_buckets(self) -> int:
+        """A power of two that grows with the root of the size, so that buckets get neither many nor large."""
+        return 1 << math.isqrt(self.n_rows // _ROWS_OF_ONE_BUCKET).bit_length()
 
 
 @dataclass(frozen=True)
@@ -33,10 +54,8 @@ class KeyedTable:
 
     Attributes:
         schema: The table's flat schema. Other columns of written rows are left out.
-        keys: The columns, never null, whose rows are replaced together.
-        partition_by: Columns by which each revision is split into folders.
-        buckets: If set, new snapshots are split into this many folders by key hash, so that a lookup opens few.
-        fold_after: How many changes may pile up before they are folded into one.
+        keys: The columns, never null, whose rows are replaced together. Lookups go by the first.
+        partition_by: Columns by which each layer is split into folders.
     """
 
     spark: SparkSession
@@ -44,99 +63,97 @@ class KeyedTable:
     schema: str
     keys: Sequence[str] = PLATE
     partition_by: Sequence[str] = ()
-    buckets: int | None = None
-    fold_after: int = 30
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._live_revisions())
+        return exists(self.spark, self._log_entry(1))
+
+    def layers(self) -> list[Layer]:
+        """The layers that make up the table, oldest first. All others are no longer read and may be archived."""
+        n_entries = self._n_entries()
+        listed = json.loads(read_text(self.spark, self._log_entry(n_entries))) if n_entries else []
+        return [Layer(*layer) for layer in listed]
 
     def read(self, only: KeySet | None = None) -> DataFrame:
         """The current rows, of all keys or ``only`` some. Later writes do not change the returned frame."""
-        live = self._live_revisions()
-        if not live:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        (snapshot,) = live.pop(_SNAPSHOTS)
-        rows = self._scan(_SNAPSHOTS, self._bucket_folders(snapshot, only) or [snapshot], only)
-        if live:
-            changes = self._newest_changes(live, only)
-            changed_keys = changes.select(*self.keys).distinct()
-            if only is None:
-                changed_keys = broadcast_if_small(changed_keys)
-            rows = rows.join(changed_keys, list(self.keys), "left_anti").unionByName(changes)
-        return rows.where("NOT is_marker").select(*column_names(self.schema))
+        return self._newest(self.layers(), only).where("NOT is_marker").select(*column_names(self.schema))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. If it has buckets, rows that are partitioned by key give the fewest files."""
-        if self.buckets is None:
-            self._write(_SNAPSHOTS, self._stored(rows))
-        else:
-            self._write(_SNAPSHOTS, self._stored(rows).withColumn("bucket", self._bucket(self.buckets)), "bucket")
+        """Make ``rows`` the whole table."""
+        self._commit(self._write(self._stored(rows)))
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
         """Make ``rows`` the only rows of their keys. Further ``keys`` lose their rows and get none."""
-        live = self._live_revisions()
-        if not live.pop(_SNAPSHOTS, None):
-            self.overwrite(rows if self.buckets is None else rows.hint("rebalance", *self.keys))
-            return
-        if len(live.get(_CHANGES, ())) >= self.fold_after:
-            self._write(_FOLDED, self._newest_changes(live).drop("revision"))
-        stored = self._stored(rows)
-        if keys is not None:
+        layers, stored = self.layers(), self._stored(rows)
+        if layers and keys is not None:
             markers = keys.select(*self.keys, F.lit(True).alias("is_marker"))
             stored = stored.unionByName(markers, allowMissingColumns=True)
-        self._write(_CHANGES, stored)
+        layers += self._write(stored)
+        for depth, layer in enumerate(layers):
+            if sum(newer.n_rows for newer in layers[depth + 1 :]) >= MERGE_RATIO * layer.n_rows:
+                merged = self._newest(layers[depth:])
+                layers[depth:] = self._write(merged if depth else merged.where("NOT is_marker"))
+                break
+        self._commit(layers)
 
     def compact(self) -> None:
-        """Write the current rows as a new snapshot. Older revisions are no longer read and may be archived."""
-        self.overwrite(self.read().hint("rebalance", *self.keys))
+        """Write the current rows as a single layer."""
+        self.overwrite(self.read())
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*column_names(self.schema), F.lit(False).alias("is_marker"))
 
     def _bucket(self, n_buckets: int) -> Column:
-        """A key's bucket, as ``3of8``. It uses the hash of Spark's shuffles, so that partitions line up with it."""
-        return F.expr(f"concat(pmod(hash({', '.join(self.keys)}), {n_buckets:d}), 'of{n_buckets:d}')")
-
-    def _bucket_folders(self, snapshot: str, only: KeySet | None) -> list[str]:
-        """The folders of a bucketed snapshot that can hold the given keys."""
-        folders = glob(self.spark, f"{literal_path(snapshot)}/bucket=*") if only is not None else []
-        if not folders:
-            return []
-        buckets = only.frame.select(self._bucket(int(folders[0].rpartition("of")[2]))).distinct()
-        wanted = {f"bucket={bucket}" for (bucket,) in buckets.collect()}
-        return [folder for folder in folders if folder.rpartition("/")[2] in wanted] or folders[:1]
-
-    def _newest_changes(self, live: dict[str, list[str]], only: KeySet | None = None) -> DataFrame:
-        """For each changed key, the rows and markers of the last revision that names it."""
-        changes = reduce(DataFrame.unionByName, (self._scan(kind, folders, only) for kind, folders in live.items()))
-        if sum(map(len, live.values())) == 1:
-            return changes
-        newest = changes.groupBy(*self.keys).agg(F.max("revision").alias("revision"))
-        return changes.join(newest, [*self.keys, "revision"], "left_semi")
-
-    def _scan(self, kind: str, folders: Sequence[str], only: KeySet | None) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, is_marker boolean, revision bigint")
-        rows = reader.option("basePath", f"{self.path}/{kind}").parquet(*map(literal_path, folders)).drop("bucket")
-        return rows if only is None else only.keep(rows)
-
-    def _revisions(self) -> list[tuple[int, str]]:
-        """The number and kind of every revision that was begun, newest first."""
-        paths = glob(self.spark, f"{literal_path(self.path)}/*/revision=*")
-        return sorted(((int(match[2]), match[1]) for match in map(_REVISION.search, paths) if match), reverse=True)
-
-    def _live_revisions(self) -> dict[str, list[str]]:
-        """By kind, the folders of the finished revisions that no later one supersedes."""
-        live: dict[str, list[str]] = {}
-        for number, kind in self._revisions():
-            folder = f"{self.path}/{kind}/revision={number}"
-            is_superseded = _SNAPSHOTS in live or (_FOLDED in live and kind != _SNAPSHOTS)
-            if not is_superseded and exists(self.spark, f"{folder}/_SUCCESS"):
-                live.setdefault(kind, []).append(folder)
-        return live
-
-    def _write(self, kind: str, stored: DataFrame, *split_by: str) -> None:
-        # Unfinished revisions keep their numbers, so the remains of a stopped write are never written into.
-        number = 1 + max((number for number, _ in self._revisions()), default=0)
-        writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(*split_by, *self.partition_by).parquet(f"{self.path}/{kind}/revision={number}")
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(n_buckets))
+
+    def _newest(self, layers: list[Layer], only: KeySet | None = None) -> DataFrame:
+        """For each key, the rows and markers of the last of these layers that names it."""
+        most = max((layer.n_buckets for layer in layers), default=1)
+        buckets = only.frame.select(self._bucket(most)).distinct().collect() if only and most > 1 else None
+        scans = [scan for layer in layers if (scan := self._scan(layer, only, buckets)) is not None]
+        rows, *newer = scans or [self._stored(self.spark.createDataFrame([], self.schema).limit(0))]
+        if not newer:
+            return rows
+        changes = reduce(DataFrame.unionByName, (scan.withColumn("age", F.lit(-n)) for n, scan in enumerate(newer)))
+        latest = changes.groupBy(*self.keys).agg(F.min("age").alias("age"))
+        if len(newer) > 1:
+            changes = changes.join(latest, [*self.keys, "age"], "left_semi")
+        unchanged = rows.join(latest if only else broadcast_if_small(latest), list(self.keys), "left_anti")
+        return unchanged.unionByName(changes.drop("age"))
+
+    def _scan(self, layer: Layer, only: KeySet | None, buckets: list | None) -> DataFrame | None:
+        root = f"{self.path}/layers/{layer.name}"
+        folders = [root]
+        if buckets is not None and len(buckets) < layer.n_buckets:
+            wanted = {f"{root}/bucket={bucket % layer.n_buckets}" for (bucket,) in buckets}
+            if not (folders := [folder for folder in wanted if exists(self.spark, folder)]):
+                return None
+        reader = self.spark.read.schema(f"{self.schema}, is_marker boolean").option("basePath", root)
+        rows = reader.parquet(*map(literal_path, folders)).drop("bucket")
+        return only.keep(rows) if only else rows
+
+    def _write(self, stored: DataFrame) -> list[Layer]:
+        """A new layer of these rows, or none if there are none."""
+        with cached(stored):
+            layer = Layer(uuid.uuid4().hex, stored.count())
+            if not layer.n_rows:
+                return []
+            folders = ["bucket", *self.partition_by]
+            # Unlike a repartition, a rebalance gathers small buckets into few tasks and still splits a large one.
+            dealt = stored.withColumn("bucket", self._bucket(layer.n_buckets)).hint("rebalance", *folders)
+            writer = dealt.sortWithinPartitions(*dict.fromkeys([*folders, *self.keys])).write.partitionBy(*folders)
+            writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(f"{self.path}/layers/{layer.name}")
+        return [layer]
+
+    def _log_entry(self, number: int) -> str:
+        return f"{self.path}/log/{number}.json"
+
+    def _n_entries(self) -> int:
+        """Entries are numbered without gaps, so the last is found by bisection instead of listing them all."""
+        beyond = 1
+        while exists(self.spark, self._log_entry(beyond)):
+            beyond *= 2
+        return bisect.bisect(range(1, beyond), False, key=lambda n: not exists(self.spark, self._log_entry(n)))
+
+    def _commit(self, layers: list[Layer]) -> None:
+        write_text(self.spark, self._log_entry(self._n_entries() + 1), json.dumps(layers))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+import uuid
+from contextlib import closing
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -26,12 +28,6 @@ def literal_path(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern. Meant for a few folders, not for data files."""
-    filesystem, location = _hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in filesystem.globStatus(location) or ()]
-
-
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     filesystem, location = _hadoop_path(spark, path)
@@ -44,6 +40,23 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
+    filesystem, location = _hadoop_path(spark, path)
+    with closing(filesystem.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small text file, which appears whole or not at all."""
+    filesystem, location = _hadoop_path(spark, path)
+    staged = location.suffix(f".{uuid.uuid4().hex}.part")
+    with closing(filesystem.create(staged)) as stream:
+        stream.write(text.encode())
+    if filesystem.exists(location) or not filesystem.rename(staged, location):
+        raise FileExistsError(f"{path} was created by another writer")
+
+
 def open_folder(qualified_path: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system behind a qualified path, and the path within it."""
     scheme, rest = qualified_path.split(":", 1)

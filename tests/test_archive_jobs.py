@@ -46,7 +46,8 @@ def test_amending_rewrites_only_touched_plates_and_lists_their_results(spark, st
     assert reissue == [("edited", "Negative", "RECOMPUTED"), ("edited", "P1", "REMOVED"), ("edited", "P2", "ADDED")]
     store.amend(changes)
     assert_same_rows(store.summary.read(), analyze_corrected(store.readings()).summary)
-    assert set(values(spark.read.parquet(f"{store.summary.path}/changes"), "plate_id")) == {("edited",)}
+    rewritten = [f"{store.summary.path}/layers/{layer.name}/*" for layer in store.summary.layers()[1:]]
+    assert set(values(spark.read.parquet(*rewritten), "plate_id")) == {("edited",)}
 
 
 def test_loading_replaces_whole_plates_and_keeps_the_summary_in_step(spark, store, tmp_path):

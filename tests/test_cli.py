@@ -37,7 +37,7 @@ def test_following_a_table_goes_on_where_it_ended(spark, tmp_path):
         write_rows(tmp_path / f"readings.parquet/{name}.parquet", plate(EVERY_BRANCH, name), "readings")
         main(["follow", str(tmp_path), str(tmp_path / "out"), "stream_channel_pairing"])
     wells = WellMonitor(spark, str(tmp_path / "out")).table
-    assert (wells.read().count(), spark.read.parquet(f"{wells.path}/changes").count()) == (34, 17)
+    assert (wells.read().count(), [layer.n_rows for layer in wells.layers()]) == (34, [17, 17])
 
 
 def test_an_unknown_query_is_refused_with_the_choices(capsys):

@@ -1,14 +1,13 @@
 from __future__ import annotations
 
-import re
-from dataclasses import replace
 from pathlib import Path
 
 import pytest
 
 from platequant.plans.keys import KeySet
-from platequant.sources.keyed_table import KeyedTable
+from platequant.sources.keyed_table import MERGE_RATIO, KeyedTable
 from tests.builders import frame, values, write_rows
+from tests.metering import rows_scanned
 
 SCHEMA = "plate_id string, n bigint"
 
@@ -40,32 +39,44 @@ def test_keys_are_replaced_removed_and_brought_back_as_a_whole(spark, table):
 
 def test_an_unfinished_write_is_never_read(spark, table):
     table.overwrite(frame(spark, [("a", 1)], SCHEMA))
-    for leftover in ("snapshots/revision=2", "changes/revision=3"):
-        write_rows(Path(table.path, leftover, "part-0.parquet"), [("a", 99)], SCHEMA)
+    write_rows(Path(table.path, "layers/leftover/bucket=0/part-0.parquet"), [("a", 99)], SCHEMA)
+    Path(table.path, "log/2.json.leftover.part").write_text('[["leftover", 1]]')
     assert _rows(table) == [("a", 1)]
     table.replace(frame(spark, [("b", 2)], SCHEMA))
     assert _rows(table) == [("a", 1), ("b", 2)]
 
 
-def _revisions_read(rows):
-    return sorted({re.search(r"\w+/revision=\d+", file)[0] for file in rows.inputFiles()})
-
-
-def test_folding_and_compaction_keep_the_rows_and_read_fewer_revisions(spark, table):
-    table = replace(table, fold_after=2)
-    table.replace(frame(spark, [("a", 1), ("gone", 1)], SCHEMA))
-    table.replace(frame(spark, [("b", 2)], SCHEMA), keys=frame(spark, [("gone", 0)], SCHEMA))
-    for row in [("b", 3), ("c", 4)]:
-        table.replace(frame(spark, [row], SCHEMA))
-    assert _rows(table) == [("a", 1), ("b", 3), ("c", 4)]
-    assert _revisions_read(table.read()) == ["changes/revision=5", "folded/revision=4", "snapshots/revision=1"]
+def test_merging_and_compaction_keep_the_rows_and_bring_back_no_removed_key(spark, table):
+    table.replace(frame(spark, [("a", 1)] * 9 + [("gone", 1)], SCHEMA))
+    table.replace(frame(spark, [], SCHEMA), keys=frame(spark, [("gone", 0)], SCHEMA))
+    for number in range(MERGE_RATIO):
+        table.replace(frame(spark, [("b", number)], SCHEMA))
+    expected = [("a", 1)] * 9 + [("b", MERGE_RATIO - 1)]
+    assert (_rows(table), [layer.n_rows for layer in table.layers()]) == (expected, [10, 2])
     table.compact()
-    assert _rows(table) == [("a", 1), ("b", 3), ("c", 4)]
-    assert _revisions_read(table.read()) == ["snapshots/revision=6"]
-
-
-def test_a_lookup_opens_only_its_bucket_even_after_the_setting_has_changed(spark, table):
-    replace(table, buckets=5).replace(frame(spark, [(str(n), n) for n in range(40)], SCHEMA))
-    found = replace(table, buckets=3).read(KeySet(frame(spark, [("17",)], "plate_id string")))
-    assert values(found, "plate_id", "n") == [("17", 17)]
-    assert (len(found.inputFiles()), len(table.read().inputFiles())) == (1, 5)
+    assert (_rows(table), [layer.n_rows for layer in table.layers()]) == (expected, [10])
+
+
+def test_a_batch_costs_no_more_after_a_long_history(spark, table):
+    written, scanned = {}, []
+    for batch in range(63):
+        plates = spark.range(10 * batch, 10 * batch + 10, numPartitions=1)
+        rows = plates.selectExpr("format_string('p%04d', id) AS plate_id", "id AS n")
+        table.replace(rows)
+        for layer in table.layers():
+            written.setdefault(layer, batch)
+        if batch % 8 == 6:
+            scanned.append(rows_scanned(table.read(KeySet(rows.select("plate_id")))))
+    per_eight = [sum(layer.n_rows for layer, batch in written.items() if batch // 8 == eight) for eight in range(8)]
+    assert max(per_eight) == per_eight[0] < 2 * 80
+    assert scanned == [10] * 8
+    assert table.read().count() == 630
+
+
+def test_a_lookup_reads_a_small_share_of_a_large_table(spark, table):
+    n_rows = 6_000_000
+    table.overwrite(spark.range(n_rows).selectExpr("string(id div 200) AS plate_id", "xxhash64(id) AS n"))
+    found = table.read(KeySet(spark.range(0, 25_000, 1000).selectExpr("string(id) AS plate_id")))
+    assert found.count() == 25 * 200
+    assert len(found.inputFiles()) <= 25 < len(table.read().inputFiles()) / 2
+    assert rows_scanned(found) < n_rows / 20
