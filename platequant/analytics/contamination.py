@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import sys
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import pandas as pd
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platequant.analytics.common import (
@@ -62,9 +64,11 @@ def control_chart(
     )
 
 
-def smoothed_backgrounds(runs: DataFrame, weight: float = SMOOTHING_WEIGHT) -> DataFrame:
+def smoothed_backgrounds(runs: DataFrame, weight: float = SMOOTHING_WEIGHT, per: Sequence[str] = ()) -> DataFrame:
     """Per instrument, the exponentially smoothed ``background`` of its plates in run order: its last and peak value.
 
+    ``per`` names periods to report separately; the smoothing runs on through them.
+
     The recurrence is sequential, but it forgets: after enough plates the share of the starting value is below
     the smallest double. With that many plates as lead-in, each block of a long history is smoothed by itself.
     """
@@ -72,24 +76,22 @@ def smoothed_backgrounds(runs: DataFrame, weight: float = SMOOTHING_WEIGHT) -> D
         raise ValueError(f"the smoothing weight must lie between 0 and 1, not {weight}")
     memory = math.ceil(math.log(sys.float_info.min) / math.log(1 - weight))
 
-    def step(state: Column, run: Column) -> Column:
-        smoothed = F.coalesce(weight * run.background + (1 - weight) * state.smoothed, run.background)
-        return F.struct(*named(smoothed=smoothed, peak=F.when(~run.is_lead_in, F.greatest(state.peak, smoothed))))
+    def smooth(block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("place")
+        return block.assign(smoothed=block["background"].ewm(alpha=weight, adjust=False).mean())[~block["is_lead_in"]]
 
-    in_order = F.expr("sort_array(collect_list(struct(place, background, is_lead_in)))")
-    start = F.expr("named_struct('smoothed', double(NULL), 'peak', double(NULL))")
+    blocks = overlapping_blocks(runs, INSTRUMENT, RUN_ORDER, overlap=memory).drop("run_at")
     return (
-        overlapping_blocks(runs, INSTRUMENT, RUN_ORDER, overlap=memory)
-        .groupBy(*INSTRUMENT, "block")
-        .agg(*named(last="max(struct(place, plate_id, background))", state=F.aggregate(in_order, start, step)))
-        .groupBy(*INSTRUMENT)
+        blocks.groupBy(*INSTRUMENT, "block")
+        .applyInPandas(smooth, f"{blocks.schema.toNullable().toDDL()}, smoothed double")
+        .groupBy(*INSTRUMENT, *per)
         .agg(
             *named(
-                n_plates="max(last).place",
-                last_plate_id="max(last).plate_id",
-                last_background="max(last).background",
-                smoothed="max_by(state.smoothed, block)",
-                peak_smoothed="max(state.peak)",
+                n_plates="count(*)",
+                last_plate_id="max_by(plate_id, place)",
+                last_background="max_by(background, place)",
+                smoothed="max_by(smoothed, place)",
+                peak_smoothed="max(smoothed)",
             )
         )
     )

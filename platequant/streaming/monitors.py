@@ -101,33 +101,52 @@ class LowDropletMonitor(_Monitor):
 class BackgroundMonitor(_Monitor):
     """Keeps each instrument's smoothed control background.
 
-    A late reading changes its plate's background and with it every later smoothed value. So the stream keeps
-    one background per plate, and the instruments that a batch touches are smoothed again from those.
+    A late reading changes its plate's background and with it every later smoothed value. So the monitor keeps
+    one background per plate and the state at the end of each day, and smooths again from the earliest day touched.
     """
 
+    _STATE = "n_plates bigint, last_plate_id string, last_background double, smoothed double, peak_smoothed double"
+    _INSTRUMENT_DAY = "concat_ws(' ', day, instrument_id) AS instrument_day"
+
     @property
     def backgrounds(self) -> KeyedTable:
         """One row per logged plate with a control."""
-        schema = "plate_id string, instrument_id bigint, run_at timestamp_ntz, background double"
-        return KeyedTable(self.spark, f"{self.folder}/backgrounds", schema)
+        schema = "instrument_day string, plate_id string, instrument_id bigint, run_at timestamp_ntz, background double"
+        return KeyedTable(self.spark, f"{self.folder}/backgrounds", schema, keys=["instrument_day", "plate_id"])
+
+    @property
+    def days(self) -> KeyedTable:
+        """One row per instrument and day."""
+        schema = f"instrument_id bigint, day date, {self._STATE}"
+        return KeyedTable(self.spark, f"{self.folder}/days", schema, keys=[*INSTRUMENT, "day"])
 
     @property
     def table(self) -> KeyedTable:
         """One row per instrument."""
-        schema = (
-            "instrument_id bigint, n_plates bigint, last_plate_id string, last_background double, smoothed double, "
-            "peak_smoothed double"
-        )
-        return KeyedTable(self.spark, f"{self.folder}/instruments", schema, keys=INSTRUMENT)
+        return KeyedTable(self.spark, f"{self.folder}/instruments", f"instrument_id bigint, {self._STATE}", INSTRUMENT)
 
     def start(self, readings: DataFrame, plates: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow a stream of readings. ``plates`` is a fixed lookup."""
-
-        def handle(changed: DataFrame, _: int) -> None:
-            runs = with_run(checkpoint(changed), plates)
-            instruments = KeySet(runs.select(*INSTRUMENT).distinct())
-            if not instruments.is_empty:
-                self.backgrounds.replace(runs)
-                self.table.replace(smoothed_backgrounds(self.backgrounds.read(instruments)))
-
-        return start_stream(plate_backgrounds(readings, self.config), handle, self.folder, every)
+        changes = plate_backgrounds(readings, self.config)
+        return start_stream(changes, lambda changed, _: self.update(with_run(changed, plates)), self.folder, every)
+
+    def update(self, runs: DataFrame) -> None:
+        """Take in the new backgrounds of some runs."""
+        runs = checkpoint(runs.withColumn("day", F.to_date("run_at")).selectExpr("*", self._INSTRUMENT_DAY))
+        touched = checkpoint(runs.groupBy(*INSTRUMENT).agg(*named(first_day="min(day)")))
+        instruments = KeySet(touched.select(*INSTRUMENT))
+        if instruments.is_empty:
+            return
+        self.backgrounds.replace(runs)
+        known = self.days.read(instruments).join(touched, *INSTRUMENT)
+        stale = known.where("day >= first_day").selectExpr(self._INSTRUMENT_DAY).union(runs.select("instrument_day"))
+        again = self.backgrounds.read(KeySet(checkpoint(stale.distinct()))).withColumn("day", F.to_date("run_at"))
+
+        # The value reached before those days goes first, as a plate without a time or a day.
+        start = known.where("day < first_day").groupBy(*INSTRUMENT).agg(*named(background="max_by(smoothed, day)"))
+        history = checkpoint(again.unionByName(start, allowMissingColumns=True))
+        self.days.replace(smoothed_backgrounds(history, per=["day"]).where("day IS NOT NULL"))
+
+        latest = {name: f"max_by({name}, day)" for name in ("last_plate_id", "last_background", "smoothed")}
+        totals = named(n_plates="sum(n_plates)", **latest, peak_smoothed="max(peak_smoothed)")
+        self.table.replace(self.days.read(instruments).groupBy(*INSTRUMENT).agg(*totals))

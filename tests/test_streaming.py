@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime, timedelta
 from random import Random
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from platequant.analytics.contamination import smoothed_backgrounds
 from platequant.jobs.reading_store import ReadingStore
 from platequant.queries.sql import load_sql
 from platequant.sources.keyed_table import KeyedTable
 from platequant.sources.tables import read_table, stream_table
 from platequant.streaming.monitors import BackgroundMonitor, LowDropletMonitor, WellMonitor
 from platequant.streaming.summaries import follow_changes, follow_readings
-from tests.builders import write_rows
+from tests.builders import frame, write_rows
 from tests.comparison import assert_same_rows, run_sql
 from tests.odd_tables import odd_tables, write_odd_tables
 
@@ -83,3 +85,13 @@ def test_late_readings_move_the_smoothed_background_at_their_plate(spark, tmp_pa
     monitor, plates = BackgroundMonitor(spark, str(tmp_path / "out")), read_table(spark, tables, "plates")
     trickle("readings", lambda rows: monitor.start(rows, plates), monitor.table, "background_drift")
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def test_only_the_days_from_the_earliest_change_on_are_smoothed_again(spark, tmp_path):
+    schema = "plate_id string, instrument_id bigint, run_at timestamp_ntz, background double"
+    runs = [(f"p{n}", 1, datetime(2024, 1, 1) + timedelta(hours=8 * n), float(n * 7 % 11)) for n in range(300)]
+    monitor = BackgroundMonitor(spark, str(tmp_path))
+    monitor.update(frame(spark, runs[:292] + runs[293:], schema))
+    monitor.update(frame(spark, runs[292:293], schema))
+    assert [layer.n_rows for layer in monitor.days.layers()] == [100, 3]
+    assert_same_rows(monitor.table.read(), smoothed_backgrounds(frame(spark, runs, schema)))
