@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platequant.config import DEFAULT_ASSAY, AssayConfig
 from platequant.functions.columns import named
 from platequant.operators.channels import split_channels
+from platequant.plans.keys import salted_lookup
 from platequant.schemas import ROW
 
 IS_USABLE = "status = 'OK' AND ref_sum > 0"
@@ -26,6 +27,11 @@ def usable_results(summary: DataFrame) -> DataFrame:
     return summary.where(IS_USABLE)
 
 
+def of_registered_specimens(per_plate: DataFrame, specimens: DataFrame) -> DataFrame:
+    """The rows whose sample is in the register. Names that are on most plates, like controls, are spread by plate."""
+    return salted_lookup(per_plate, specimens.select("sample"), "sample", "plate_id")
+
+
 def with_site(plates: DataFrame, instruments: DataFrame) -> DataFrame:
     """The run log with each plate's ``site``, which is ``unknown`` if its instrument is not listed."""
     sites = instruments.select("instrument_id", "site")

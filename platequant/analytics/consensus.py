@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from platequant.analytics.common import usable_results
 from platequant.functions.columns import named
+from platequant.plans.keys import broadcast_if_small
 from platequant.plans.quantiles import interpolated_quantiles
 from platequant.plans.workspace import checkpoint, scratch_table
 
@@ -33,7 +34,7 @@ _FIT = "sample string, n_results bigint, consensus_is double, robust_sd double,
 
 def calibrator_consensus(summary: DataFrame, calibrators: DataFrame) -> DataFrame:
     """Per calibrator with enough usable results, their consensus and robust deviation beside its assigned level."""
-    results = usable_results(summary).join(calibrators, "sample", "left_semi")
+    results = usable_results(summary).join(broadcast_if_small(calibrators.select("sample")), "sample", "left_semi")
     fits = robust_consensus(results.selectExpr("sample", "corr_pct_is AS value"))
     return calibrators.select("sample", "assigned_is").join(fits, "sample")
 
@@ -42,12 +43,12 @@ def robust_consensus(values: DataFrame, bins: int = BINS) -> DataFrame:
     """Algorithm A on the ``value`` of each ``sample``. ``bins`` affects the number of passes, not the result."""
     values = checkpoint(values)
     medians = interpolated_quantiles(values, ["sample"], "value", median=0.5).where(f"n_values >= {MIN_RESULTS}")
-    centred = values.join(medians, "sample")
+    centred = values.join(broadcast_if_small(checkpoint(medians)), "sample")
     starts = checkpoint(interpolated_quantiles(centred, ["sample", "median"], "abs(value - median)", mad=0.5))
 
     # Bins are narrow near the median and widen outwards, which bounds their number whatever the strays.
     first_bin = f"string(floor({bins:d} * atan2(value - median, mad)))"
-    binned = values.join(starts.drop("n_values"), "sample").withColumn("bin", F.expr(first_bin))
+    binned = values.join(broadcast_if_small(starts.drop("n_values")), "sample").withColumn("bin", F.expr(first_bin))
     while True:
         histogram = binned.groupBy("sample", "median", "mad", "bin").agg(
             *named(n="count(*)", mean="avg(value)", variance="var_pop(value)", low="min(value)", high="max(value)")
@@ -56,9 +57,9 @@ def robust_consensus(values: DataFrame, bins: int = BINS) -> DataFrame:
         cut = fits.selectExpr("sample", "explode(cut_bins) AS bin")
         if cut.isEmpty():
             return fits.drop("cut_bins")
-        ranges = histogram.join(cut, ["sample", "bin"]).select("sample", "bin", "low", "high")
+        ranges = checkpoint(histogram.join(cut, ["sample", "bin"]).select("sample", "bin", "low", "high"))
         finer_bin = F.expr(f"concat_ws('/', bin, width_bucket(value, low, high, {bins:d}))")
-        refined = binned.join(ranges, ["sample", "bin"], "left").withColumn("bin", finer_bin)
+        refined = binned.join(broadcast_if_small(ranges), ["sample", "bin"], "left").withColumn("bin", finer_bin)
         binned = scratch_table(refined.drop("low", "high"))
 
 

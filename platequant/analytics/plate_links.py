@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platequant.analytics.common import of_registered_specimens
 from platequant.functions.columns import named
 from platequant.operators.channels import clean_readings
 from platequant.plans.components import connected_components
@@ -33,7 +34,7 @@ def linked_groups(readings: DataFrame, specimens: DataFrame) -> DataFrame:
     """Every plate with the group of plates that registered specimens chain it to, however long the chain."""
     names = checkpoint(readings.select(*SAMPLE).distinct())
     # Tying a specimen's plates to the first of them connects the same plates as tying each to every other.
-    uses = SPREAD.attach(names.join(specimens, "sample", "left_semi"), ["sample"], first_plate_id="min(plate_id)")
+    uses = SPREAD.attach(of_registered_specimens(names, specimens), ["sample"], first_plate_id="min(plate_id)")
     components = connected_components(uses.selectExpr("plate_id AS a", "first_plate_id AS b"))
 
     first_uses = uses.where("plate_id = first_plate_id").selectExpr("plate_id", "1 AS n_first_uses")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platequant.analysis import CorrectedAnalysis
-from platequant.analytics.common import IS_USABLE, RUN_ORDER, usable_results, with_site
+from platequant.analytics.common import IS_USABLE, RUN_ORDER, of_registered_specimens, usable_results, with_site
 from platequant.config import DEFAULT_ASSAY, AssayConfig
 from platequant.functions.columns import Expression, as_column, named
 from platequant.functions.labels import month_label
@@ -56,8 +56,8 @@ def released_results(summary: DataFrame, specimens: DataFrame, plates: DataFrame
 
 def rerun_agreement(summary: DataFrame, specimens: DataFrame, plates: DataFrame) -> DataFrame:
     """Each later result of a registered specimen beside the one before it."""
-    registered = _with_run_time(usable_results(summary), plates).join(specimens, "sample", "left_semi")
-    results = checkpoint(registered.selectExpr("sample", *RUN_ORDER, "corr_pct_is AS pct_is"))
+    runs = _with_run_time(usable_results(summary), plates).selectExpr("sample", *RUN_ORDER, "corr_pct_is AS pct_is")
+    results = checkpoint(of_registered_specimens(checkpoint(runs), specimens))
     return (
         with_running(results, ["sample"], RUN_ORDER, before=previous("plate_id", "pct_is"))
         .where("before IS NOT NULL")

@@ -11,6 +11,7 @@ from platequant.config import DEFAULT_ASSAY, AssayConfig
 from platequant.functions.columns import named
 from platequant.functions.labels import is_low
 from platequant.functions.ratios import finite
+from platequant.plans.keys import broadcast_if_small
 from platequant.plans.quantiles import interpolated_quantiles
 from platequant.plans.sequences import place, with_running
 from platequant.plans.workspace import checkpoint
@@ -65,7 +66,7 @@ def anomaly_scores(readings: DataFrame, plates: DataFrame, config: AssayConfig =
     floors = F.create_map(*(F.lit(part) for name, (_, floor) in TRAITS.items() for part in (name, floor)))
     spread = F.greatest(F.expr("upper - lower") / _SDS_PER_IQR, floors[F.col("trait")])
     scores = (
-        traits.join(usual, keys)
+        traits.join(broadcast_if_small(checkpoint(usual)), keys)
         .withColumn("z", F.expr("value - usual_value") / spread)
         .groupBy("plate_id", *INSTRUMENT, "run_at")
         .agg(

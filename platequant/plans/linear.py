@@ -35,7 +35,11 @@ def _conjugate_gradients(entries: DataFrame) -> DataFrame:
     """Diagonally preconditioned, with every vector kept as a column of one distributed table."""
     state = entries.where("i = j").selectExpr("i", "a AS diagonal", "0D AS x", "b AS residual", "b / a AS direction")
     size = start = _total(state, "residual * residual / diagonal")
+    # In exact arithmetic, one step per unknown is enough.
+    steps_left = 2 * state.count() + 10
     while size > start * _RESIDUAL_REDUCTION:
+        if not (steps_left := steps_left - 1):
+            raise ArithmeticError("the equations do not converge, so their matrix is not positive definite")
         products = entries.join(state.selectExpr("i AS j", "direction"), "j")
         state = scratch_table(state.join(products.groupBy("i").agg(*named(image="sum(a * direction)")), "i"))
         step = size / _total(state, "direction * image")

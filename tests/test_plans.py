@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from platequant.analytics.common import of_registered_specimens
 from platequant.plans import sequences
 from platequant.plans.components import connected_components
 from platequant.plans.grouping import SPREAD, WINDOWED
@@ -22,6 +23,7 @@ from platequant.plans.quantiles import discrete_quantiles, interpolated_quantile
 from platequant.plans.workspace import cached, scratch_table, shared_folder
 from tests.builders import CONTROL, by, frame, plate, values
 from tests.comparison import assert_same_rows
+from tests.metering import worst_skew
 
 _random = Random(0)
 GROUPS = {
@@ -167,3 +169,15 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(session("hdfs:///shared")) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session(None))
+
+
+def test_a_name_on_every_plate_is_spread_without_help_from_the_optimizer(cramped):
+    session = cramped.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "32")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.enabled", "false")
+    names = session.range(60_000).selectExpr("md5(string(id)) AS plate_id", "if(id % 3 = 0, '0', string(id)) AS sample")
+    specimens = session.range(0, 60_000, 2).selectExpr("string(id) AS sample")
+    plain, salted = names.join(specimens, "sample", "left_semi"), of_registered_specimens(names, specimens)
+    assert_same_rows(salted, plain.select(*salted.columns))
+    assert worst_skew(salted) < 1.5 and worst_skew(plain) > 5
