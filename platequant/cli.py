@@ -25,7 +25,7 @@ from platequant.reports.writer import write_reports
 from platequant.session import build_session
 from platequant.sources.files import list_files, read_files
 from platequant.sources.tables import read_table, read_tables, write_table
-from platequant.streaming.workbook_watch import watch_folder
+from platequant.streaming.workbook_watch import SWEEP_SECONDS, watch_folder
 
 
 def _public_functions(*modules: ModuleType) -> dict[str, Callable]:
@@ -57,7 +57,7 @@ def _stamp(args: Namespace) -> RunStamp:
 
 
 def _report_job(spark: SparkSession, args: Namespace) -> ReportJob:
-    return ReportJob(spark, args.exports, args.output, args.method, _config(args), _stamp(args))
+    return ReportJob(spark, args.exports, args.output, args.method, _config(args), _stamp(args), args.files_per_wave)
 
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
@@ -70,7 +70,7 @@ def _reports(spark: SparkSession, args: Namespace) -> None:
 
 def _watch(spark: SparkSession, args: Namespace) -> None:
     """Keep delivering reports as workbooks arrive."""
-    watch_folder(_report_job(spark, args), every=args.every).awaitTermination()
+    watch_folder(_report_job(spark, args), args.every, args.sweep_seconds)
 
 
 def _follow(spark: SparkSession, args: Namespace) -> None:
@@ -157,6 +157,9 @@ def _parser() -> ArgumentParser:
     report.add_argument("--version-label", help="printed in the footer instead of the method's own")
     report.add_argument("--run-time", type=datetime.fromisoformat, help="printed in the footer instead of the time now")
 
+    waves = ArgumentParser(add_help=False)
+    waves.add_argument("--files-per-wave", type=int, help="how many workbooks to hold decoded at once")
+
     parser = ArgumentParser(prog="platequant", description="Analyse two-channel droplet assay plates on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
@@ -167,10 +170,12 @@ def _parser() -> ArgumentParser:
             added.add_argument(folder, help=_FOLDERS[folder])
         return added
 
-    command("reports", _reports, ["exports", "output"], assay, report).add_argument(
+    command("reports", _reports, ["exports", "output"], assay, report, waves).add_argument(
         "--resume", action="store_true", help="skip the files that an earlier run finished"
     )
-    command("watch", _watch, ["exports", "output"], assay, report).add_argument("--every", default="1 minute")
+    watch = command("watch", _watch, ["exports", "output"], assay, report, waves)
+    watch.add_argument("--every", default="1 minute")
+    watch.add_argument("--sweep-seconds", type=float, default=SWEEP_SECONDS, help="how often to look for hidden files")
     command("validate", _validate, ["exports", "output"], assay)
     command("scan", _scan, ["exports", "output"], assay)
     command("analyze", _analyze, ["tables", "output"], assay, report).add_argument(

@@ -15,7 +15,7 @@ def import_reports(spark: SparkSession, archive_folders: list[str], output_folde
 
     A report's plate is its path within its archive folder. Its layout is told from its content.
     """
-    records = read_records(spark, *archive_folders).where(f"part <= {OUTLIERS} OR fault IS NOT NULL")
+    records = read_records(spark, *archive_folders, last_part=OUTLIERS)
     with cached(records):
         write_table(unrecognised_files(records), f"{output_folder}/unrecognised")
         return write_table(reported_results(records), f"{output_folder}/results")

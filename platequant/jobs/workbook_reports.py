@@ -3,26 +3,32 @@
 from __future__ import annotations
 
 import math
+import time
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platequant.analysis import METHODS, Analysis
 from platequant.config import DEFAULT_ASSAY, DEFAULT_STAMP, AssayConfig, RunStamp
 from platequant.functions.columns import named, timestamp_literal
+from platequant.jobs.progress import OUTCOME, Progress, recording
 from platequant.operators.pooling import tally_samples
-from platequant.plans.workspace import cached
-from platequant.reports.writer import write_reports
-from platequant.sources.files import list_files, read_files
+from platequant.plans.workspace import cached, checkpoint
+from platequant.reports.layouts import FOOTER
+from platequant.reports.names import report_path
+from platequant.reports.reader import read_reports_of
+from platequant.reports.writer import report_lines, reports_in
+from platequant.sources.files import FILES_PER_TASK, FileDelivery, list_files, read_files
 from platequant.sources.keyed_table import KeyedTable
-from platequant.sources.paths import make_folder
-from platequant.sources.workbooks import decode_workbooks, workbook_readings
+from platequant.sources.paths import make_folder, qualified
+from platequant.sources.workbooks import ENDING, decode_workbooks, workbook_readings
 
-PROGRESS = (
-    "path string, run_no bigint, outcome string, reason string, n_wells bigint, n_outliers bigint, n_samples bigint"
-)
+WITHDRAWN = b"Withdrawn: this plate's workbook no longer gives a report.\n"
 
 
 @dataclass(frozen=True)
@@ -30,12 +36,14 @@ class ReportJob:
     """Delivers reports to ``<output_folder>/reports`` and records each file in ``<output_folder>/progress``.
 
     A file's outcome is REPORTED, EMPTY (its plate has no well), REJECTED (with a reason) or IGNORED (not a
-    workbook). It is recorded only after the reports of its wave are delivered, so a stop loses at most a wave.
+    workbook). The task that delivers a report records it right afterwards. If a file that once had a report
+    turns out empty or is rejected, that report is replaced by a notice of its withdrawal.
 
     Attributes:
         method: ``corrected``, which also needs the dye column, or ``uncorrected``.
         stamp: Version label and time for the footers. By default, each wave prints the time it ran.
-        files_per_wave: How many files are handled between two records of progress.
+        files_per_wave: How many workbooks are held decoded at once. By default, one task's worth for each core.
+        saved_times: Each ``path`` with its ``modified_at``, for stores that do not keep the time a file was saved.
     """
 
     spark: SparkSession
@@ -44,7 +52,8 @@ class ReportJob:
     method: str = "corrected"
     config: AssayConfig = DEFAULT_ASSAY
     stamp: RunStamp = DEFAULT_STAMP
-    files_per_wave: int = 5_000_000
+    files_per_wave: int | None = None
+    saved_times: DataFrame | None = None
 
     @property
     def reports_folder(self) -> str:
@@ -52,53 +61,80 @@ class ReportJob:
         return f"{self.output_folder}/reports"
 
     @property
-    def progress(self) -> KeyedTable:
-        """One row per finished file."""
-        return KeyedTable(self.spark, f"{self.output_folder}/progress", PROGRESS, keys=["path"])
+    def progress(self) -> Progress:
+        """The record of finished files."""
+        return Progress(self.spark, f"{self.output_folder}/progress")
+
+    @property
+    def wave_size(self) -> int:
+        """How many files are handled at once."""
+        return self.files_per_wave or FILES_PER_TASK * self.spark.sparkContext.defaultParallelism
 
     def rejected(self) -> DataFrame:
         """The path and reason of each file that could not be analysed."""
         return self.progress.read().where("outcome IN ('REJECTED', 'IGNORED')").select("path", "reason")
 
+    def report_records(self, last_part: int = FOOTER) -> DataFrame:
+        """The records of the reports that currently stand, as the delivered files hold them."""
+        reported = self.progress.read().where("outcome = 'REPORTED'")
+        plates = checkpoint(reported.selectExpr(f"left(path, length(path) - {len(ENDING)}) AS plate_id"))
+        return read_reports_of(plates, self.reports_folder, last_part)
+
     def run(self) -> int:
         """Handle every file of the input folder, replacing earlier reports, and return how many there were."""
-        return self._in_waves(list_files(self.spark, self.input_folder))
+        return self.deliver(list_files(self.spark, self.input_folder))
 
     def resume(self, modified_before: datetime | None = None, run_no: int | None = None) -> int:
-        """Handle the unfinished files, or only those saved before a time in UTC, and return how many there were.
-
-        They are recorded under ``run_no``, by default one more than the last run that finished any file.
-        """
+        """Handle the unfinished files, or only those saved before a time in UTC, and return how many there were."""
         listing = self.unfinished_files()
         if modified_before is not None:
-            listing = listing.where(F.col("modified_at") < timestamp_literal(modified_before))
-        return self._in_waves(listing, run_no)
+            listing = self._with_saved_times(listing).where(F.col("modified_at") < timestamp_literal(modified_before))
+        return self.deliver(listing, run_no)
 
     def unfinished_files(self) -> DataFrame:
         """The listing of the input files that have no record of progress."""
         return list_files(self.spark, self.input_folder).join(self.progress.read(), "path", "left_anti")
 
-    def deliver(self, listing: DataFrame, run_no: int, results: KeyedTable | None = None) -> None:
-        """Report on the listed files, optionally store their summary rows, and then record them as finished."""
-        files = read_files(listing, self.input_folder)
+    def deliver(self, listing: DataFrame, run_no: int | None = None, results: KeyedTable | None = None) -> int:
+        """Report on the listed files, optionally store their summary rows, and return how many there were.
+
+        They are recorded under ``run_no``, by default one more than the last run that finished any file.
+        """
+        make_folder(self.spark, self.reports_folder)
+        paths = checkpoint(listing.select("path"))
+        n_files = paths.count()
+        n_waves = math.ceil(n_files / self.wave_size)
+        if n_files and run_no is None:
+            run_no = 1 + (self.progress.read().agg(F.max("run_no")).first()[0] or 0)
+        for wave in range(n_waves):
+            self._deliver_wave(paths.where(F.pmod(F.xxhash64("path"), F.lit(n_waves)) == wave), run_no, results)
+        return n_files
+
+    def _deliver_wave(self, paths: DataFrame, run_no: int, results: KeyedTable | None) -> None:
+        files = read_files(paths, self.input_folder)
         decoded = decode_workbooks(files, self.config.sheet, require_dye=self.method == "corrected").drop("content")
         with cached(decoded):
             analysis = METHODS[self.method](workbook_readings(decoded), self.config)
             with analysis.flagged.cached():
-                write_reports(analysis, self.reports_folder, self.stamp)
+                # Results come first: once a file is recorded as finished, nothing would make up for them.
                 if results is not None:
-                    results.replace(analysis.summary.join(decoded.select("plate_id", "modified_at"), "plate_id"))
-                self.progress.replace(_outcomes(decoded, analysis, run_no))
+                    plates = self._with_saved_times(decoded.select("path", "plate_id", "modified_at")).dropna()
+                    results.replace(analysis.summary.join(plates, "plate_id"), plates)
+                lines = report_lines(analysis, self.stamp).withColumn("path", F.concat("plate_id", F.lit(ENDING)))
+                self._finish(lines.unionByName(_outcomes(decoded, analysis, run_no), allowMissingColumns=True))
 
-    def _in_waves(self, listing: DataFrame, run_no: int | None = None) -> int:
-        make_folder(self.spark, self.reports_folder)
-        n_files = listing.count()
-        n_waves = math.ceil(n_files / self.files_per_wave)
-        if run_no is None:
-            run_no = 1 + (self.progress.read().agg(F.max("run_no")).first()[0] or 0)
-        for wave in range(n_waves):
-            self.deliver(listing.where(F.pmod(F.xxhash64("path"), F.lit(n_waves)) == wave), run_no)
-        return n_files
+    def _finish(self, rows: DataFrame) -> None:
+        """A file's outcome has no ``part``, so it comes just before the lines of its report."""
+        deliveries = (FileDelivery(qualified(self.spark, path)) for path in (self.reports_folder, self.progress.path))
+        ordered = rows.repartition("path").sortWithinPartitions("path", "part", "line_no")
+        finished = ordered.drop("part", "line_no").mapInArrow(partial(_finish_files, *deliveries), "n_files bigint")
+        finished.write.format("noop").mode("append").save()
+
+    def _with_saved_times(self, files: DataFrame) -> DataFrame:
+        if self.saved_times is None:
+            return files
+        timed = files.join(self.saved_times.selectExpr("path", "modified_at AS saved_at"), "path", "left")
+        return timed.withColumn("modified_at", F.coalesce("saved_at", "modified_at")).drop("saved_at")
 
 
 def _outcomes(decoded: DataFrame, analysis: Analysis, run_no: int) -> DataFrame:
@@ -113,6 +149,22 @@ def _outcomes(decoded: DataFrame, analysis: Analysis, run_no: int) -> DataFrame:
                       ELSE 'REPORTED' END"""
     return (
         decoded.join(reported, "plate_id", "left")
-        .withColumns({"run_no": F.lit(run_no).cast("bigint"), "outcome": F.expr(outcome)})
+        .select("*", *named(run_no=f"{run_no:d}L", outcome=outcome, begun_at=f"{time.time_ns()}L"))
         .fillna(0, ["n_wells", "n_outliers", "n_samples"])
+        .select("path", "plate_id", F.struct(*OUTCOME.names).alias("outcome"))
     )
+
+
+def _finish_files(
+    reports: FileDelivery, progress: FileDelivery, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    n_files = 0
+    with recording(progress) as record:
+        for file, chunks in reports_in(batches, "path"):
+            if file["outcome"]["outcome"] == "REPORTED":
+                reports.deliver(report_path(file["plate_id"]), chunks)
+            elif file["plate_id"] is not None and reports.holds(report_path(file["plate_id"])):
+                reports.deliver(report_path(file["plate_id"]), [WITHDRAWN])
+            record(file["outcome"])
+            n_files += 1
+    yield pa.record_batch({"n_files": [n_files]})

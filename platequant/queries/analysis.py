@@ -15,8 +15,8 @@ from platequant.operators.pooling import pool_samples, pooled_ratio
 from platequant.plans.plates import per_plate
 from platequant.plans.workspace import new_folder
 from platequant.queries.inputs import corrected_analysis, uncorrected_analysis
-from platequant.reports.reader import read_records, report_cells
-from platequant.reports.writer import write_reports
+from platequant.reports.reader import read_reports_of, report_cells
+from platequant.reports.writer import deliver_reports
 from platequant.schemas import ROW, SAMPLE
 from platequant.sources.tables import read_table, write_table
 
@@ -90,8 +90,7 @@ def run_provenance(spark: SparkSession, data_dir: str, stamp: RunStamp = REPEATA
 
 def _written_cells(spark: SparkSession, analysis: Analysis, stamp: RunStamp) -> DataFrame:
     folder = new_folder(spark, f"{analysis.method}-reports")
-    write_reports(analysis, folder, stamp)
-    return report_cells(read_records(spark, folder))
+    return report_cells(read_reports_of(deliver_reports(analysis, folder, stamp), folder))
 
 
 def corrected_report_files(spark: SparkSession, data_dir: str, stamp: RunStamp = REPEATABLE_STAMP) -> DataFrame:

@@ -20,7 +20,7 @@ from platequant.config import DEFAULT_ASSAY
 from platequant.functions.columns import Expression, as_column, named
 from platequant.reports import layouts
 from platequant.reports.layouts import FIRST_DATA_LINE, FOOTER, HEADER_LINE, LAYOUTS, OUTLIERS, SUMMARY
-from platequant.reports.names import plate_of
+from platequant.reports.names import plate_of, report_path
 from platequant.sources.files import STAGED_FILE, column_values, list_files, share_out, spark_schema
 from platequant.sources.paths import open_folder, qualified
 
@@ -50,7 +50,7 @@ _SHAPES = {
 _GAP_RECORD = [layouts.GAP]
 
 
-def _placed_records(text: Iterable[str]) -> Iterator[tuple]:
+def _placed_records(text: Iterable[str], last_part: int) -> Iterator[tuple]:
     """Each record with its layout, number, part and line in that part. Raises ValueError if it is no report.
 
     Parts are told by the gaps between them, so a sample that is named like a title cannot confuse them.
@@ -68,40 +68,50 @@ def _placed_records(text: Iterable[str]) -> Iterator[tuple]:
         in_gap, line_no = is_gap, line_no + 1
         if part < FOOTER and line_no > 1 and not is_gap and len(cells) != widths[part]:
             raise ValueError(f"record {record_no} has {len(cells)} cells instead of {widths[part]}")
-        yield layout, record_no, part, None if is_gap else line_no, cells
+        if part <= last_part:
+            yield layout, record_no, part, None if is_gap else line_no, cells
     if part != FOOTER:
         raise ValueError("ends before its footer")
 
 
-def _file_records(folder: str, paths: Iterable[str]) -> Iterator[tuple]:
+def _file_records(folder: str, paths: Iterable[str], last_part: int) -> Iterator[tuple]:
     filesystem, root = open_folder(folder)
     for path in paths:
         file = (f"{folder}/{path}", plate_of(path))
         with io.TextIOWrapper(filesystem.open_input_file(f"{root}/{path}"), encoding="utf-8", newline="") as text:
             try:
-                yield from ((*file, None, *placed) for placed in _placed_records(text))
+                yield from ((*file, None, *placed) for placed in _placed_records(text, last_part))
             except (csv.Error, ValueError) as error:
                 yield (*file, str(error), None, None, None, None, None)
 
 
-def _split(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _split(folder: str, name: str, last_part: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(_MAX_CELL_CHARACTERS)
-    records = _file_records(folder, column_values(batches, "path"))
+    names = column_values(batches, name)
+    records = _file_records(folder, map(report_path, names) if name == "plate_id" else names, last_part)
     while batch := list(islice(records, _BATCH_RECORDS)):
         yield pa.RecordBatch.from_struct_array(pa.array(batch, _RECORD))
 
 
-def _folder_records(spark: SparkSession, folder: str) -> DataFrame:
-    listing = share_out(list_files(spark, folder).where(~F.col("path").rlike(STAGED_FILE)))
-    return listing.mapInArrow(partial(_split, qualified(spark, folder)), spark_schema(pa.schema(_RECORD)))
+def _records(files: DataFrame, name: str, folder: str, last_part: int) -> DataFrame:
+    """The records of files that are named by their ``path`` or by their ``plate_id``."""
+    split = partial(_split, qualified(files.sparkSession, folder), name, last_part)
+    return share_out(files, name).mapInArrow(split, spark_schema(pa.schema(_RECORD)))
 
 
-def read_records(spark: SparkSession, *folders: str) -> DataFrame:
+def read_records(spark: SparkSession, *folders: str, last_part: int = FOOTER) -> DataFrame:
     """One row per CSV record of every file in the folders: its plate, layout, place in the report and ``cells``.
 
-    Gaps have no ``line_no``. A file that is no report ends in a row that gives only its ``fault``.
+    Gaps have no ``line_no``. A file that is no report ends in a row that gives only its ``fault``. Records after
+    ``last_part`` are checked, but not returned.
     """
-    return reduce(DataFrame.unionByName, (_folder_records(spark, folder) for folder in folders))
+    listings = ((list_files(spark, folder).where(~F.col("path").rlike(STAGED_FILE)), folder) for folder in folders)
+    return reduce(DataFrame.unionByName, (_records(files, "path", folder, last_part) for files, folder in listings))
+
+
+def read_reports_of(plates: DataFrame, folder: str, last_part: int = FOOTER) -> DataFrame:
+    """Like ``read_records``, for the reports of known plates, without listing the folder."""
+    return _records(plates, "plate_id", folder, last_part)
 
 
 def _printed_number(cell: Expression, kind: str = "double") -> Column:

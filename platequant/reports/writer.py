@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
-from itertools import groupby
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 import pyarrow as pa
@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from platequant.analysis import Analysis
 from platequant.config import DEFAULT_STAMP, AssayConfig, RunStamp
 from platequant.functions.columns import named
+from platequant.plans.workspace import checkpoint
 from platequant.reports import layouts
 from platequant.reports.layouts import LAYOUTS, OUTLIERS, SUMMARY, WELLS, Layout, record
 from platequant.reports.names import report_path
-from platequant.sources.files import FileDelivery
+from platequant.sources.files import FILES_PER_TASK, FileDelivery
 from platequant.sources.paths import qualified
 
 
@@ -54,25 +55,35 @@ def report_lines(analysis: Analysis, stamp: RunStamp) -> DataFrame:
     )
 
 
-def _plate_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
-    """Each run of one plate's lines within a batch, joined. A long report spans several chunks."""
+def _chunks(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[dict, bytes]]:
+    """Each run of one key within a batch: its first row, and its lines joined. A long report spans several."""
     for batch in batches:
-        runs = pc.run_end_encode(batch["plate_id"])
-        lines = pa.ListArray.from_arrays([0, *runs.run_ends.to_pylist()], batch["text"])
-        for plate_id, text in zip(runs.values.to_pylist(), pc.binary_join(lines, "\n").to_pylist(), strict=True):
-            yield plate_id, f"{text}\n".encode()
+        bounds = [0, *pc.run_end_encode(batch[key]).run_ends.to_pylist()]
+        lines = pa.ListArray.from_arrays(bounds, pc.binary_join_element_wise(batch["text"], "", "\n").fill_null(""))
+        texts = pc.binary_join(lines, "").cast(pa.binary())
+        yield from zip(batch.take(bounds[:-1]).to_pylist(), texts.to_pylist(), strict=True)
+
+
+def reports_in(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[dict, Iterator[bytes]]]:
+    """From a task's ordered lines, the first row of each key, and its text as a stream of chunks."""
+    for _, chunks in groupby(_chunks(batches, key), key=lambda chunk: chunk[0][key]):
+        first_row, first_text = next(chunks)
+        yield first_row, chain([first_text], map(itemgetter(1), chunks))
 
 
 def _deliver(delivery: FileDelivery, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    n_reports = 0
-    for plate_id, chunks in groupby(_plate_chunks(batches), key=itemgetter(0)):
-        delivery.deliver(report_path(plate_id), map(itemgetter(1), chunks))
-        n_reports += 1
-    yield pa.record_batch({"n_reports": [n_reports]})
+    def delivered() -> Iterator[str]:
+        for row, chunks in reports_in(batches, "plate_id"):
+            delivery.deliver(report_path(row["plate_id"]), chunks)
+            yield row["plate_id"]
 
+    plates = delivered()
+    while batch := list(islice(plates, FILES_PER_TASK)):
+        yield pa.record_batch({"plate_id": batch})
 
-def write_reports(analysis: Analysis, folder: str, stamp: RunStamp = DEFAULT_STAMP) -> int:
-    """Deliver one report per plate with a well to ``<folder>/<plate_id>.csv``, and return how many.
+
+def deliver_reports(analysis: Analysis, folder: str, stamp: RunStamp = DEFAULT_STAMP) -> DataFrame:
+    """Deliver one report per plate with a well to ``<folder>/<plate_id>.csv``, and return those plates.
 
     A plate's earlier report is replaced in one step. Reports of other plates are left alone.
     """
@@ -80,5 +91,9 @@ def write_reports(analysis: Analysis, folder: str, stamp: RunStamp = DEFAULT_STA
         lines = report_lines(analysis, stamp)
         delivery = FileDelivery(qualified(lines.sparkSession, folder))
         ordered = lines.repartition("plate_id").sortWithinPartitions("plate_id", "part", "line_no")
-        counts = ordered.select("plate_id", "text").mapInArrow(partial(_deliver, delivery), "n_reports bigint")
-        return counts.agg(F.sum("n_reports")).first()[0] or 0
+        return checkpoint(ordered.select("plate_id", "text").mapInArrow(partial(_deliver, delivery), "plate_id string"))
+
+
+def write_reports(analysis: Analysis, folder: str, stamp: RunStamp = DEFAULT_STAMP) -> int:
+    """Like ``deliver_reports``, but return how many reports there were."""
+    return deliver_reports(analysis, folder, stamp).count()

@@ -7,12 +7,14 @@ is itself a DataFrame, which can also be filtered or joined before any file is o
 
 from __future__ import annotations
 
+import os
 import posixpath
 import uuid
 from collections import deque
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs
@@ -50,18 +52,40 @@ def _describe(path: str, file: fs.FileInfo) -> dict:
     return {"path": path, "modified_at": file.mtime_ns // 1000, "n_bytes": file.size, "is_folder": False}
 
 
-def _walk(folder: str, budget: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the given subfolders, and those below them until ``budget`` entries are seen. Hand back the rest."""
+def _entries(filesystem: fs.FileSystem, folder: str) -> Iterator[fs.FileInfo]:
+    """What a folder holds. Arrow lists only whole folders, so a mounted one is streamed by the system instead."""
+    if isinstance(filesystem, fs.LocalFileSystem):
+        with os.scandir(folder) as entries:
+            yield from (filesystem.get_file_info(entry.path) for entry in entries)
+    else:
+        yield from filesystem.get_file_info(fs.FileSelector(folder))
+
+
+def _found_below(folder: str, budget: int, subfolders: Iterable[str]) -> Iterator[dict]:
     filesystem, root = open_folder(folder)
-    given, found = deque(column_values(batches, "path")), deque()
-    while given or (found and budget > 0):
-        prefix = (given or found).popleft()
-        entries = filesystem.get_file_info(fs.FileSelector(f"{root}/{prefix}"))
-        budget -= len(entries)
-        found.extend(f"{prefix}{entry.base_name}/" for entry in entries if entry.type == fs.FileType.Directory)
-        files = [_describe(prefix + entry.base_name, entry) for entry in entries if entry.is_file]
-        yield pa.RecordBatch.from_pylist(files, _LISTING)
-    yield pa.RecordBatch.from_pylist([{"path": path, "is_folder": True} for path in found], _LISTING)
+    found: deque[str] = deque()
+    for prefix in subfolders:
+        found.append(prefix)
+        while found:
+            prefix = found.popleft()
+            for entry in _entries(filesystem, f"{root}/{prefix}"):
+                budget -= 1
+                if entry.is_file:
+                    yield _describe(prefix + entry.base_name, entry)
+                elif entry.type == fs.FileType.Directory:
+                    found.append(f"{prefix}{entry.base_name}/")
+                while found and budget <= 0:
+                    yield {"path": found.popleft(), "is_folder": True}
+
+
+def walk(folder: str, budget: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the given subfolders, and those below them until ``budget`` entries are seen. Hand back the rest.
+
+    No batch has more than ``budget`` rows, however many files one folder holds.
+    """
+    entries = _found_below(folder, budget, column_values(batches, "path"))
+    while batch := list(islice(entries, budget)):
+        yield pa.RecordBatch.from_pylist(batch, _LISTING)
 
 
 def list_files(spark: SparkSession, folder: str, entries_per_task: int = LISTED_PER_TASK) -> DataFrame:
@@ -71,11 +95,11 @@ def list_files(spark: SparkSession, folder: str, entries_per_task: int = LISTED_
     """
     if not exists(spark, folder):
         raise FileNotFoundError(f"there is no folder {folder}")
-    walk = partial(_walk, qualified(spark, folder), entries_per_task)
+    list_some = partial(walk, qualified(spark, folder), entries_per_task)
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     files = None
     while True:
-        found = checkpoint(pending.mapInArrow(walk, spark_schema(_LISTING)))
+        found = checkpoint(pending.mapInArrow(list_some, spark_schema(_LISTING)))
         files = found if files is None else files.unionByName(found)
         pending = found.where("is_folder")
         if pending.isEmpty():
@@ -83,11 +107,11 @@ def list_files(spark: SparkSession, folder: str, entries_per_task: int = LISTED_
         pending = pending.repartition(spark.sparkContext.defaultParallelism, "path")
 
 
-def share_out(listing: DataFrame) -> DataFrame:
-    """Spread paths over tasks by their number. Sized by its own bytes, a listing would get far too few tasks."""
+def share_out(listing: DataFrame, name: str = "path") -> DataFrame:
+    """Spread files over tasks by their number. Sized by its own bytes, a listing would get far too few tasks."""
     n_files = listing.count()
     cores = listing.sparkSession.sparkContext.defaultParallelism
-    return listing.select("path").repartition(max(1, min(n_files, cores), n_files // FILES_PER_TASK), "path")
+    return listing.select(name).repartition(max(1, min(n_files, cores), n_files // FILES_PER_TASK), name)
 
 
 def _load(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,6 +145,10 @@ class FileDelivery:
         self._staging = f"{self._root}/{STAGING_FOLDER}"
         self._filesystem.create_dir(self._staging)
 
+    def holds(self, path: str) -> bool:
+        """Whether a file has been delivered to the relative ``path``."""
+        return self._filesystem.get_file_info(f"{self._root}/{path}").is_file
+
     def deliver(self, path: str, chunks: Iterable[bytes]) -> None:
         """Write the chunks to a staging file, then move it to the relative ``path``."""
         staged, final = f"{self._staging}/{uuid.uuid4().hex}.part", f"{self._root}/{path}"

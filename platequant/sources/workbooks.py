@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from platequant.config import DEFAULT_ASSAY
 from platequant.functions.text import parse_count, parse_number
+from platequant.plans.workspace import scratch_table
 from platequant.schemas import READING_COLUMNS
 from platequant.sources.files import list_files, read_files, spark_schema
 from platequant.sources.xlsx import MissingSheet, UnreadableWorkbook, read_columns
@@ -108,5 +109,5 @@ def decode_folder(spark: SparkSession, folder: str, sheet: str = DEFAULT_ASSAY.s
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str = DEFAULT_ASSAY.sheet) -> DataFrame:
-    """The readings of all good workbooks in a folder and its subfolders."""
-    return workbook_readings(decode_folder(spark, folder, sheet))
+    """The readings of all good workbooks in a folder and its subfolders, decoded once into a table."""
+    return scratch_table(workbook_readings(decode_folder(spark, folder, sheet)))

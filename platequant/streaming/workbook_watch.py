@@ -2,21 +2,21 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from platequant.jobs.workbook_reports import ReportJob
-from platequant.plans.workspace import checkpoint
 from platequant.schemas import CORRECTED_SUMMARY, UNCORRECTED_SUMMARY
 from platequant.sources.keyed_table import KeyedTable
 from platequant.sources.paths import literal_path, qualified
 from platequant.sources.tables import file_stream_options
 from platequant.streaming.runner import start_stream
 
-_SUMMARIES = {"corrected": CORRECTED_SUMMARY, "uncorrected": UNCORRECTED_SUMMARY}
+SWEEP_SECONDS = 600
 
-# Files that Spark's file stream never announces. They are swept up with the next batch, so that none goes unrecorded.
+_SUMMARIES = {"corrected": CORRECTED_SUMMARY, "uncorrected": UNCORRECTED_SUMMARY}
 _UNANNOUNCED = "n_bytes = 0 OR path RLIKE '(^|/)[._]'"
 
 
@@ -25,19 +25,31 @@ def results_table(job: ReportJob) -> KeyedTable:
     return KeyedTable(job.spark, f"{job.output_folder}/results", f"{_SUMMARIES[job.method]}, modified_at timestamp_ntz")
 
 
-def watch_folder(job: ReportJob, every: str | None = None) -> StreamingQuery:
-    """Run the job on each batch of new files. Files should be moved into the folder whole, not written in place."""
+def watch_folder(job: ReportJob, every: str | None = None, sweep_seconds: float = SWEEP_SECONDS) -> None:
+    """Run the job on each batch of new files until all are handled or, given an interval, until the stream is stopped.
+
+    Files should be moved into the folder whole, not written in place. Spark's file stream never announces empty
+    files or names that start with ``_`` or ``.``, so the folder is swept for those on a timer and at the end.
+    """
     root = qualified(job.spark, job.input_folder)
     arrivals = (
         job.spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup="true", **file_stream_options(job.files_per_wave))
+        .options(recursiveFileLookup="true", **file_stream_options(job.wave_size))
         .load(literal_path(root))
         .select(F.substr("path", F.lit(len(root) + 2)).alias("path"))
     )
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        unannounced = job.unfinished_files().where(_UNANNOUNCED).select("path")
-        job.deliver(checkpoint(unannounced.union(batch).distinct()), run_no=batch_id + 1, results=results_table(job))
-
-    return start_stream(arrivals, handle, job.output_folder, every)
+    one_writer = Lock()
+
+    def deliver(listing: DataFrame, run_no: int | None = None) -> None:
+        with one_writer:
+            job.deliver(listing, run_no, results_table(job))
+
+    stream = start_stream(arrivals, lambda batch, batch_id: deliver(batch, batch_id + 1), job.output_folder, every)
+    try:
+        has_ended = False
+        while not has_ended:
+            has_ended = stream.awaitTermination(sweep_seconds)
+            deliver(job.unfinished_files().where(_UNANNOUNCED))
+    finally:
+        stream.stop()

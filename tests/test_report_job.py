@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
@@ -8,10 +10,10 @@ from pathlib import Path
 import pytest
 
 from platequant import RunStamp
-from platequant.jobs.workbook_reports import ReportJob
+from platequant.jobs.workbook_reports import WITHDRAWN, ReportJob
 from platequant.sources.keyed_table import KeyedTable
 from platequant.streaming.workbook_watch import results_table, watch_folder
-from tests.builders import CONTROL, EVERY_BRANCH, export, plate, read_reports, values, write_files
+from tests.builders import CONTROL, EVERY_BRANCH, export, frame, plate, read_reports, values, write_files
 
 FILES = {
     "2023/full.xlsx": export(plate(EVERY_BRANCH)),
@@ -78,12 +80,63 @@ def test_a_resumed_run_finishes_the_rest_and_leaves_finished_reports_alone(spark
     assert read_reports(job.reports_folder) == read_reports(unbroken.reports_folder)
 
 
-def test_a_file_is_not_finished_until_its_report_is_delivered(spark, tmp_path):
-    job = _job(spark, tmp_path)
-    write_files(tmp_path / "out", {"reports/2023": b"a file where a folder should be"})
-    with pytest.raises(Exception, match="reports/2023"):
-        job.resume()
-    assert job.unfinished_files().count() == len(FILES)
+def test_saved_times_can_be_given_as_a_table(spark, tmp_path):
+    times = frame(spark, [("2023/full.xlsx", datetime(1999, 1, 1))], "path string, modified_at timestamp_ntz")
+    job = replace(_job(spark, tmp_path), saved_times=times)
+    assert job.resume(modified_before=datetime(2000, 1, 1)) == 1
+
+
+def test_a_run_that_fails_halfway_has_recorded_just_what_it_delivered(spark, tmp_path):
+    names = [f"{number:02d}" for number in range(30)]
+    names[17] = "17/blocked"
+    job = _job(spark, tmp_path, {f"{name}.xlsx": export(plate(CONTROL)) for name in names})
+    write_files(tmp_path / "out", {"reports/17": b"a file where a folder should be"})
+
+    def delivered():
+        return {file.stem: file.stat().st_mtime_ns for file in Path(job.reports_folder).rglob("*.csv")}
+
+    with pytest.raises(Exception, match="reports/17"):
+        job.run()
+    before = delivered()
+    assert 0 < len(before) < len(names)
+    assert values(job.progress.read(), "path") == [(f"{name}.xlsx",) for name in sorted(before)]
+
+    Path(job.reports_folder, "17").unlink()
+    assert job.resume() == len(names) - len(before)
+    assert len(delivered()) == len(names)
+    assert before.items() <= delivered().items()
+
+
+@pytest.mark.parametrize("method", ["corrected", "uncorrected"])
+def test_the_report_of_a_file_that_turns_bad_or_empty_is_withdrawn(spark, tmp_path, method):
+    good = export(plate(CONTROL))
+    job = replace(_job(spark, tmp_path, dict.fromkeys(["good.xlsx", "bad.xlsx", "empty.xlsx"], good)), method=method)
+    job.run()
+    write_files(tmp_path / "in", {"bad.xlsx": good[:100], "empty.xlsx": export([]), "never.xlsx": b""})
+    job.run()
+    withdrawn = {path: content == WITHDRAWN for path, content in read_reports(job.reports_folder).items()}
+    assert withdrawn == {"good.csv": False, "bad.csv": True, "empty.csv": True}
+    assert set(values(job.report_records(), "plate_id")) == {("good",)}
+    assert [outcome for _, outcome, *_ in _outcomes(job)] == ["REJECTED", "EMPTY", "REPORTED", "REJECTED"]
+
+
+def test_a_hidden_workbook_that_arrives_alone_is_reported_at_the_end_and_on_a_timer(spark, tmp_path):
+    job = _job(spark, tmp_path, {"_a.xlsx": export(plate(CONTROL))})
+    watch_folder(job)
+    assert list(read_reports(job.reports_folder)) == ["%5Fa.csv"]
+
+    write_files(tmp_path / "in", {"_b.xlsx": export(plate(CONTROL))})
+    report, deadline = Path(job.reports_folder, "%5Fb.csv"), time.monotonic() + 120
+    with ThreadPoolExecutor(1) as pool:
+        watch = pool.submit(watch_folder, job, "1 hour", sweep_seconds=0.5)
+        while not (report.exists() or watch.done()) and time.monotonic() < deadline:
+            time.sleep(0.2)
+        reported_while_running = report.exists()
+        for stream in spark.streams.active:
+            stream.stop()
+        watch.result()
+    assert reported_while_running
+    assert values(results_table(job).read(), "plate_id") == [("_a",), ("_b",)]
 
 
 def test_a_watch_that_is_stopped_and_restarted_delivers_the_same(spark, tmp_path, unbroken, monkeypatch):
@@ -91,18 +144,17 @@ def test_a_watch_that_is_stopped_and_restarted_delivers_the_same(spark, tmp_path
     record = KeyedTable.replace
 
     def stop_before_recording_progress(table, *args):
-        if table.path == job.progress.path:
-            raise ConnectionError("stopped")
         record(table, *args)
+        raise ConnectionError("stopped")
 
     with monkeypatch.context() as patch:
         patch.setattr(KeyedTable, "replace", stop_before_recording_progress)
         with pytest.raises(Exception, match="stopped"):
-            watch_folder(job).awaitTermination()
+            watch_folder(job)
 
     write_files(tmp_path / "in", FILES)
     os.utime(tmp_path / "in/2023/full.xlsx", (86400, 86400))
-    watch_folder(job).awaitTermination()
+    watch_folder(job)
 
     assert _outcomes(job) == OUTCOMES
     assert read_reports(job.reports_folder) == read_reports(unbroken.reports_folder)

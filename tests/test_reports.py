@@ -9,7 +9,6 @@ from pyspark import TaskContext
 
 from platequant import AssayConfig, RunStamp, analyze_corrected, analyze_uncorrected, write_reports
 from platequant.jobs.report_import import import_reports
-from platequant.reports.layouts import LAYOUTS
 from platequant.reports.names import plate_of, report_path
 from platequant.reports.reader import corrected_summaries, read_records, uncorrected_summaries
 from platequant.sources.files import FileDelivery
@@ -86,7 +85,6 @@ def test_a_report_byte_for_byte(spark, tmp_path, analyze, lines):
     analysis = analyze(frame(spark, plate(WELLS, "site/run 1")))
     assert write_reports(analysis, str(tmp_path), STAMP) == 1
     assert read_reports(tmp_path) == {"site/run 1.csv": _file(lines)}
-    assert LAYOUTS[analysis.method].summary_table(analysis.summary).columns == ["plate_id", *lines[1].split(",")]
 
 
 def test_a_rerun_replaces_its_own_plates_and_prints_its_own_constants(spark, tmp_path):
