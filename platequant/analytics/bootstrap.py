@@ -56,7 +56,19 @@ def bootstrap_intervals(flagged: Plates, piece_wells: int = PIECE_WELLS) -> Data
             .select(*SAMPLE, *_FIGURES, "piece", "wells.target_conc", "wells.ref_conc")
         )
 
-    pieces = checkpoint(flagged.map(cut).rows().mapInPandas(partial(_resample, piece_wells), _RESAMPLED))
+    pieces = flagged.map(cut).rows().mapInPandas(partial(_resample, piece_wells), _RESAMPLED)
+    samples = pieces if flagged.largest <= piece_wells else _joined(checkpoint(pieces))
+    return samples.selectExpr(
+        *SAMPLE,
+        "n_wells",
+        "target_sum / ref_sum * 100 AS pooled_pct",
+        "least(greatest(low * 100, least_pct), greatest_pct) AS pct_low",
+        "least(greatest(high * 100, least_pct), greatest_pct) AS pct_high",
+    )
+
+
+def _joined(pieces: DataFrame) -> DataFrame:
+    """One row per sample. Those of several pieces get their interval from the pieces' sums in each resample."""
     ratios = "sort_array(collect_list(target / ref))"
     added_up = (
         pieces.selectExpr("*", "posexplode(arrays_zip(targets, refs)) AS (resample, drawn)")
@@ -65,13 +77,7 @@ def bootstrap_intervals(flagged: Plates, piece_wells: int = PIECE_WELLS) -> Data
         .groupBy(*SAMPLE, *_FIGURES)
         .agg(*named(low=f"{ratios}[{_LOW_RANK}]", high=f"{ratios}[{_HIGH_RANK}]"))
     )
-    return added_up.unionByName(pieces.where("targets IS NULL").drop("targets", "refs")).selectExpr(
-        *SAMPLE,
-        "n_wells",
-        "target_sum / ref_sum * 100 AS pooled_pct",
-        "least(greatest(low * 100, least_pct), greatest_pct) AS pct_low",
-        "least(greatest(high * 100, least_pct), greatest_pct) AS pct_high",
-    )
+    return added_up.unionByName(pieces.where("targets IS NULL").drop("targets", "refs"))
 
 
 def draw_counts(n_wells: int, piece: int, piece_wells: int = PIECE_WELLS) -> np.ndarray:

@@ -31,22 +31,29 @@ def max_rows_per_task(spark: SparkSession) -> int:
 
 @dataclass(frozen=True)
 class Plates:
-    """Rows of many plates, in parts that each hold whole plates and know which grouping suits them."""
+    """Rows of many plates, in parts that each hold whole plates and know which grouping suits them.
+
+    Attributes:
+        largest: The most rows that any plate started out with.
+    """
 
     parts: tuple[tuple[DataFrame, Grouping], ...]
+    largest: int
 
     @classmethod
     def of(cls, rows: DataFrame) -> Plates:
         """Set the oversized plates apart. Runs one job, which counts rows per plate before it shuffles."""
         limit = max_rows_per_task(rows.sparkSession)
-        oversized = KeySet(rows.groupBy("plate_id").count().where(f"count > {limit}").select("plate_id"))
-        if oversized.is_empty:
-            return cls(((rows.repartition("plate_id"), WINDOWED),))
-        return cls(((oversized.drop(rows).repartition("plate_id"), WINDOWED), (oversized.keep(rows), SPREAD)))
+        sizes = rows.groupBy("plate_id").count()
+        largest = sizes.selectExpr("max(count)").first()[0] or 0
+        if largest <= limit:
+            return cls(((rows.repartition("plate_id"), WINDOWED),), largest)
+        oversized = KeySet(sizes.where(f"count > {limit}").select("plate_id"))
+        return cls(((oversized.drop(rows).repartition("plate_id"), WINDOWED), (oversized.keep(rows), SPREAD)), largest)
 
     def map(self, step: Step) -> Plates:
         """Apply a step in which no plate affects another."""
-        return Plates(tuple((step(rows, grouping), grouping) for rows, grouping in self.parts))
+        return Plates(tuple((step(rows, grouping), grouping) for rows, grouping in self.parts), self.largest)
 
     def rows(self) -> DataFrame:
         """All parts as one DataFrame."""

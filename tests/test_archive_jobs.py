@@ -101,4 +101,4 @@ def test_a_backfill_replaces_the_months_asked_for_and_no_others(spark, tmp_path)
         ("jan", "2024-01", "current", 4),
         ("late", "2024-03", "current", 6),
     ]
-    assert len(list(tmp_path.glob("*/*/run_month=2024-01"))) == 2
+    assert len(list(tmp_path.glob("layers/*/*/run_month=2024-01"))) == 2
