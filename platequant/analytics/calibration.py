@@ -108,11 +108,13 @@ def instrument_lot_effects(summary: DataFrame, calibrators: DataFrame, plates: D
     )
 
 
-def limit_of_detection(summary: DataFrame, calibrators: DataFrame, plates: DataFrame, hit_pct: int = 95) -> DataFrame:
+def limit_of_detection(
+    summary: DataFrame, calibrators: DataFrame, plates: DataFrame, hit_pct: int = 95, min_results: int = 20
+) -> DataFrame:
     """Per reagent lot and assigned calibrator level, how often the target was detected.
 
-    The lot's ``detection_limit`` is the lowest level from which on every level was detected in at least
-    ``hit_pct`` percent of its results, or null if even the highest was not.
+    The lot's ``detection_limit`` is the lowest level with at least ``min_results`` results from which on every
+    level was detected in at least ``hit_pct`` percent of its results, or null if there is none.
     """
     levels = (
         usable_results(summary)
@@ -125,7 +127,7 @@ def limit_of_detection(summary: DataFrame, calibrators: DataFrame, plates: DataF
     lot = Window.partitionBy("lot")
     is_met = levels.n_detected * 100 >= levels.n_results * hit_pct
     is_reliable = F.bool_and(is_met).over(lot.orderBy(F.desc("assigned_is")))
-    limit = F.expr("min(IF(is_reliable, assigned_is, NULL))").over(lot)
+    limit = F.expr(f"min(IF(is_reliable AND n_results >= {min_results:d}, assigned_is, NULL))").over(lot)
     return levels.withColumn("is_reliable", is_reliable).select(
         *levels.columns, *named(detected_share="n_detected / n_results", detection_limit=limit)
     )

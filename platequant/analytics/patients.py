@@ -83,16 +83,23 @@ def response_losses(released: DataFrame, threshold: float = MAJOR_RESPONSE_IS) -
 
 
 def sustained_responses(
-    released: DataFrame, threshold: float = DEEP_RESPONSE_IS, min_days: int = 730, min_results: int = 4
+    released: DataFrame,
+    threshold: float = DEEP_RESPONSE_IS,
+    min_days: int = 730,
+    min_results: int = 4,
+    max_gap_days: int = 270,
 ) -> DataFrame:
     """Patients whose latest result is at or below the threshold, and how long their results have stayed there.
 
     A deep response that has held for two years and four results is the usual condition for stopping treatment.
+    Nothing is known of a longer gap between results than ``max_gap_days``, so the count starts again after it.
     """
-    results = visits(released).withColumn("is_high", (F.col("pct_is") > threshold).cast("int"))
-    history = with_running(results, PATIENT, VISIT_ORDER, before=total_before("is_high"), n_high=group_total("is_high"))
+    results = with_running(visits(released), PATIENT, VISIT_ORDER, after=following("collected_at"))
+    gap_follows = F.expr("coalesce(datediff(after.collected_at, collected_at), 0)") > max_gap_days
+    ends = ((F.col("pct_is") > threshold) | gap_follows).cast("int")
+    history = with_running(results, PATIENT, VISIT_ORDER, ends_before=total_before(ends), n_ends=group_total(ends))
     spells = (
-        history.where("before = n_high")
+        history.where("ends_before = n_ends")
         .groupBy(*PATIENT)
         .agg(
             *named(

@@ -99,16 +99,21 @@ def pair_channels(
 
 
 def unpaired_readings(tagged: DataFrame, grouping: Grouping = WINDOWED) -> DataFrame:
-    """The readings that pairing by well name leaves out, as ``UNNAMED``, ``READ_TWICE`` or ``NO_PARTNER``."""
+    """The readings that pairing by well name leaves out, as ``UNNAMED``, ``READ_TWICE`` or ``NO_PARTNER``.
+
+    A reading is unnamed if it has no well, or if its well has no sample because its reference reading names none.
+    """
     firsts = grouping.attach(
         tagged,
         WELL,
         first_ref="min(IF(is_ref, row_no, NULL))",
         first_target="min(IF(is_ref, NULL, row_no))",
+        well_sample="min_by(sample, IF(is_ref, row_no, NULL))",
     )
     reason = """CASE WHEN well IS NULL THEN 'UNNAMED'
                      WHEN row_no > IF(is_ref, first_ref, first_target) THEN 'READ_TWICE'
-                     WHEN first_ref IS NULL THEN 'NO_PARTNER' END"""
+                     WHEN first_ref IS NULL THEN 'NO_PARTNER'
+                     WHEN well_sample IS NULL THEN 'UNNAMED' END"""
     return firsts.select(*tagged.columns, *named(reason=reason)).where("reason IS NOT NULL").distinct()
 
 

@@ -11,5 +11,6 @@ judged AS (
     FROM levels
 )
 SELECT lot, assigned_is, n_results, n_detected, n_detected / n_results AS detected_share,
-       min(assigned_is) FILTER (assigned_is > coalesce(highest_missed, 0)) OVER (PARTITION BY lot) AS detection_limit
+       min(assigned_is) FILTER (assigned_is > coalesce(highest_missed, 0) AND n_results >= 20)
+           OVER (PARTITION BY lot) AS detection_limit
 FROM judged
