@@ -56,6 +56,7 @@ def summary_with_site_settings(
             **{name: f"any_value({name})" for name in ("setting_id", "is_factor", "control_name")},
         )
         corrected = correct_background(samples, grouping, control=F.col("control_name"), is_factor=F.col("is_factor"))
-        return corrected.select(*SAMPLE, "setting_id", "n_kept", "n_low", "corr_target", "corr_pct_is", "status")
+        figures = ("n_kept", "n_low", "corr_target", "ref_sum", "corr_pct_is")
+        return corrected.select(*SAMPLE, "setting_id", *figures, "status")
 
     return per_plate(readings, summarise)

@@ -31,7 +31,7 @@ def response_level(pct_is: Expression) -> Column:
     return F.coalesce(*(F.when(pct_is <= bound, level) for level, bound in RESPONSE_LEVELS.items()), F.lit("NONE"))
 
 
-def _with_run_time(results: DataFrame, plates: DataFrame) -> DataFrame:
+def with_run_time(results: DataFrame, plates: DataFrame) -> DataFrame:
     """Add ``run_at``. It is null for unlogged plates, which therefore sort as the earliest."""
     return results.join(plates.select("plate_id", "run_at"), "plate_id", "left")
 
@@ -40,7 +40,7 @@ def released_results(summary: DataFrame, specimens: DataFrame, plates: DataFrame
     """One result per registered specimen, from its latest usable run, with its response level."""
     # Reducing to one row per name before the join keeps the controls, which are on every plate, from skewing it.
     latest = (
-        _with_run_time(usable_results(summary), plates)
+        with_run_time(usable_results(summary), plates)
         .groupBy("sample")
         .agg(*named(n_results="count(*)", latest="max(struct(run_at, plate_id, corr_pct_is))"))
     )
@@ -56,7 +56,7 @@ def released_results(summary: DataFrame, specimens: DataFrame, plates: DataFrame
 
 def rerun_agreement(summary: DataFrame, specimens: DataFrame, plates: DataFrame) -> DataFrame:
     """Each later result of a registered specimen beside the one before it."""
-    runs = _with_run_time(usable_results(summary), plates).selectExpr("sample", *RUN_ORDER, "corr_pct_is AS pct_is")
+    runs = with_run_time(usable_results(summary), plates).selectExpr("sample", *RUN_ORDER, "corr_pct_is AS pct_is")
     results = checkpoint(of_registered_specimens(checkpoint(runs), specimens))
     return (
         with_running(results, ["sample"], RUN_ORDER, before=previous("plate_id", "pct_is"))
@@ -80,7 +80,7 @@ def rerun_worklist(analysis: CorrectedAnalysis, specimens: DataFrame, plates: Da
                        WHEN NOT ({IS_USABLE}) THEN 'NO_REFERENCE' END"""
     attempts = analysis.flagged.map(lambda wells, grouping: analysis.correct(tally_samples(wells), grouping)).rows()
     unresolved = (
-        _with_run_time(attempts.select(*SAMPLE, *named(reason=failure)), plates)
+        with_run_time(attempts.select(*SAMPLE, *named(reason=failure)), plates)
         .groupBy("sample")
         .agg(*named(n_attempts="count(*)", n_failed="count(reason)", latest="max(struct(run_at, plate_id, reason))"))
         .where("n_failed = n_attempts")

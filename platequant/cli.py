@@ -16,6 +16,7 @@ from platequant.config import AssayConfig, RunStamp
 from platequant.jobs.backfill import backfill
 from platequant.jobs.plate_screening import screen_plates
 from platequant.jobs.reading_store import ReadingStore
+from platequant.jobs.release import release_results
 from platequant.jobs.report_import import import_reports
 from platequant.jobs.result_tables import write_result_tables
 from platequant.jobs.workbook_intake import load_folder, scan_folder, validate_workbooks
@@ -122,6 +123,11 @@ def _amend(spark: SparkSession, args: Namespace) -> None:
     write_table(store.amend(read_table(spark, args.tables, "reading_changes")), args.output)
 
 
+def _release(spark: SparkSession, args: Namespace) -> None:
+    """Bring a reading store up to date from the tables, and release or account for every specimen."""
+    release_results(spark, args.tables, args.store, _config(args)).groupBy("state").count().show()
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a reading store whole, so that reads no longer merge its changes."""
     ReadingStore(spark, args.store).compact()
@@ -185,6 +191,7 @@ def _parser() -> ArgumentParser:
     command("seed", _seed, ["tables", "store"], assay)
     command("load", _load, ["exports", "store"], assay)
     command("amend", _amend, ["tables", "store", "output"], assay)
+    command("release", _release, ["tables", "store"], assay)
     command("compact", _compact, ["store"])
     command("backfill", _backfill, ["tables", "output"], assay).add_argument(
         "--months", nargs=2, metavar=("FIRST", "LAST"), help="such as 2024-01 2024-06; default: all"

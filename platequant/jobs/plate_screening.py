@@ -20,7 +20,7 @@ _STATUS = """CASE WHEN n_hex = 0 OR n_hex != n_fam OR n_unpaired > 0 THEN 'REJEC
                   ELSE 'OK' END"""
 
 
-def _findings(once: DataFrame, as_loaded: DataFrame, config: AssayConfig) -> DataFrame:
+def plate_findings(once: DataFrame, as_loaded: DataFrame, config: AssayConfig) -> DataFrame:
     """Per plate, from its readings without and with their copies: what is wrong with it, and how badly."""
     channel = channel_of("either")
     facts = {
@@ -58,7 +58,7 @@ def screen_plates(readings: DataFrame, folder: str, config: AssayConfig = DEFAUL
     """
     once = distinct_rows(readings)
     with cached(once):
-        findings = write_table(_findings(once, readings, config), f"{folder}/findings")
+        findings = write_table(plate_findings(once, readings, config), f"{folder}/findings")
         rejected = KeySet(findings.where("status = 'REJECT'").select("plate_id"))
         write_table(rejected.keep(once), f"{folder}/quarantine")
         write_table(rejected.drop(once), f"{folder}/clean")

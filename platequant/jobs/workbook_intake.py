@@ -38,14 +38,18 @@ def scan_folder(
 
 
 def load_folder(store: ReadingStore, input_folder: str) -> DataFrame:
-    """Put a folder's plates into the store, each in place of all its earlier rows, and return the rejected files.
+    """``load_workbooks`` for every file of a folder and its subfolders."""
+    return load_workbooks(store, decode_folder(store.spark, input_folder, store.config.sheet))
+
+
+def load_workbooks(store: ReadingStore, decoded: DataFrame) -> DataFrame:
+    """Put decoded plates into the store, each in place of all its earlier rows, and return the rejected files.
 
     If the store keeps a summary, those plates are analysed again.
     """
     rejected = KeyedTable(
         store.spark, f"{store.folder}/rejected_files", "path string, status string, reason string", keys=["path"]
     )
-    decoded = decode_folder(store.spark, input_folder, store.config.sheet)
     readings = workbook_readings(decoded)
     with cached(decoded):
         rejected.replace(rejected_files(decoded), keys=decoded)

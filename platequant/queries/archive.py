@@ -8,6 +8,7 @@ from platequant.analytics.plate_links import duplicate_exports
 from platequant.analytics.site_settings import summary_with_site_settings
 from platequant.jobs.backfill import backfill
 from platequant.jobs.plate_screening import screen_plates
+from platequant.jobs.release import release_results
 from platequant.jobs.workbook_intake import validate_workbooks
 from platequant.operators import changes
 from platequant.plans.workspace import new_folder
@@ -58,7 +59,12 @@ def mixed_archive_backfill(spark: SparkSession, data_dir: str, months: tuple[str
 def site_settings_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected summary under the constants that each plate's site had in force at run time."""
     tables = read_tables(spark, data_dir, "readings", "plates", "instruments", "assay_settings")
-    return summary_with_site_settings(*tables)
+    return summary_with_site_settings(*tables).drop("ref_sum")
+
+
+def archive_to_released_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply edits, load new exports, hold unsafe plates, and release or account for every registered specimen."""
+    return release_results(spark, data_dir, new_folder(spark, "release"))
 
 
 def duplicate_plate_exports(spark: SparkSession, data_dir: str) -> DataFrame:

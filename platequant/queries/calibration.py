@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platequant.analytics import calibration, specimens
 from platequant.analytics.consensus import calibrator_consensus
+from platequant.analytics.reproducibility import variance_components
+from platequant.analytics.run_acceptance import hold_rejected_runs
+from platequant.plans.workspace import new_folder
 from platequant.queries.inputs import corrected_analysis
 from platequant.sources.tables import read_table, read_tables
 
@@ -27,6 +30,18 @@ def calibrator_robust_consensus(spark: SparkSession, data_dir: str) -> DataFrame
     return calibrator_consensus(corrected_analysis(spark, data_dir).summary, read_table(spark, data_dir, "calibrators"))
 
 
+def calibrator_run_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return each run's verdict by the rules for its calibrators. Rejected runs' results are held back."""
+    lookups = read_tables(spark, data_dir, "calibrators", "plates")
+    return hold_rejected_runs(corrected_analysis(spark, data_dir).summary, *lookups, new_folder(spark, "acceptance"))
+
+
+def network_variance_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each calibrator's scatter split into the parts of site, instrument, plate and well."""
+    lookups = read_tables(spark, data_dir, "calibrators", "plates", "instruments")
+    return variance_components(corrected_analysis(spark, data_dir).flagged.rows(), *lookups)
+
+
 def instrument_lot_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calibrator bias split into an instrument effect and a reagent-lot effect."""
     summary = corrected_analysis(spark, data_dir).summary

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from platequant.analytics import patients, specimens
+from platequant.analytics.kinetics import response_kinetics
 from platequant.analytics.plate_links import linked_groups
 from platequant.models.forecast import train_and_forecast
 from platequant.models.sample_swaps import swap_suspects
@@ -68,6 +69,11 @@ def time_to_major_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.time_to_response(released(spark, data_dir))
 
 
+def patient_response_kinetics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's early and late rate of response, and the day on which the one gives way to the other."""
+    return response_kinetics(released(spark, data_dir))
+
+
 def next_result_forecast(spark: SparkSession, data_dir: str, start: datetime = datetime(2025, 1, 1)) -> DataFrame:
     """Each follow-up result from ``start`` on, beside its forecast by a model of the results before then."""
     return train_and_forecast(released(spark, data_dir), start, new_folder(spark, "forecast"))

@@ -30,6 +30,7 @@ _SAME_NAME = [
     archive.duplicate_plate_exports,
     calibration.conversion_factor_estimate,
     calibration.calibrator_linearity,
+    calibration.calibrator_run_acceptance,
     calibration.limit_of_detection,
     calibration.limit_of_blank,
     calibration.rerun_agreement,

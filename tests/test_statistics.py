@@ -156,3 +156,39 @@ def test_an_unchanging_background_is_in_control(spark):
     assert [row[1:] for row in values(chart, "plate_id", "n_prior", "state")] == [
         (min(n, 20), "NEW" if n < 5 else "OK") for n in range(22)
     ]
+
+
+def test_variance_components_solve_the_equations_of_the_full_matrices(spark, data_dir):
+    wells = _table("well_table", data_dir).query("outlier_well == '.' and pct_is > 0")
+    wells = wells.merge(pd.read_parquet(f"{data_dir}/calibrators.parquet")).merge(_table("sited_plates", data_dir))
+    expected = {}
+    for sample, group in wells.groupby("sample"):
+        levels = [group[name].to_numpy() for name in ("sample", "site", "instrument_id", "plate_id")]
+        same = [level[:, None] == level for level in [*levels, np.arange(len(group))]]
+        sizes = [len(np.unique(matrix, axis=0)) for matrix in same]
+        if sizes == sorted(set(sizes)):
+            y = np.log(group.pct_is.to_numpy())
+            forms = np.diff([matrix / matrix.sum(axis=0) for matrix in same], axis=0)
+            variances = np.linalg.solve([[(form * m).sum() for m in same[1:]] for form in forms], forms @ y @ y)
+            variances[variances < 1e-9] = 0
+            expected[sample] = approx((*sizes[1:], *variances, np.sqrt(variances.sum())))
+    found = {row.sample: row[1:] for row in calibration.network_variance_components(spark, data_dir).collect()}
+    assert found == expected != {}
+
+
+def test_kinetics_match_a_regression_at_every_bend(cramped, folder):
+    expected = {}
+    for patient, results in _table("visits", folder).groupby("patient_id"):
+        dates = results.collected_at.dt.normalize()
+        days, levels = (dates - dates.min()).dt.days.to_numpy(), np.log10(np.maximum(results.pct_is.to_numpy(), 0.001))
+        fits = []
+        for bend in sorted(set(days))[1:-1] if len(set(days)) >= 5 else []:
+            design = np.column_stack([days * 0 + 1, np.minimum(days, bend) / 365, np.maximum(days - bend, 0) / 365])
+            line = np.linalg.lstsq(design, levels)[0]
+            fits.append((bend, *line, ((design @ line - levels) ** 2).sum()))
+        if fits:
+            best = next(fit for fit in fits if fit[-1] <= min(other[-1] for other in fits) + 1e-6)
+            halving = approx(-365 * np.log10(2) / best[2]) if best[2] < -1e-6 else None
+            expected[patient] = (len(days), *(approx(figure, abs=1e-6) for figure in best), halving)
+    found = {row.patient_id: row[1:] for row in patients.patient_response_kinetics(cramped, folder).collect()}
+    assert found == expected != {}

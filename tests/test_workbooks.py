@@ -7,12 +7,13 @@ import zipfile
 from datetime import datetime
 from random import Random
 
+import pyarrow as pa
 import pytest
 
 from platequant import read_workbooks
 from platequant.jobs.workbook_intake import scan_folder, validate_workbooks
 from platequant.schemas import READING_COLUMNS
-from platequant.sources.files import list_files, read_files
+from platequant.sources.files import list_files, read_files, walk
 from platequant.sources.workbooks import HEADERS
 from platequant.sources.xlsx import MissingSheet, UnreadableWorkbook, read_columns
 from tests.builders import CONTROL, EVERY_BRANCH, RawCell, by, export, frame, plate, values, workbook, write_files
@@ -156,3 +157,10 @@ def test_a_deep_tree_is_listed_in_waves_and_read_with_its_times(cramped, tmp_pat
     found = by(read_files(list_files(cramped, folder, entries_per_task=4), folder), "path")
     assert {path: row.content for path, row in found.items()} == files
     assert found["top"].modified_at == datetime(1970, 1, 2, microsecond=1)
+
+
+def test_a_large_flat_folder_is_listed_in_bounded_batches(tmp_path):
+    write_files(tmp_path, {f"{number}.xlsx": b"" for number in range(2500)})
+    batches = list(walk(f"file:{tmp_path}", 1000, [pa.record_batch({"path": [""]})]))
+    assert [len(batch) for batch in batches] == [1000, 1000, 500]
+    assert len(pa.Table.from_batches(batches)["path"].unique()) == 2500
