@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platequant.llm.blocks import Batches, Ragged, id_and_text, ranges, scrambled, slices, text_blocks
+from platequant.llm.broadcasts import broadcast
 from platequant.llm.shingles import SHINGLE_WORDS, WHITESPACE_AND_PUNCTUATION, shingle_hashes
 from platequant.plans.keys import broadcast_if_small
 from platequant.plans.workspace import scratch_table
@@ -92,7 +93,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -
     found = []
     for block in range(n_blocks):
         held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        index = docs.sparkSession.sparkContext.broadcast(_Index(held, search))
+        index = broadcast(docs.sparkSession, _Index(held, search))
         found.append(scratch_table(texts.mapInArrow(partial(_search, index), _MATCHES)))
         index.destroy()
     return reduce(DataFrame.unionByName, found)

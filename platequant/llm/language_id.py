@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from platequant.llm.blocks import Batches, Ragged, bounds_of, id_and_text, ranges, scrambled, starts_run, text_blocks
+from platequant.llm.broadcasts import broadcast
 from platequant.llm.scripts import N_SCRIPTS, Alphabet, Words
 
 UNDETERMINED = "und"
@@ -163,7 +164,7 @@ def _count(languages: tuple[str, ...], alphabet: Alphabet, batches: Batches) ->
 
 
 def _language_of(spark: SparkSession, text: Column, model: LanguageModel, switch_penalty: float) -> Column:
-    shared = spark.sparkContext.broadcast(model)
+    shared = broadcast(spark, model)
     block_bytes = _BLOCK_BYTES // (1 + len(model.languages) // 16)
 
     @F.arrow_udf(from_arrow_type(_LABEL))

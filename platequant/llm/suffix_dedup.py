@@ -38,6 +38,7 @@ from platequant.llm.blocks import (
     stream_groups,
     text_blocks,
 )
+from platequant.llm.broadcasts import broadcast
 from platequant.llm.suffix_runs import Layout, Suffixes, decode_runs, front_code, repeated_spans, seed_suffixes
 from platequant.plans.workspace import scratch_table, shuffles_released
 from platequant.sources.files import spark_schema
@@ -117,7 +118,7 @@ def _find_repeats(texts: DataFrame, sort: SuffixSort) -> DataFrame:
     """Packed start and end positions of repeats, in any number of rows per text. They may overlap."""
     bytes_per_group = sort.group_suffixes * (sort.min_bytes - sort.seed_bytes + 2) // 2
     layout = Layout(sort.min_bytes, sort.seed_bytes, _common_seeds(texts, sort.seed_bytes, bytes_per_group))
-    shared = texts.sparkSession.sparkContext.broadcast(layout)
+    shared = broadcast(texts.sparkSession, layout)
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     first, *finer = _levels(max((n_bytes or 0) / bytes_per_group, shuffle_partitions(texts)), sort.fan_out)
 

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from platequant.llm.blocks import Batches, Ragged, id_and_text, text_blocks
+from platequant.llm.broadcasts import broadcast
 from platequant.llm.token_ids import tokenizer_file
 
 TRIE_NODES = 1_000_000
@@ -55,7 +56,7 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float], trie_nodes: int =
     scores, the one whose last piece is longest wins. A worker starts a new trie beyond ``trie_nodes`` nodes.
     """
     # A worker keeps a broadcast value from task to task, and with it the prefixes that it has scored.
-    trie = docs.sparkSession.sparkContext.broadcast(ScoredTrie(scores, trie_nodes))
+    trie = broadcast(docs.sparkSession, ScoredTrie(scores, trie_nodes))
     schema = "doc_id bigint, n_pretokens bigint, n_tokens bigint, log_probability double"
     return id_and_text(docs).mapInArrow(partial(_count, trie), schema)
 

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 from tokenizers.models import Model
 
 from platequant.llm.blocks import Batches, Ragged, id_and_text, ranges, text_blocks
+from platequant.llm.broadcasts import broadcast
 
 WINDOW = 2048
 END_ID = 1
@@ -64,7 +65,7 @@ def tokenize_pieces(
     """
     definition = Path(tokenizer_path or tokenizer_file("byte_bpe_50k.json")).read_text(encoding="utf-8")
     # A worker keeps a broadcast value from task to task, and with it the words that the encoder has cached.
-    encoder = docs.sparkSession.sparkContext.broadcast(CachingEncoder(definition))
+    encoder = broadcast(docs.sparkSession, CachingEncoder(definition))
     return id_and_text(docs).mapInArrow(partial(_pieces, encoder, window, end_id), _PIECES)
 
 
