@@ -69,10 +69,17 @@ def merge_runs(keys: np.ndarray, lcp: np.ndarray, run_bounds: np.ndarray) -> tup
 
 
 def _lane_cuts(strings: np.ndarray, run_bounds: np.ndarray) -> np.ndarray:
-    """Where each run (a column) is cut at each splitter (a row), from its start to its end."""
+    """Where each run (a column) is cut at each splitter (a row), from its start to its end.
+
+    Equal strings are told apart by their rows, so that however many there are, they do not crowd into one lane.
+    """
     spacing = max(_LANE_ROWS, len(run_bounds)) // _SAMPLES_PER_LANE
-    splitters = np.sort(strings[::spacing])[_SAMPLES_PER_LANE::_SAMPLES_PER_LANE]
-    inner = [start + np.searchsorted(strings[start:stop], splitters) for start, stop in pairwise(run_bounds.tolist())]
+    rows = spacing * np.argsort(strings[::spacing], kind="stable")[_SAMPLES_PER_LANE::_SAMPLES_PER_LANE]
+    splitters = strings[rows]
+    inner = [
+        rows.clip(*(start + np.searchsorted(strings[start:stop], splitters, side) for side in ("left", "right")))
+        for start, stop in pairwise(run_bounds.tolist())
+    ]
     return np.vstack([run_bounds[:-1], np.transpose(inner), run_bounds[1:]])
 
 

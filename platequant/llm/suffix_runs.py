@@ -23,8 +23,10 @@ _POSITION_BITS = 17
 _STRETCH = 1 << 16
 _COMMON_SLOTS_PER_SEED = 64
 
-# Columns of ``Suffixes.origins``. A span has the same first two, then its start and end.
-DOC_ID, VERSION, POSITION = range(3)
+# Columns of ``Suffixes.origins``. A span has the same first two, then its start and end. In periodic text, equal
+# suffixes follow each other and overlap. One stands for them all, and its extent is the distance to the last.
+DOC_ID, VERSION, POSITION, EXTENT = range(4)
+_BYTES_OF_NUMBERS = 8 * 5
 
 
 class Layout:
@@ -113,8 +115,8 @@ class Suffixes:
     def spans(self, wanted: np.ndarray, n_before: np.ndarray, n_own: np.ndarray) -> np.ndarray:
         """Rows of document id, version, start and end, reaching so far around the wanted suffixes' seeds."""
         origins = self.origins[wanted]
-        starts, ends = origins[:, POSITION] - n_before[wanted], origins[:, POSITION] + n_own[wanted]
-        return np.column_stack([origins[:, :POSITION], starts, ends])
+        first, last = origins[:, POSITION], origins[:, POSITION] + origins[:, EXTENT]
+        return np.column_stack([origins[:, :POSITION], first - n_before[wanted], last + n_own[wanted]])
 
     def without_copies(self) -> tuple[Suffixes, np.ndarray]:
         """Of equal keys only those of the least document, and the spans of the others, which are all repeats."""
@@ -141,7 +143,10 @@ def seed_suffixes(texts: Ragged, documents: np.ndarray, layout: Layout) -> Itera
         keys[:, :size], keys[:, size : size + lead] = around[:, lead:], around[:, :lead]
         keys *= layout.text_bytes(last + size - seeds, seeds - first).view(np.uint8)
         keys[:, -2], keys[:, -1] = last + size - seeds, seeds - first
-        yield keys, np.column_stack([documents[rows], seeds - bounds[rows]])
+
+        fresh = starts_run(as_strings(keys)) | starts_run(rows)
+        rows, extents = rows[fresh], seeds[np.roll(fresh, -1)] - seeds[fresh]
+        yield keys.compress(fresh, axis=0), np.column_stack([documents[rows], seeds[fresh] - bounds[rows], extents])
 
 
 def front_code(run: Suffixes, layout: Layout) -> tuple[bytes, bytes]:
@@ -154,8 +159,8 @@ def front_code(run: Suffixes, layout: Layout) -> tuple[bytes, bytes]:
 
 def decode_runs(numbers: Sequence[bytes], tails: Sequence[bytes], layout: Layout) -> Suffixes:
     """Front-coded runs restored and laid end to end."""
-    planes = np.hstack([np.frombuffer(zstandard.decompress(run), np.uint8).reshape(32, -1) for run in numbers])
-    table = np.ascontiguousarray(planes.T).view(np.int64)
+    planes = [np.frombuffer(zstandard.decompress(run), np.uint8).reshape(_BYTES_OF_NUMBERS, -1) for run in numbers]
+    table = np.ascontiguousarray(np.hstack(planes).T).view(np.int64)
     lcp, n_own, n_before = table[:, -1] >> 16, table[:, -1] >> 8 & 255, table[:, -1] & 255
     keys = np.zeros((len(table), layout.width), np.uint8)
     keys[layout.text_bytes(n_own, n_before, lcp)] = np.frombuffer(b"".join(map(zstandard.decompress, tails)), np.uint8)

@@ -100,6 +100,13 @@ def test_removal_matches_brute_force(spark, sort):
     assert Counter(found) == Counter(_brute_force(rows, sort.min_bytes))
 
 
+def test_a_long_periodic_text_gives_few_suffixes(spark):
+    text = "ab" * 3_000_000
+    assert len(_sorted_suffixes([text], Layout(50, 12))) < 1000
+    found = remove_repeated_passages(documents(spark, [(1, "x" + text[1:51]), (2, f"<{text}>")]))
+    assert found.where("doc_id = 2").first().kept == b"<ab>"
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "too short")]])
 def test_nothing_to_sort(spark, rows):
     assert remove_repeated_passages(documents(spark, rows)).where("size(removed) = 0").count() == len(rows)
