@@ -154,6 +154,8 @@ def text_blocks(batches: Iterable[pa.RecordBatch], limit: int = BLOCK_BYTES, col
         sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy() + _ROW_OVERHEAD
         for rows in slices(sizes, limit):
             yield batch[rows]
+        # Arrow would otherwise keep its peak for the life of the worker, where NumPy cannot use it.
+        pa.default_memory_pool().release_unused()
 
 
 def gathered(items: Iterable[Item], limit: int, size: Callable[[Item], int] = len) -> Iterator[list[Item]]:

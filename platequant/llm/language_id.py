@@ -33,7 +33,7 @@ MIN_SCRIPT_SHARE = 0.01
 SMOOTHING = 0.01
 
 _RULED_OUT = -1e4
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])
 _LABEL = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))])
 

@@ -26,7 +26,7 @@ DEPTH = 4
 LENGTH_CLASSES = 256
 LANE_PIECES = 50_000
 
-_PLACES = "units bigint, first_rank bigint, n_places bigint, first_sequence bigint, position bigint"
+_PLACE = pa.struct(dict.fromkeys(["place_units", "first_rank", "n_places", "first_sequence", "position"], pa.int64()))
 _PLACED = "piece bigint, length bigint, sequence_id bigint, position bigint"
 
 
@@ -57,11 +57,11 @@ def pack_pieces(
         raise ValueError(f"{histogram[0]} pieces have no length from 1 to {window}")
 
     plan = plan_recipes(histogram, depth)
-    places = pieces.sparkSession.createDataFrame(_places(plan), _PLACES)
+    places = pieces.sparkSession.createDataFrame(_places(plan))
     ranked = with_running(sized, ["units"], ["doc_id", "start", "length", "piece"], rank=total_before("1"))
     takes_place = F.expr("units = place_units AND rank - first_rank BETWEEN 0 AND n_places - 1")
     # The plan has at most ``depth`` rows for each class of lengths.
-    offered = ranked.join(F.broadcast(places.withColumnRenamed("units", "place_units")), takes_place, "left")
+    offered = ranked.join(F.broadcast(places), takes_place, "left")
     planned = offered.where("position IS NOT NULL").selectExpr(
         "piece", "length", "first_sequence + rank - first_rank AS sequence_id", "position"
     )
@@ -89,7 +89,7 @@ def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     return packed.groupBy("sequence_id").agg(*named(n_tokens="sum(length)", ids=ids, pieces=pieces))
 
 
-def _places(plan: list[tuple[Recipe, int]]) -> list[tuple]:
+def _places(plan: list[tuple[Recipe, int]]) -> pa.Table:
     """For each position of each recipe, the ranks of the pieces that fill it and the sequence of the first."""
     places, n_taken, first_sequence = [], Counter(), 0
     for recipe, count in plan:
@@ -97,7 +97,7 @@ def _places(plan: list[tuple[Recipe, int]]) -> list[tuple]:
             places.append((units, n_taken[units], count, first_sequence, position))
             n_taken[units] += count
         first_sequence += count
-    return places
+    return pa.Table.from_struct_array(pa.array(places, _PLACE))
 
 
 def _best_fit(lane: pa.Table, window: int, n_planned: int, n_lanes: int) -> pa.Table:

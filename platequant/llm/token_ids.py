@@ -23,9 +23,9 @@ from platequant.llm.broadcasts import broadcast
 WINDOW = 2048
 END_ID = 1
 ID_TYPE = np.dtype("<u4")
-CACHED_BYTES = 96 << 20
+CACHED_BYTES = 80 << 20
 
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 2 << 20
 _CACHE_ENTRY_OVERHEAD = 130
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
