@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
+ARROW_BATCH_BYTES = 7 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROW_OVERHEAD = 64
 
 Item = TypeVar("Item")
@@ -180,9 +182,19 @@ def parcels(items: np.ndarray, targets: np.ndarray, buckets: np.ndarray) -> pa.A
     return Ragged(items.take(order), np.append(np.searchsorted(targets[order], buckets), len(items))).to_binary()
 
 
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """The same rows. If their session sets no size for the batches sent to Python, it now has a small one.
+
+    Left alone, Spark sends up to 64 MB at once, of which the JVM and the worker each hold several copies.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return rows
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only the ``doc_id`` and ``text`` of documents, with null texts made empty."""
-    return docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
+    return in_small_batches(docs).select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def stream_groups(groups: GroupedData, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:

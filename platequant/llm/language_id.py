@@ -7,6 +7,7 @@ less a penalty for each switch of language, so that a stray name does not make a
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -19,7 +20,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from platequant.llm.blocks import Batches, Ragged, bounds_of, id_and_text, ranges, scrambled, starts_run, text_blocks
+from platequant.llm.blocks import (
+    Batches,
+    Ragged,
+    bounds_of,
+    id_and_text,
+    in_small_batches,
+    ranges,
+    scrambled,
+    starts_run,
+    text_blocks,
+)
 from platequant.llm.broadcasts import broadcast
 from platequant.llm.scripts import N_SCRIPTS, Alphabet, Words
 
@@ -66,7 +77,7 @@ class LanguageModel:
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
     """Count the scripts and n-grams of every row with a ``text`` and a ``lang``. Repeated rows count again."""
-    labelled = labelled.select("lang", "text").dropna()
+    labelled = in_small_batches(labelled).select("lang", "text").dropna()
     by_frequency = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang")
     languages = tuple(row.lang for row in by_frequency.take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
@@ -100,7 +111,8 @@ def keep_identified(
     docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, switch_penalty: float = SWITCH_PENALTY
 ) -> DataFrame:
     """The rows, with all their columns, whose text has a language with a score of at least ``min_score``."""
-    return docs.where(_language_of(docs.sparkSession, docs["text"], model, switch_penalty)["score"] >= min_score)
+    label = _language_of(docs.sparkSession, docs["text"], model, switch_penalty)
+    return in_small_batches(docs).where(label["score"] >= min_score)
 
 
 def best_labels(words: Ragged, scores: np.ndarray, switch_penalty: float) -> np.ndarray:
@@ -148,19 +160,21 @@ def _grams(words: Ragged) -> Iterator[Ragged]:
 
 
 def _count(languages: tuple[str, ...], alphabet: Alphabet, batches: Batches) -> Batches:
-    """For each batch and language, the occurrences of each n-gram, followed by the letters of each script."""
+    """For each language of a task, the occurrences of each n-gram, followed by the letters of each script."""
+    by_language: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(N_FEATURES + N_SCRIPTS))
     for batch in batches:
         for name in batch["lang"].unique().to_pylist():
-            counts = np.zeros(N_FEATURES + N_SCRIPTS)
+            counts = by_language[name]
             for block in text_blocks([batch.filter(pc.equal(batch["lang"], name))], _BLOCK_BYTES):
                 words = alphabet.words(block["text"])
                 uses = np.bincount(words.used.values, minlength=len(words.distinct))
                 for grams in _grams(words.distinct):
                     counts[:N_FEATURES] += np.bincount(grams.values, np.repeat(uses, grams.lengths), N_FEATURES)
                 counts[N_FEATURES:] += np.bincount(words.scripts, uses * words.distinct.lengths, N_SCRIPTS)
-            seen = np.flatnonzero(counts)
-            language = np.full(len(seen), languages.index(name))
-            yield pa.record_batch({"feature": seen, "language": language, "n": counts[seen]})
+    for name, counts in by_language.items():
+        seen = np.flatnonzero(counts)
+        language = np.full(len(seen), languages.index(name))
+        yield pa.record_batch({"feature": seen, "language": language, "n": counts[seen]})
 
 
 def _language_of(spark: SparkSession, text: Column, model: LanguageModel, switch_penalty: float) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from platequant.llm.assignments import BARE, STRING, Operand, assignments
-from platequant.llm.blocks import id_and_text
+from platequant.llm.blocks import id_and_text, in_small_batches
 
 MIN_SCORE = 0.5
 MASK = "[SECRET]"
@@ -130,7 +130,7 @@ def redact_secrets(docs: DataFrame, min_score: float = MIN_SCORE, mask: str = MA
         changed = dict(_scan_suspects(texts, min_score, lambda text, findings: _masked(text, findings, mask)))
         return pa.array(map(changed.get, range(len(texts))), pa.string())
 
-    return docs.withColumn("text", F.coalesce(redacted("text"), "text"))
+    return in_small_batches(docs).withColumn("text", F.coalesce(redacted("text"), "text"))
 
 
 def scan_text(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
