@@ -1,18 +1,12 @@
-"""Counting the tokens of documents under a unigram model, by dynamic programming shared in a trie.
+"""Counting the tokens of documents under a unigram model.
 
-A unigram tokenizer (Kudo, ACL 2018) cuts each pre-token into the pieces with the greatest sum of log
-probabilities. The forward score of a prefix, the best sum over its cuts, depends on that prefix alone. So
-distinct pre-tokens are inserted into a trie, each node is scored once however many words pass through it,
-and the node at which a pre-token ends stores its token count.
-
-A text is read with one space before it. A pre-token starts at each run of spaces, and a line feed stands
-alone. A character that no piece covers costs one token for each of its UTF-8 bytes.
+Each block of texts is cut into pre-tokens, of which only the distinct ones are scored, in a trie that they
+share. A text is read with one space before it. A pre-token starts at each run of spaces, and a line feed stands
+alone.
 """
 
 from __future__ import annotations
 
-import math
-from array import array
 from collections.abc import Mapping
 from functools import partial
 
@@ -21,17 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from platequant.llm.blocks import Batches, Ragged, id_and_text, text_blocks
 from platequant.llm.broadcasts import broadcast
 from platequant.llm.token_ids import tokenizer_file
+from platequant.llm.unigram_trie import UnigramModel
 
-TRIE_NODES = 1_000_000
-UNKNOWN_PENALTY = 10.0
-
-_BLOCK_BYTES = 8 << 20
-_CODE_POINT_BITS = 21
+BLOCK_BYTES = 8 << 20
 
 
 def read_unigram_scores(model_path: str | None = None) -> dict[str, float]:
@@ -49,76 +41,29 @@ def read_unigram_scores(model_path: str | None = None) -> dict[str, float]:
     return {model.id_to_piece(number).replace("▁", " "): score for number, score in zip(ids, scores, strict=True)}
 
 
-def count_tokens(docs: DataFrame, scores: Mapping[str, float], trie_nodes: int = TRIE_NODES) -> DataFrame:
+def count_tokens(docs: DataFrame, scores: Mapping[str, float], block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For each row: ``doc_id``, ``n_pretokens``, ``n_tokens``, and the ``log_probability`` of those tokens.
 
-    An empty text has none. Repeated rows and rows without an id are counted like any other. Of cuts with equal
-    scores, the one whose last piece is longest wins. A worker starts a new trie beyond ``trie_nodes`` nodes.
+    A null or empty text has none, and bytes that are no UTF-8 are read as U+FFFD. Repeated rows and rows without
+    an id are counted like any other. Of cuts with equal scores, the one whose last piece is longest wins.
+    ``block_bytes`` bounds the text that shares one trie, and has no effect on the result.
     """
-    # A worker keeps a broadcast value from task to task, and with it the prefixes that it has scored.
-    trie = broadcast(docs.sparkSession, ScoredTrie(scores, trie_nodes))
+    model = broadcast(docs.sparkSession, UnigramModel(scores))
+    texts = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
     schema = "doc_id bigint, n_pretokens bigint, n_tokens bigint, log_probability double"
-    return id_and_text(docs).mapInArrow(partial(_count, trie), schema)
-
-
-class ScoredTrie:
-    """A trie of pre-tokens whose nodes hold the forward score and the token count of their prefix."""
-
-    def __init__(self, scores: Mapping[str, float], max_nodes: int = TRIE_NODES) -> None:
-        self._max_nodes = max_nodes
-        self._unknown = min(scores.values(), default=0.0) - UNKNOWN_PENALTY
-        # Every ending of a piece is listed, so the search for longer pieces stops at the first miss.
-        self._endings = {piece[cut:]: -math.inf for piece in scores for cut in range(1, len(piece))} | dict(scores)
-        self._clear()
-
-    def __len__(self) -> int:
-        return len(self._children)
-
-    def insert(self, pretoken: str) -> tuple[int, float]:
-        """The token count and score of a pre-token. Only its prefixes that are new to the trie are scored."""
-        if len(self._children) > self._max_nodes:
-            self._clear()
-        children, node, path = self._children, 0, [0]
-        for character in pretoken:
-            edge = node << _CODE_POINT_BITS | ord(character)
-            if not (node := children.get(edge)):
-                node = children[edge] = self._score_next(pretoken, path)
-            path.append(node)
-        return self._counts[node], self._scores[node]
-
-    def _clear(self) -> None:
-        self._children: dict[int, int] = {}
-        self._scores, self._counts = array("d", [0.0]), array("q", [0])
-
-    def _score_next(self, pretoken: str, path: list[int]) -> int:
-        """A new node for the prefix one character longer than the path, from the pieces that end there."""
-        end, scores = len(path), self._scores
-        best_score, best_start = -math.inf, None
-        for start in range(end - 1, -1, -1):
-            if (piece_score := self._endings.get(pretoken[start:end])) is None:
-                break
-            if (score := scores[path[start]] + piece_score) >= best_score:
-                best_score, best_start = score, start
-        if best_score >= scores[path[-1]] + self._unknown:
-            self._counts.append(self._counts[path[best_start]] + 1)
-        else:
-            best_score = scores[path[-1]] + self._unknown
-            self._counts.append(self._counts[path[-1]] + len(pretoken[end - 1].encode()))
-        scores.append(best_score)
-        return len(scores) - 1
-
-
-def _count(trie: Broadcast, batches: Batches) -> Batches:
-    for block in text_blocks(batches, _BLOCK_BYTES):
+    return texts.mapInArrow(partial(_count, model, block_bytes), schema)
+
+
+def _count(model: Broadcast, block_bytes: int, batches: Batches) -> Batches:
+    for block in text_blocks(batches, block_bytes):
         distinct, used = _pretokens(block["text"])
-        found = [trie.value.insert(pretoken.decode(errors="replace")) for pretoken in distinct.to_pylist()]
-        counts, scores = np.array(found, float).reshape(-1, 2).T
+        cuts = model.value.best_cuts(distinct)
         yield pa.record_batch(
             {
                 "doc_id": block["doc_id"],
                 "n_pretokens": used.lengths,
-                "n_tokens": used.sums(counts.astype(np.int64)[used.values]),
-                "log_probability": used.sums(scores[used.values]),
+                "n_tokens": used.sums(cuts.counts[used.values]),
+                "log_probability": used.sums(cuts.scores[used.values]),
             }
         )
 

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -12,8 +13,9 @@ from pytest import approx
 from sentencepiece import SentencePieceProcessor
 
 from platequant.llm.queries import unigram_token_counts
-from platequant.llm.token_counts import UNKNOWN_PENALTY, ScoredTrie, count_tokens, read_unigram_scores
+from platequant.llm.token_counts import count_tokens, read_unigram_scores
 from platequant.llm.token_ids import tokenizer_file
+from platequant.llm.unigram_trie import UNKNOWN_PENALTY, UnigramModel
 from tests.llm.corpora import bag, documents, odd_documents, stored
 
 SCORES = {"a": -2.1, "b": -2.37, "ab": -3.011, "ba": -4.9, "aab": -4.503, "bbb": -8.07, "abab": -5.7009}
@@ -41,28 +43,46 @@ def _without_sharing(text, scores, unknown):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.lists(st.text("ab", min_size=1, max_size=8), max_size=10), st.sampled_from([3, 1000]))
-def test_the_trie_finds_the_best_cut(words, max_nodes):
-    trie = ScoredTrie(SCORES, max_nodes)
-    assert list(map(trie.insert, words)) == list(map(_best_of_all_cuts, words))
+@given(st.lists(st.text("ab", min_size=1, max_size=8), max_size=10), st.sampled_from([1, 3, 1000]))
+def test_the_trie_finds_the_best_cut(words, narrowest_level):
+    cuts = UnigramModel(SCORES).best_cuts(pa.array(words, pa.string()), narrowest_level)
+    assert list(zip(cuts.counts, cuts.scores)) == list(map(_best_of_all_cuts, words))
+
+
+@settings(max_examples=200, deadline=None)
+@given(
+    st.dictionaries(st.text("aé🙂", min_size=1, max_size=4), st.sampled_from([-1.0, -2.0, -3.0])),
+    st.lists(st.text("aé🙂€\0", min_size=1, max_size=12), max_size=10),
+)
+def test_levels_and_single_branches_break_ties_alike(scores, words):
+    by_level, by_branch = (UnigramModel(scores).best_cuts(pa.array(words, pa.string()), n) for n in (1, 1000))
+    assert by_level.counts.tolist() == by_branch.counts.tolist()
+    assert by_level.scores.tolist() == by_branch.scores.tolist()
 
 
 def test_each_prefix_is_scored_once():
-    trie = ScoredTrie(SCORES)
-    for word in ("abab", "abb", "ab", "abab"):
-        trie.insert(word)
-    assert len(trie) == len({"a", "ab", "aba", "abab", "abb"})
+    cuts = UnigramModel(SCORES).best_cuts(pa.array(["abab", "abb", "ab", "abab"]), narrowest_level=1)
+    assert cuts.n_nodes == len({"a", "ab", "aba", "abab", "abb"})
+
+
+@pytest.mark.parametrize("narrowest_level", [1, 1000])
+def test_an_unknown_character_costs_its_bytes_and_a_tie_goes_to_the_longer_piece(narrowest_level):
+    model = UnigramModel({"a": -1.0, "b": -1.0, "ab": -2.0})
+    assert model.best_cuts(pa.array(["ab€ab", "ab", "🙂é\0"]), narrowest_level).counts.tolist() == [5, 1, 7]
 
 
-def test_an_unknown_character_costs_its_bytes():
-    assert ScoredTrie(SCORES).insert("ab€ab")[0] == 5
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark):
+    # The first text is corrupted on purpose.
+    rows = [(1, b"ab\xffab \xc3"), (2, "ab\ufffdab \ufffd".encode())]
+    docs = documents(spark, rows, "doc_id bigint, data binary").selectExpr("doc_id", "string(data) AS text")
+    assert bag(count_tokens(docs, SCORES).select("n_pretokens", "n_tokens")) == {(2, 10): 2}
 
 
 @pytest.mark.parametrize("rows", [[], [*odd_documents(), (1, "  two\n\n lines \n"), (2, "\nx")]])
 def test_counts_match_those_without_sharing(spark, rows):
     scores = read_unigram_scores()
     unknown = min(scores.values()) - UNKNOWN_PENALTY
-    counted = count_tokens(documents(spark, rows), scores, trie_nodes=500).drop("log_probability")
+    counted = count_tokens(documents(spark, rows), scores, block_bytes=2000).drop("log_probability")
     assert bag(counted) == Counter((doc_id, *_without_sharing(text, scores, unknown)) for doc_id, text in rows)
 
 
