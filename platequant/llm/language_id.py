@@ -11,7 +11,6 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +32,7 @@ from platequant.llm.blocks import (
 )
 from platequant.llm.broadcasts import broadcast
 from platequant.llm.scripts import N_SCRIPTS, Alphabet, Words
+from platequant.llm.viterbi import best_labels
 
 UNDETERMINED = "und"
 SWITCH_PENALTY = 20.0
@@ -115,37 +115,6 @@ def keep_identified(
     return in_small_batches(docs).where(label["score"] >= min_score)
 
 
-def best_labels(words: Ragged, scores: np.ndarray, switch_penalty: float) -> np.ndarray:
-    """The Viterbi path of each row of word numbers, given each distinct word's score in each language.
-
-    All rows advance together, one word per step. They are ranked by length, so those still going come first.
-    """
-    longest_first = np.argsort(-words.lengths)
-    steps = bounds_of(np.searchsorted(-words.lengths[longest_first], -np.arange(words.lengths.max())))
-    places = steps[ranges(0, words.lengths)] + np.repeat(np.argsort(longest_first), words.lengths)
-    by_step = np.empty_like(words.values)
-    by_step[places] = words.values
-    stretches = list(pairwise(steps.tolist()))
-
-    totals = np.zeros((len(words), scores.shape[1]))
-    row_starts = scores.shape[1] * np.arange(len(words))
-    stays, leaders = np.empty((len(places), scores.shape[1]), bool), np.empty(len(places), np.intp)
-    for start, stop in stretches:
-        going = totals[: stop - start]
-        leader = going.argmax(axis=1, out=leaders[start:stop])
-        switched = (going.take(row_starts[: stop - start] + leader) - switch_penalty)[:, None]
-        np.greater_equal(going, switched, out=stays[start:stop])
-        np.maximum(going, switched, out=going)
-        going += scores.take(by_step[start:stop], axis=0)
-
-    current, labels = totals.argmax(axis=1), np.empty(len(places), np.intp)
-    for start, stop in reversed(stretches):
-        labels[start:stop] = going = current[: stop - start]
-        stayed = stays[start:stop].take(row_starts[: stop - start] + going)
-        np.copyto(going, leaders[start:stop], where=~stayed)
-    return labels[places]
-
-
 def _grams(words: Ragged) -> Iterator[Ragged]:
     """For each size, the hashed n-grams of each word, with a blank before and after it."""
     lengths = words.lengths + 2

@@ -12,8 +12,9 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from platequant.llm.blocks import Ragged
-from platequant.llm.language_id import best_labels, identify_languages, keep_identified, train_language_model
+from platequant.llm.language_id import identify_languages, keep_identified, train_language_model
 from platequant.llm.queries import predicted_languages
+from platequant.llm.viterbi import best_labels, sweep
 from tests.builders import by, write_rows
 from tests.llm.corpora import documents, odd_documents, prose, stored
 
@@ -44,6 +45,29 @@ def test_viterbi_finds_the_best_of_all_labellings(lengths, penalty, seed):
         assert total(words[row], labels[words[row]]) == approx(best)
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.lists(st.integers(0, 300), max_size=4), st.sampled_from([0, 1, 4, 1e6]), st.integers(1, 9), st.integers(0))
+def test_cutting_rows_into_segments_changes_no_label(lengths, penalty, segment, seed):
+    random = np.random.default_rng(seed)
+    scores = random.integers(-3, 1, size=(6, 3)) / 3
+    words = Ragged.of_lengths(random.integers(6, size=sum(lengths)), lengths)
+    assert best_labels(words, scores, penalty, segment).tolist() == best_labels(words, scores, penalty, 300).tolist()
+
+
+@pytest.mark.parametrize(("memory", "most_steps"), [(10, 500), (10**9, 10_100)])
+def test_a_long_row_takes_few_steps_unless_its_state_never_forgets(memory, most_steps):
+    seen, steps = np.zeros(10_000, np.int64), []
+
+    def count_up(states, places):
+        np.minimum(states + 1, memory, out=states)
+        seen[places] = states[:, 0]
+        steps.append(places)
+
+    sweep(np.array([len(seen)]), np.zeros(1, np.int64), count_up, segment=100)
+    assert seen.tolist() == [min(n + 1, memory) for n in range(len(seen))]
+    assert len(steps) <= most_steps
+
+
 def test_mixed_text_gets_a_span_for_each_language(spark, model):
     random = Random(12)
     parts = [(lang, prose(random, n_words, SYLLABLES[lang])) for lang, n_words in (("aa", 20), ("bb", 70), ("cc", 9))]
