@@ -111,7 +111,7 @@ class ReportJob:
         return n_files
 
     def _deliver_wave(self, paths: DataFrame, run_no: int, results: KeyedTable | None) -> None:
-        files = read_files(paths, self.input_folder)
+        files = read_files(paths, self.input_folder, ENDING)
         decoded = decode_workbooks(files, self.config.sheet, require_dye=self.method == "corrected").drop("content")
         with cached(decoded):
             analysis = METHODS[self.method](workbook_readings(decoded), self.config)

@@ -114,23 +114,30 @@ def share_out(listing: DataFrame, name: str = "path") -> DataFrame:
     return listing.select(name).repartition(max(1, min(n_files, cores), n_files // FILES_PER_TASK), name)
 
 
-def _load(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _load(folder: str, ending: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     filesystem, root = open_folder(folder)
     files, size = [], 0
     for path in column_values(batches, "path"):
         info = filesystem.get_file_info(f"{root}/{path}")
-        with filesystem.open_input_file(info.path) as stream:
-            files.append({**_describe(path, info), "content": stream.read()})
-        size += info.size
+        if path.endswith(ending):
+            with filesystem.open_input_file(info.path) as stream:
+                files.append({**_describe(path, info), "content": stream.read()})
+            size += info.size
+        else:
+            files.append(_describe(path, info) if info.is_file else {"path": path})
         if size >= _BATCH_BYTES:
             yield pa.RecordBatch.from_pylist(files, _CONTENTS)
             files, size = [], 0
     yield pa.RecordBatch.from_pylist(files, _CONTENTS)
 
 
-def read_files(listing: DataFrame, folder: str) -> DataFrame:
-    """The ``path``, ``modified_at`` (in UTC) and ``content`` of each listed file."""
-    load = partial(_load, qualified(listing.sparkSession, folder))
+def read_files(listing: DataFrame, folder: str, ending: str = "") -> DataFrame:
+    """The ``path``, ``modified_at`` (in UTC) and ``content`` of each listed file.
+
+    Files without the given ``ending`` are never opened and have no content. They may be gigabytes of raw
+    instrument data, or temporary files that are gone by now.
+    """
+    load = partial(_load, qualified(listing.sparkSession, folder), ending)
     return share_out(listing).mapInArrow(load, spark_schema(_CONTENTS))
 
 

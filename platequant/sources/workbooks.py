@@ -105,7 +105,7 @@ def rejected_files(decoded: DataFrame) -> DataFrame:
 
 def decode_folder(spark: SparkSession, folder: str, sheet: str = DEFAULT_ASSAY.sheet) -> DataFrame:
     """``decode_workbooks`` for every file of a folder and its subfolders."""
-    return decode_workbooks(read_files(list_files(spark, folder), folder), sheet)
+    return decode_workbooks(read_files(list_files(spark, folder), folder, ENDING), sheet)
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str = DEFAULT_ASSAY.sheet) -> DataFrame:

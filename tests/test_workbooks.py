@@ -14,7 +14,7 @@ from platequant import read_workbooks
 from platequant.jobs.workbook_intake import scan_folder, validate_workbooks
 from platequant.schemas import READING_COLUMNS
 from platequant.sources.files import list_files, read_files, walk
-from platequant.sources.workbooks import HEADERS
+from platequant.sources.workbooks import ENDING, HEADERS, decode_workbooks
 from platequant.sources.xlsx import MissingSheet, UnreadableWorkbook, read_columns
 from tests.builders import CONTROL, EVERY_BRANCH, RawCell, by, export, frame, plate, values, workbook, write_files
 
@@ -164,3 +164,11 @@ def test_a_large_flat_folder_is_listed_in_bounded_batches(tmp_path):
     batches = list(walk(f"file:{tmp_path}", 1000, [pa.record_batch({"path": [""]})]))
     assert [len(batch) for batch in batches] == [1000, 1000, 500]
     assert len(pa.Table.from_batches(batches)["path"].unique()) == 2500
+
+
+def test_other_files_are_never_opened_and_may_vanish_after_the_listing(spark, tmp_path):
+    folder = write_files(tmp_path, {"good.xlsx": GOOD, "droplets.raw": b"raw data"})
+    listing = frame(spark, [("good.xlsx",), ("droplets.raw",), ("upload.tmp",)], "path string")
+    files = read_files(listing, folder, ENDING)
+    assert dict(values(files, "path", "content")) == {"good.xlsx": GOOD, "droplets.raw": None, "upload.tmp": None}
+    assert [status for _, status in values(decode_workbooks(files), "path", "status")] == ["IGNORED", "OK", "IGNORED"]
