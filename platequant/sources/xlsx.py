@@ -69,12 +69,7 @@ def _find_sheet(archive: zipfile.ZipFile, sheet: str) -> tuple[str, list[str]]:
     """The archive member that holds the sheet, and the workbook's shared strings."""
     book = {kind: part for _, kind, part in _relationships(archive, "")}["officeDocument"]
     links = list(_relationships(archive, book))
-    strings = [
-        _rich_text(item)
-        for _, kind, part in links
-        if kind == "sharedStrings"
-        for item in ElementTree.fromstring(archive.read(part)).iterfind("{*}si")
-    ]
+    strings = [text for _, kind, part in links if kind == "sharedStrings" for text in _shared_strings(archive, part)]
     for entry in ElementTree.fromstring(archive.read(book)).iterfind("{*}sheets/{*}sheet"):
         if entry.get("name") == sheet:
             link_id = {key.rpartition("}")[2]: value for key, value in entry.items()}["id"]
@@ -82,6 +77,15 @@ def _find_sheet(archive: zipfile.ZipFile, sheet: str) -> tuple[str, list[str]]:
     raise MissingSheet(f"no sheet named {sheet!r}")
 
 
+def _shared_strings(archive: zipfile.ZipFile, part: str) -> Iterator[str]:
+    """The strings in order, read as a stream, since their markup takes many times the memory of their text."""
+    with archive.open(part) as stream:
+        for _, item in ElementTree.iterparse(stream):
+            if item.tag.rpartition("}")[2] == "si":
+                yield _rich_text(item)
+                item.clear()
+
+
 def _relationships(archive: zipfile.ZipFile, part: str) -> Iterator[tuple[str, str, str]]:
     """The id, kind and archive member of everything that a part links to."""
     folder, name = posixpath.split(part)
