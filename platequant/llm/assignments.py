@@ -1,9 +1,10 @@
 """A lexer for the assignments of source code and configuration, wherever they stand in a text.
 
 It knows no single language, but the syntax that most share: ``name = value`` with its typed, quoted and
-indexed variants, ``:``, ``:=``, ``=>`` and ``<-``, ``#define``, XML elements, and pairs of ``name`` and
-``value`` attributes. A value is strings, bare words and variables, joined by ``+``, ``.``, ``||`` or nothing.
-Strings are lexed again, since connection strings and URLs hold assignments of their own.
+indexed variants, ``:``, ``:=``, ``=>`` and ``<-``, ``#define``, XML elements, pairs of ``name`` and ``value``
+attributes, calls like ``setName(value)`` and ``getenv("name", value)``, YAML block scalars, and the password
+of a URL. A value is strings, bare words and variables, joined by ``+``, ``.``, ``||`` or nothing. Strings are
+lexed again, since connection strings and URLs hold assignments of their own.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ _TOKEN = re.compile(
   | <(?P<tag>[\w.:-]+)>(?P<element>[^<>\n]+)</(?P=tag)>
   | \#define[ \t]+(?P<macro>\w+)
   | (?P<name>\w[\w.-]*)
+  | (?<=\w)(?P<arguments>\()
   | (?P<operator>\]?[ \t]{{0,80}}(?:
         :=|=>|<-|\??=(?!=)
       | :[ \t]?&?\w[\w.\[\]<>|?]{{0,80}}[ \t]=(?!=)
@@ -40,6 +42,14 @@ _OPERAND = re.compile(
 )
 _JOINER = re.compile(r"[ \t]*(?:\+|\|\||\.(?=\s*[$\"']))\s*|[ \t]*(?=[\"'])|(?=\$)")
 _INTERPOLATION = re.compile(r"[$#]?\{([A-Za-z_][\w.]*)\}")
+_ACCESSOR = re.compile(r"(?i)\b(?:(?P<setter>set|with)|get|put|add|define|fetch|env)\w*\Z")
+_LONGEST_ACCESSOR = 80
+_KEY_ARGUMENT = re.compile(r"""[ \t]*(["'])(?P<key>\w[\w.-]*)\1[ \t]*,""")
+_KEYWORD_ARGUMENT = re.compile(r"[ \t]*\w+[ \t]*[=:]")
+_BLOCK_SCALAR = re.compile(
+    r"(?m)^[ \t-]*(?P<key>\w[\w.-]*):[ \t]*[|>][+-]?\r?\n(?P<indent>[ \t]+)(?P<value>\S.*(?:\n(?P=indent).*)*)"
+)
+URL_PASSWORD = re.compile(r"""://[^\s:/@"']*:(?P<value>[^\s/@"'?#]+)@""")
 
 STRING, BARE, VARIABLE = "string", "bare", "variable"
 
@@ -60,8 +70,17 @@ class Assignment(NamedTuple):
     operands: list[Operand]
 
 
-def assignments(text: str, offset: int = 0) -> Iterator[Assignment]:
-    """The assignments of a text in order, with positions counted from ``offset``."""
+def assignments(text: str) -> Iterator[Assignment]:
+    """The assignments of a text in order, followed by its block scalars and URLs, which may enclose or lie in them."""
+    yield from _statements(text, 0)
+    for block in _BLOCK_SCALAR.finditer(text):
+        yield Assignment(block["key"], _string_parts(block["value"].rstrip(), block.start("value")))
+    for url in URL_PASSWORD.finditer(text):
+        yield Assignment("URL password", _value(url["value"], 0, url.start("value"))[0])
+
+
+def _statements(text: str, offset: int) -> Iterator[Assignment]:
+    """The assignments of a text or of a string in it, with positions counted from ``offset``."""
     label = None
     for target, operands in _pairs(text, offset):
         yield Assignment(label if label and target.lower() == "value" else target, operands)
@@ -74,22 +93,40 @@ def _pairs(text: str, offset: int) -> Iterator[Assignment]:
         kind, position = token.lastgroup, token.end()
         if kind == "element":
             yield Assignment(token["tag"], _string_parts(token[kind], offset + token.start(kind)))
-        elif kind == "macro" or (kind == "operator" and token.start() == target_end):
+            continue
+        receiver = token["macro"]
+        if kind == "operator" and token.start() == target_end:
+            receiver = target
+        elif kind == "arguments":
+            receiver, position = _accessed_name(text, token)
+        if receiver is not None:
             operands, position = _value(text, position, offset)
-            yield Assignment(token["macro"] or target, operands)
+            yield Assignment(receiver, operands)
             for operand in operands:
                 if operand.kind == STRING:
-                    yield from assignments(operand.text, operand.start)
+                    yield from _statements(operand.text, operand.start)
             if operands:
                 target, target_end = operands[-1].text, position
-        elif kind != "operator":
+        elif kind not in ("operator", "arguments"):
             target, target_end = token[kind], position
             if kind != "name":
-                yield from assignments(target, offset + token.start(kind))
+                yield from _statements(target, offset + token.start(kind))
+
+
+def _accessed_name(text: str, parenthesis: re.Match) -> tuple[str | None, int]:
+    """The name to which a call gives a value or a default, if it does, and where that value starts."""
+    start, end = parenthesis.span()
+    callee = _ACCESSOR.search(text, max(0, start - _LONGEST_ACCESSOR), start)
+    key = _KEY_ARGUMENT.match(text, end)
+    if not callee or _KEYWORD_ARGUMENT.match(text, key.end() if key else end):
+        return None, end
+    if key:
+        return key["key"], key.end()
+    return callee[0] if callee["setter"] else None, end
 
 
 def _value(text: str, position: int, offset: int) -> tuple[list[Operand], int]:
-    """The operands of the value that starts at a position, and where the value ends."""
+    """The operands of the value that starts at a position, and where it ends or the arguments of a call begin."""
     operands, end = [], position
     while (operand := _OPERAND.match(text, position)) and (kind := operand.lastgroup) != "call":
         start, end = offset + operand.start(kind), operand.end()
@@ -100,7 +137,7 @@ def _value(text: str, position: int, offset: int) -> tuple[list[Operand], int]:
         if not (joiner := _JOINER.match(text, end)):
             return operands, end
         position = joiner.end()
-    return operands, operand.end() if operand else end
+    return operands, operand.start("call") if operand else end
 
 
 def _string_parts(content: str, start: int) -> list[Operand]:

@@ -11,7 +11,8 @@ from __future__ import annotations
 
 import bisect
 import re
-from collections.abc import Callable, Iterator
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from platequant.llm.assignments import BARE, STRING, Operand, assignments
+from platequant.llm.assignments import BARE, STRING, URL_PASSWORD, Operand, assignments
 from platequant.llm.blocks import id_and_text, in_small_batches
 
 MIN_SCORE = 0.5
@@ -60,6 +61,7 @@ DESCRIPTIVE_WORDS = frozenset(
     "count dir endpoint env field file hint id label length message name path policy prompt size type uri url".split()
 )
 _PLACEHOLDER = re.compile(r"(?i)^<.*>$|\{\{|%\(|x{4}|\*{3}|change_?me|example|placeholder|redacted|your[_ -]|\[secret]")
+_ENCODED_KEY = re.compile(r"[A-Za-z0-9+/]{40}")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _CHARACTER_CLASSES = [re.compile(members) for members in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s.,-]")]
 _COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
@@ -162,43 +164,64 @@ def _scan_suspects(
 ) -> Iterator[tuple[int, object]]:
     """The outcome for each row with findings. Arrow first rules out the texts that cannot have any."""
     data = texts.cast(pa.large_binary())
-    suspect = pc.match_substring_regex(data, "|".join([*PATTERNS.values(), _ANY_SENSITIVE_WORD]))
+    suspect = pc.match_substring_regex(data, "|".join([*PATTERNS.values(), _ANY_SENSITIVE_WORD, URL_PASSWORD.pattern]))
     for row in pc.indices_nonzero(suspect).to_pylist():
         text = data[row].as_py().decode(errors="replace")
         if findings := scan_text(text, min_score):
             yield row, outcome(text, findings)
 
 
-def _scored_literals(text: str) -> Iterator[Finding]:
-    """Every literal that reaches a sensitive name. Values flow forward through the text, and scores back."""
-    latest: dict[str, _Constant] = {}
-    constants = []
-    for target, operands in assignments(text):
-        constant = _evaluate(operands, latest)
-        constant.best_use = Finding("literal", 0, 0, target, sensitivity(target) * constant.plausibility)
-        latest[target] = constant
-        constants.append(constant)
-
-    for constant in reversed(constants):
+def _scored_literals(text: str) -> list[Finding]:
+    """Every literal that reaches a sensitive name, once. Values flow from constant to constant, and scores back."""
+    found = []
+    for constant in reversed(_constants(text)):
         use = constant.best_use
         for source in constant.sources:
             if use.score > source.best_use.score:
                 source.best_use = use._replace(kind="propagated")
         if use.score:
-            yield from (use._replace(start=literal.start, end=literal.end) for literal in constant.literals)
+            found += (use._replace(start=literal.start, end=literal.end) for literal in constant.literals)
+    return list({(use.start, use.end): use for use in sorted(found, key=lambda use: use.score)}.values())
+
 
+def _constants(text: str) -> list[_Constant]:
+    """The value of each assignment, always after those that it is made of.
 
-def _evaluate(operands: list[Operand], latest: dict[str, _Constant]) -> _Constant:
-    """A value from the constants assigned so far. Placeholders and unknown names add nothing to it."""
+    A name stands for its latest value. Configuration, or the body of a function, may also use a name that is
+    assigned only further down. Such assignments are evaluated again once the whole text has been read.
+    """
+    latest: dict[str, _Constant] = {}
+    constants, waiting = [], []
+
+    def assign(target: str, operands: list[Operand], known: Mapping[str, _Constant]) -> None:
+        latest[target] = constant = _evaluate(operands, known)
+        constant.best_use = Finding("literal", 0, 0, target, sensitivity(target) * constant.plausibility)
+        constants.append(constant)
+
+    for target, operands in assignments(text):
+        names = {operand.text for operand in operands if operand.kind != STRING}
+        known = {name: latest[name] for name in names if name in latest}
+        if unknown := names - known.keys() - {target}:
+            waiting.append((target, operands, known, unknown))
+        assign(target, operands, known)
+    for target, operands, known, unknown in reversed(waiting):
+        if any(name in latest for name in unknown):
+            assign(target, operands, ChainMap(known, latest))
+    return constants
+
+
+def _evaluate(operands: list[Operand], known: Mapping[str, _Constant]) -> _Constant:
+    """A value from literals and known constants. Placeholders and unknown names add nothing to it."""
     constant = _Constant()
     for operand in operands:
         classes = {members for members in _CHARACTER_CLASSES if members.search(operand.text)}
-        if operand.kind != STRING and (source := latest.get(operand.text)):
+        if operand.kind != STRING and (source := known.get(operand.text)):
             constant.sources.append(source)
             constant.append(source.length, source.classes, source.is_phrase)
         elif _is_literal(operand, classes):
             constant.literals.append(operand)
-            constant.append(len(operand.text), classes, operand.text.count(" ") > 1)
+            is_phrase = operand.text.count(" ") > 1 and not _ENCODED_KEY.search(operand.text)
+            constant.append(len(operand.text), classes, is_phrase)
     return constant
 
 
