@@ -19,6 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platequant.functions.columns import named
 from platequant.llm.blocks import (
     Batches,
     Ragged,
@@ -28,6 +29,8 @@ from platequant.llm.blocks import (
     substring_hashes,
     text_blocks,
 )
+from platequant.plans.keys import salted_lookup
+from platequant.plans.workspace import scratch_table
 
 _BLOCK_BYTES = 1 << 17
 
@@ -108,6 +111,30 @@ def matching_passages(pairs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFr
     return selected.mapInArrow(partial(_match_pairs, scheme), schema)
 
 
+def first_matches(docs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:
+    """Like ``matching_passages``, but over a whole corpus: each anchor is matched with its first occurrence.
+
+    That lies in the document with the least id, ``other_id``, so an anchor that many documents hold gives one
+    match for each of them, never their pairs. Anchors that overlap or touch at the same distance form a chain.
+    Repeated rows count once, rows that share an id are not matched with each other, and rows without one never.
+    """
+    anchors = scratch_table(document_anchors(docs.where("doc_id IS NOT NULL"), scheme))
+    firsts = anchors.groupBy("anchor").agg(*named(first="min(struct(doc_id, start))", last_id="max(doc_id)"))
+    matches = (
+        salted_lookup(anchors, firsts.where("last_id > first.doc_id").drop("last_id"), "anchor", "doc_id")
+        .where("doc_id > first.doc_id")
+        .selectExpr("doc_id", "first.doc_id AS other_id", "first.start - start AS shift", "start AS place")
+    )
+    diagonal = "OVER (PARTITION BY doc_id, other_id, shift ORDER BY place)"
+    return (
+        matches.selectExpr("*", f"if(place - lag(place) {diagonal} <= {scheme.k}, NULL, place) AS opening")
+        .selectExpr("*", f"max(opening) {diagonal} AS start")
+        .groupBy("doc_id", "other_id", "shift", "start")
+        .agg(*named(last="max(place)"))
+        .select("doc_id", "other_id", "start", *named(other_start="start + shift", length=f"last + {scheme.k} - start"))
+    )
+
+
 def _compare(scheme: Syncmers, texts: list[str], n_kept: int, names: list[str], batches: Batches) -> Batches:
     for block in text_blocks(batches, _BLOCK_BYTES, texts[0]):
         own, *others = sets = [scheme.anchor_sets(block[name]) for name in texts]

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import base64
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -10,9 +11,16 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from platequant.llm.blocks import substring_hashes
-from platequant.llm.syncmers import Syncmers, compare_texts, document_anchors, fingerprint_documents, matching_passages
+from platequant.llm.syncmers import (
+    Syncmers,
+    compare_texts,
+    document_anchors,
+    fingerprint_documents,
+    first_matches,
+    matching_passages,
+)
 from tests.builders import by, values
-from tests.llm.corpora import documents, odd_documents, prose
+from tests.llm.corpora import bag, documents, edited, odd_documents, prose
 
 
 def _closed_syncmers(text, scheme=Syncmers()):
@@ -72,3 +80,25 @@ def test_a_moved_passage_is_located_in_both_texts(spark):
     assert 0 < found[1].start - len(before) <= 18
     assert len(passage) - 36 < found[1].length <= len(passage)
     assert found[5][2:] == (0, 0, 2000)
+
+
+def _first_matches(rows, k=Syncmers().k):
+    held = sorted((doc_id, *anchor) for doc_id, text in rows if doc_id is not None for anchor in _closed_syncmers(text))
+    firsts, diagonals = {}, {}
+    for doc_id, start, anchor in held:
+        other_id, other_start = firsts.setdefault(anchor, (doc_id, start))
+        if other_id < doc_id:
+            chains = diagonals.setdefault((doc_id, other_id, other_start - start), [])
+            chains.append((chains.pop()[0] if chains and start <= chains[-1][1] else start, start + k))
+    return Counter((*ids, a, a + shift, b - a) for (*ids, shift), chains in diagonals.items() for a, b in chains)
+
+
+def test_anchors_are_matched_across_a_corpus_as_by_brute_force(cramped):
+    random = Random(8)
+    common = prose(random, 40)
+    rows = [(number, f"{prose(random, number)} {edited(random, common, number % 3)}") for number in range(20)]
+    rows += [(doc_id, text) for doc_id, text in odd_documents() if len(text or "") < 5000]
+    found = bag(first_matches(documents(cramped, rows)))
+    assert found == _first_matches(rows)
+    assert {doc_id for doc_id, other_id, *_ in found if other_id == 0} == set(range(1, 20))
+    assert first_matches(documents(cramped, [])).isEmpty()
