@@ -7,15 +7,16 @@ import os
 import re
 import string
 import struct
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
-from tokenizers.models import Model
 
 from platequant.llm.blocks import Batches, Ragged, id_and_text, ranges, text_blocks
 from platequant.llm.broadcasts import broadcast
@@ -23,10 +24,9 @@ from platequant.llm.broadcasts import broadcast
 WINDOW = 2048
 END_ID = 1
 ID_TYPE = np.dtype("<u4")
-CACHED_BYTES = 96 << 20
+CACHED_BYTES = 24 << 20
 
 _BLOCK_BYTES = 4 << 20
-_CACHE_ENTRY_OVERHEAD = 130
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
 
 # Kinds of bytes. Unicode has whitespace that starts with the bytes C2 and E1 to E3, so these are doubtful.
@@ -69,6 +69,31 @@ def tokenize_pieces(
     return id_and_text(docs).mapInArrow(partial(_pieces, encoder, window, end_id), _PIECES)
 
 
+class WordCache:
+    """The packed ids of the words used last, up to about ``max_bytes``.
+
+    It is two Arrow columns, which take a quarter of the memory of a dictionary and are searched in one call.
+    """
+
+    def __init__(self, max_bytes: int = CACHED_BYTES) -> None:
+        self._max_bytes = max_bytes
+        self._known = pa.record_batch({"word": pa.array([], pa.binary()), "ids": pa.array([], pa.binary())})
+
+    def ids_of(self, words: pa.Array, encode: Callable[[list[bytes]], Iterator[bytes]]) -> pa.Array:
+        """The ids of each of some distinct words. Only those that are not known are passed to ``encode``."""
+        places = pc.index_in(self._known["word"], words)
+        hits = places.drop_null().to_numpy()
+        misses = np.delete(np.arange(len(words)), hits)
+        fresh = pa.array(encode(words.take(misses).to_pylist()), pa.binary())
+        ids = pa.concat_arrays([self._known["ids"].filter(places.is_valid()), fresh])
+        ids = ids.take(np.argsort(np.concatenate([hits, misses])))
+
+        self._known = self._known.filter(places.is_null())
+        known = pa.concat_batches([pa.record_batch({"word": words, "ids": ids}), self._known])
+        self._known = known[: len(known) * self._max_bytes // max(known.nbytes, self._max_bytes)]
+        return ids
+
+
 class CachingEncoder:
     """Gives the ids that the tokenizer would, but hands it each distinct word only once.
 
@@ -86,9 +111,7 @@ class CachingEncoder:
             and not parts.get("normalizer")
             and all(token["special"] for token in parts.get("added_tokens", ()))
         )
-        self._tokenizer: Tokenizer | None = None
-        self._cache: dict[bytes, bytes] = {}
-        self._cached_bytes = 0
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
@@ -99,30 +122,27 @@ class CachingEncoder:
         opens[data.bounds] = True
         cuts = np.flatnonzero(opens)
         words = Ragged(data.values, cuts).to_binary().dictionary_encode()
-        ids = Ragged.of_bytes(self._ids(words.dictionary.to_pylist()).take(words.indices), ID_TYPE)
+        ids = Ragged.of_bytes(self._cache.ids_of(words.dictionary, self._encode_words).take(words.indices), ID_TYPE)
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, data.bounds)])
 
-    def _ids(self, words: list[bytes]) -> pa.Array:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.encode_special_tokens = True
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        model = self._tokenizer.model
-        return pa.array([self._cache.get(word) or self._encode_word(word, model) for word in words], pa.binary())
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
-    def _encode_word(self, word: bytes, model: Model) -> bytes:
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         """A plain word needs no splitting, which takes longer than merging, so it goes straight to the model."""
-        if self._cached_bytes > CACHED_BYTES:
-            self._cache, self._cached_bytes = {}, 0
-        text = word.decode(errors="replace")
-        if self._may_cut and _PLAIN_WORD.fullmatch(text):
-            ids = [token.id for token in model.tokenize(word.decode("latin-1").translate(_BYTE_CHARACTERS))]
-        else:
-            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        self._cache[word] = packed = struct.pack(f"<{len(ids)}I", *ids)
-        self._cached_bytes += len(word) + len(packed) + _CACHE_ENTRY_OVERHEAD
-        return packed
+        model = self._tokenizer.model
+        for word in words:
+            text = word.decode(errors="replace")
+            if self._may_cut and _PLAIN_WORD.fullmatch(text):
+                ids = [token.id for token in model.tokenize(word.decode("latin-1").translate(_BYTE_CHARACTERS))]
+            else:
+                ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+            yield struct.pack(f"<{len(ids)}I", *ids)
 
 
 def _certain_boundaries(texts: Ragged) -> np.ndarray:
