@@ -5,15 +5,16 @@ import subprocess
 import sys
 
 from platequant.llm.broadcasts import WithCode
-from platequant.llm.token_counts import ScoredTrie
+from platequant.llm.unigram_trie import UnigramModel
 
 WORKER = """
-import pickle, sys
+import pickle, pyarrow, sys
 sys.modules["platequant"] = None
-print(pickle.load(sys.stdin.buffer).insert("aa"))
+cuts = pickle.load(sys.stdin.buffer).best_cuts(pyarrow.array(["aa"]))
+print((cuts.counts.item(), cuts.scores.item()))
 """
 
 
 def test_a_broadcast_value_works_where_the_package_cannot_be_imported():
-    sent = pickle.dumps(WithCode(ScoredTrie({"a": -1.0})))
+    sent = pickle.dumps(WithCode(UnigramModel({"a": -1.0})))
     assert subprocess.check_output([sys.executable, "-c", WORKER], input=sent).strip() == b"(2, -2.0)"
