@@ -8,7 +8,7 @@ import re
 import string
 import struct
 from collections.abc import Callable, Iterator
-from functools import cached_property, partial
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -111,6 +111,7 @@ class CachingEncoder:
             and not parts.get("normalizer")
             and all(token["special"] for token in parts.get("added_tokens", ()))
         )
+        self._tokenizer: Tokenizer | None = None
         self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -125,8 +126,7 @@ class CachingEncoder:
         ids = Ragged.of_bytes(self._cache.ids_of(words.dictionary, self._encode_words).take(words.indices), ID_TYPE)
         return Ragged(ids.values, ids.bounds[np.searchsorted(cuts, data.bounds)])
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
+    def _load_tokenizer(self) -> Tokenizer:
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.encode_special_tokens = True
         tokenizer.no_truncation()
@@ -135,6 +135,8 @@ class CachingEncoder:
 
     def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
         """A plain word needs no splitting, which takes longer than merging, so it goes straight to the model."""
+        if self._tokenizer is None:
+            self._tokenizer = self._load_tokenizer()
         model = self._tokenizer.model
         for word in words:
             text = word.decode(errors="replace")
