@@ -36,7 +36,7 @@ _TOKEN = re.compile(
 _OPERAND = re.compile(
     rf"""[ \t]*(?:{_STRING}
       | \$\{{?(?P<variable>[A-Za-z_][\w.]*)\}}?
-      | (?P<bare>[^\s"'`,;&<>()\[\]{{}}]+)(?P<call>[(\[])?
+      | (?P<bare>[^\s"'`,;&<>()\[\]{{}}]+(?<!:))(?P<call>[(\[])?
     )""",
     re.VERBOSE,
 )

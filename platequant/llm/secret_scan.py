@@ -28,12 +28,14 @@ from platequant.llm.blocks import id_and_text, in_small_batches
 MIN_SCORE = 0.5
 MASK = "[SECRET]"
 
-# The finding is a pattern's last group, or its whole match if it has none.
+# The finding is a pattern's last group, or its whole match if it has none. One that is shorter than
+# ``MIN_PATTERN_LENGTH`` is dropped, and the search for its kind goes on after it.
 PATTERNS = {
-    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]{12,})""",
+    "assign": r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
 }
+MIN_PATTERN_LENGTH = 12
 KINDS = (*PATTERNS, "literal", "propagated")
 
 # How strongly a word, or two words, of a name say that it holds a secret.
@@ -141,6 +143,7 @@ def scan_text(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
         Finding(kind, *match.span(pattern.groups))
         for kind, pattern in _COMPILED.items()
         for match in pattern.finditer(text)
+        if len(match[pattern.groups]) >= MIN_PATTERN_LENGTH
     ]
     assigned = [finding for finding in found if finding.kind == "assign"]
     for literal in _scored_literals(text):
