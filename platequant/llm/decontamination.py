@@ -11,8 +11,10 @@ that agrees with any passage on one MinHash value is a candidate, and is verifie
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +29,7 @@ from platequant.plans.keys import broadcast_if_small
 from platequant.plans.workspace import scratch_table
 
 INDEX_BYTES = 4 << 20
+CANDIDATES_AT_ONCE = 1 << 18
 _ITEM_OVERHEAD = 100
 _SCREEN_BITS = 22
 _PROBES_AT_ONCE = 1 << 20
@@ -42,12 +45,14 @@ class ContainmentSearch:
         n_words: Words per shingle. ASCII punctuation separates words like whitespace, and A to Z are lower-cased.
         miss_rate: The greatest chance that an item at the threshold does not become a candidate.
         index_bytes: The benchmark is searched in blocks of about this much text, each broadcast by itself.
+        candidates_at_once: A block of documents with more candidates is halved. This has no effect on the result.
     """
 
     threshold: float = 0.8
     n_words: int = SHINGLE_WORDS
     miss_rate: float = 1e-9
     index_bytes: int = INDEX_BYTES
+    candidates_at_once: int = CANDIDATES_AT_ONCE
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
@@ -124,12 +129,16 @@ class _Partition:
         self._screen = np.zeros(1 << min(_SCREEN_BITS, values.size.bit_length() + 6), bool)
         self._screen[values & (len(self._screen) - 1)] = True
 
-    def agreeing(self, function: int, values: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """Given passages' values and rows, each row and item that agree, as ``row << 32 | item``."""
+    def agreeing(self, function: int, values: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+        """Given passages' values and rows, each row and item that agree, as ``row << 32 | item``, in portions."""
+        if function >= self.n_hashes:
+            return
         plausible = np.flatnonzero(self._screen.take(values & (len(self._screen) - 1)))
         probes = np.unique(rows[plausible] << 32 | values[plausible])
         first, stop = (np.searchsorted(self._values[function], probes.astype(np.uint32), s) for s in ("left", "right"))
-        return np.repeat(probes >> 32 << 32, stop - first) | self._items[function][ranges(first, stop - first)]
+        for some in slices(stop - first, _PROBES_AT_ONCE):
+            n_items = stop[some] - first[some]
+            yield np.repeat(probes[some] >> 32 << 32, n_items) | self._items[function][ranges(first[some], n_items)]
 
 
 class _Index:
@@ -144,9 +153,20 @@ class _Index:
         self._partitions = [_Partition(self._sets, usable[limits == top], top, search) for top in np.unique(limits)]
 
     def search(self, block: pa.RecordBatch) -> Batches:
-        """The verified matches of a block of documents."""
+        """The verified matches of a block of documents.
+
+        A template that many items and documents share makes candidates of all their pairs. The block is then
+        searched in halves, down to one document, which has at most as many candidates as there are items.
+        """
         shingles = self._search.shingles(block["text"])
-        candidates = self._candidates(shingles)
+        candidates = np.empty(0, np.int64)
+        for pairs in self._candidates(shingles):
+            candidates = np.union1d(candidates, pairs)
+            if len(candidates) > self._search.candidates_at_once and len(block) > 1:
+                return chain.from_iterable(map(self.search, (block[: len(block) // 2], block[len(block) // 2 :])))
+        return self._verified(block, shingles, candidates)
+
+    def _verified(self, block: pa.RecordBatch, shingles: Ragged, candidates: np.ndarray) -> Batches:
         for some in slices(self._sets.lengths[candidates & 0xFFFFFFFF], _PROBES_AT_ONCE):
             rows, items = candidates[some] >> 32, candidates[some] & 0xFFFFFFFF
             sizes, n_shared = self._sets.lengths[items], self._count_shared(shingles, rows, items)
@@ -154,7 +174,7 @@ class _Index:
             found = found.append_column("n_item_shingles", sizes).append_column("n_shared", n_shared)
             yield found.filter(n_shared / sizes >= self._search.threshold)
 
-    def _candidates(self, shingles: Ragged) -> np.ndarray:
+    def _candidates(self, shingles: Ragged) -> Iterator[np.ndarray]:
         """Passage sizes double from one partition to the next, so each level's values come from the one below."""
         levels, below, unit = [], shingles, 1
         for partition in self._partitions:
@@ -164,14 +184,12 @@ class _Index:
             below, unit = Ragged.of_lengths(starts, n_passages), partition.passage_size
             levels.append((partition, starts, below.owners))
 
-        found, short_shingles = np.empty(0, np.int64), shingles.values.astype(np.uint32)
+        short_shingles = shingles.values.astype(np.uint32)
         for function in range(max((partition.n_hashes for partition in self._partitions), default=0)):
             values = _permuted(short_shingles, function)
             for partition, starts, rows in levels:
                 values = np.minimum.reduceat(values, starts)
-                if function < partition.n_hashes:
-                    found = np.union1d(found, partition.agreeing(function, values, rows))
-        return found
+                yield from partition.agreeing(function, values, rows)
 
     def _count_shared(self, shingles: Ragged, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
         """For each candidate, how many of the item's shingles occur anywhere in the document."""

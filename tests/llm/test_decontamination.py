@@ -44,6 +44,16 @@ def test_matches_brute_force(spark, search):
     assert bag(found) == _brute_force(rows, items, search.threshold)
 
 
+def test_a_shared_template_is_searched_in_smaller_blocks_and_loses_no_match(spark):
+    random = Random(16)
+    template = prose(random, 20)
+    items = list(enumerate(f"{template} {prose(random, random.randint(1, 20))}" for _ in range(60)))
+    rows = list(enumerate(f"{prose(random, 10)} {random.choice([template, text])}" for _, text in items))
+    search = ContainmentSearch(candidates_at_once=50)
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS), search)
+    assert bag(found) == _brute_force(rows, items) != Counter()
+
+
 def test_only_the_contaminated_rows_go(spark):
     item = prose(Random(9), 20)
     clean = [(1, "clean"), (2, None), (None, "clean too"), (3, "twice"), (3, "twice")]
