@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import uuid
 from collections.abc import Iterator
 from datetime import datetime, timezone
@@ -24,11 +25,13 @@ from platequant.sources.files import FileDelivery, column_values, list_files, sp
 from platequant.sources.paths import exists, open_folder, qualified
 
 MIN_REVISIT_BYTES = 100
+FILE_BYTES = 1 << 30
 GZIP_LEVEL = 4
 PAGE_ID_HEADER = "WARC-Page-ID"
 IDENTICAL_PAYLOAD_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 _BATCH_BYTES = 4 << 20
+_RECORD_OVERHEAD = 1024
 _URL_CHARACTERS = "!#$%&'()*+,/:;=?@[]"
 _RECORDS = pa.schema(
     [
@@ -45,14 +48,19 @@ _RECORDS = pa.schema(
 
 
 def write_warc(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, archived_at: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    archived_at: datetime | None = None,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write one record for each row of ``pages`` (``page_id``, ``url``, ``html``) into a new folder.
 
     The payload is the HTML in UTF-8, empty if that is null. Of pages with equal payloads of at least
     ``min_revisit_bytes``, those with the least id are responses, and the others are revisits that refer to it.
     A page without an id is always a response, and one without a URL is filed under ``about:blank``. Repeated
-    rows are written again. There is a file per shuffle partition, which a retried task replaces whole.
+    rows are written again. There is a file per shuffle partition, or as many more as keep each to about
+    ``file_bytes`` before compression, since one task has to read it. A retried task replaces its file whole.
     """
     spark = pages.sparkSession
     if exists(spark, folder):
@@ -60,13 +68,17 @@ def write_warc(
     payloads = pages.selectExpr("bigint(page_id) AS page_id", "url", "cast(coalesce(html, '') AS binary) AS payload")
     payloads = payloads.withColumn("digest", F.sha2("payload", 256))
 
-    large = scratch_table(payloads.where(F.length("payload") >= min_revisit_bytes).select("page_id", "digest"))
+    measured = scratch_table(payloads.selectExpr("page_id", "digest", "bigint(length(payload)) AS n_bytes"))
+    (n_bytes,) = measured.agg(F.sum(F.col("n_bytes") + _RECORD_OVERHEAD)).first()
+    n_files = max(shuffle_partitions(pages), math.ceil((n_bytes or 0) / file_bytes))
+
+    large = measured.where(F.col("n_bytes") >= min_revisit_bytes).drop("n_bytes")
     firsts = large.groupBy("digest").agg(*named(first_id="min(page_id)", last_id="max(page_id)"))
     shared = salted_lookup(large, firsts.where("last_id > first_id").drop("last_id"), "digest", "page_id")
     revisits = shared.where("page_id > first_id").distinct()
 
     page = ["page_id", "digest"]
-    records = payloads.repartition(shuffle_partitions(pages), *page).join(revisits, page, "left")
+    records = payloads.repartition(n_files, *page).join(revisits, page, "left")
     moment = (archived_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_file, FileDelivery(qualified(spark, folder)), moment)
     records.mapInArrow(write, "path string").write.format("noop").mode("append").save()
@@ -132,7 +144,7 @@ def _write_file(delivery: FileDelivery, moment: str, batches: Batches) -> Batche
 
 def _read_files(folder: str, max_block_bytes: int, batches: Batches) -> Batches:
     rows = (row for path in column_values(batches, "path") for row in _read_file(folder, path, max_block_bytes))
-    for held in gathered(rows, _BATCH_BYTES, lambda row: len(row["payload"]) + 1024):
+    for held in gathered(rows, _BATCH_BYTES, lambda row: len(row["payload"]) + _RECORD_OVERHEAD):
         yield pa.RecordBatch.from_pylist(held, _RECORDS)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field
@@ -16,6 +17,8 @@ MAX_BLOCK_BYTES = 1 << 28
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
+_IS_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked\b")
+_CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
 
 class DamagedRecord(Exception):
@@ -35,10 +38,16 @@ class Record:
     error: str | None = None
 
     @property
-    def payload(self) -> bytes:
-        """The block without its HTTP headers, if it has any."""
+    def message(self) -> tuple[bytes, bytes]:
+        """The HTTP headers of the block, if it has any, and its body as it was sent."""
         is_http = self.headers.get("content-type", "").lower().startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[2] if is_http else self.block
+        return self.block.partition(_BLANK_LINE)[::2] if is_http else (b"", self.block)
+
+    @property
+    def payload(self) -> bytes:
+        """The body, joined up if it was sent in chunks."""
+        head, body = self.message
+        return _unchunked(body) if _IS_CHUNKED.search(head) else body
 
 
 def labelled_digest(data: bytes) -> str:
@@ -131,22 +140,43 @@ def _frame(member: _Member, max_block_bytes: int) -> tuple[dict[str, str], bytes
 
 
 def _digest_error(record: Record) -> str | None:
-    """What is wrong with the digests that a record states. That of a revisit's payload describes another record."""
-    covered = {"warc-block-digest": record.block}
+    """What is wrong with the digests that a record states. That of a revisit's payload describes another record.
+
+    Some crawlers digest a chunked body as it was sent and others once it is joined up, so either counts.
+    """
+    covered = {"warc-block-digest": [record.block]}
     if record.headers.get("warc-type") != "revisit":
-        covered["warc-payload-digest"] = record.payload
-    for header, data in covered.items():
+        covered["warc-payload-digest"] = [record.payload, record.message[1]]
+    for header, readings in covered.items():
         if header not in record.headers:
             continue
         algorithm, _, stated = record.headers[header].lower().replace("-", "").partition(":")
         if algorithm not in ("md5", "sha1", "sha256", "sha512"):
             return f"{header} has the unknown algorithm {algorithm}"
-        digest = hashlib.new(algorithm, data).digest()
-        if stated != digest.hex() and stated.rstrip("=") != base64.b32encode(digest).decode().lower().rstrip("="):
+        if not any(_spells(stated, hashlib.new(algorithm, data).digest()) for data in readings):
             return f"{header} does not match"
     return None
 
 
+def _spells(stated: str, digest: bytes) -> bool:
+    """Whether lower-case text is the digest in hex or in Base32."""
+    return stated == digest.hex() or stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
+
+
+def _unchunked(body: bytes) -> bytes:
+    """The chunks of an HTTP body end to end. A body that is no series of chunks was joined up by the crawler."""
+    chunks, position = [], 0
+    while head := _CHUNK_HEAD.match(body, position):
+        end = head.end() + int(head[1], 16)
+        if end == head.end():
+            return b"".join(chunks)
+        if not body.startswith(b"\r\n", end):
+            break
+        chunks.append(body[head.end() : end])
+        position = end + 2
+    return body
+
+
 def _next_member(file: BinaryIO, offset: int) -> int | None:
     """The first place from ``offset`` on at which a gzip member may start."""
     file.seek(offset)

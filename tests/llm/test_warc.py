@@ -54,6 +54,24 @@ def test_a_record_of_another_writer():
     assert (record.payload, record.error) == (b"body", None)
 
 
+@pytest.mark.parametrize("digested", ["as sent", "joined up"])
+@pytest.mark.parametrize(
+    ("sent", "payload"),
+    [
+        (b"2\r\nbo\r\nA;note=x\r\ndy\r\n0\r\n\r\n.\r\n0\r\nExpires: never\r\n\r\n", b"body\r\n0\r\n\r\n."),
+        (b"0\r\n\r\n", b""),
+        (b"joined by the crawler", b"joined by the crawler"),
+        (b"face\r\nto face", b"face\r\nto face"),
+    ],
+)
+def test_a_chunked_body_is_joined_up(sent, payload, digested):
+    digest = hashlib.sha1(sent if digested == "as sent" else payload).hexdigest()
+    headers = {"Content-Type": "application/http", "WARC-Payload-Digest": f"sha1:{digest}"}
+    member = encode_record(headers, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + sent, 1)
+    (record,) = read_records(io.BytesIO(member))
+    assert (record.payload, record.error) == (payload, None)
+
+
 @pytest.mark.parametrize(
     ("damaged", "error"),
     [
@@ -96,6 +114,14 @@ def test_written_pages_are_read_back_beside_a_truncated_file(spark, tmp_path):
         write_warc(pages, str(folder))
 
 
+def test_more_pages_make_more_files_not_larger_ones(spark, tmp_path):
+    folder = tmp_path / "archive"
+    pages = documents(spark, [(page_id, None, f"{page_id:04d}" * 250) for page_id in range(1200)], PAGES)
+    write_warc(pages, str(folder), file_bytes=200_000)
+    assert max(len(gzip.decompress(file.read_bytes())) for file in folder.glob("*.gz")) < 220_000
+    assert read_warc(spark, str(folder)).where("error IS NULL").count() == 1200
+
+
 @pytest.mark.parametrize("texts", [[], [*odd_documents(), *enumerate(["é" * 50, "x" * 99] * 3)]])
 def test_round_trip_of_odd_pages(spark, tmp_path, texts):
     pages = [(page_id, None, html) for page_id, html in texts]
