@@ -30,6 +30,7 @@ class Analysis(ABC):
 
     method: ClassVar[str]
     version: ClassVar[str]
+    summary_schema: ClassVar[str]
 
     def __init__(self, readings: Plates, config: AssayConfig, by: ChannelSource, pairing: Pairing = "position"):
         self.config = config
@@ -47,10 +48,15 @@ class Analysis(ABC):
         """Every well with just its outlier decision. All three tables derive from it, so it is what jobs cache."""
         return self.tested.map(lambda wells, _: wells.drop("n_replicates", "pct_mean", "pct_sd", "pct_band"))
 
+    @cached_property
+    def samples(self) -> DataFrame:
+        """The summary, with any further figures that its report depends on."""
+        return self.flagged.map(self._summarise).rows()
+
     @cached_property
     def summary(self) -> DataFrame:
         """One row per plate and sample with a kept well."""
-        return self.flagged.map(self._summarise).rows()
+        return self.samples.select(*column_names(self.summary_schema))
 
     @cached_property
     def wells(self) -> DataFrame:
@@ -92,6 +98,7 @@ class CorrectedAnalysis(Analysis):
 
     method = "corrected"
     version = "v4"
+    summary_schema = CORRECTED_SUMMARY
 
     def correct(self, samples: DataFrame, grouping: Grouping, per: Sequence[str] = PLATE) -> DataFrame:
         """Background correction with this analysis's control name and factor."""
@@ -102,7 +109,7 @@ class CorrectedAnalysis(Analysis):
         return ["target_conc", "ref_conc", "pct_ratio", "pct_is"]
 
     def _summarise(self, flagged: DataFrame, grouping: Grouping) -> DataFrame:
-        return self.correct(pool_samples(flagged), grouping).select(*column_names(CORRECTED_SUMMARY))
+        return self.correct(pool_samples(flagged), grouping).select(*column_names(self.summary_schema))
 
 
 class UncorrectedAnalysis(Analysis):
@@ -110,6 +117,7 @@ class UncorrectedAnalysis(Analysis):
 
     method = "uncorrected"
     version = "v3.1"
+    summary_schema = UNCORRECTED_SUMMARY
 
     def _well_values(self) -> list[Column | str]:
         return named(
@@ -128,7 +136,7 @@ class UncorrectedAnalysis(Analysis):
             "status": ratio_status("target_sum", "ref_sum"),
         }
         samples = pooled_ratio(number_samples(pool_samples(flagged), grouping))
-        return samples.withColumns(printed).select(*column_names(UNCORRECTED_SUMMARY))
+        return samples.withColumns(printed).select(*column_names(self.summary_schema), "target_sum")
 
 
 def analyze_corrected(

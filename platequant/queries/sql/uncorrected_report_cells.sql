@@ -1,6 +1,11 @@
 WITH listed AS $rounded_well_table,
+infinities AS (
+    WITH wells AS $target_wells, tested AS $tested_wells
+    SELECT plate_id, sample, if(target_sum < 0, '-inf', 'inf') AS infinite FROM $sample_sums
+),
 summary AS (
-    SELECT *, CASE status WHEN 'ND' THEN 'inf' WHEN 'UNDEFINED' THEN 'nan' END AS no_ratio FROM $uncorrected_summary
+    SELECT *, CASE status WHEN 'ND' THEN infinite WHEN 'UNDEFINED' THEN 'nan' END AS no_ratio
+    FROM $uncorrected_summary JOIN infinities USING (plate_id, sample)
 ),
 fixed (block, line, text) AS (
     VALUES (1, 1, 'Summary Results:'),

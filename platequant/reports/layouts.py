@@ -114,7 +114,8 @@ class UncorrectedLayout(Layout):
     summary_order = "sample_no"
 
     def summary_cells(self) -> list[Column]:
-        no_ratio = F.when(F.expr("status = 'ND'"), "inf").when(F.expr("status = 'UNDEFINED'"), "nan")
+        infinite = F.when(F.col("target_sum") < 0, "-inf").otherwise("inf")
+        no_ratio = F.when(F.expr("status = 'ND'"), infinite).when(F.expr("status = 'UNDEFINED'"), "nan")
         return [
             plain_cell("sample_no"),
             text_cell("sample"),

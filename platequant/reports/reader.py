@@ -141,8 +141,8 @@ def _summary_cell(layout: str, header: str) -> str:
 
 
 def _status(pct_cell: str) -> str:
-    return f"""CASE {pct_cell} WHEN 'ND' THEN 'ND' WHEN 'inf' THEN 'ND' WHEN 'nan' THEN 'UNDEFINED'
-                               WHEN '' THEN 'NO_CONTROL' ELSE 'OK' END"""
+    return f"""CASE {pct_cell} WHEN 'ND' THEN 'ND' WHEN 'inf' THEN 'ND' WHEN '-inf' THEN 'ND'
+                               WHEN 'nan' THEN 'UNDEFINED' WHEN '' THEN 'NO_CONTROL' ELSE 'OK' END"""
 
 
 def _data_records(records: DataFrame, *parts: int) -> DataFrame:

@@ -48,7 +48,7 @@ def report_lines(analysis: Analysis, stamp: RunStamp) -> DataFrame:
         DataFrame.unionByName,
         [
             _fixed_text(analysis.run_metadata(stamp), layout, analysis.config),
-            _data_lines(analysis.summary, SUMMARY, layout.summary_order, layout.summary_cells()),
+            _data_lines(analysis.samples, SUMMARY, layout.summary_order, layout.summary_cells()),
             _data_lines(analysis.outliers, OUTLIERS, "row_no", well_cells[:-1]),
             _data_lines(analysis.wells, WELLS, "row_no", well_cells),
         ],

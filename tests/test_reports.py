@@ -87,6 +87,14 @@ def test_a_report_byte_for_byte(spark, tmp_path, analyze, lines):
     assert read_reports(tmp_path) == {"site/run 1.csv": _file(lines)}
 
 
+def test_a_negative_target_without_reference_prints_minus_infinity_even_if_cut_to_zero(spark, tmp_path):
+    write_reports(analyze_uncorrected(frame(spark, plate([("a", -5, 0), ("b", -0.5, 0)]))), str(tmp_path), STAMP)
+    lines = read_reports(tmp_path)["p.csv"].decode().splitlines()
+    assert lines[2:4] == ["1,a,-5,0,-inf,-inf,15000", "2,b,0,0,-inf,-inf,15000"]
+    imported = uncorrected_summaries(read_records(spark, str(tmp_path)))
+    assert values(imported, "sample", "pct_ratio", "status") == [("a", None, "ND"), ("b", None, "ND")]
+
+
 def test_a_rerun_replaces_its_own_plates_and_prints_its_own_constants(spark, tmp_path):
     write_files(tmp_path, {"p.csv": b"stale", "other.csv": b"kept"})
     config = AssayConfig(outlier_sds=2.5, min_droplets=9000, is_factor=1.25)
