@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platequant.sources.files import FileDelivery, spark_schema
-from platequant.sources.paths import literal_path, make_folder
+from platequant.sources.keyed_table import KeyedTable
+from platequant.sources.paths import count_files, literal_path, make_folder
 
 COMMIT_SECONDS = 1.0
+JOURNAL_FILES = 1000
 
 OUTCOME = pa.schema(
     [
@@ -34,17 +36,46 @@ OUTCOME = pa.schema(
 
 @dataclass(frozen=True)
 class Progress:
-    """A folder of small Parquet files of outcomes. Of several for one file, that begun last counts."""
+    """The outcomes of files. Of several for one file, that begun last counts.
+
+    Tasks add small Parquet files to a journal. Once it has ``journal_files`` of them, it is folded into a table,
+    so the files to list and open do not pile up with the history. A journal is named by the number of writes to
+    that table: the write that takes it in also closes it, and a stop at any moment loses nothing.
+    """
 
     spark: SparkSession
     path: str
+    journal_files: int = JOURNAL_FILES
 
     def read(self) -> DataFrame:
         """One row per finished file."""
-        make_folder(self.spark, self.path)
-        records = self.spark.read.schema(spark_schema(OUTCOME)).parquet(literal_path(self.path))
-        latest = records.groupBy("path").agg(F.max_by(F.struct(*OUTCOME.names), "begun_at").alias("latest"))
-        return latest.select("latest.*").drop("begun_at")
+        # The journal comes first. Were it folded in between, its outcomes would be read twice rather than missed.
+        records = self._journal_records()
+        return _latest(records.unionByName(self._table.read()) if self._table.exists() else records).drop("begun_at")
+
+    def open_journal(self) -> str:
+        """The folder in which the next tasks record their outcomes. No earlier ones may still be at work."""
+        if count_files(self.spark, self._journal()) >= self.journal_files:
+            self._table.replace(_latest(self._journal_records()))
+        return self._journal()
+
+    @property
+    def _table(self) -> KeyedTable:
+        schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in spark_schema(OUTCOME))
+        return KeyedTable(self.spark, f"{self.path}/table", schema, keys=["path"])
+
+    def _journal(self) -> str:
+        folder = f"{self.path}/journals/{self._table.n_writes()}"
+        make_folder(self.spark, folder)
+        return folder
+
+    def _journal_records(self) -> DataFrame:
+        return self.spark.read.schema(spark_schema(OUTCOME)).parquet(literal_path(self._journal()))
+
+
+def _latest(records: DataFrame) -> DataFrame:
+    latest = records.groupBy("path").agg(F.max_by(F.struct(*OUTCOME.names), "begun_at").alias("latest"))
+    return latest.select("latest.*")
 
 
 @contextmanager

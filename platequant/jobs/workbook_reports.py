@@ -125,7 +125,8 @@ class ReportJob:
 
     def _finish(self, rows: DataFrame) -> None:
         """A file's outcome has no ``part``, so it comes just before the lines of its report."""
-        deliveries = (FileDelivery(qualified(self.spark, path)) for path in (self.reports_folder, self.progress.path))
+        folders = self.reports_folder, self.progress.open_journal()
+        deliveries = (FileDelivery(qualified(self.spark, folder)) for folder in folders)
         ordered = rows.repartition("path").sortWithinPartitions("path", "part", "line_no")
         finished = ordered.drop("part", "line_no").mapInArrow(partial(_finish_files, *deliveries), "n_files bigint")
         finished.write.format("noop").mode("append").save()

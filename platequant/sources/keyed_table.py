@@ -68,10 +68,17 @@ class KeyedTable:
         """Whether any write has finished."""
         return exists(self.spark, self._log_entry(1))
 
+    def n_writes(self) -> int:
+        """How many writes have finished. Their entries have no gaps, so the last is found without listing them."""
+        beyond = 1
+        while exists(self.spark, self._log_entry(beyond)):
+            beyond *= 2
+        return bisect.bisect(range(1, beyond), False, key=lambda n: not exists(self.spark, self._log_entry(n)))
+
     def layers(self) -> list[Layer]:
         """The layers that make up the table, oldest first. All others are no longer read and may be archived."""
-        n_entries = self._n_entries()
-        listed = json.loads(read_text(self.spark, self._log_entry(n_entries))) if n_entries else []
+        n_writes = self.n_writes()
+        listed = json.loads(read_text(self.spark, self._log_entry(n_writes))) if n_writes else []
         return [Layer(*layer) for layer in listed]
 
     def read(self, only: KeySet | None = None) -> DataFrame:
@@ -148,12 +155,5 @@ class KeyedTable:
     def _log_entry(self, number: int) -> str:
         return f"{self.path}/log/{number}.json"
 
-    def _n_entries(self) -> int:
-        """Entries are numbered without gaps, so the last is found by bisection instead of listing them all."""
-        beyond = 1
-        while exists(self.spark, self._log_entry(beyond)):
-            beyond *= 2
-        return bisect.bisect(range(1, beyond), False, key=lambda n: not exists(self.spark, self._log_entry(n)))
-
     def _commit(self, layers: list[Layer]) -> None:
-        write_text(self.spark, self._log_entry(self._n_entries() + 1), json.dumps(layers))
+        write_text(self.spark, self._log_entry(self.n_writes() + 1), json.dumps(layers))

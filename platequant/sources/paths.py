@@ -40,6 +40,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     filesystem.mkdirs(location)
 
 
+def count_files(spark: SparkSession, path: str) -> int:
+    """How many files lie below a folder."""
+    filesystem, location = _hadoop_path(spark, path)
+    return filesystem.getContentSummary(location).getFileCount()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
     filesystem, location = _hadoop_path(spark, path)
