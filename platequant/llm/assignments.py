@@ -1,10 +1,11 @@
 """A lexer for the assignments of source code and configuration, wherever they stand in a text.
 
 It knows no single language, but the syntax that most share: ``name = value`` with its typed, quoted and
-indexed variants, ``:``, ``:=``, ``=>`` and ``<-``, ``#define``, XML elements, pairs of ``name`` and ``value``
-attributes, calls like ``setName(value)`` and ``getenv("name", value)``, YAML block scalars, and the password
-of a URL. A value is strings, bare words and variables, joined by ``+``, ``.``, ``||`` or nothing. Strings are
-lexed again, since connection strings and URLs hold assignments of their own.
+indexed variants, ``:``, ``:=``, ``=>``, ``<-`` and ``+=``, ``#define``, XML elements, pairs of ``name`` and
+``value`` attributes, calls like ``setName(value)`` and ``getenv("name", value)``, YAML block scalars, and the
+password of a URL. A value is strings, bare words and variables, joined by ``+``, ``.``, ``||`` or nothing, and
+may be wrapped over several lines. Strings are lexed again, since connection strings and URLs hold assignments
+of their own.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _TOKEN = re.compile(
   | (?P<name>\w[\w.-]*)
   | (?<=\w)(?P<arguments>\()
   | (?P<operator>\]?[ \t]{{0,80}}(?:
-        :=|=>|<-|\??=(?!=)
+        :=|=>|<-|[?+.]?=(?!=)
       | :[ \t]?&?\w[\w.\[\]<>|?]{{0,80}}[ \t]=(?!=)
       | :(?![:/])
     ))""",
@@ -41,6 +42,9 @@ _OPERAND = re.compile(
     re.VERBOSE,
 )
 _JOINER = re.compile(r"[ \t]*(?:\+|\|\||\.(?=\s*[$\"']))\s*|[ \t]*(?=[\"'])|(?=\$)")
+_WRAPPING = re.compile(r"""(?<==)[ \t]*(?:(?P<parenthesis>\()|\\?\r?\n)\s*(?=[rbfuRBFU@]{0,2}["'])""")
+_JOINER_IN_PARENTHESES = re.compile(r"""\s*(?:\+\s*|(?=[rbfuRBFU@]{0,2}["']))""")
+_APPENDING = ("+=", ".=")
 _INTERPOLATION = re.compile(r"[$#]?\{([A-Za-z_][\w.]*)\}")
 _ACCESSOR = re.compile(r"(?i)\b(?:(?P<setter>set|with)|get|put|add|define|fetch|env)\w*\Z")
 _LONGEST_ACCESSOR = 80
@@ -101,7 +105,8 @@ def _pairs(text: str, offset: int) -> Iterator[Assignment]:
             receiver, position = _accessed_name(text, token)
         if receiver is not None:
             operands, position = _value(text, position, offset)
-            yield Assignment(receiver, operands)
+            so_far = Operand(VARIABLE, receiver, offset + token.start(), offset + token.start())
+            yield Assignment(receiver, [so_far, *operands] if token[0].endswith(_APPENDING) else operands)
             for operand in operands:
                 if operand.kind == STRING:
                     yield from _statements(operand.text, operand.start)
@@ -127,14 +132,16 @@ def _accessed_name(text: str, parenthesis: re.Match) -> tuple[str | None, int]:
 
 def _value(text: str, position: int, offset: int) -> tuple[list[Operand], int]:
     """The operands of the value that starts at a position, and where it ends or the arguments of a call begin."""
-    operands, end = [], position
+    operands, end, joiners = [], position, _JOINER
+    if wrapping := _WRAPPING.match(text, position):
+        position, joiners = wrapping.end(), _JOINER_IN_PARENTHESES if wrapping["parenthesis"] else _JOINER
     while (operand := _OPERAND.match(text, position)) and (kind := operand.lastgroup) != "call":
         start, end = offset + operand.start(kind), operand.end()
         if kind in (BARE, VARIABLE):
             operands.append(Operand(kind, operand[kind], start, offset + operand.end(kind)))
         else:
             operands.extend(_string_parts(operand[kind], start))
-        if not (joiner := _JOINER.match(text, end)):
+        if not (joiner := joiners.match(text, end)):
             return operands, end
         position = joiner.end()
     return operands, operand.start("call") if operand else end
