@@ -1,11 +1,18 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. Its result is
-written as Parquet before the next one starts, so a lost executor never costs more than part of one stage.
+written as Parquet before the next one starts, so a lost executor never costs more than part of one stage, and
+a run that was stopped goes on after its last finished stage:
+
+    python corpus_pipeline.py corpus/ work/
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +24,8 @@ from platequant.llm.queries import read_corpus
 from platequant.llm.secret_scan import redact_secrets
 from platequant.llm.token_ids import tokenize_pieces
 from platequant.plans.workspace import new_folder
+from platequant.session import build_session
+from platequant.sources.paths import exists, literal_path, qualified, read_text, write_text
 from platequant.sources.tables import write_table
 
 
@@ -60,8 +69,40 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``, and return the last one's table."""
-    folder = new_folder(spark, "corpus")
-    docs = read_corpus(spark, sf_dir)
+    return resume(spark, sf_dir, new_folder(spark, "corpus"))
+
+
+def resume(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Like ``run``, but skip the stages that have finished in ``work_folder``, which serves one unchanged corpus.
+
+    A stage has finished once ``<stage>.json`` names its table and its number of rows. Each attempt writes a
+    table of its own, so what a stopped one left behind is never read.
+    """
+    corpus, docs = qualified(spark, sf_dir), read_corpus(spark, sf_dir)
     for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        receipt_path = f"{work_folder}/{name}.json"
+        if not exists(spark, receipt_path):
+            table = f"{name}-{uuid.uuid4().hex}"
+            n_rows = write_table(stage(spark, docs, sf_dir), f"{work_folder}/{table}").count()
+            write_text(spark, receipt_path, json.dumps({"corpus": corpus, "table": table, "n_rows": n_rows}))
+        receipt = json.loads(read_text(spark, receipt_path))
+        if receipt["corpus"] != corpus:
+            raise ValueError(f"{work_folder} holds the work on another corpus, {receipt['corpus']}")
+        docs = spark.read.parquet(literal_path(f"{work_folder}/{receipt['table']}"))
     return docs
+
+
+def main() -> None:
+    """Run or resume the pipeline, and print what each stage wrote."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("work_folder", help="folder for the stages' tables; name it again to go on after a stop")
+    arguments = parser.parse_args()
+    spark = build_session()
+    resume(spark, arguments.corpus, arguments.work_folder)
+    for name, _ in STAGES:
+        print(name, read_text(spark, f"{arguments.work_folder}/{name}.json"))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import json
 from random import Random
 
 import numpy as np
@@ -35,6 +36,26 @@ def test_each_stage_takes_effect(spark, tmp_path, item):
     assert decoded == {0: original, 5: f"{leaky} pwd=[SECRET]", 6: clean}
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    for corpus in ("corpus", "other"):
+        (tmp_path / corpus).mkdir()
+        write_rows(tmp_path / corpus / "documents.parquet", [(n, "a", "aa", 1) for n in range(5)], DOCUMENTS)
+    work = tmp_path / "work [1]"
+
+    def resume(corpus, **conditions):
+        stages = [(name, lambda _, docs, __, kept=kept: docs.where(kept)) for name, kept in conditions.items()]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.resume(spark, str(tmp_path / corpus), str(work))
+
+    fails = "if(doc_id < 4, true, raise_error('stopped'))"
+    with pytest.raises(Exception, match="stopped"):
+        resume("corpus", first="doc_id > 0", second=fails)
+    assert sorted(row.doc_id for row in resume("corpus", first=fails, second="doc_id != 2").collect()) == [1, 3, 4]
+    assert [json.loads((work / f"{name}.json").read_text())["n_rows"] for name in ("first", "second")] == [4, 3]
+    with pytest.raises(ValueError, match="another corpus"):
+        resume("other", first="true")
+
+
 @pytest.mark.parametrize(("rows", "lang"), [([], None), (odd_documents(), None), (odd_documents(), "aa")])
 def test_stages_keep_the_columns_of_odd_rows(spark, tmp_path, item, rows, lang):
     docs = documents(spark, [(*row, lang, None) for row in rows], DOCUMENTS)
