@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from platequant.functions.columns import named
 from platequant.llm import sharding
 from platequant.llm.decontamination import find_contamination
+from platequant.llm.fill_in_middle import fill_in_middle, restored
 from platequant.llm.jaccard_join import similarity_components
 from platequant.llm.language_id import identify_languages, train_language_model
+from platequant.llm.main_text import extract_main_text
 from platequant.llm.packing import pack_pieces
 from platequant.llm.secret_scan import PATTERNS, find_secrets
 from platequant.llm.suffix_dedup import remove_repeated_passages
@@ -21,6 +23,30 @@ from platequant.sources.paths import literal_path
 
 HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 
+# What ``infilling_examples`` returns, as a plain DuckDB statement.
+INFILLING_EXAMPLES_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS body, length(body) AS n,
+           [('0x' || substr(sha256('1:' || doc_id), 8 * i + 1, 8))::BIGINT FOR i IN range(4)] AS h
+    FROM documents
+), cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+           CASE WHEN body = '' OR regexp_matches(body, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+                WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form,
+           '<P>' || substr(body, 1, low) AS prefix,
+           '<S>' || substr(body, high + 1) AS suffix,
+           '<M>' || substr(body, low + 1, high - low) AS middle
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       CASE WHEN form <> 'plain' THEN low END AS prefix_chars,
+       CASE WHEN form <> 'plain' THEN high - low END AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN prefix || suffix || middle
+                        WHEN 'spm' THEN suffix || prefix || middle ELSE body END) AS output_sha256,
+       sha256(body) AS restored_sha256
+FROM cut
+"""
+
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
     """The table ``documents``, ``pages`` or ``benchmark`` of a data folder."""
@@ -115,3 +141,17 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "lang AS lang_pred", "score", "bigint(size(spans)) AS n_spans"
     )
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, and the digests of the example and of its undoing."""
+    return fill_in_middle(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *named(n="n_units", form="form", prefix_chars="prefix_units", middle_chars="middle_units"),
+        *named(output_sha256="sha2(text, 256)", restored_sha256=F.sha2(restored(), 256)),
+    )
+
+
+def main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each page, without the boilerplate around it."""
+    return extract_main_text(read_corpus(spark, data_dir, "pages"))
