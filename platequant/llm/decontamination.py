@@ -1,20 +1,20 @@
 """Finding benchmark items inside documents, by size-partitioned MinHash containment search.
 
-MinHash estimates Jaccard similarity, which is tiny for a short item in a long document however fully it is
-contained. As in LSH Ensemble (Zhu, Nargesian, Pu and Miller, VLDB 2016), items are therefore partitioned by
-size, and each partition turns the containment threshold into its own Jaccard bound and number of hash
-functions. For each partition, documents are cut into passages no longer than its largest items, so the
-bound does not depend on a document's length or on how the item's shingles are scattered over it. An item
-that agrees with any passage on one MinHash value is a candidate, and is verified against the whole document.
+1. Each item is sketched by its rarest shingles, so a prompt that many items share makes no candidates.
+2. The documents are scanned once, however large the benchmark is. Two Bloom filters of bounded size let through
+   the MinHash values of their passages, and the shingles, that an item may have.
+3. A join on those values gives the candidates, and a join on their shingles counts exactly what they share.
+
+Words are compared by ``unicode_words``, so case, punctuation, the kind of space and the width of characters make
+no difference, and every character of a script without spaces is a word. Shingles are compared by 64-bit hash.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import chain
+from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,19 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platequant.llm.blocks import Batches, Ragged, id_and_text, ranges, scrambled, slices, text_blocks
+from platequant.functions.columns import named
+from platequant.llm.blocks import Batches, id_and_text, text_blocks
+from platequant.llm.bloom import BloomFilter
 from platequant.llm.broadcasts import broadcast
-from platequant.llm.shingles import SHINGLE_WORDS, WHITESPACE_AND_PUNCTUATION, shingle_hashes
-from platequant.plans.keys import broadcast_if_small
+from platequant.llm.item_sketches import Partition, Screen, item_values
+from platequant.llm.shingles import SHINGLE_WORDS, shingles_of, unicode_words
+from platequant.plans.keys import broadcast_if_small, salted_lookup
 from platequant.plans.workspace import scratch_table
 
-INDEX_BYTES = 4 << 20
-CANDIDATES_AT_ONCE = 1 << 18
-_ITEM_OVERHEAD = 100
-_SCREEN_BITS = 22
-_PROBES_AT_ONCE = 1 << 20
-_MATCHES = "doc_id bigint, text_hash bigint, item_id bigint, n_item_shingles bigint, n_shared bigint"
-
 
 @dataclass(frozen=True)
 class ContainmentSearch:
@@ -42,31 +38,21 @@ class ContainmentSearch:
 
     Attributes:
         threshold: The least share of the item's distinct shingles that the document must hold.
-        n_words: Words per shingle. ASCII punctuation separates words like whitespace, and A to Z are lower-cased.
+        n_words: Words per shingle. An item with fewer is one shingle, which is looked for at its own width.
         miss_rate: The greatest chance that an item at the threshold does not become a candidate.
-        index_bytes: The benchmark is searched in blocks of about this much text, each broadcast by itself.
-        candidates_at_once: A block of documents with more candidates is halved. This has no effect on the result.
+        filter_bytes: The most that each of the two broadcast filters takes. A full one lets more through to the
+            joins, which has no effect on the result. Allow about a byte for every word of the benchmark.
     """
 
     threshold: float = 0.8
     n_words: int = SHINGLE_WORDS
     miss_rate: float = 1e-9
-    index_bytes: int = INDEX_BYTES
-    candidates_at_once: int = CANDIDATES_AT_ONCE
+    filter_bytes: int = 32 << 20
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.miss_rate < 1):
             raise ValueError("threshold and miss_rate must lie between 0 and 1")
 
-    def shingles(self, texts: pa.Array) -> Ragged:
-        """The shingles of each text, in order."""
-        return shingle_hashes(texts, self.n_words, WHITESPACE_AND_PUNCTUATION)
-
-    def n_hashes(self, smallest_item: int, passage_size: int) -> int:
-        """The hash functions that a partition needs to keep to the miss rate."""
-        least_agreement = self.threshold * smallest_item / (smallest_item + passage_size)
-        return math.ceil(math.log(self.miss_rate) / math.log1p(-least_agreement))
-
 
 def find_contamination(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
@@ -74,8 +60,8 @@ def find_contamination(
     """Each document and item of ``benchmark`` (``item_id``, ``text``) that it contains.
 
     Returns ``doc_id``, ``item_id``, ``n_item_shingles``, ``n_shared`` and their ratio, ``containment``.
-    Repeated rows of either table count once, and a null id is reported like any other. An item without words
-    is never found, and one shorter than a shingle only in a document that consists of the same words.
+    Repeated rows of either table count once, and a null id is reported like any other. An item without words is
+    never found. One of a single word is found wherever that stands, so leave out answers like "yes" beforehand.
     """
     matches = _matches(docs, benchmark, search).drop("text_hash").distinct()
     return matches.withColumn("containment", F.col("n_shared") / F.col("n_item_shingles"))
@@ -84,117 +70,98 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch = ContainmentSearch()
 ) -> DataFrame:
-    """The rows whose text contains no item of the benchmark, with all their columns."""
-    found = broadcast_if_small(_matches(docs, benchmark, search).select("doc_id", "text_hash").distinct())
+    """The rows whose text contains no item of the benchmark, with all their columns. Null and empty texts stay."""
+    found = broadcast_if_small(scratch_table(_matches(docs, benchmark, search).select("doc_id", "text_hash")))
     same_row = docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_hash"])
     return docs.join(found, same_row, "left_anti")
 
 
 def _matches(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
     texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
-    items = benchmark.select(F.col("item_id").cast("bigint"), "text").where("text != ''").distinct()
-    (n_bytes,) = items.agg(F.sum(F.octet_length("text") + _ITEM_OVERHEAD)).first()
-    n_blocks = math.ceil((n_bytes or 1) / search.index_bytes)
-    found = []
-    for block in range(n_blocks):
-        held = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
-        index = broadcast(docs.sparkSession, _Index(held, search))
-        found.append(scratch_table(texts.mapInArrow(partial(_search, index), _MATCHES)))
-        index.destroy()
-    return reduce(DataFrame.unionByName, found)
-
-
-def _search(index: Broadcast, batches: Batches) -> Batches:
+    items = _items(benchmark, search)
+    values = scratch_table(_sketches(items).mapInArrow(item_values, "item bigint, value bigint, key bigint"))
+
+    screen = broadcast(docs.sparkSession, _screen(items, values, search.filter_bytes))
+    schema = "doc_id bigint, text_hash bigint, values array<bigint>, shingles array<bigint>"
+    suspects = _numbered(texts.mapInArrow(partial(_scan, screen), schema), "suspect")
+    screen.destroy()
+
+    wanted = salted_lookup(_candidates(suspects, values), items, "item", "suspect")
+    shared = wanted.withColumn("shingle", F.explode("shingles")).join(
+        suspects.selectExpr("suspect", "explode(shingles) AS shingle"), ["suspect", "shingle"], "left_semi"
+    )
+    counted = shared.groupBy("suspect", "item", "item_id", "n_shingles", "n_needed").count().where("count >= n_needed")
+    return counted.join(suspects, "suspect").selectExpr(
+        "doc_id", "text_hash", "item_id", "n_shingles AS n_item_shingles", "count AS n_shared"
+    )
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """The rows, each with a number of its own, which the write fixes."""
+    return scratch_table(rows.withColumn(name, F.monotonically_increasing_id()))
+
+
+def _items(benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
+    """Each item with its ``shingles``, the ``n_needed`` of them, its partition and its ``n_hashes``.
+
+    A sketch has more than twice the shingles that a document may lack. Each of those that the document holds has
+    an equal chance to be the least of the sketch and its passage together, which is when the two agree.
+    """
+    share = Fraction(search.threshold).limit_denominator(10_000)
+    texts = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
+    schema = "item_id bigint, width bigint, n_shingles bigint, shingles array<bigint>"
+    agreement = "(sketch_size - (n_shingles - n_needed)) / (sketch_size + passage_size - 1)"
+    sizes = named(
+        n_needed=f"(n_shingles * {share.numerator} - 1) div {share.denominator} + 1",
+        sketch_size="least(2 * (n_shingles - n_needed) + 1, n_shingles)",
+        passage_size="1L << int(ceil(log2(sketch_size)))",
+        salt="xxhash64(width, passage_size)",
+        n_hashes=f"coalesce(ceil({math.log(search.miss_rate)} / log1p(-{agreement})), 1)",
+    )
+    return _numbered(texts.mapInArrow(partial(_shingle_items, search.n_words), schema).select("*", *sizes), "item")
+
+
+def _shingle_items(n_words: int, batches: Batches) -> Batches:
     for block in text_blocks(batches):
-        yield from index.value.search(block)
-
-
-def _permuted(shingles: np.ndarray, function: int) -> np.ndarray:
-    """32-bit shingles under the hash function of the given number."""
-    (factor,) = scrambled(np.array([function + 1])).astype(np.uint32) | 1
-    return shingles * factor
-
-
-class _Partition:
-    """The MinHash values of the items of one size range, sorted for each hash function."""
-
-    def __init__(self, sets: Ragged, items: np.ndarray, passage_size: int, search: ContainmentSearch) -> None:
-        members = sets.take(items)
-        self.passage_size = passage_size
-        self.n_hashes = search.n_hashes(members.lengths.min(), passage_size)
-        shingles, starts = members.values.astype(np.uint32), members.bounds[:-1]
-        values = np.stack([np.minimum.reduceat(_permuted(shingles, number), starts) for number in range(self.n_hashes)])
-        order = np.argsort(values, axis=1)
-        self._values, self._items = np.take_along_axis(values, order, axis=1), items.astype(np.int32)[order]
-        self._screen = np.zeros(1 << min(_SCREEN_BITS, values.size.bit_length() + 6), bool)
-        self._screen[values & (len(self._screen) - 1)] = True
-
-    def agreeing(self, function: int, values: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
-        """Given passages' values and rows, each row and item that agree, as ``row << 32 | item``, in portions."""
-        if function >= self.n_hashes:
-            return
-        plausible = np.flatnonzero(self._screen.take(values & (len(self._screen) - 1)))
-        probes = np.unique(rows[plausible] << 32 | values[plausible])
-        first, stop = (np.searchsorted(self._values[function], probes.astype(np.uint32), s) for s in ("left", "right"))
-        for some in slices(stop - first, _PROBES_AT_ONCE):
-            n_items = stop[some] - first[some]
-            yield np.repeat(probes[some] >> 32 << 32, n_items) | self._items[function][ranges(first[some], n_items)]
-
-
-class _Index:
-    """One block of the benchmark, partitioned by the power of two that each item's size rounds up to."""
-
-    def __init__(self, items: pa.Table, search: ContainmentSearch) -> None:
-        self._search = search
-        self._ids = items["item_id"].combine_chunks()
-        self._sets = search.shingles(items["text"].combine_chunks()).as_sets()
-        usable = np.flatnonzero(self._sets.lengths)
-        limits = 1 << np.ceil(np.log2(self._sets.lengths[usable])).astype(np.int64)
-        self._partitions = [_Partition(self._sets, usable[limits == top], top, search) for top in np.unique(limits)]
-
-    def search(self, block: pa.RecordBatch) -> Batches:
-        """The verified matches of a block of documents.
-
-        A template that many items and documents share makes candidates of all their pairs. The block is then
-        searched in halves, down to one document, which has at most as many candidates as there are items.
-        """
-        shingles = self._search.shingles(block["text"])
-        candidates = np.empty(0, np.int64)
-        for pairs in self._candidates(shingles):
-            candidates = np.union1d(candidates, pairs)
-            if len(candidates) > self._search.candidates_at_once and len(block) > 1:
-                return chain.from_iterable(map(self.search, (block[: len(block) // 2], block[len(block) // 2 :])))
-        return self._verified(block, shingles, candidates)
-
-    def _verified(self, block: pa.RecordBatch, shingles: Ragged, candidates: np.ndarray) -> Batches:
-        for some in slices(self._sets.lengths[candidates & 0xFFFFFFFF], _PROBES_AT_ONCE):
-            rows, items = candidates[some] >> 32, candidates[some] & 0xFFFFFFFF
-            sizes, n_shared = self._sets.lengths[items], self._count_shared(shingles, rows, items)
-            found = block.select(["doc_id", "text_hash"]).take(rows).append_column("item_id", self._ids.take(items))
-            found = found.append_column("n_item_shingles", sizes).append_column("n_shared", n_shared)
-            yield found.filter(n_shared / sizes >= self._search.threshold)
-
-    def _candidates(self, shingles: Ragged) -> Iterator[np.ndarray]:
-        """Passage sizes double from one partition to the next, so each level's values come from the one below."""
-        levels, below, unit = [], shingles, 1
-        for partition in self._partitions:
-            step = partition.passage_size // unit
-            n_passages = -(-below.lengths // step)
-            starts = np.repeat(below.bounds[:-1], n_passages) + step * ranges(0, n_passages)
-            below, unit = Ragged.of_lengths(starts, n_passages), partition.passage_size
-            levels.append((partition, starts, below.owners))
-
-        short_shingles = shingles.values.astype(np.uint32)
-        for function in range(max((partition.n_hashes for partition in self._partitions), default=0)):
-            values = _permuted(short_shingles, function)
-            for partition, starts, rows in levels:
-                values = np.minimum.reduceat(values, starts)
-                yield from partition.agreeing(function, values, rows)
-
-    def _count_shared(self, shingles: Ragged, rows: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """For each candidate, how many of the item's shingles occur anywhere in the document."""
-        suspects, wanted = np.unique(rows), self._sets.take(items)
-        present = shingles.take(suspects)
-        held = np.sort(present.values + np.repeat(scrambled(suspects), present.lengths))
-        probes = wanted.values + np.repeat(scrambled(rows), wanted.lengths)
-        return wanted.sums(held.take(np.searchsorted(held, probes), mode="clip") == probes)
+        words = unicode_words(block["text"])
+        widths = np.minimum(words.lengths, n_words)
+        for width in np.unique(widths[widths > 0]).tolist():
+            rows = np.flatnonzero(widths == width)
+            sets = shingles_of(words.take(rows), width).as_sets()
+            shingles = pa.ListArray.from_arrays(sets.bounds.astype(np.int32), sets.values.view(np.int64))
+            columns = {"width": widths[rows], "n_shingles": sets.lengths, "shingles": shingles}
+            yield pa.record_batch({"item_id": block["item_id"].take(rows), **columns})
+
+
+def _sketches(items: DataFrame) -> DataFrame:
+    """Each ``item`` with its ``n_hashes``, and as ``keys`` those of its shingles that the fewest items have."""
+    held = items.selectExpr("item", "explode(shingles) AS shingle")
+    common = held.groupBy("shingle").count().where("count > 1")
+    by_rarity = "sort_array(collect_list(struct(count, shingle))).shingle"
+    ranked = salted_lookup(held, common, "shingle", "item").groupBy("item").agg(*named(common=by_rarity))
+    rarest = "slice(coalesce(concat(array_except(shingles, common), common), shingles), 1, sketch_size)"
+    return items.join(ranked, "item", "left").selectExpr(
+        "item", "n_hashes", f"transform({rarest}, shingle -> shingle ^ salt) AS keys"
+    )
+
+
+def _screen(items: DataFrame, values: DataFrame, filter_bytes: int) -> Screen:
+    totals = named(n_hashes="max(n_hashes)", n_shingles="sum(n_shingles)")
+    partitions = items.groupBy("width", "passage_size", "salt").agg(*totals).collect()
+    n_shingles = sum(partition.n_shingles for partition in partitions)
+    return Screen(
+        sorted(Partition(*partition[:-1]) for partition in partitions),
+        BloomFilter.of(items.selectExpr("explode(shingles) AS key"), n_shingles, filter_bytes),
+        BloomFilter.of(values, n_shingles, filter_bytes),
+    )
+
+
+def _scan(screen: Broadcast, batches: Batches) -> Batches:
+    return map(screen.value.suspects, text_blocks(batches))
+
+
+def _candidates(suspects: DataFrame, values: DataFrame) -> DataFrame:
+    """Each ``suspect`` and ``item`` that agree on a MinHash value."""
+    probes = suspects.selectExpr("suspect", "explode(values) AS value")
+    agreeing = salted_lookup(probes, values.select("value", "item"), "value", "suspect")
+    return scratch_table(agreeing.select("suspect", "item").distinct())

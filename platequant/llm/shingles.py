@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import string
+import unicodedata
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +12,12 @@ from platequant.llm.blocks import Ragged, eight_bytes_from, ranges, scrambled
 
 SHINGLE_WORDS = 5
 WHITESPACE = b" \t\n\v\f\r"
-WHITESPACE_AND_PUNCTUATION = WHITESPACE + string.punctuation.encode()
 
+_ASCII_BETWEEN_WORDS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+# Soft hyphens, joiners, direction marks and variation selectors, none of which shows or parts a word.
+_INVISIBLE = r"[\x{AD}\x{200C}-\x{200F}\x{2060}\x{FE00}-\x{FE0F}\x{FEFF}]"
+_BETWEEN_WORDS = r"[^\x00-\x7F\pL\pM\pN]"
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
 _STEP = 0x9E3779B97F4A7C15
 _FIRST_BYTES = np.array([(1 << 8 * n_bytes) - 1 for n_bytes in range(9)], np.uint64)
 
@@ -36,12 +40,28 @@ def word_hashes(texts: pa.Array, separators: bytes = WHITESPACE) -> Ragged:
     return Ragged(scrambled(hashes), np.searchsorted(starts, spaced.bounds))
 
 
-def shingle_hashes(texts: pa.Array, n_words: int = SHINGLE_WORDS, separators: bytes = WHITESPACE) -> Ragged:
+def unicode_words(texts: pa.Array) -> Ragged:
+    """The hash of each run of letters, marks and digits in any script, after NFKC and case folding.
+
+    Where a script puts no spaces between words, each of its characters counts as one.
+    """
+    decoded = ((text or b"").decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist())
+    spaced = pa.array([unicodedata.normalize("NFKC", text).casefold() for text in decoded], pa.string())
+    for pattern, replacement in ((_INVISIBLE, ""), (_BETWEEN_WORDS, " "), (_UNSPACED, r" \0 ")):
+        spaced = pc.replace_substring_regex(spaced, pattern, replacement)
+    return word_hashes(spaced, _ASCII_BETWEEN_WORDS)
+
+
+def shingle_hashes(texts: pa.Array, n_words: int = SHINGLE_WORDS) -> Ragged:
+    """The shingles of the words that lie between ASCII whitespace."""
+    return shingles_of(word_hashes(texts), n_words)
+
+
+def shingles_of(words: Ragged, n_words: int) -> Ragged:
     """The hash of every ``n_words`` consecutive words of each text, in order and with repeats.
 
     A text with fewer words has its whole sequence as one shingle, and a text without words has none.
     """
-    words = word_hashes(texts, separators)
     padding = np.where(words.lengths > 0, np.maximum(n_words - words.lengths, 0), 0)
     words = Ragged.of_lengths(np.insert(words.values, np.repeat(words.bounds[1:], padding), 0), words.lengths + padding)
     hashes = np.zeros(max(0, len(words.values) - n_words + 1), np.uint64)

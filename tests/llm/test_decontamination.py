@@ -1,31 +1,51 @@
 from __future__ import annotations
 
-import re
-import string
+import unicodedata
 from collections import Counter
 from random import Random
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from platequant.llm import decontamination
+from platequant.llm.bloom import BloomFilter
 from platequant.llm.decontamination import ContainmentSearch, drop_contaminated, find_contamination
 from platequant.llm.queries import benchmark_contamination
-from tests.llm.corpora import bag, documents, edited, odd_documents, prose, shingle_set, stored
+from tests.builders import values
+from tests.llm.corpora import bag, documents, edited, odd_documents, prose, stored
 
 ITEMS = "item_id bigint, text string"
-WORD = rf"[^\x20\x09-\x0D{re.escape(string.punctuation)}]+"
+
+
+def _words(text):
+    def spaced(character):
+        if unicodedata.category(character)[0] not in "LMN":
+            return " "
+        is_unspaced = unicodedata.name(character).startswith(("CJK", "HIRAGANA", "KATAKANA", "THAI"))
+        return f" {character} " if is_unspaced else character
+
+    return tuple("".join(map(spaced, unicodedata.normalize("NFKC", text or "").casefold())).split())
+
+
+def _shingles(words, width):
+    return {words[start : start + width] for start in range(len(words) - width + 1)}
 
 
 def _brute_force(rows, items, threshold=0.8):
-    wanted = [(item_id, shingle_set(text, WORD)) for item_id, text in items]
-    held = [(doc_id, shingle_set(text, WORD)) for doc_id, text in rows]
-    pairs = {(doc_id, item_id, len(item), len(item & doc)) for doc_id, doc in held for item_id, item in wanted if item}
+    wanted = [(item_id, _shingles(words, min(5, len(words)))) for item_id, text in items if (words := _words(text))]
+    pairs = set()
+    for doc_id, text in rows:
+        words = _words(text)
+        held = {shingle for width in range(1, 6) for shingle in _shingles(words, width)}
+        pairs |= {(doc_id, item_id, len(item), len(item & held)) for item_id, item in wanted}
     return Counter((*pair, pair[3] / pair[2]) for pair in pairs if pair[3] / pair[2] >= threshold)
 
 
 def _case():
     """Items of every size, whole, edited and torn in two, in documents up to a thousand times as long."""
     random = Random(8)
-    texts = [prose(random, n_words) for n_words in (3, 5, 6, 9, 14, 20, 36, 37, 70, 300)]
+    texts = [prose(random, n_words) for n_words in (1, 2, 3, 5, 6, 9, 14, 20, 36, 37, 70, 300)]
     rows = [text.upper().replace("É", "é").replace("Ü", "ü").replace(" ", ", ") for text in texts]
     for text in texts:
         words = text.split()
@@ -37,23 +57,83 @@ def _case():
     return list(enumerate(rows)) + odd_documents(), items
 
 
-@pytest.mark.parametrize("search", [ContainmentSearch(), ContainmentSearch(threshold=0.4, index_bytes=1000)])
+@pytest.mark.parametrize("search", [ContainmentSearch(), ContainmentSearch(threshold=0.4, filter_bytes=64)])
 def test_matches_brute_force(spark, search):
     rows, items = _case()
     found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS), search)
     assert bag(found) == _brute_force(rows, items, search.threshold)
 
 
-def test_a_shared_template_is_searched_in_smaller_blocks_and_loses_no_match(spark):
+def test_planted_copies_are_found_however_they_are_set(spark):
+    question = "Which planet's moon hides an ocean under ice?"
+    planted = [
+        ("Quokka", "a quokka!"),
+        ("red herring", "RED-HERRING"),
+        ("name the largest lake", "(Name the\nlargest lake)"),
+        (question, "“Which planet’s moon hides an ocean under ice?”"),
+        (question, question.replace(" ", "\N{NO-BREAK SPACE}")),
+        (question, question.replace(" ", "\N{ZERO WIDTH SPACE}").replace("ocean", "o\N{SOFT HYPHEN}cean")),
+        ("Straße café 42 fine", "STRASSE cafe\N{COMBINING ACUTE ACCENT} ４２ ﬁne"),
+        ("Какая река самая длинная", "«КАКАЯ РЕКА — САМАЯ ДЛИННАЯ»"),
+        ("哪一条河流是世界上最长的？", "老师问哪一条河流是世界上最长的然后走了"),
+        ("東京タワー", "きのう東京タワーへ行った"),
+        ("แม่น้ำสายใดยาวที่สุด", "ครูถามว่าแม่น้ำสายใดยาวที่สุดในโลก"),
+    ]
+    near_misses = ["quokkas", "red or herring", "name the lake largest", "世界上最长的河流是哪一条", "東京のタワー"]
+    random, texts = Random(17), list(dict.fromkeys(item for item, _ in planted))
+    copies = [*(copy for _, copy in planted), *near_misses]
+    rows = enumerate(f"{prose(random, 3000)} {copy} {prose(random, 500)}" for copy in copies)
+    found = find_contamination(documents(spark, rows), documents(spark, enumerate(texts), ITEMS))
+    expected = [(doc_id, texts.index(item), 1.0) for doc_id, (item, _) in enumerate(planted)]
+    assert values(found, "doc_id", "item_id", "containment") == expected
+
+
+def test_a_benchmark_that_overfills_the_filters_still_takes_one_scan(spark):
+    random, n_read = Random(18), spark.sparkContext.accumulator(0)
+    items = list(enumerate(prose(random, random.randint(4, 60)) for _ in range(2000)))
+    rows = list(enumerate(f"{prose(random, 50)} {edited(random, text, 1)}" for _, text in items[:100]))
+
+    def counted(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, rows)
+    search = ContainmentSearch(filter_bytes=1 << 14)
+    found = find_contamination(docs.mapInArrow(counted, docs.schema), documents(spark, items, ITEMS), search)
+    assert bag(found) == _brute_force(rows, items) != Counter()
+    assert n_read.value == len(rows)
+
+
+def test_a_filter_keeps_to_its_size_and_passes_all_its_keys(spark):
+    keys = spark.range(20_000).select(F.xxhash64("id").alias("key"))
+    given = keys.toArrow()["key"].to_numpy().view(np.uint64)
+    others = np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64)
+    for max_bytes, most_passed in ((1 << 30, 100), (1 << 15, 2000)):
+        bloom = BloomFilter.of(keys, len(given), max_bytes)
+        assert bloom.words.nbytes <= max_bytes
+        assert len(bloom.may_hold(given)) == len(given) and len(bloom.may_hold(others)) < most_passed
+
+
+def test_a_shared_template_loses_no_match(spark):
     random = Random(16)
     template = prose(random, 20)
     items = list(enumerate(f"{template} {prose(random, random.randint(1, 20))}" for _ in range(60)))
     rows = list(enumerate(f"{prose(random, 10)} {random.choice([template, text])}" for _, text in items))
-    search = ContainmentSearch(candidates_at_once=50)
-    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS), search)
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
     assert bag(found) == _brute_force(rows, items) != Counter()
 
 
+def test_a_prompt_that_all_items_and_documents_share_makes_no_candidates(spark, monkeypatch):
+    random, candidates, seen = Random(19), decontamination._candidates, []
+    prompt = prose(random, 25)
+    items = list(enumerate(f"{prompt} w{number} {prose(random, 20)}" for number in range(200)))
+    rows = [*enumerate(f"{prompt} {prose(random, 20)}" for _ in range(200)), (200, items[7][1])]
+    monkeypatch.setattr(decontamination, "_candidates", lambda *tables: seen.append(candidates(*tables)) or seen[0])
+    found = find_contamination(documents(spark, rows), documents(spark, items, ITEMS))
+    assert (values(found, "doc_id", "item_id"), seen[0].count()) == ([(200, 7)], 1)
+
+
 def test_only_the_contaminated_rows_go(spark):
     item = prose(Random(9), 20)
     clean = [(1, "clean"), (2, None), (None, "clean too"), (3, "twice"), (3, "twice")]
