@@ -5,7 +5,8 @@
    being listed in pairs, so a signature that many documents hold costs one edge for each of them.
 3. Boilerplate can chain unrelated documents into a block too large for one task. Such a block falls apart
    along its members' rarest shingles, which loses no link.
-4. Each block is verified exactly, in tiles of bounded size.
+4. Each block is verified exactly, in chunks of bounded size, all of which also hold its most typical member.
+5. Members that this leaves unconnected meet only those that depart from the block's template as they do.
 
 Words are what lies between ASCII whitespace, with A to Z lower-cased. A document's set holds its distinct
 shingles, compared by 64-bit hash; with too few words it holds the whole sequence, and without any it is
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platequant.functions.columns import named
-from platequant.llm import jaccard_tiles
+from platequant.llm import jaccard_tiles, templates
 from platequant.llm.blocks import (
     Batches,
     Ragged,
@@ -59,12 +60,12 @@ _EDGE = np.dtype([("a", "<i8"), ("b", "<i8")])
 
 @dataclass(frozen=True)
 class _Candidates:
-    """Each row's ``n_shingles`` and first copy, the members of the blocks, and the pivots of large blocks."""
+    """Each row's ``n_shingles`` and first copy, the members of the blocks, and whether any needs several chunks."""
 
     scheme: PartEnum
     profiles: DataFrame
     members: DataFrame
-    pivots: DataFrame
+    has_oversized: bool
 
 
 def similarity_components(
@@ -79,8 +80,8 @@ def similarity_components(
     ``chunk_docs`` bounds the documents that a task verifies at once, and has no effect on the result.
     """
     found = _candidates(docs, threshold, n_words, chunk_docs)
-    links = jaccard_tiles.spanning_links(found.members, found.pivots, found.scheme)
-    linked = connected_components(links.unionByName(found.profiles.selectExpr("doc_id AS a", "first_id AS b")))
+    copies = found.profiles.selectExpr("doc_id AS a", "first_id AS b")
+    linked = connected_components(_spanning_links(found).unionByName(copies))
     least = linked.groupBy("component").agg(*named(least_id="min(node)"))
     components = salted_lookup(linked, least, "component", "node").withColumnRenamed("node", "doc_id")
     return found.profiles.join(components, "doc_id", "left").selectExpr(
@@ -138,11 +139,27 @@ def _candidates(docs: DataFrame, threshold: float, n_words: int, chunk_docs: int
 
     oversized = members.where("n_chunks > 1")
     if oversized.isEmpty():
-        return _Candidates(scheme, profiles, members, members.select("block", "doc_id").limit(0))
+        return _Candidates(scheme, profiles, members, has_oversized=False)
     parts = scratch_table(_sized(split_blocks(oversized, scheme)))
-    pivots = parts.where("n_chunks > 1").groupBy("block").agg(*named(doc_id="max(struct(typicality, doc_id)).doc_id"))
-    moved = oversized.drop("block", "n_chunks", "weight").join(parts.drop("typicality"), ["doc_id", "set_id"])
-    return _Candidates(scheme, profiles, members.where("n_chunks = 1").unionByName(moved), scratch_table(pivots))
+    moved = oversized.drop("block", "n_chunks", "weight").join(parts, ["doc_id", "set_id"])
+    has_oversized = not parts.where("n_chunks > 1").isEmpty()
+    return _Candidates(scheme, profiles, members.where("n_chunks = 1").unionByName(moved), has_oversized)
+
+
+def _spanning_links(found: _Candidates) -> DataFrame:
+    """Edges ``a``, ``b`` that connect the same documents as all links do."""
+    members, scheme = found.members, found.scheme
+    if not found.has_oversized:
+        return jaccard_tiles.links_within_chunks(members, members.limit(0), scheme).select("a", "b")
+    oversized = members.where("n_chunks > 1")
+    with shuffles_released(members.sparkSession):
+        departed = templates.departures(oversized, scheme)
+        pivots = departed.groupBy("block").agg(*named(doc_id="min(struct(excess, doc_id)).doc_id"))
+        within = scratch_table(jaccard_tiles.links_within_chunks(members, pivots, scheme))
+        reached = within.groupBy("block", *named(doc_id="a")).agg(*named(reaches_pivot="bool_or(reaches_pivot)"))
+        groups = templates.meeting_groups(departed.join(reached, ["block", "doc_id"]), scheme)
+    regrouped = oversized.select("doc_id", "set_id", "shingles").join(groups, ["doc_id", "set_id"])
+    return within.select("a", "b").union(jaccard_tiles.links_of_loose_members(regrouped, scheme))
 
 
 def _sized(members: DataFrame) -> DataFrame:

@@ -20,12 +20,11 @@ from pyspark.sql import functions as F
 from platequant.llm.blocks import Batches, Ragged, gathered, scrambled, starts_run
 from platequant.llm.partenum import PartEnum
 from platequant.plans.components import least_linked
-from platequant.plans.grouping import SPREAD
-from platequant.plans.workspace import scratch_table
 from platequant.sources.files import spark_schema
 
 CHUNK_SHINGLES = 500_000
 CHUNK_DOCS = 800
+OWN_CHUNK = "pmod(xxhash64(doc_id), n_chunks)"
 _MATRIX_CELLS = 1 << 22
 
 _SPANNING = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("block", pa.int64()), ("reaches_pivot", pa.bool_())])
@@ -50,36 +49,35 @@ def weight(chunk_docs: int) -> Column:
 
 def all_links(members: DataFrame, scheme: PartEnum) -> DataFrame:
     """Every similar pair within a block, as ``doc_id``, a greater ``other_id`` and their ``jaccard``."""
-    tiles = _paired(members, F.expr("pmod(xxhash64(doc_id), n_chunks)"), F.col("n_chunks"))
+    tiles = _paired(members, F.expr(OWN_CHUNK), F.col("n_chunks"))
     return _verify(tiles, scheme, _pairs, _PAIRS).where("doc_id < other_id").distinct()
 
 
-def spanning_links(members: DataFrame, pivots: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Edges ``a``, ``b`` that connect the same documents as all links do, at most one per member and tile.
+def links_within_chunks(members: DataFrame, pivots: DataFrame, scheme: PartEnum) -> DataFrame:
+    """An edge from each member ``a`` to the first one ``b`` that it reaches in its chunk, and its ``block``.
 
     ``pivots`` names one member of each block of several chunks, which is verified with all of them. Members
-    that reach the pivot within their chunk are connected already, and need not meet each other. So a huge
-    group of near copies costs one pass, and only the stragglers of a block visit its other chunks.
+    with ``reaches_pivot`` are connected already, so a huge group of near copies costs only this one pass.
     """
-    alone = members.selectExpr("*", "pmod(xxhash64(doc_id), n_chunks) AS tile", "false AS is_pivot")
+    alone = members.selectExpr("*", f"{OWN_CHUNK} AS tile", "false AS is_pivot")
     shared = members.join(pivots, ["block", "doc_id"], "left_semi").selectExpr(
         "*", "explode(sequence(0, n_chunks - 1)) AS tile", "true AS is_pivot"
     )
-    within = scratch_table(_verify(alone.unionByName(shared), scheme, _spanning, _SPANNING))
-    if pivots.isEmpty():
-        return within.select("a", "b")
-
-    reached = within.where("reaches_pivot").selectExpr("block", "a AS doc_id", "reaches_pivot").distinct()
-    split = members.where("n_chunks > 1").join(reached, ["block", "doc_id"], "left").fillna({"reaches_pivot": False})
-    split = SPREAD.attach(split, ["block"], n_loose="ceil(sum(if(reaches_pivot, 0, weight)))").where("n_loose > 0")
-    loose_chunk = F.expr("pmod(xxhash64(doc_id), n_loose)")
-    core_chunk = F.expr("n_loose + pmod(xxhash64(doc_id), greatest(1, n_chunks - n_loose + 1))")
+    return _verify(alone.unionByName(shared), scheme, _spanning, _SPANNING)
+
+
+def links_of_loose_members(members: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Edges ``a``, ``b`` that connect the same as all links in which a member ``is_loose``, one per member and tile.
+
+    In place of ``n_chunks``, members have their block's ``loose_weight`` and ``total_weight``.
+    """
+    cut = members.selectExpr("*", "ceil(loose_weight) AS n_loose", "ceil(total_weight - loose_weight) AS n_others")
     tiles = _paired(
-        split,
-        chunk=F.when(F.col("reaches_pivot"), core_chunk).otherwise(loose_chunk),
-        n_partners=F.expr("if(reaches_pivot, n_loose, greatest(n_chunks, n_loose) + 1)"),
+        cut,
+        chunk=F.expr("if(is_loose, pmod(xxhash64(doc_id), n_loose), n_loose + pmod(xxhash64(doc_id), n_others))"),
+        n_partners=F.expr("if(is_loose, n_loose + n_others, n_loose)"),
     )
-    return within.unionByName(_verify(tiles, scheme, _spanning, _SPANNING)).select("a", "b")
+    return _verify(tiles, scheme, _spanning, _SPANNING).select("a", "b")
 
 
 def _paired(members: DataFrame, chunk: Column, n_partners: Column) -> DataFrame:

@@ -47,6 +47,11 @@ class PartEnum:
         """How many of its elements a set of this size shares with any similar set."""
         return -(-size * self.threshold.numerator // self.threshold.denominator)
 
+    def excess(self, n_differences: np.ndarray, n_elements: np.ndarray | int) -> np.ndarray:
+        """A multiple of how far differences exceed those allowed between two sets with so many elements in all."""
+        shared, whole = self.threshold.as_integer_ratio()
+        return (whole + shared) * n_differences - (whole - shared) * n_elements
+
     def signatures(self, sets: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The signatures of sets of 64-bit hashes, and the row that each belongs to. Empty sets have none."""
         rows, tops = self._bands(sets.lengths)

@@ -11,40 +11,53 @@ holds travels once per chunk.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platequant.llm.blocks import Ragged, bounds_of, parcels, ranges, shuffle_partitions, starts_run
+from platequant.llm.blocks import Ragged, parcels, ranges, shuffle_partitions, starts_run
+from platequant.llm.jaccard_tiles import OWN_CHUNK
 from platequant.llm.partenum import PartEnum
 from platequant.plans.components import connected_components
 from platequant.plans.workspace import scratch_table
 
 TALLIES_IN_MEMORY = 1_000_000
+MEMBER = ["doc_id", "set_id", "weight"]
 
 _TALLY = np.dtype([("shingle", "<u8"), ("n_holders", "<i8"), ("first_holder", "<i8")])
-_MEMBER = ["doc_id", "set_id", "weight"]
 
 
 def split_blocks(members: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The members that may still have a link, each with a smaller ``block`` and its ``typicality`` there."""
-    (n_shingles,) = members.agg(F.sum("n_shingles")).first()
-    n_buckets = max(math.ceil(n_shingles / TALLIES_IN_MEMORY), shuffle_partitions(members))
-    chunk = "xxhash64(block, pmod(xxhash64(doc_id), n_chunks)) AS chunk"
-    chunks = members.selectExpr(*_MEMBER, "shingles", chunk).groupBy("chunk")
+    """The members that may still have a link, each with a smaller ``block``."""
+    schema = f"{members.select(MEMBER).schema.toDDL()}, partners array<bigint>"
+    rarest = scratch_table(judge_by_tallies(members, lambda *chunk: _rarest(*chunk, scheme), schema))
+    blocks = connected_components(rarest.selectExpr("doc_id AS a", "explode(partners) AS b")).toDF("doc_id", "block")
+    return rarest.drop("partners").join(blocks, "doc_id")
+
+
+def judge_by_tallies(
+    members: DataFrame, judge: Callable[[pa.Table, Ragged, Ragged], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``judge`` to the rows of each chunk, their sets, and the tallies of each one's shingles that others hold.
 
+    A tally has the ``shingle``, its ``n_holders`` among all members, and the least of their ids as ``first_holder``.
+    """
+    (n_shingles,) = members.agg(F.sum("n_shingles")).first()
+    n_buckets = max(math.ceil((n_shingles or 0) / TALLIES_IN_MEMORY), shuffle_partitions(members))
+    chunks = members.selectExpr("*", f"xxhash64(block, {OWN_CHUNK}) AS chunk").groupBy("chunk")
     tallies = chunks.applyInArrow(lambda rows: _tally(rows, n_buckets), "bucket bigint, chunk bigint, tallies binary")
     totals = tallies.groupBy("bucket").applyInArrow(_answer, "chunk bigint, tallies binary")
-    rarest = scratch_table(
-        chunks.cogroup(totals.groupBy("chunk")).applyInArrow(
-            lambda rows, answers: _rarest(rows, answers, scheme),
-            f"{members.select(_MEMBER).schema.toDDL()}, partners array<bigint>, typicality double",
-        )
-    )
-    blocks = connected_components(rarest.selectExpr("doc_id AS a", "explode(partners) AS b")).toDF("doc_id", "block")
-    return rarest.drop("partners").join(blocks, "doc_id")
+
+    def look_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        sets, known = _unpacked(rows, "shingles", np.uint64), _summed(_unpacked(answers, "tallies", _TALLY).values)
+        is_shared = np.isin(sets.values, known["shingle"])
+        shared = known.take(np.searchsorted(known["shingle"], sets.values[is_shared]))
+        return judge(rows, sets, Ragged.of_lengths(shared, sets.sums(is_shared)))
+
+    return chunks.cogroup(totals.groupBy("chunk")).applyInArrow(look_up, schema)
 
 
 def _unpacked(rows: pa.Table, column: str, dtype: np.dtype | type) -> Ragged:
@@ -81,20 +94,11 @@ def _answer(rows: pa.Table) -> pa.Table:
     return pa.table({"chunk": rows["chunk"], "tallies": packed})
 
 
-def _rarest(rows: pa.Table, answers: pa.Table, scheme: PartEnum) -> pa.Table:
-    """Each member with the first holders of its rarest shingles, and with how widely these are held."""
-    sets, totals = _unpacked(rows, "shingles", np.uint64), _summed(_unpacked(answers, "tallies", _TALLY).values)
-    is_shared = np.isin(sets.values, totals["shingle"])
-    shared = totals.take(np.searchsorted(totals["shingle"], sets.values[is_shared]))
-    by_rarity = np.lexsort([shared["shingle"], shared["n_holders"], sets.owners[is_shared]])
-
-    n_shared = sets.sums(is_shared)
-    n_early = np.maximum(n_shared - scheme.least_overlap(sets.lengths) + 1, 0)
-    early = shared.take(by_rarity[ranges(bounds_of(n_shared)[:-1], n_early)])
-    holders = Ragged.of_lengths(early["first_holder"], n_early)
-    partners = holders.as_sets()
-    return (
-        rows.select(_MEMBER)
-        .append_column("partners", pa.ListArray.from_arrays(partners.bounds.astype(np.int32), partners.values))
-        .append_column("typicality", pa.array(holders.sums(early["n_holders"]) / sets.lengths))
-    )
+def _rarest(rows: pa.Table, sets: Ragged, shared: Ragged, scheme: PartEnum) -> pa.Table:
+    """Each member with the first holders of its rarest shingles."""
+    by_rarity = np.lexsort([shared.values["shingle"], shared.values["n_holders"], shared.owners])
+    n_early = np.maximum(shared.lengths - scheme.least_overlap(sets.lengths) + 1, 0)
+    early = shared.values.take(by_rarity[ranges(shared.bounds[:-1], n_early)])
+    partners = Ragged.of_lengths(early["first_holder"], n_early).as_sets()
+    listed = pa.ListArray.from_arrays(partners.bounds.astype(np.int32), partners.values)
+    return rows.select(MEMBER).append_column("partners", listed)

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from platequant.llm import jaccard_tiles
 from platequant.llm.blocks import Ragged
 from platequant.llm.jaccard_join import drop_near_duplicates, similar_pairs, similarity_components
 from platequant.llm.partenum import PartEnum
@@ -86,6 +87,38 @@ def test_components_match_brute_force(cramped, chunk_docs):
     assert bag(similarity_components(documents(cramped, rows), chunk_docs=chunk_docs)) == _components(rows)
 
 
+def _templated(random, template, vocabulary):
+    """A page with a few words of the template replaced, inserted or cut off, by words that others may use too."""
+    words = template[: len(template) - random.choice([0, 0, 0, 4, 9])]
+    for _ in range(random.randint(1, 3)):
+        place = random.randrange(len(words))
+        words[place : place + random.randint(0, 1)] = [f"slot{random.randrange(vocabulary)}"]
+    return " ".join(words)
+
+
+@pytest.mark.parametrize("chunk_docs", [6, 100])
+def test_templated_pages_lose_no_link(spark, chunk_docs):
+    random = Random(chunk_docs)
+    first, second = prose(random, 60).split(), prose(random, 45).split()
+    kinds = [(first, 10**6), (first[:54] + second[:6], 2), (second, 1), (second, 30)]
+    rows = list(enumerate(_templated(random, *kind) for kind in kinds for _ in range(250)))
+    assert bag(similarity_components(documents(spark, rows), chunk_docs=chunk_docs)) == _components(rows)
+
+
+def test_verified_sets_grow_in_step_with_templated_pages(spark, monkeypatch):
+    random, verify, n_verified = Random(5), jaccard_tiles._verify, Counter()
+    template = prose(random, 104)
+
+    def counted(tiles, *arguments):
+        n_verified[n_pages] += tiles.count()
+        return verify(tiles, *arguments)
+
+    monkeypatch.setattr(jaccard_tiles, "_verify", counted)
+    for n_pages in (3000, 12_000):
+        similarity_components(documents(spark, enumerate(edited(random, template, 3) for _ in range(n_pages))))
+    assert n_verified[12_000] < 4.5 * n_verified[3000] < 4.5 * 3 * 3000
+
+
 def test_no_link_between_different_sets_is_lost(spark):
     rows = _corpus()
     first = {shingle_set(text): doc_id for doc_id, text in reversed(rows)}
