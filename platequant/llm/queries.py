@@ -57,13 +57,13 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and list what they hold for each page. Any damage is an error."""
     folder = new_folder(spark, "web-archive")
     write_warc(read_corpus(spark, data_dir, "pages"), folder)
-    records = read_warc(spark, folder).selectExpr(
+    records = read_warc(spark, folder, inline_bytes=0).selectExpr(
         "if(error IS NULL, record_type, raise_error(concat_ws(': ', path, offset, error))) AS record_type",
         "record_id",
         "map('warc-refers-to', headers['warc-refers-to']) AS headers",
         f"bigint(headers['{PAGE_ID_HEADER.lower()}']) AS page_id",
-        "bigint(length(payload)) AS payload_bytes",
-        "sha2(payload, 256) AS payload_digest",
+        "payload_bytes",
+        "payload_digest",
     )
     return resolve_revisits(scratch_table(records), "page_id", "payload_bytes", "payload_digest").selectExpr(
         "page_id",

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from platequant.functions.columns import named
 from platequant.llm.blocks import Batches, gathered, shuffle_partitions, text_blocks
-from platequant.llm.warc_format import MAX_BLOCK_BYTES, encode_record, read_records
+from platequant.llm.warc_format import INLINE_BYTES, encode_record, payload_pieces, read_records
 from platequant.plans.keys import salted_lookup
 from platequant.plans.workspace import scratch_table
 from platequant.sources.files import FileDelivery, column_values, list_files, spark_schema
@@ -42,6 +42,8 @@ _RECORDS = pa.schema(
         ("url", pa.string()),
         ("headers", pa.map_(pa.string(), pa.string())),
         ("payload", pa.binary()),
+        ("payload_bytes", pa.int64()),
+        ("payload_digest", pa.string()),
         ("error", pa.string()),
     ]
 )
@@ -84,20 +86,32 @@ def write_warc(
     records.mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
-def read_warc(spark: SparkSession, folder: str, max_block_bytes: int = MAX_BLOCK_BYTES) -> DataFrame:
-    """Every record of the ``.warc.gz`` files below a folder.
+def read_warc(spark: SparkSession, folder: str, inline_bytes: int = INLINE_BYTES) -> DataFrame:
+    """Every record of the ``.warc.gz`` files below a folder, whatever its size.
 
-    Returns ``path``, ``offset``, ``record_type``, ``record_id``, ``url``, all ``headers`` by lower-case name,
-    the ``payload`` and an ``error``. That is null unless the gzip member, the framing or a digest is wrong, or
-    the block is longer than ``max_block_bytes``. Damage costs only the records that it touches.
+    Returns ``path``, ``offset``, ``record_type``, ``record_id``, ``url``, all ``headers`` by lower-case name, the
+    ``payload`` with its ``payload_bytes`` and ``payload_digest`` (SHA-256), and an ``error``. That is null unless the
+    gzip member, the framing or a digest is wrong. Damage costs only the records that it touches.
+    A payload of more than ``inline_bytes`` is measured and verified but null here; ``read_payloads`` gives its bytes.
     """
     files = list_files(spark, folder).where(F.col("path").endswith(".warc.gz")).select("path")
     # An archive is large and can only be read from its start, so each gets a task of its own.
     shared_out = files.repartitionByRange(max(1, files.count()), "path")
-    read = partial(_read_files, qualified(spark, folder), max_block_bytes)
+    read = partial(_read_files, qualified(spark, folder), inline_bytes)
     return shared_out.mapInArrow(read, spark_schema(_RECORDS))
 
 
+def read_payloads(records: DataFrame, folder: str, part_bytes: int = _BATCH_BYTES) -> DataFrame:
+    """The payloads of sound records of ``read_warc``, in parts of about ``part_bytes`` so that any size fits.
+
+    Returns each record's ``path`` and ``offset`` with the ``start`` and the bytes of each ``part``. An empty payload
+    has no parts, and a repeated record is read once.
+    """
+    places = records.select("path", "offset").repartition(shuffle_partitions(records), "path", "offset").distinct()
+    read = partial(_read_parts, qualified(records.sparkSession, folder), part_bytes)
+    return places.mapInArrow(read, "path string, offset bigint, start bigint, part binary")
+
+
 def resolve_revisits(records: DataFrame, *columns: str) -> DataFrame:
     """The records, each revisit with a struct ``original`` of these columns of the response that it refers to.
 
@@ -142,23 +156,33 @@ def _write_file(delivery: FileDelivery, moment: str, batches: Batches) -> Batche
         yield pa.record_batch({"path": [path]})
 
 
-def _read_files(folder: str, max_block_bytes: int, batches: Batches) -> Batches:
-    rows = (row for path in column_values(batches, "path") for row in _read_file(folder, path, max_block_bytes))
-    for held in gathered(rows, _BATCH_BYTES, lambda row: len(row["payload"]) + _RECORD_OVERHEAD):
+def _read_files(folder: str, inline_bytes: int, batches: Batches) -> Batches:
+    rows = (row for path in column_values(batches, "path") for row in _read_file(folder, path, inline_bytes))
+    for held in gathered(rows, _BATCH_BYTES, lambda row: len(row["payload"] or b"") + _RECORD_OVERHEAD):
         yield pa.RecordBatch.from_pylist(held, _RECORDS)
 
 
-def _read_file(folder: str, path: str, max_block_bytes: int) -> Iterator[dict]:
-    filesystem, root = open_folder(folder)
-    with filesystem.open_input_file(f"{root}/{path}") as file:
-        for record in read_records(io.BufferedReader(file, _BATCH_BYTES), max_block_bytes):
+def _read_file(folder: str, path: str, inline_bytes: int) -> Iterator[dict]:
+    with _opened(folder, path) as file:
+        for record in read_records(file, inline_bytes):
             yield {
+                **vars(record),
                 "path": path,
-                "offset": record.offset,
                 "record_type": record.headers.get("warc-type"),
                 "record_id": record.headers.get("warc-record-id"),
                 "url": record.headers.get("warc-target-uri"),
-                "headers": record.headers,
-                "payload": record.payload,
-                "error": record.error,
             }
+
+
+def _read_parts(folder: str, part_bytes: int, batches: Batches) -> Batches:
+    for place in (place for batch in batches for place in batch.to_pylist()):
+        with _opened(folder, place["path"]) as file:
+            start = 0
+            for part in map(b"".join, gathered(filter(None, payload_pieces(file, place["offset"])), part_bytes)):
+                yield pa.RecordBatch.from_pylist([{**place, "start": start, "part": part}])
+                start += len(part)
+
+
+def _opened(folder: str, path: str) -> io.BufferedReader:
+    filesystem, root = open_folder(folder)
+    return io.BufferedReader(filesystem.open_input_file(f"{root}/{path}"), _BATCH_BYTES)

@@ -1,4 +1,7 @@
-"""The WARC format (ISO 28500) with one gzip member per record: writing a record, and reading a file in sequence."""
+"""The WARC format (ISO 28500) with one gzip member per record: writing a record, and reading a file in sequence.
+
+A block is measured and digested while it is inflated, so a record of any size is verified in constant memory.
+"""
 
 from __future__ import annotations
 
@@ -7,16 +10,19 @@ import gzip
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections import deque
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import BinaryIO
 
 CHUNK_BYTES = 1 << 14
 MAX_HEADER_BYTES = 1 << 20
-MAX_BLOCK_BYTES = 1 << 28
+INLINE_BYTES = 1 << 26
 
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
+_ALGORITHMS = {"md5", "sha1", "sha256", "sha512"}
 _IS_CHUNKED = re.compile(rb"(?im)^transfer-encoding:.*\bchunked\b")
 _CHUNK_HEAD = re.compile(rb"([0-9A-Fa-f]{1,15})[ \t]*(?:;[^\r\n]*)?\r\n")
 
@@ -25,30 +31,28 @@ class DamagedRecord(Exception):
     """A gzip member that does not hold exactly one well-framed record."""
 
 
+class _NotChunked(Exception):
+    """An HTTP body that is said to be chunked is not, as when the crawler has already joined it up."""
+
+
 @dataclass(frozen=True)
 class Record:
     """A record that starts at ``offset`` in its file, with lower-case header names.
 
-    ``error`` says why it cannot be trusted. A record that fails only a digest still has its headers and block.
+    Attributes:
+        payload: The block without any HTTP headers, joined up if it ``is_chunked``. None if it was too long to hold.
+        payload_bytes: The length of the whole payload, and ``payload_digest`` its SHA-256 in hex.
+        error: Why it cannot be trusted. A record that fails only a digest still has all the rest.
     """
 
     offset: int
     headers: dict[str, str] = field(default_factory=dict)
-    block: bytes = b""
+    payload: bytes | None = b""
+    payload_bytes: int | None = None
+    payload_digest: str | None = None
+    is_chunked: bool = False
     error: str | None = None
 
-    @property
-    def message(self) -> tuple[bytes, bytes]:
-        """The HTTP headers of the block, if it has any, and its body as it was sent."""
-        is_http = self.headers.get("content-type", "").lower().startswith("application/http")
-        return self.block.partition(_BLANK_LINE)[::2] if is_http else (b"", self.block)
-
-    @property
-    def payload(self) -> bytes:
-        """The body, joined up if it was sent in chunks."""
-        head, body = self.message
-        return _unchunked(body) if _IS_CHUNKED.search(head) else body
-
 
 def labelled_digest(data: bytes) -> str:
     """The value of a digest header."""
@@ -62,119 +66,186 @@ def encode_record(headers: Mapping[str, str], block: bytes, level: int) -> bytes
     return gzip.compress(b"".join([f"WARC/1.1\r\n{head}\r\n".encode(), block, _BLANK_LINE]), level, mtime=0)
 
 
-def read_records(file: BinaryIO, max_block_bytes: int = MAX_BLOCK_BYTES) -> Iterator[Record]:
-    """Each record of a seekable file in turn, holding only one in memory.
+def read_records(file: BinaryIO, inline_bytes: int = INLINE_BYTES) -> Iterator[Record]:
+    """Each record of a seekable file in turn, with its payload if that has at most ``inline_bytes``.
 
     A damaged stretch becomes one record with an error, and reading goes on at the next member that is whole.
     """
     offset, in_damage = 0, False
     while offset is not None and (member := _Member(file, offset)).exists:
         try:
-            headers, block = _frame(member, max_block_bytes)
+            record = _read_record(member, inline_bytes)
         except (DamagedRecord, zlib.error) as damage:
             if not in_damage:
                 yield Record(offset, error=str(damage))
             offset, in_damage = _next_member(file, offset + 1), True
         else:
-            yield Record(offset, headers, block, _digest_error(Record(offset, headers, block)))
+            yield record
             offset, in_damage = member.end, False
 
 
+def payload_pieces(file: BinaryIO, offset: int) -> Iterator[bytes]:
+    """The whole payload of the record at ``offset``, in small pieces. Raises before the first if it is damaged."""
+    record = _read_record(_Member(file, offset), inline_bytes=0)
+    if record.error:
+        raise DamagedRecord(record.error)
+    member = _Stream(_Member(file, offset))
+    block = _Stream(member.pieces(int(_read_headers(member)["content-length"])))
+    _read_http_head(record.headers, block)
+    yield from _chunks(block) if record.is_chunked else block
+
+
 class _Member:
-    """A gzip member that is inflated only as far as it is read."""
+    """A gzip member that is inflated only as far as it is iterated. After that, the next one starts at ``end``."""
 
     def __init__(self, file: BinaryIO, offset: int) -> None:
         file.seek(offset)
-        self._file, self._inflater = file, zlib.decompressobj(wbits=zlib.MAX_WBITS | 16)
-        self._compressed, self._ahead = file.read(CHUNK_BYTES), bytearray()
-        self.exists = bool(self._compressed)
-
-    @property
-    def end(self) -> int:
-        """Where the next member starts, once this one has been read to its end."""
-        return self._file.tell() - len(self._inflater.unused_data)
+        self._file, self._opening = file, file.read(CHUNK_BYTES)
+        self.offset, self.end, self.exists = offset, None, bool(self._opening)
+
+    def __iter__(self) -> Iterator[bytes]:
+        inflater, compressed = zlib.decompressobj(wbits=zlib.MAX_WBITS | 16), self._opening
+        while not inflater.eof:
+            compressed = compressed or self._file.read(CHUNK_BYTES)
+            inflated = inflater.decompress(compressed, 4 * CHUNK_BYTES)
+            if not (compressed or inflated):
+                raise DamagedRecord("the file ends inside a member")
+            yield inflated
+            compressed = inflater.unconsumed_tail
+        self.end = self._file.tell() - len(inflater.unused_data)
+
+
+class _Stream:
+    """Bytes that arrive in pieces. Iterating gives all that have not been read."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self._source, self._ahead = filter(None, pieces), b""
+
+    def __iter__(self) -> Iterator[bytes]:
+        ahead, self._ahead = self._ahead, b""
+        yield ahead
+        yield from self._source
+
+    def pieces(self, n_bytes: int) -> Iterator[bytes]:
+        """The next bytes, fewer only at the end."""
+        while n_bytes and (available := self._ahead or next(self._source, b"")):
+            piece, self._ahead = available[:n_bytes], available[n_bytes:]
+            n_bytes -= len(piece)
+            yield piece
 
     def read(self, n_bytes: int) -> bytes:
-        """The next bytes, fewer only at the member's end."""
-        while len(self._ahead) < n_bytes and self._inflate():
-            pass
-        data = bytes(self._ahead[:n_bytes])
-        del self._ahead[:n_bytes]
-        return data
-
-    def read_head(self) -> bytes:
-        """The bytes up to and including the first blank line."""
-        while (found := self._ahead.find(_BLANK_LINE)) < 0:
-            if len(self._ahead) > MAX_HEADER_BYTES or not self._inflate():
-                raise DamagedRecord("the headers do not end")
-        return self.read(found + len(_BLANK_LINE))
-
-    def _inflate(self) -> bool:
-        if self._inflater.eof:
-            return False
-        compressed = self._compressed or self._file.read(CHUNK_BYTES)
-        inflated = self._inflater.decompress(compressed, 4 * CHUNK_BYTES)
-        if not (compressed or inflated):
-            raise DamagedRecord("the file ends inside a member")
-        self._ahead += inflated
-        self._compressed = self._inflater.unconsumed_tail
-        return True
-
-
-def _frame(member: _Member, max_block_bytes: int) -> tuple[dict[str, str], bytes]:
-    """The headers and the block. Reading on to the member's end makes zlib verify its checksum."""
-    head = member.read_head().decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
-    version, *lines = head.rstrip("\r\n").split("\r\n")
+        """The same, joined."""
+        return b"".join(self.pieces(n_bytes))
+
+    def read_through(self, ending: bytes) -> bytes:
+        """The bytes up to and including ``ending``, or none if that does not come within a header's length."""
+        while (found := self._ahead.find(ending)) < 0:
+            if len(self._ahead) > MAX_HEADER_BYTES or not (more := next(self._source, b"")):
+                return b""
+            self._ahead += more
+        return self.read(found + len(ending))
+
+
+class _Tally:
+    """The length and the digests of the bytes that pass, and the bytes themselves while they are few enough."""
+
+    def __init__(self, digest_header: str | None, inline_bytes: int) -> None:
+        self._is_stated = digest_header is not None
+        self._algorithm, _, self._stated = (digest_header or "").lower().replace("-", "").partition(":")
+        self._hashes = {name: hashlib.new(name) for name in {"sha256", self._algorithm} & _ALGORITHMS}
+        self._inline_bytes, self._held, self._n_bytes = inline_bytes, [], 0
+
+    def passing(self, pieces: Iterable[bytes]) -> Iterator[bytes]:
+        """The same pieces, each taken in as it goes by."""
+        for piece in pieces:
+            self._n_bytes += len(piece)
+            if self._n_bytes <= self._inline_bytes:
+                self._held.append(piece)
+            for running in self._hashes.values():
+                running.update(piece)
+            yield piece
+
+    def summary(self) -> tuple[bytes | None, int, str]:
+        """The bytes unless there were too many, their number, and their SHA-256."""
+        data = b"".join(self._held) if self._n_bytes <= self._inline_bytes else None
+        return data, self._n_bytes, self._hashes["sha256"].hexdigest()
+
+    def fault(self) -> str | None:
+        """What is wrong with the stated digest, which may be spelt in hex or in Base32."""
+        if not self._is_stated:
+            return None
+        if self._algorithm not in _ALGORITHMS:
+            return f"has the unknown algorithm {self._algorithm}"
+        digest = self._hashes[self._algorithm].digest()
+        stated = self._stated.rstrip("=")
+        if stated == digest.hex() or stated == base64.b32encode(digest).decode().lower().rstrip("="):
+            return None
+        return "does not match"
+
+
+def _read_record(member: _Member, inline_bytes: int) -> Record:
+    """One pass over a member. Reading on to its end makes zlib verify its checksum.
+
+    Some crawlers digest a chunked body as it was sent and others once it is joined up, so either counts.
+    The payload digest of a revisit describes another record.
+    """
+    stream = _Stream(member)
+    headers = _read_headers(stream)
+    stated = None if headers.get("warc-type") == "revisit" else headers.get("warc-payload-digest")
+    whole, sent = _Tally(headers.get("warc-block-digest"), 0), _Tally(stated, inline_bytes)
+
+    block = _Stream(whole.passing(stream.pieces(int(headers["content-length"]))))
+    http_head = _read_http_head(headers, block)
+    body, payload = _Stream(sent.passing(block)), sent
+    if _IS_CHUNKED.search(http_head):
+        with suppress(_NotChunked):
+            joined = _Tally(stated, inline_bytes)
+            _drain(joined.passing(_chunks(body)))
+            payload = joined
+    _drain(body)
+    if stream.read(len(_BLANK_LINE) + 1) != _BLANK_LINE:
+        raise DamagedRecord("the member does not end where Content-Length says")
+
+    faults = {"warc-block-digest": whole.fault(), "warc-payload-digest": sent.fault() and payload.fault()}
+    error = next((f"{header} {fault}" for header, fault in faults.items() if fault), None)
+    return Record(member.offset, headers, *payload.summary(), is_chunked=payload is not sent, error=error)
+
+
+def _read_headers(member: _Stream) -> dict[str, str]:
+    if not (head := member.read_through(_BLANK_LINE)):
+        raise DamagedRecord("the headers do not end")
+    unfolded = head.decode(errors="replace").replace("\r\n ", " ").replace("\r\n\t", " ")
+    version, *lines = unfolded.rstrip("\r\n").split("\r\n")
     if not version.startswith("WARC/"):
         raise DamagedRecord("the member holds no WARC record")
     headers = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     declared = headers.get("content-length", "")
     if not (declared.isascii() and declared.isdigit() and len(declared) < 20):
         raise DamagedRecord("Content-Length is missing or no number")
-    if int(declared) > max_block_bytes:
-        raise DamagedRecord(f"the block has more than {max_block_bytes} bytes")
-    block = member.read(int(declared))
-    if member.read(len(_BLANK_LINE) + 1) != _BLANK_LINE:
-        raise DamagedRecord("the member does not end where Content-Length says")
-    return headers, block
+    return headers
 
 
-def _digest_error(record: Record) -> str | None:
-    """What is wrong with the digests that a record states. That of a revisit's payload describes another record.
-
-    Some crawlers digest a chunked body as it was sent and others once it is joined up, so either counts.
-    """
-    covered = {"warc-block-digest": [record.block]}
-    if record.headers.get("warc-type") != "revisit":
-        covered["warc-payload-digest"] = [record.payload, record.message[1]]
-    for header, readings in covered.items():
-        if header not in record.headers:
-            continue
-        algorithm, _, stated = record.headers[header].lower().replace("-", "").partition(":")
-        if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-            return f"{header} has the unknown algorithm {algorithm}"
-        if not any(_spells(stated, hashlib.new(algorithm, data).digest()) for data in readings):
-            return f"{header} does not match"
-    return None
+def _read_http_head(headers: Mapping[str, str], block: _Stream) -> bytes:
+    """The HTTP headers, if the block is a message. One whose headers do not end has no body."""
+    if not headers.get("content-type", "").lower().startswith("application/http"):
+        return b""
+    if not (head := block.read_through(_BLANK_LINE)):
+        _drain(block)
+    return head
 
 
-def _spells(stated: str, digest: bytes) -> bool:
-    """Whether lower-case text is the digest in hex or in Base32."""
-    return stated == digest.hex() or stated.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")
+def _chunks(body: _Stream) -> Iterator[bytes]:
+    while head := _CHUNK_HEAD.fullmatch(body.read_through(b"\r\n")):
+        if not (n_bytes := int(head[1], 16)):
+            return
+        yield from body.pieces(n_bytes)
+        if body.read(2) != b"\r\n":
+            break
+    raise _NotChunked
 
 
-def _unchunked(body: bytes) -> bytes:
-    """The chunks of an HTTP body end to end. A body that is no series of chunks was joined up by the crawler."""
-    chunks, position = [], 0
-    while head := _CHUNK_HEAD.match(body, position):
-        end = head.end() + int(head[1], 16)
-        if end == head.end():
-            return b"".join(chunks)
-        if not body.startswith(b"\r\n", end):
-            break
-        chunks.append(body[head.end() : end])
-        position = end + 2
-    return body
+def _drain(pieces: Iterable[bytes]) -> None:
+    deque(pieces, maxlen=0)
 
 
 def _next_member(file: BinaryIO, offset: int) -> int | None:

@@ -6,7 +6,9 @@ import base64
 import gzip
 import hashlib
 import io
+import tracemalloc
 from collections import Counter
+from dataclasses import astuple
 from random import Random
 
 import pytest
@@ -14,8 +16,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from platequant.llm.queries import archived_pages
-from platequant.llm.warc import read_warc, write_warc
-from platequant.llm.warc_format import encode_record, read_records
+from platequant.llm.warc import read_payloads, read_warc, write_warc
+from platequant.llm.warc_format import DamagedRecord, encode_record, payload_pieces, read_records
 from tests.builders import values, write_rows
 from tests.llm.corpora import bag, documents, odd_documents, stored
 
@@ -42,7 +44,7 @@ def _expected(pages):
 def test_blocks_survive_whatever_they_hold(blocks):
     members = [encode_record({"WARC-Type": "resource"}, block, 1) for block in blocks]
     records = list(read_records(io.BytesIO(b"".join(members))))
-    assert [(record.block, record.error) for record in records] == [(block, None) for block in blocks]
+    assert [(record.payload, record.error) for record in records] == [(block, None) for block in blocks]
     assert [record.offset for record in records] == [sum(map(len, members[:n])) for n in range(len(members))]
 
 
@@ -69,7 +71,38 @@ def test_a_chunked_body_is_joined_up(sent, payload, digested):
     headers = {"Content-Type": "application/http", "WARC-Payload-Digest": f"sha1:{digest}"}
     member = encode_record(headers, b"HTTP/1.1 200 OK\r\nTransfer-Encoding: Chunked\r\n\r\n" + sent, 1)
     (record,) = read_records(io.BytesIO(member))
-    assert (record.payload, record.error) == (payload, None)
+    assert (record.payload, record.payload_bytes, record.error) == (payload, len(payload), None)
+    assert b"".join(payload_pieces(io.BytesIO(GOOD + member), len(GOOD))) == payload
+
+
+def test_two_huge_records_in_a_row_are_verified_in_little_memory():
+    block = bytes((256 << 20) + 1)
+    file = io.BytesIO(2 * encode_record({"WARC-Type": "resource"}, block, 1) + GOOD)
+    tracemalloc.start()
+    records = [(*read[2:5], read[-1]) for read in map(astuple, read_records(file, inline_bytes=1000))]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    huge = (None, len(block), hashlib.sha256(block).hexdigest(), None)
+    assert records == [huge, huge, (b"good", 4, hashlib.sha256(b"good").hexdigest(), None)]
+    assert peak < 2 << 20
+
+
+def test_a_payload_that_is_not_held_is_still_checked():
+    member = encode_record({"WARC-Payload-Digest": "sha256:00"}, b"a long payload", 1)
+    (record,) = read_records(io.BytesIO(member), inline_bytes=3)
+    assert (record.payload, record.error) == (None, "warc-payload-digest does not match")
+    with pytest.raises(DamagedRecord):
+        next(payload_pieces(io.BytesIO(member), 0))
+
+
+def test_a_long_payload_is_read_back_in_parts(spark, tmp_path):
+    folder, long = str(tmp_path / "archive"), Random(1).randbytes(500_000).hex()
+    write_warc(documents(spark, [(1, "long", long), (2, "short", "<p>")], PAGES), folder)
+    records = read_warc(spark, folder, inline_bytes=1000)
+    assert values(records, "url", "payload", "payload_bytes") == [("long", None, len(long)), ("short", b"<p>", 3)]
+    parts = values(read_payloads(records.where("payload IS NULL"), folder, 100_000), "start", "part")
+    assert b"".join(part for _, part in parts).decode() == long
+    assert all(len(part) < 200_000 and long.startswith(part.decode(), start) for start, part in parts)
 
 
 @pytest.mark.parametrize(
@@ -79,7 +112,7 @@ def test_a_chunked_body_is_joined_up(sent, payload, digested):
         (_member("Content-Length: 5"), "does not end where"),
         (_member("Content-Length: 4", ending=b"\r\n\r\nmore"), "does not end where"),
         (_member("Content-Length: -4"), "no number"),
-        (_member("Content-Length: 999999999999"), "more than"),
+        (_member("Content-Length: 999999999999"), "does not end where"),
         (_member("Content-Length: 4\r\nWARC-Block-Digest: sha256:00"), "block-digest does not match"),
         (_member("Content-Length: 4\r\nWARC-Payload-Digest: sha1:AAAA"), "payload-digest does not match"),
         (_member("Content-Length: 4\r\nWARC-Block-Digest: other:00"), "unknown algorithm"),
@@ -92,7 +125,7 @@ def test_a_chunked_body_is_joined_up(sent, payload, digested):
 )
 def test_damage_costs_only_its_own_record(damaged, error):
     before, broken, after = read_records(io.BytesIO(GOOD + damaged + GOOD))
-    assert (before.error, after.error, after.block) == (None, None, b"good")
+    assert (before.error, after.error, after.payload) == (None, None, b"good")
     assert error in broken.error
 
 
