@@ -8,8 +8,8 @@ prefixes of neighbours (Bingmann, Sanders and Schimek, IPDPS 2020). Three things
   needs more groups than that is exchanged in several levels, each of which merges and cuts finer.
 - Every sort and merge settles equal suffixes at once, so a passage in a third of all documents travels
   once per run.
-- Seeds that a sample shows to be common are avoided, so a frequent phrase in varying surroundings does not
-  draw them all to one group. The sample affects only the balance, never the result.
+- Seeds that a sample shows in many different surroundings are avoided or lengthened, so neither a frequent phrase
+  nor text of little variety, such as a table of zeros and ones, draws its suffixes to one group.
 """
 
 from __future__ import annotations
@@ -40,13 +40,10 @@ from platequant.llm.blocks import (
 )
 from platequant.llm.broadcasts import broadcast
 from platequant.llm.suffix_runs import Layout, Suffixes, decode_runs, front_code, repeated_spans, seed_suffixes
+from platequant.llm.suffix_sampling import MAX_COMMON_SEEDS, fit_layout
 from platequant.plans.workspace import scratch_table, shuffles_released
 from platequant.sources.files import spark_schema
 
-MAX_COMMON_SEEDS = 250_000
-_SAMPLES_PER_GROUP = 128
-_SAMPLES_OF_A_COMMON_SEED = 16
-
 _PARCEL = pa.schema(
     [
         ("group", pa.int64()),
@@ -69,15 +66,17 @@ class SuffixSort:
 
     Attributes:
         min_bytes: The least length of a repeated passage, in UTF-8 bytes.
-        seed_bytes: Longer seeds spread a huge corpus more evenly, and make more suffixes to sort.
+        seed_bytes: The length of the shortest seeds. Longer ones make more suffixes to sort.
         group_suffixes: About how many suffixes a task sorts or merges at once.
         fan_out: The most pieces that a run is cut into.
+        max_common_seeds: The most seeds that are collected and broadcast as common.
     """
 
     min_bytes: int = 50
     seed_bytes: int = 12
     group_suffixes: int = 250_000
     fan_out: int = 512
+    max_common_seeds: int = MAX_COMMON_SEEDS
 
 
 @dataclass(frozen=True)
@@ -116,18 +115,24 @@ def remove_repeated_passages(docs: DataFrame, sort: SuffixSort = SuffixSort()) -
 
 def _find_repeats(texts: DataFrame, sort: SuffixSort) -> DataFrame:
     """Packed start and end positions of repeats, in any number of rows per text. They may overlap."""
-    bytes_per_group = sort.group_suffixes * (sort.min_bytes - sort.seed_bytes + 2) // 2
-    layout = Layout(sort.min_bytes, sort.seed_bytes, _common_seeds(texts, sort.seed_bytes, bytes_per_group))
+    shared, parcels = _exchange(texts, sort)
+    return stream_groups(parcels.groupBy("group"), partial(_read_repeats, shared, sort), spark_schema(_SPANS))
+
+
+def _exchange(texts: DataFrame, sort: SuffixSort) -> tuple[Broadcast, DataFrame]:
+    """The layout, and the sorted runs, each addressed to the group that has all suffixes of its seeds."""
+    layout, density = fit_layout(texts, sort.min_bytes, sort.seed_bytes, sort.group_suffixes, sort.max_common_seeds)
     shared = broadcast(texts.sparkSession, layout)
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
-    first, *finer = _levels(max((n_bytes or 0) / bytes_per_group, shuffle_partitions(texts)), sort.fan_out)
+    n_groups = max((n_bytes or 0) * density / sort.group_suffixes, shuffle_partitions(texts))
+    first, *finer = _levels(n_groups, sort.fan_out)
 
     # What a run settles depends on the order of the rows, so that is fixed, for a retried task to send the same.
     ordered = texts.sortWithinPartitions("doc_id", "version").withColumn("source", F.spark_partition_id())
     parcels = ordered.mapInArrow(partial(_sort_runs, shared, sort, first), spark_schema(_PARCEL))
     for level in finer:
         parcels = stream_groups(parcels.groupBy("group"), partial(_cut_finer, shared, sort, level), parcels.schema)
-    return stream_groups(parcels.groupBy("group"), partial(_read_repeats, shared, sort), spark_schema(_SPANS))
+    return shared, parcels
 
 
 def _levels(n_groups: float, fan_out: int) -> list[_Level]:
@@ -136,21 +141,6 @@ def _levels(n_groups: float, fan_out: int) -> list[_Level]:
     return [_Level(pieces ** (level + 1), pieces**n_levels) for level in range(n_levels)]
 
 
-def _common_seeds(texts: DataFrame, seed_bytes: int, bytes_per_group: int) -> list[bytes]:
-    """The most frequent of the substrings that, if chosen as seeds, could fill a good part of a group."""
-    step = max(1, bytes_per_group // (20 * _SAMPLES_PER_GROUP))
-    starts = f"sequence(first, length(bytes) - {seed_bytes} + 1, {step})"
-    common = (
-        texts.selectExpr("cast(text AS binary) AS bytes", f"int(pmod(xxhash64(doc_id), {step})) + 1 AS first")
-        .where(f"first + {seed_bytes} - 1 <= length(bytes)")
-        .selectExpr(f"explode(transform({starts}, at -> substring(bytes, at, {seed_bytes}))) AS seed")
-        .groupBy("seed")
-        .count()
-        .where(F.col("count") >= _SAMPLES_OF_A_COMMON_SEED)
-    )
-    return [bytes(seed) for seed, _ in common.orderBy(F.desc("count"), "seed").take(MAX_COMMON_SEEDS)]
-
-
 def _suffixes(batches: Batches, layout: Layout) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
     for block in text_blocks(batches):
         documents = np.column_stack([block["doc_id"], block["version"]])

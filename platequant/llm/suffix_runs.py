@@ -5,6 +5,9 @@ represented by the suffix at its seed: its least substring of ``seed_bytes`` by
 same seed, and neighbouring windows mostly share one, so only about one suffix in twenty is sorted. A suffix
 is cut off where its last window ends, and carries the bytes from the start of its first. No window is left
 out, and windows are compared by their bytes, so the result is exact.
+
+All suffixes of a seed have to meet. So a window passes over the seeds that are listed as common, and if it has no
+other, it takes a longer one, and in the end itself. That choice too depends only on the window's own bytes.
 """
 
 from __future__ import annotations
@@ -19,9 +22,11 @@ from numpy.lib.stride_tricks import sliding_window_view
 from platequant.llm.blocks import Ragged, sliding_minimum, starts_run, substring_hashes
 from platequant.llm.loser_trees import MAX_WIDTH, as_strings, common_prefixes, merge_runs
 
-_POSITION_BITS = 17
+_POSITION_BITS = 20
 _STRETCH = 1 << 16
 _COMMON_SLOTS_PER_SEED = 64
+_SHORTEST_LEAD = 8
+_COMMON = 1 << 62
 
 # Columns of ``Suffixes.origins``. A span has the same first two, then its start and end. In periodic text, equal
 # suffixes follow each other and overlap. One stands for them all, and its extent is the distance to the last.
@@ -29,14 +34,22 @@ DOC_ID, VERSION, POSITION, EXTENT = range(4)
 _BYTES_OF_NUMBERS = 8 * 5
 
 
+def seed_lengths(min_bytes: int, seed_bytes: int) -> list[int]:
+    """The lengths of seed that a window tries in turn. Each makes about twice the suffixes of the one before."""
+    leads = [min_bytes - seed_bytes]
+    while leads[-1]:
+        leads.append(leads[-1] // 2 if leads[-1] // 2 >= _SHORTEST_LEAD else 0)
+    return [min_bytes - lead for lead in leads]
+
+
 class Layout:
     """The fixed-width key of a suffix: its own bytes, the bytes before it, and the two counts, padded with zeros."""
 
     def __init__(self, min_bytes: int, seed_bytes: int, common_seeds: Sequence[bytes] = ()) -> None:
         self.min_bytes, self.seed_bytes, self.lead = min_bytes, seed_bytes, min_bytes - seed_bytes
         self.width = (min_bytes + self.lead + 2 + 7) // 8 * 8
-        if not 0 < seed_bytes < min_bytes or self.width > MAX_WIDTH or min_bytes > 255:
-            raise ValueError("seed_bytes must be less than min_bytes, and min_bytes at most 250")
+        if not 0 < seed_bytes <= min_bytes or self.width > MAX_WIDTH or min_bytes > 255:
+            raise ValueError("seed_bytes must be at most min_bytes, and min_bytes at most 250")
         column = np.arange(self.width)
         self._own = (column < np.arange(min_bytes + 1)[:, None]).view(np.uint64)
         lead_end = min_bytes + self.lead
@@ -45,25 +58,43 @@ class Layout:
 
         self._slot_shift = 64 - (_COMMON_SLOTS_PER_SEED * len(common_seeds) + 1).bit_length()
         self._is_common = np.zeros(1 << 64 - self._slot_shift, bool)
-        seeds = np.frombuffer(b"".join(common_seeds), np.uint8).reshape(-1, seed_bytes)
-        self._is_common[self.seed_hashes(seeds) >> self._slot_shift] = True
+        self._seed_lengths = seed_lengths(min_bytes, seed_bytes)
+        for length in self._seed_lengths:
+            seeds = np.frombuffer(b"".join(seed for seed in common_seeds if len(seed) == length), np.uint8)
+            self._is_common[substring_hashes(seeds, length, slice(0, None, length)) >> self._slot_shift] = True
 
     def seed_hashes(self, keys: np.ndarray) -> np.ndarray:
-        """The hash of the seed that each key starts with."""
-        seeds = keys[:, : self.seed_bytes].ravel()
-        return substring_hashes(seeds, self.seed_bytes, slice(0, None, self.seed_bytes))
+        """The hash of the seed that each key starts with, which is the shortest there that is not common."""
+        hashes, rows = np.empty(len(keys), np.uint64), np.arange(len(keys))
+        for length in self._seed_lengths:
+            hashes[rows] = substring_hashes(keys[rows, :length].ravel(), length, slice(0, None, length))
+            rows = rows[self._listed(hashes[rows])]
+        return hashes
 
     def text_bytes(self, n_own: np.ndarray, n_before: np.ndarray, lcp: np.ndarray | None = None) -> np.ndarray:
         """Which bytes of each key are text, optionally only those after its common prefix."""
         mask = self._own.take(n_own, axis=0) | self._before.take(n_before, axis=0)
         return (mask if lcp is None else mask & self._unshared.take(lcp, axis=0)).view(bool)
 
-    def seeds(self, stretch: np.ndarray) -> np.ndarray:
-        """Where the seed of each window lies. A common seed is chosen only by windows that have no other."""
-        hashes = substring_hashes(stretch, self.seed_bytes)
+    def seeds(self, stretch: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the seed of each window lies, and its length."""
+        ranks = self._least_ranks(stretch, self.seed_bytes)
+        lengths, pending = np.full(len(ranks), self.seed_bytes, np.int16), np.flatnonzero(ranks >= _COMMON)
+        for length in self._seed_lengths[1:]:
+            if len(pending):
+                ranks[pending], lengths[pending] = self._least_ranks(stretch, length)[pending], length
+                pending = pending[ranks[pending] >= _COMMON]
+        return ranks & (1 << _POSITION_BITS) - 1, lengths
+
+    def _least_ranks(self, stretch: np.ndarray, length: int) -> np.ndarray:
+        """Each window's least substring of a length: whether it is common, its hash and its position in one number."""
+        hashes = substring_hashes(stretch, length)
         ranks = (hashes >> _POSITION_BITS + 2 << _POSITION_BITS).view(np.int64) | np.arange(len(hashes))
-        ranks[self._is_common.take((hashes >> self._slot_shift).view(np.int64))] |= 1 << 62
-        return sliding_minimum(ranks, self.lead + 1) & (1 << _POSITION_BITS) - 1
+        ranks[self._listed(hashes)] |= _COMMON
+        return sliding_minimum(ranks, self.min_bytes - length + 1)
+
+    def _listed(self, hashes: np.ndarray) -> np.ndarray:
+        return self._is_common.take((hashes >> self._slot_shift).view(np.int64))
 
 
 @dataclass(frozen=True)
@@ -131,7 +162,7 @@ def seed_suffixes(texts: Ragged, documents: np.ndarray, layout: Layout) -> Itera
     size, lead = layout.min_bytes, layout.lead
     for offset in range(0, len(texts.values) - size + 1, _STRETCH):
         stretch, bounds = texts.values[offset : offset + _STRETCH + size - 1], texts.bounds - offset
-        chosen = layout.seeds(stretch)
+        chosen, _ = layout.seeds(stretch)
         first = np.flatnonzero(starts_run(chosen))
         seeds, last = chosen[first], np.append(first[1:], len(chosen)) - 1
         rows = np.searchsorted(bounds, seeds, "right") - 1

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from platequant.llm.blocks import Ragged, bounds_of
 from platequant.llm.loser_trees import merge_runs
 from platequant.llm.queries import deduplicated_passages
-from platequant.llm.suffix_dedup import SuffixSort, remove_repeated_passages
+from platequant.llm.suffix_dedup import SuffixSort, _exchange, remove_repeated_passages
 from platequant.llm.suffix_runs import Layout, Suffixes, decode_runs, front_code, seed_suffixes
 from tests.llm.corpora import bag, documents, edited, odd_documents, prose, stored
 
@@ -46,6 +46,7 @@ def _corpus():
         *(edited(random, source, 20) for _ in range(5)),
         *(f"{prose(random, 12)} {footer} {prose(random, 12)}" for _ in range(120)),
         *("".join(random.choices("ab", weights=[12, 1], k=300)) for _ in range(20)),
+        *(",".join(random.choices("01", weights=[5, 1], k=400)) for _ in range(30)),
         *("q" * length for length in (49, 50, 51, 200)),
         *("\0" * length for length in (30, 55, 70)),
         *(source[:30], source[30:60]),
@@ -92,7 +93,25 @@ def test_a_common_seed_is_avoided():
     assert plain > 150 > 2 * wary
 
 
-@pytest.mark.parametrize("sort", [SuffixSort(), SuffixSort(group_suffixes=300, fan_out=4), SuffixSort(23, 5)])
+@pytest.mark.parametrize("max_common_seeds", [10_000, 20])
+def test_no_group_grows_with_text_of_little_variety(spark, max_common_seeds):
+    random, sort = Random(6), SuffixSort(group_suffixes=4000, max_common_seeds=max_common_seeds)
+    for n_texts in (500, 2000):
+        rows = [(doc_id, ",".join(random.choices("01", k=1000)), 0) for doc_id in range(n_texts)]
+        _, parcels = _exchange(documents(spark, rows, "doc_id bigint, text string, version bigint"), sort)
+        assert max(size for _, size in parcels.groupBy("group").sum("n_suffixes").collect()) < 2 * sort.group_suffixes
+
+
+@pytest.mark.parametrize(
+    "sort",
+    [
+        SuffixSort(),
+        SuffixSort(group_suffixes=300, fan_out=4),
+        SuffixSort(group_suffixes=1000, max_common_seeds=1),
+        SuffixSort(23, 5),
+        SuffixSort(20, 20),
+    ],
+)
 def test_removal_matches_brute_force(spark, sort):
     rows = _corpus()
     found = remove_repeated_passages(documents(spark, rows), sort).collect()
