@@ -44,8 +44,8 @@ def assign_shards(
 ) -> DataFrame:
     """The rows, with all their columns, and each with its ``shard`` and its gapless ``slot`` there by ``doc_id``.
 
-    Rows with the same ``group`` value, null being the same as empty, share a shard. Only a group with more
-    bytes than a shard's fair share is spread, by ``doc_id``. Tokens are counted as words unless ``n_tokens``
+    Rows with the same ``group`` value, null being the same as empty, lie in as few shards as level bytes allow:
+    at most their bytes over a shard's fair share, rounded up. Tokens are counted as words unless ``n_tokens``
     names better counts, and null loads count as 0. Repeated rows and rows without an id each get a slot.
     Columns that are already called ``shard`` or ``slot`` are replaced.
     """
@@ -66,14 +66,17 @@ def assign_shards(
     totals = np.array([total or 1 for total in rows.agg(*map(F.sum, _LOADS)).first()], float)
     fair_share = totals / n_shards
 
-    rows = _split_oversized(rows, fair_share[0], n_shards)
+    rows = _cut_oversized(rows, float(fair_share[0]))
     shards = _place_groups(rows, fair_share, n_shards, math.ceil(totals[-1] / lane_groups))
     slots = with_running(scratch_table(shards), ["shard"], ["doc_id", "group", "number"], slot=total_before("1"))
     return stored.select("number", "row").join(slots, "number").select("row.*", "shard", "slot")
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write assigned rows to a new folder of Parquet with one subfolder per shard, in the order of their slots."""
+    """Write assigned rows to a new folder of Parquet with one subfolder per shard, in the order of their slots.
+
+    Every row is written as it is, nulls and repeats included. An empty table gives a folder without subfolders.
+    """
     ordered = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     ordered.write.partitionBy("shard").parquet(path)
 
@@ -98,13 +101,19 @@ def place_by_dot_product(loads: np.ndarray, capacity: np.ndarray) -> tuple[np.nd
     return shards, residual
 
 
-def _split_oversized(rows: DataFrame, shard_bytes: float, n_shards: int) -> DataFrame:
-    """The rows with each group that no shard could hold, of which there are fewer than shards, cut into parts."""
+def _cut_oversized(rows: DataFrame, shard_bytes: float) -> DataFrame:
+    """The rows with each group that no shard could hold cut, in the order of ``doc_id``, into full shards and a rest.
+
+    There are fewer such groups than shards. A row belongs to the part in which its middle lies.
+    """
     sizes = rows.groupBy("group").agg(*named(n_bytes="sum(n_bytes)"))
     oversized = [row.group for row in sizes.where(F.col("n_bytes") > shard_bytes).collect()]
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(n_shards * HEAVY_GROUPS_PER_SHARD)).cast("string").cast("binary")
-    split = F.when(F.col("group").isin(oversized), F.concat("group", part))
-    return rows.withColumn("group", split.otherwise(F.col("group")))
+    if not oversized:
+        return rows
+    is_cut = F.col("group").isin(oversized)
+    measured = with_running(rows.where(is_cut), ["group"], ["doc_id", "number"], before=total_before("n_bytes"))
+    part = F.floor((F.col("before") + F.col("n_bytes") / 2) / shard_bytes).cast("string").cast("binary")
+    return rows.where(~is_cut).unionByName(measured.withColumn("group", F.concat("group", part)).drop("before"))
 
 
 def _place_groups(rows: DataFrame, fair_share: np.ndarray, n_shards: int, n_lanes: int) -> DataFrame:

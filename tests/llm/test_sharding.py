@@ -1,7 +1,9 @@
 from __future__ import annotations
 
+import math
 import zlib
 from collections import defaultdict
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -51,10 +53,48 @@ def test_three_loads_are_level_and_copies_stay_together(cramped, lane_groups):
     assert _spread(rows, lambda row: 1) < 0.1
 
 
-def test_a_group_too_large_for_any_shard_is_spread(spark):
-    texts = ["the same"] * 1000 + [f"text {number}" for number in range(2000)]
-    rows = assign_shards(documents(spark, enumerate(texts)), 10).collect()
-    assert _spread(rows, lambda row: len(row.text) + 16) < 0.01
+def _one_by_one(loads, n_shards):
+    """The rule in plain loops, for loads that are measured in fair shares."""
+    residual, shards = [[1.0] * 3 for _ in range(n_shards)], {}
+    for group in sorted(range(len(loads)), key=lambda group: -sum(loads[group])):
+        left = [sum(column) for column in zip(*residual)]
+        products = [sum(a * b / total**2 for a, b, total in zip(loads[group], room, left)) for room in residual]
+        if fitting := [shard for shard, room in enumerate(residual) if room[0] >= loads[group][0]]:
+            shards[group] = max(fitting, key=products.__getitem__)
+        else:
+            shards[group] = max(range(n_shards), key=lambda shard: residual[shard][0])
+        residual[shards[group]] = [room - load for room, load in zip(residual[shards[group]], loads[group])]
+    return [shards[group] for group in range(len(loads))]
+
+
+def test_placement_matches_the_rule_in_plain_loops(spark):
+    random = Random(20)
+    groups = [(random.randint(500, 9999), random.randint(1, 9999), random.randint(1, 4)) for _ in range(60)]
+    rows = [(name, name, n_bytes, n_tokens) for name, (n_bytes, n_tokens, n) in enumerate(groups) for _ in range(n)]
+    docs = documents(spark, rows, "doc_id bigint, name bigint, size bigint, tokens bigint")
+    assigned = assign_shards(docs, 5, "name", "size", "tokens", lane_groups=1).collect()
+    shards = _by(assigned, "name", lambda row: row.shard)
+    loads = np.array([(n * n_bytes, n * n_tokens, n) for n_bytes, n_tokens, n in groups])
+    expected = _one_by_one((5 * loads / loads.sum(axis=0)).tolist(), 5)
+    assert [set(shards[name]) for name in range(60)] == [{shard} for shard in expected]
+
+
+@pytest.mark.parametrize("seed", range(5))
+def test_the_fullest_shard_is_close_to_the_best_of_all_placements(seed):
+    loads = np.random.default_rng(seed).random((11, 3))
+    loads *= 3 / loads.sum(axis=0)
+    placements = np.array(list(product(range(3), repeat=len(loads))))
+    best = np.max([(placements == shard) @ loads[:, 0] for shard in range(3)], axis=0).min()
+    shards, _ = place_by_dot_product(loads, np.ones((3, 3)))
+    assert best <= np.bincount(shards, loads[:, 0]).max() + 1e-9 < best + 2 / 3 * loads[:, 0].max()
+
+
+@pytest.mark.parametrize("n_copies", [100, 106, 2000])
+def test_a_large_group_lies_in_the_fewest_shards(cramped, n_copies):
+    texts = ["the same "] * n_copies + [f"text {number:04d}" for number in range(4000)]
+    rows = assign_shards(documents(cramped, enumerate(texts))).collect()
+    assert len({row.shard for row in rows if row.doc_id < n_copies}) == math.ceil(40 * n_copies / len(texts))
+    assert np.ptp(np.bincount([row.shard for row in rows])) <= 1
 
 
 @pytest.mark.parametrize("rows", [[], odd_documents()])
@@ -69,6 +109,8 @@ def test_shards_are_written_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(documents(spark, [(n, f"text {n}") for n in range(90)]), 3), str(tmp_path / "shards"))
     slots = [pq.read_table(tmp_path / "shards" / f"shard={shard}")["slot"].to_pylist() for shard in range(3)]
     assert slots == [list(range(30))] * 3
+    write_shards(assign_shards(documents(spark, []), 3), str(tmp_path / "empty"))
+    assert not list((tmp_path / "empty").glob("shard=*"))
 
 
 def test_sample_documents(spark, data_dir):
