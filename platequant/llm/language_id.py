@@ -3,6 +3,9 @@
 A word's script rules out the languages that are not written in it. The others score it by naive Bayes over
 its character n-grams. Viterbi's algorithm then finds the labelling of all words with the best total score,
 less a penalty for each switch of language, so that a stray name does not make a span but a quotation does.
+
+Some language always fits best, even noise. So each is also weighed against a background that stands for "none of
+these": it gives all n-grams of a size the same probability, well below what the language's own usually have.
 """
 
 from __future__ import annotations
@@ -40,10 +43,14 @@ MIN_SCORE = 0.5
 MAX_LANGUAGES = 256
 N_FEATURES = 1 << 17
 LONGEST_GRAM = 4
+BACKGROUND_DEVIATIONS = 2.0
+BACKGROUND_PENALTY = 8.0
 MIN_SCRIPT_SHARE = 0.01
 SMOOTHING = 0.01
 
 _RULED_OUT = -1e4
+# Where the features of each size of n-gram start. The longest have half of them.
+_FIRST_FEATURES = np.array([0, *(N_FEATURES >> halvings for halvings in reversed(range(LONGEST_GRAM)))])
 _BLOCK_BYTES = 2 << 20
 _SPAN = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("lang", pa.string())])
 _LABEL = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("spans", pa.list_(_SPAN))])
@@ -56,23 +63,35 @@ class LanguageModel:
     Attributes:
         languages: The labels, the one with the most documents first. It wins ties.
         log_probabilities: For each hashed n-gram, its log probability in each language.
+        usual: For each size of n-gram, its mean log probability in each language's own text.
+        margins: How far below that the background lies, ``BACKGROUND_DEVIATIONS`` standard deviations.
         written_in: For each script, whether each language is a candidate.
     """
 
     languages: tuple[str, ...]
     log_probabilities: np.ndarray
+    usual: np.ndarray
+    margins: np.ndarray
     written_in: np.ndarray
     alphabet: Alphabet
 
-    def word_scores(self, words: Words) -> np.ndarray:
-        """Each distinct word's score in each language, the best being 0. An unknown script favours none."""
-        grams = _grams(words.distinct)
+    def word_scores(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct word's score in each language, the best being 0, and its lead there over the background.
+
+        An unknown script favours no language. No word counts for more against a language than a usual one of its
+        length counts for it, so a text is not rejected for a few names or checksums.
+        """
+        grams = list(_grams(words.distinct))
         scores = sum(of_size.sums(self.log_probabilities.take(of_size.values, axis=0)) for of_size in grams)
+        n_grams = np.column_stack([of_size.lengths for of_size in grams]).astype(np.float32)
+        margins = n_grams @ self.margins
+        leads = np.clip(scores - n_grams @ self.usual + margins, -margins, margins)
+
         candidates = self.written_in[words.scripts]
         best = scores.max(axis=1, where=candidates, initial=-np.inf, keepdims=True)
         ruled_out = _RULED_OUT * candidates.any(axis=1, keepdims=True)
         # Each letter is counted once per size of n-gram, which would make the scores that much too sure.
-        return np.where(candidates, (scores - best) / LONGEST_GRAM, ruled_out)
+        return np.where(candidates, (scores - best) / LONGEST_GRAM, ruled_out), leads / LONGEST_GRAM
 
 
 def train_language_model(labelled: DataFrame) -> LanguageModel:
@@ -92,16 +111,19 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
     # Mixing in the average language makes an n-gram that none has seen count for none, whatever their sizes.
     average = grams.sum(axis=1, keepdims=True) / max(1, len(languages)) + 1 / N_FEATURES
     log_probabilities = np.log((1 - SMOOTHING) * grams + SMOOTHING * average).astype(np.float32)
-    return LanguageModel(languages, log_probabilities, scripts >= MIN_SCRIPT_SHARE, alphabet)
+    usual, deviations = _moments(grams, log_probabilities)
+    margins = BACKGROUND_DEVIATIONS * deviations
+    return LanguageModel(languages, log_probabilities, usual, margins, scripts >= MIN_SCRIPT_SHARE, alphabet)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: float = SWITCH_PENALTY) -> DataFrame:
     """For each row: ``doc_id``, the ``lang`` that labels most of its letters, a ``score``, and all ``spans``.
 
     A span has a ``start`` and exclusive ``end`` in code points, and a ``lang``. The score, from 0 to 1, is the
-    language's share of the letters times its posterior probability over those words. Letters of a script
-    that no language has count towards no share. A text without letters is ``und`` with score 0, as is every
-    text if the model knows no language. Repeated rows and rows without an id are labelled like any other.
+    language's share of the letters times its posterior probability over those words, against the other languages
+    and the background. So noise, or a language that was not learned, gets the nearest label with a score near 0.
+    Letters of a script that no language has count towards no share. A text without letters is ``und`` with score 0,
+    as is every text if the model knows no language. Repeated rows and rows without an id are labelled like any other.
     """
     label = _language_of(docs.sparkSession, F.col("text"), model, switch_penalty)
     return id_and_text(docs).select("doc_id", label.alias("label")).select("doc_id", "label.*")
@@ -125,7 +147,17 @@ def _grams(words: Ragged) -> Iterator[Ragged]:
     for size in range(1, LONGEST_GRAM + 1):
         hashes = scrambled(hashes + padded[size - 1 : size - 1 + len(hashes)])
         n_grams = np.maximum(lengths - size + 1, 0)
-        yield Ragged.of_lengths(hashes[ranges(starts[:-1], n_grams)].view(np.int64) & N_FEATURES - 1, n_grams)
+        first, stop = _FIRST_FEATURES[size - 1 : size + 1]
+        features = first + (hashes[ranges(starts[:-1], n_grams)].view(np.int64) & stop - first - 1)
+        yield Ragged.of_lengths(features, n_grams)
+
+
+def _moments(frequencies: np.ndarray, log_probabilities: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each size of n-gram and each language, the mean and the standard deviation of the log probability."""
+    sums = (np.add.reduceat(frequencies * log_probabilities**power, _FIRST_FEATURES[:-1]) for power in range(3))
+    total = np.maximum(next(sums), np.finfo(float).tiny)
+    mean, mean_square = (moment / total for moment in sums)
+    return mean.astype(np.float32), np.sqrt(np.maximum(mean_square - mean**2, 0)).astype(np.float32)
 
 
 def _count(languages: tuple[str, ...], alphabet: Alphabet, batches: Batches) -> Batches:
@@ -162,7 +194,7 @@ def _label(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.A
     if not model.languages:
         return pa.array([(UNDETERMINED, 0.0, [])] * len(texts), _LABEL)
     words = model.alphabet.words(texts)
-    used, scores = words.used, model.word_scores(words)
+    used, (scores, leads) = words.used, model.word_scores(words)
     labels, owners = best_labels(used, scores, switch_penalty), used.owners
     lengths = words.distinct.lengths[used.values]
 
@@ -173,6 +205,8 @@ def _label(texts: pa.Array, model: LanguageModel, switch_penalty: float) -> pa.A
     main = letters.argmax(axis=1)
     in_main = labels == main[owners]
     evidence = np.column_stack([used.sums(column.take(used.values) * in_main) for column in scores.T.copy()])
+    lead = used.sums(leads[used.values, labels] * (in_main & is_known))
+    evidence = np.column_stack([evidence, evidence[np.arange(len(texts)), main] - lead - BACKGROUND_PENALTY])
     odds = np.exp(evidence - evidence.max(axis=1, keepdims=True))
     posterior = odds[np.arange(len(texts)), main] / odds.sum(axis=1)
     score = posterior * letters.max(axis=1) / np.maximum(used.sums(lengths), 1)

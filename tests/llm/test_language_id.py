@@ -1,8 +1,11 @@
 from __future__ import annotations
 
+import base64
+import math
+import string
 import zlib
 from collections import Counter
-from itertools import product
+from itertools import groupby, pairwise, product
 from random import Random
 
 import numpy as np
@@ -12,8 +15,8 @@ from hypothesis import strategies as st
 from pytest import approx
 
 from platequant.llm.blocks import Ragged
-from platequant.llm.language_id import identify_languages, keep_identified, train_language_model
-from platequant.llm.queries import predicted_languages
+from platequant.llm.language_id import N_FEATURES, SMOOTHING, identify_languages, keep_identified, train_language_model
+from platequant.llm.queries import predicted_languages, read_corpus
 from platequant.llm.viterbi import best_labels, sweep
 from tests.builders import by, write_rows
 from tests.llm.corpora import documents, odd_documents, prose, stored
@@ -86,6 +89,53 @@ def test_a_stray_word_makes_a_span_only_if_its_script_demands_it(spark, model):
     assert (found[4].lang, found[4].score) == ("aa", 0)
 
 
+def _grams(word):
+    return [f" {word} "[start : start + size] for size in range(1, 5) for start in range(len(word) + 3 - size)]
+
+
+def test_spans_match_the_best_of_all_labellings_under_exact_counts(spark):
+    random, latin = Random(21), {lang: SYLLABLES[lang] for lang in ("aa", "bb")}
+    training = {lang: prose(random, 3000, syllables) for lang, syllables in latin.items()}
+    counts = {lang: Counter(gram for word in text.split() for gram in _grams(word)) for lang, text in training.items()}
+    shares = {lang: Counter({gram: n / own.total() for gram, n in own.items()}) for lang, own in counts.items()}
+
+    def log_probability(gram, lang):
+        average = sum(own[gram] for own in shares.values()) / len(shares) + 1 / N_FEATURES
+        return math.log((1 - SMOOTHING) * shares[lang][gram] + SMOOTHING * average)
+
+    def best_spans(words):
+        scores = [{lang: sum(log_probability(gram, lang) for gram in _grams(w)) / 4 for lang in latin} for w in words]
+        best = max(
+            product(latin, repeat=len(words)),
+            key=lambda path: sum(map(dict.get, scores, path)) - 6 * sum(a != b for a, b in pairwise(path)),
+        )
+        return [(lang, " ".join(word for _, word in run)) for lang, run in groupby(zip(best, words), lambda p: p[0])]
+
+    texts = [" ".join(prose(random, 1, latin[random.choice("ab") * 2]) for _ in range(8)) for _ in range(60)]
+    model = train_language_model(documents(spark, [(0, text, lang) for lang, text in training.items()], LABELLED))
+    found = by(identify_languages(documents(spark, enumerate(texts)), model, switch_penalty=6), "doc_id")
+    for doc_id, text in enumerate(texts):
+        assert [(span.lang, text[span.start : span.end]) for span in found[doc_id].spans] == best_spans(text.split())
+
+
+def test_noise_and_unknown_languages_go_and_sample_documents_stay(spark, data_dir):
+    random, clean = Random(22), read_corpus(spark, data_dir).select("doc_id", "text", "lang")
+    # The noise is made up for the test.
+    strange = [
+        "asdf jkl qwer uiop zxcv bnm sdfg hjkl wert",
+        base64.b64encode(random.randbytes(300)).decode(),
+        prose(random, 50, " ".join(string.ascii_lowercase)),
+        "Huomenna aamulla lähdemme yhdessä järvelle kalastamaan, jos sää pysyy kauniina.",
+        "Wczoraj wieczorem poszliśmy z przyjaciółmi na długi spacer wzdłuż rzeki.",
+    ]
+    with_checksum = f"{clean.where('length(text) > 300').first().text[:300]} {strange[1][:80]}"
+    added = [(-1 - number, text, "de") for number, text in enumerate([with_checksum, *strange])]
+    docs = clean.unionByName(documents(spark, added, LABELLED).select(clean.columns))
+    kept = {row.doc_id for row in keep_identified(docs, train_language_model(docs)).select("doc_id").collect()}
+    assert {doc_id for doc_id in kept if doc_id < 0} == {-1}
+    assert len(kept) > 0.995 * clean.count()
+
+
 def test_odd_rows(spark, model):
     rows = [*odd_documents(), (1, "́ ́"), (2, "ª")]
     docs = documents(spark, rows)
