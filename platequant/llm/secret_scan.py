@@ -5,6 +5,9 @@ access key id (``access``), and a long run of hex digits (``hex``). Beyond those
 lexed and its constants propagated. A literal is scored by the most sensitive name that it reaches, and by
 how much the value it ends up in looks like a secret. It is reported as ``literal`` if it is assigned to that
 name directly, and as ``propagated`` if it gets there through other names.
+
+The patterns also match numbers, commit hashes and code. Such findings are reported too, but with a score too low
+for them to be redacted.
 """
 
 from __future__ import annotations
@@ -58,17 +61,21 @@ SENSITIVE_WORDS = {
     "pass": 0.7,
     "auth": 0.7,
 }
+# Words that are too common to mark a name as sensitive, but do mark a run of hex digits just after them.
+HEX_KEY_WORDS = {"key": 0.7, "bearer": 0.9, "session": 0.7}
 # Last words of names that describe a secret instead of holding one.
 DESCRIPTIVE_WORDS = frozenset(
     "count dir endpoint env field file hint id label length message name path policy prompt size type uri url".split()
 )
 _PLACEHOLDER = re.compile(r"(?i)^<.*>$|\{\{|%\(|x{4}|\*{3}|change_?me|example|placeholder|redacted|your[_ -]|\[secret]")
+_CODE = re.compile(r"=*[A-Za-z_][\w.]*[(\[]|=*[A-Za-z_]+(\.[A-Za-z_]+)+\W?", re.ASCII)
 _ENCODED_KEY = re.compile(r"[A-Za-z0-9+/]{40}")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _CHARACTER_CLASSES = [re.compile(members) for members in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s.,-]")]
 _COMPILED = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
 _ANY_SENSITIVE_WORD = "(?i)" + "|".join(words.replace(" ", "[^a-z]*") for words in SENSITIVE_WORDS)
 _SHORTEST_SECRET, _LONG_SECRET = 6, 24
+_CONTEXT_CHARS = 32
 
 _FINDINGS = pa.list_(
     pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "name": pa.string(), "score": pa.float64()})
@@ -76,7 +83,7 @@ _FINDINGS = pa.list_(
 
 
 class Finding(NamedTuple):
-    """A secret from ``start`` up to ``end``, in code points. A pattern's finding has no name and the score 1."""
+    """A secret from ``start`` up to ``end``, in code points. A pattern's finding has no name."""
 
     kind: str
     start: int
@@ -127,11 +134,18 @@ def find_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, min_score: float = MIN_SCORE, mask: str = MASK) -> DataFrame:
-    """The rows with all their columns, and with each run of findings in ``text`` masked. A null text stays null."""
+    """The rows with all their columns, and with each run of findings that score ``min_score`` masked in ``text``.
+
+    A null text stays null. Repeated rows and rows without an id are masked like any other.
+    """
+
+    def redact(text: str, findings: list[Finding]) -> str | None:
+        likely = [finding for finding in findings if finding.score >= min_score]
+        return _masked(text, likely, mask) if likely else None
 
     @F.arrow_udf("string")
     def redacted(texts: pa.Array) -> pa.Array:
-        changed = dict(_scan_suspects(texts, min_score, lambda text, findings: _masked(text, findings, mask)))
+        changed = dict(_scan_suspects(texts, min_score, redact))
         return pa.array(map(changed.get, range(len(texts))), pa.string())
 
     return in_small_batches(docs).withColumn("text", F.coalesce(redacted("text"), "text"))
@@ -140,7 +154,7 @@ def redact_secrets(docs: DataFrame, min_score: float = MIN_SCORE, mask: str = MA
 def scan_text(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
     """The findings of one text. A literal is left out if an ``assign`` finding already covers it."""
     found = [
-        Finding(kind, *match.span(pattern.groups))
+        Finding(kind, *match.span(pattern.groups), score=_pattern_score(kind, text, *match.span(pattern.groups)))
         for kind, pattern in _COMPILED.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= MIN_PATTERN_LENGTH
@@ -162,6 +176,21 @@ def sensitivity(name: str) -> float:
     return max((weight for known, weight in SENSITIVE_WORDS.items() if known.replace(" ", "") in spelt), default=0.0)
 
 
+def _pattern_score(kind: str, text: str, start: int, end: int) -> float:
+    """From 0 to 1, how likely what a pattern found is a secret, going by its surroundings.
+
+    Hex digits are one only after a telling word on their line, and never as the decimals of a number. An assigned
+    value is one unless it is unquoted and reads as a call, an index or a path of attributes.
+    """
+    before = text[max(0, start - _CONTEXT_CHARS) : start].rpartition("\n")[2]
+    if kind == "hex":
+        is_decimals = before.endswith(".") and text[start:end].isdigit()
+        weights = (HEX_KEY_WORDS.get(word.lower(), 0.0) for word in _NAME_WORD.findall(before))
+        return 0.0 if is_decimals else max([sensitivity(before), *weights])
+    is_code = kind == "assign" and not before.endswith(("'", '"')) and _CODE.fullmatch(text, start, end + 1)
+    return 0.0 if is_code else 1.0
+
+
 def _scan_suspects(
     texts: pa.Array, min_score: float, outcome: Callable[[str, list[Finding]], object]
 ) -> Iterator[tuple[int, object]]:
