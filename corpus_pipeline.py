@@ -5,6 +5,8 @@ written as Parquet before the next one starts, so a lost executor never costs mo
 a run that was stopped goes on after its last finished stage:
 
     python corpus_pipeline.py corpus/ work/
+
+Every stage reads texts whole and turns an empty table into an empty one. All but the last pass on every column.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platequant.functions.columns import named
 from platequant.llm.decontamination import drop_contaminated
 from platequant.llm.jaccard_join import drop_near_duplicates
 from platequant.llm.language_id import keep_identified, train_language_model
@@ -32,29 +35,42 @@ from platequant.sources.tables import write_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the documents' own labels, and keep the documents that are mostly in one of them.
 
-    Texts without letters go. If no document has a label, there is nothing to judge the others by, and they stay.
+    Noise, other languages and texts without letters go, null and empty ones among them. Each row is judged by
+    itself, repeated or not. If no document has a label, there is nothing to judge by, and all with letters stay.
     """
     model = train_language_model(docs)
     return keep_identified(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_one_of_each_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group linked by a Jaccard similarity of 0.8 over five-word shingles, keep the least ``doc_id``."""
+    """Of each group linked by a Jaccard similarity of 0.8 over five-word shingles, keep the least ``doc_id``.
+
+    Null and empty texts link with nothing, and rows without an id all stay. Of a repeated id, the longest text stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that contain an item of the folder's ``benchmark``."""
+    """Drop the documents that contain an item of the folder's ``benchmark``.
+
+    Each row is judged by its own text, whatever its id, and null and empty texts stay. An empty benchmark drops none.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every document, with its secrets masked and its ``n_chars`` counted anew."""
+    """Keep every row, with its likely secrets masked and its ``n_chars`` counted anew.
+
+    Plain numbers, hashes and code are left as they are. A null text stays null, and so does its length.
+    """
     return redact_secrets(docs).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document with its token ``ids``, their checksum, and its place in a sequence of 2048."""
+    """Each piece of each document with its token ``ids``, their checksum, and its place in a sequence of 2048.
+
+    A null or empty text is just the id that ends a document, a long one has many pieces, and repeats are packed again.
+    """
     return pack_pieces(tokenize_pieces(docs).withColumn("ids_crc32", F.crc32("ids")))
 
 
@@ -73,12 +89,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def resume(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
-    """Like ``run``, but skip the stages that have finished in ``work_folder``, which serves one unchanged corpus.
+    """Like ``run``, but skip the stages that have finished in ``work_folder``. Raises if the corpus has changed since.
 
     A stage has finished once ``<stage>.json`` names its table and its number of rows. Each attempt writes a
     table of its own, so what a stopped one left behind is never read.
     """
-    corpus, docs = qualified(spark, sf_dir), read_corpus(spark, sf_dir)
+    corpus, docs = _describe_files(spark, sf_dir), read_corpus(spark, sf_dir)
     for name, stage in STAGES:
         receipt_path = f"{work_folder}/{name}.json"
         if not exists(spark, receipt_path):
@@ -87,11 +103,20 @@ def resume(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
             write_text(spark, receipt_path, json.dumps({"corpus": corpus, "table": table, "n_rows": n_rows}))
         receipt = json.loads(read_text(spark, receipt_path))
         if receipt["corpus"] != corpus:
-            raise ValueError(f"{work_folder} holds the work on another corpus, {receipt['corpus']}")
+            raise ValueError(f"{work_folder} holds the work on another corpus: {receipt['corpus']}, not {corpus}")
         docs = spark.read.parquet(literal_path(f"{work_folder}/{receipt['table']}"))
     return docs
 
 
+def _describe_files(spark: SparkSession, folder: str) -> dict:
+    """The folder, and the number, total size and a digest of the names, sizes and times of its input files."""
+    tables = literal_path(folder).rstrip("/") + "/{documents,benchmark}.parquet"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(tables)
+    digest = "bit_xor(xxhash64(path, length, modificationTime))"
+    totals = named(n_files="count(*)", n_bytes="sum(length)", digest=digest)
+    return {"folder": qualified(spark, folder), **files.agg(*totals).first().asDict()}
+
+
 def main() -> None:
     """Run or resume the pipeline, and print what each stage wrote."""
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
