@@ -82,6 +82,7 @@ def assemble_sequences(packed: DataFrame, window: int = WINDOW, pad_id: int = 0)
     """From packed pieces with their ``ids``, each ``sequence_id`` with its ``n_tokens`` and padded ``ids``.
 
     ``pieces`` lists the ``offset``, ``doc_id`` and ``start`` of each piece in order, for attention masks.
+    Pieces of repeated rows and of rows without an id are listed like any other. No pieces give no sequences.
     """
     padding = F.lit(np.array(pad_id, ID_TYPE).tobytes())
     ids = F.rpad(F.expr("listagg(ids) WITHIN GROUP (ORDER BY offset)"), window * ID_TYPE.itemsize, padding)

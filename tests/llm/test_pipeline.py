@@ -8,6 +8,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from platequant.llm.packing import assemble_sequences
 from platequant.llm.token_ids import tokenizer_file
 from platequant.plans.workspace import scratch_table
 from tests.builders import write_rows
@@ -26,9 +27,9 @@ def item(tmp_path):
 def test_each_stage_takes_effect(spark, tmp_path, item):
     random = Random(15)
     original, clean, leaky, quoting = (prose(random, 200) for _ in range(4))
-    # The password is made up for the test.
-    copies = [original, original, edited(random, original, 2)]
-    texts = [*copies, "1 2 3", f"{quoting} {item}", f"{leaky} pwd=Zq7!made", clean]
+    copies, clean = [original, original, edited(random, original, 2)], f"{clean} 3.14159265358979323846"
+    # The password and the noise are made up for the test.
+    texts = [*copies, "1 2 3", f"{quoting} “{item}”", f"{leaky} pwd=Zq7!made", clean, "qwert zxcvb jhgfd wyxqz fghj"]
     write_rows(tmp_path / "documents.parquet", [(n, text, "aa", len(text)) for n, text in enumerate(texts)], DOCUMENTS)
     decode = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json")).decode
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
@@ -54,6 +55,16 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
     assert [json.loads((work / f"{name}.json").read_text())["n_rows"] for name in ("first", "second")] == [4, 3]
     with pytest.raises(ValueError, match="another corpus"):
         resume("other", first="true")
+    write_rows(tmp_path / "corpus" / "documents.parquet", [(n, "a", "aa", 1) for n in range(9)], DOCUMENTS)
+    with pytest.raises(ValueError, match="another corpus"):
+        resume("corpus", first="true")
+
+
+@pytest.mark.parametrize("rows", [[], [(1, None, None, None), (2, "", "aa", 0)]])
+def test_the_whole_chain_runs_on_no_documents(spark, tmp_path, item, rows):
+    write_rows(tmp_path / "documents.parquet", rows, DOCUMENTS)
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert pieces.isEmpty() and assemble_sequences(pieces).isEmpty()
 
 
 @pytest.mark.parametrize(("rows", "lang"), [([], None), (odd_documents(), None), (odd_documents(), "aa")])
