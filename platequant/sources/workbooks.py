@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from platequant.functions.text import parse_count, parse_number
 from platequant.plans.workspace import scratch_table
 from platequant.schemas import READING_COLUMNS
 from platequant.sources.files import list_files, read_files, spark_schema
-from platequant.sources.xlsx import MissingSheet, UnreadableWorkbook, read_columns
+from platequant.sources.xlsx import MissingSheet, SheetColumns, UnreadableWorkbook
 
 ENDING = ".xlsx"
 
@@ -28,6 +29,7 @@ HEADERS = {
     "dye": "DyeName(s)",
 }
 
+PART_ROWS = 10_000
 _BATCH_ROWS = 50_000
 _DECODED = pa.schema(
     [
@@ -38,34 +40,49 @@ _DECODED = pa.schema(
         ("reason", pa.string()),
         ("missing_headers", pa.string()),
         ("has_dye", pa.bool_()),
+        ("n_rows", pa.int64()),
         ("rows", pa.list_(pa.struct([("row_no", pa.int64()), *((name, pa.string()) for name in HEADERS)]))),
         ("content", pa.binary()),
     ]
 )
 
 
-def _decode_file(file: dict, sheet: str, require_dye: bool) -> dict:
+def _decode_file(file: dict, sheet: str, require_dye: bool) -> Iterator[dict]:
+    """A damaged file must give no rows at all, so a long sheet is read to its end before its parts are taken."""
     if not file["path"].endswith(ENDING):
-        return {**file, "status": "IGNORED", "reason": f"not an {ENDING} file", "content": None}
-    file = {**file, "plate_id": file["path"].removesuffix(ENDING)}
+        yield {**file, "status": "IGNORED", "reason": f"not an {ENDING} file", "content": None}
+        return
+    plate_id, columns = file["path"].removesuffix(ENDING), SheetColumns(file["content"], sheet, list(HEADERS.values()))
+    verdict = _examine(columns, require_dye)
+    yield {**file, "plate_id": plate_id, **verdict}
+    if verdict.get("n_rows", 0) > PART_ROWS:
+        rest = islice(columns, PART_ROWS, None)
+        while part := list(islice(rest, PART_ROWS)):
+            yield {"plate_id": plate_id, "rows": part}
+
+
+def _examine(columns: SheetColumns, require_dye: bool) -> dict:
+    rows = iter(columns)
     try:
-        found, rows = read_columns(file["content"], sheet, list(HEADERS.values()))
+        first = list(islice(rows, PART_ROWS))
+        n_rows = len(first) + sum(1 for _ in rows)
     except UnreadableWorkbook as error:
-        return {**file, "status": "UNREADABLE", "reason": str(error)}
+        return {"status": "UNREADABLE", "reason": str(error)}
     except MissingSheet as error:
-        return {**file, "status": "NO_SHEET", "reason": str(error)}
+        return {"status": "NO_SHEET", "reason": str(error)}
     required = [header for name, header in HEADERS.items() if require_dye or name != "dye"]
-    if missing := "|".join(header for header in required if header not in found):
-        return {**file, "status": "MISSING_HEADER", "reason": f"row 1 lacks {missing}", "missing_headers": missing}
-    return {**file, "status": "OK", "has_dye": HEADERS["dye"] in found, "rows": rows, "content": None}
+    if missing := "|".join(header for header in required if header not in columns.found):
+        return {"status": "MISSING_HEADER", "reason": f"row 1 lacks {missing}", "missing_headers": missing}
+    has_dye = HEADERS["dye"] in columns.found
+    return {"status": "OK", "has_dye": has_dye, "n_rows": n_rows, "rows": first, "content": None}
 
 
 def _decode(sheet: str, require_dye: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         decoded, n_rows = [], 0
-        for file in batch.to_pylist():
-            decoded.append(_decode_file(file, sheet, require_dye))
-            n_rows += len(decoded[-1].get("rows", ()))
+        for part in (part for file in batch.to_pylist() for part in _decode_file(file, sheet, require_dye)):
+            decoded.append(part)
+            n_rows += len(part.get("rows", ()))
             if n_rows >= _BATCH_ROWS:
                 yield pa.RecordBatch.from_pylist(decoded, _DECODED)
                 decoded, n_rows = [], 0
@@ -75,8 +92,9 @@ def _decode(sheet: str, require_dye: bool, batches: Iterable[pa.RecordBatch]) ->
 def decode_workbooks(files: DataFrame, sheet: str = DEFAULT_ASSAY.sheet, *, require_dye: bool = False) -> DataFrame:
     """Open each of ``files`` (path, modified_at, content) on the executors. No file's fault affects another.
 
-    Gives one row per file. Its ``status`` is IGNORED (not a workbook by name), UNREADABLE, NO_SHEET,
-    MISSING_HEADER or OK. A good file has its sheet's text in ``rows``; a faulty one keeps its ``content``.
+    Each file has one row with a ``status``: IGNORED (not a workbook by name), UNREADABLE, NO_SHEET, MISSING_HEADER
+    or OK. A faulty file keeps its ``content``. A good one has its ``n_rows``, and in ``rows`` the text of the first
+    ``PART_ROWS``. A longer sheet goes on in further parts, which have only a ``plate_id`` and ``rows``.
     """
     decode = partial(_decode, sheet, require_dye)
     return files.select("path", "modified_at", "content").mapInArrow(decode, spark_schema(_DECODED))
@@ -92,10 +110,14 @@ def workbook_readings(decoded: DataFrame) -> DataFrame:
     return normalize(decoded.select("plate_id", F.inline("rows")))
 
 
+def workbook_files(decoded: DataFrame) -> DataFrame:
+    """One row per file, without the text of its sheet."""
+    return decoded.where("status IS NOT NULL").drop("rows")
+
+
 def workbook_status(decoded: DataFrame) -> DataFrame:
     """One line per file: whether it can be used, which headers it lacks, and how many rows it holds."""
-    n_rows = F.array_size("rows").cast("bigint").alias("n_rows")
-    return decoded.select("path", "status", "missing_headers", "has_dye", n_rows)
+    return workbook_files(decoded).select("path", "status", "missing_headers", "has_dye", "n_rows")
 
 
 def rejected_files(decoded: DataFrame) -> DataFrame:

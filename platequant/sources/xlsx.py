@@ -49,20 +49,44 @@ class MissingSheet(Exception):
     """The workbook has no sheet of the wanted name."""
 
 
-def read_columns(content: bytes, sheet: str, headers: Sequence[str]) -> tuple[set[str], list[tuple]]:
-    """Which of the headers row 1 holds, and ``(row_no, text under each header...)`` for later rows with any.
+class SheetColumns:
+    """Iterates over ``(row_no, text under each header...)`` for the rows after the first that have any such text.
 
-    Of a repeated header the leftmost counts. Absent and empty cells are ``None``.
+    Each iteration reads the sheet anew, as a stream. Of a repeated header the leftmost counts. Absent and empty
+    cells are ``None``.
+
+    Attributes:
+        found: Which of the headers row 1 holds, once an iteration has passed it.
     """
-    try:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            if damaged := archive.testzip():
-                raise zipfile.BadZipFile(f"bad checksum in {damaged}")
-            part, strings = _find_sheet(archive, sheet)
-            with archive.open(part) as stream:
-                return _select(_sheet_rows(stream), strings, headers)
-    except _DAMAGE as error:
-        raise UnreadableWorkbook(f"not an intact workbook: {error}") from error
+
+    def __init__(self, content: bytes, sheet: str, headers: Sequence[str]) -> None:
+        self._content, self._sheet, self._headers = content, sheet, headers
+        self.found: set[str] = set()
+
+    def __iter__(self) -> Iterator[tuple]:
+        try:
+            with zipfile.ZipFile(io.BytesIO(self._content)) as archive:
+                if damaged := archive.testzip():
+                    raise zipfile.BadZipFile(f"bad checksum in {damaged}")
+                part, strings = _find_sheet(archive, self._sheet)
+                with archive.open(part) as stream:
+                    yield from self._select(_sheet_rows(stream), strings)
+        except _DAMAGE as error:
+            raise UnreadableWorkbook(f"not an intact workbook: {error}") from error
+
+    def _select(self, rows: Iterator[tuple[int, dict[str, Element]]], strings: list[str]) -> Iterator[tuple]:
+        columns: dict[str | None, str] = {}
+        wanted = []
+        for row_no, cells in rows:
+            if row_no == 1:
+                for column in sorted(cells, key=lambda letters: (len(letters), letters)):
+                    columns.setdefault(_cell_text(cells[column], strings), column)
+                wanted = [columns.get(header) for header in self._headers]
+                self.found = set(self._headers) & set(columns)
+                continue
+            values = [_cell_text(cells[column], strings) if column in cells else None for column in wanted]
+            if any(values):
+                yield row_no, *values
 
 
 def _find_sheet(archive: zipfile.ZipFile, sheet: str) -> tuple[str, list[str]]:
@@ -117,23 +141,6 @@ def _column_after(letters: str) -> str:
     return _column_after(letters[:-1]) + "A" if letters[-1] == "Z" else letters[:-1] + chr(ord(letters[-1]) + 1)
 
 
-def _select(
-    rows: Iterator[tuple[int, dict[str, Element]]], strings: list[str], headers: Sequence[str]
-) -> tuple[set[str], list[tuple]]:
-    columns: dict[str | None, str] = {}
-    wanted, selected = [], []
-    for row_no, cells in rows:
-        if row_no == 1:
-            for column in sorted(cells, key=lambda letters: (len(letters), letters)):
-                columns.setdefault(_cell_text(cells[column], strings), column)
-            wanted = [columns.get(header) for header in headers]
-            continue
-        values = [_cell_text(cells[column], strings) if column in cells else None for column in wanted]
-        if any(values):
-            selected.append((row_no, *values))
-    return set(headers) & set(columns), selected
-
-
 def _cell_text(cell: Element, strings: list[str]) -> str | None:
     for child in cell:
         if child.tag in _VALUE and (stored := child.text):

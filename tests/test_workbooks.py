@@ -14,8 +14,15 @@ from platequant import read_workbooks
 from platequant.jobs.workbook_intake import scan_folder, validate_workbooks
 from platequant.schemas import READING_COLUMNS
 from platequant.sources.files import list_files, read_files, walk
-from platequant.sources.workbooks import ENDING, HEADERS, decode_workbooks
-from platequant.sources.xlsx import MissingSheet, UnreadableWorkbook, read_columns
+from platequant.sources.workbooks import (
+    ENDING,
+    HEADERS,
+    PART_ROWS,
+    decode_workbooks,
+    workbook_readings,
+    workbook_status,
+)
+from platequant.sources.xlsx import MissingSheet, SheetColumns, UnreadableWorkbook
 from tests.builders import CONTROL, EVERY_BRANCH, RawCell, by, export, frame, plate, values, workbook, write_files
 
 HEADER_ROW = list(HEADERS.values())
@@ -35,8 +42,14 @@ FAULTY = {
 }
 
 
+def _read_columns(content, sheet, headers):
+    columns = SheetColumns(content, sheet, headers)
+    rows = list(columns)
+    return columns.found, rows
+
+
 def _cell(value, shared=True):
-    _, rows = read_columns(workbook({"S": {1: ["x"], 2: [value]}}, shared), "S", ["x"])
+    _, rows = _read_columns(workbook({"S": {1: ["x"], 2: [value]}}, shared), "S", ["x"])
     return rows[0][1] if rows else None
 
 
@@ -71,7 +84,7 @@ def test_rows_and_cells_without_positions_follow_each_other():
     with zipfile.ZipFile(io.BytesIO(positioned)) as source, zipfile.ZipFile(content, "w") as stripped:
         for name in source.namelist():
             stripped.writestr(name, re.sub(rb' r="[^"]*"', b"", source.read(name)))
-    assert read_columns(content.getvalue(), "S", ["wanted"]) == ({"wanted"}, [(2, "27"), (3, "28")])
+    assert _read_columns(content.getvalue(), "S", ["wanted"]) == ({"wanted"}, [(2, "27"), (3, "28")])
 
 
 def test_damage_anywhere_in_a_file_is_reported_and_never_raises_anything_else():
@@ -81,11 +94,11 @@ def test_damage_anywhere_in_a_file_is_reported_and_never_raises_anything_else():
         damaged = bytearray(GOOD)
         damaged[random.randrange(len(GOOD))] = random.randrange(256)
         try:
-            assert read_columns(bytes(damaged), "Sheet", HEADER_ROW) == read_columns(GOOD, "Sheet", HEADER_ROW)
+            assert _read_columns(bytes(damaged), "Sheet", HEADER_ROW) == _read_columns(GOOD, "Sheet", HEADER_ROW)
         except UnreadableWorkbook:
             pass
     with pytest.raises(MissingSheet):
-        read_columns(GOOD, "Sheet ", HEADER_ROW)
+        _read_columns(GOOD, "Sheet ", HEADER_ROW)
 
 
 def test_a_folder_of_exports_reads_back_as_the_plates_that_were_exported(spark, tmp_path):
@@ -116,6 +129,18 @@ def test_sheets_and_columns_are_found_by_name_and_rows_keep_their_numbers(spark,
     ]
 
 
+def test_a_very_long_sheet_comes_in_parts_unless_its_end_is_damaged(spark):
+    n_rows = 2 * PART_ROWS + 7
+    sheet = {1: HEADER_ROW} | {row_no: ["A01", "s", None, row_no] for row_no in range(2, n_rows + 2)}
+    # The last row of the second file has an impossible number, made up for the test.
+    files = {"long.xlsx": workbook({"Sheet": sheet}), "torn.xlsx": workbook({"Sheet": sheet | {2**63: ["A01"]}})}
+    decoded = decode_workbooks(frame(spark, [(path, None, content) for path, content in files.items()], "workbooks"))
+    assert values(decoded.selectExpr("size(rows) AS n").dropna(), "n") == [(7,), (PART_ROWS,), (PART_ROWS,)]
+    assert values(workbook_status(decoded), "status", "n_rows") == [("OK", n_rows), ("UNREADABLE", None)]
+    expected = [("long", row_no, row_no) for row_no in range(2, n_rows + 2)]
+    assert values(workbook_readings(decoded), "plate_id", "row_no", "conc") == expected
+
+
 def test_validation_says_why_and_quarantines_the_faulty(spark, tmp_path):
     files = {**FAULTY, "good.xlsx": GOOD, "no rows.xlsx": workbook({"Sheet": {1: HEADER_ROW[:-1]}})}
     rows = [(path, datetime(2024, 1, 1), content) for path, content in files.items()]
