@@ -22,11 +22,12 @@ from platequant.plans.workspace import cached, checkpoint
 from platequant.reports.layouts import FOOTER
 from platequant.reports.names import report_path
 from platequant.reports.reader import read_reports_of
-from platequant.reports.writer import report_lines, reports_in
+from platequant.reports.writer import LINE_ORDER, report_lines, reports_in
 from platequant.sources.files import FILES_PER_TASK, FileDelivery, list_files, read_files
+from platequant.sources.hadoop_files import deliver_through_spark, tasks_can_open
 from platequant.sources.keyed_table import KeyedTable
 from platequant.sources.paths import make_folder, qualified
-from platequant.sources.workbooks import ENDING, decode_workbooks, workbook_readings
+from platequant.sources.workbooks import ENDING, decode_workbooks, workbook_files, workbook_readings
 
 WITHDRAWN = b"Withdrawn: this plate's workbook no longer gives a report.\n"
 
@@ -36,8 +37,9 @@ class ReportJob:
     """Delivers reports to ``<output_folder>/reports`` and records each file in ``<output_folder>/progress``.
 
     A file's outcome is REPORTED, EMPTY (its plate has no well), REJECTED (with a reason) or IGNORED (not a
-    workbook). The task that delivers a report records it right afterwards. If a file that once had a report
-    turns out empty or is rejected, that report is replaced by a notice of its withdrawal.
+    workbook). The task that delivers a report records it right afterwards; on a file system that only Spark can
+    open, a whole wave is recorded once it is delivered. If a file that once had a report turns out empty or is
+    rejected, that report is replaced by a notice of its withdrawal.
 
     Attributes:
         method: ``corrected``, which also needs the dye column, or ``uncorrected``.
@@ -118,17 +120,28 @@ class ReportJob:
             with analysis.flagged.cached():
                 # Results come first: once a file is recorded as finished, nothing would make up for them.
                 if results is not None:
-                    plates = self._with_saved_times(decoded.select("path", "plate_id", "modified_at")).dropna()
+                    named_files = workbook_files(decoded).select("path", "plate_id", "modified_at")
+                    plates = self._with_saved_times(named_files).dropna()
                     results.replace(analysis.summary.join(plates, "plate_id"), plates)
-                lines = report_lines(analysis, self.stamp).withColumn("path", F.concat("plate_id", F.lit(ENDING)))
-                self._finish(lines.unionByName(_outcomes(decoded, analysis, run_no), allowMissingColumns=True))
-
-    def _finish(self, rows: DataFrame) -> None:
+                finish = self._finish_in_tasks if tasks_can_open(self.spark, self.output_folder) else self._finish_wave
+                finish(report_lines(analysis, self.stamp), _outcomes(workbook_files(decoded), analysis, run_no))
+
+    def _finish_wave(self, lines: DataFrame, outcomes: DataFrame) -> None:
+        plates = outcomes.where("plate_id IS NOT NULL")
+        files = plates.selectExpr("plate_id AS name", "outcome.outcome != 'REPORTED' AS only_replaces")
+        notices = files.where("only_replaces").select("name", *named(text=F.lit(WITHDRAWN.decode().rstrip("\n"))))
+        texts = lines.withColumnRenamed("plate_id", "name").unionByName(notices, allowMissingColumns=True)
+        deliver_through_spark(texts, LINE_ORDER, files, self.reports_folder, report_path)
+        outcomes.select("outcome.*").write.mode("append").parquet(self.progress.open_journal())
+
+    def _finish_in_tasks(self, lines: DataFrame, outcomes: DataFrame) -> None:
         """A file's outcome has no ``part``, so it comes just before the lines of its report."""
+        lines = lines.withColumn("path", F.concat("plate_id", F.lit(ENDING)))
+        rows = lines.unionByName(outcomes, allowMissingColumns=True)
         folders = self.reports_folder, self.progress.open_journal()
         deliveries = (FileDelivery(qualified(self.spark, folder)) for folder in folders)
-        ordered = rows.repartition("path").sortWithinPartitions("path", "part", "line_no")
-        finished = ordered.drop("part", "line_no").mapInArrow(partial(_finish_files, *deliveries), "n_files bigint")
+        ordered = rows.repartition("path").sortWithinPartitions("path", *LINE_ORDER)
+        finished = ordered.drop(*LINE_ORDER).mapInArrow(partial(_finish_files, *deliveries), "n_files bigint")
         finished.write.format("noop").mode("append").save()
 
     def _with_saved_times(self, files: DataFrame) -> DataFrame:
@@ -138,7 +151,7 @@ class ReportJob:
         return timed.withColumn("modified_at", F.coalesce("saved_at", "modified_at")).drop("saved_at")
 
 
-def _outcomes(decoded: DataFrame, analysis: Analysis, run_no: int) -> DataFrame:
+def _outcomes(files: DataFrame, analysis: Analysis, run_no: int) -> DataFrame:
     reported = (
         tally_samples(analysis.flagged.rows())
         .groupBy("plate_id")
@@ -149,7 +162,7 @@ def _outcomes(decoded: DataFrame, analysis: Analysis, run_no: int) -> DataFrame:
                       WHEN n_wells IS NULL THEN 'EMPTY'
                       ELSE 'REPORTED' END"""
     return (
-        decoded.join(reported, "plate_id", "left")
+        files.join(reported, "plate_id", "left")
         .select("*", *named(run_no=f"{run_no:d}L", outcome=outcome, begun_at=f"{time.time_ns()}L"))
         .fillna(0, ["n_wells", "n_outliers", "n_samples"])
         .select("path", "plate_id", F.struct(*OUTCOME.names).alias("outcome"))

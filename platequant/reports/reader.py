@@ -18,10 +18,12 @@ from pyspark.sql import functions as F
 
 from platequant.config import DEFAULT_ASSAY
 from platequant.functions.columns import Expression, as_column, named
+from platequant.plans.keys import KeySet
 from platequant.reports import layouts
 from platequant.reports.layouts import FIRST_DATA_LINE, FOOTER, HEADER_LINE, LAYOUTS, OUTLIERS, SUMMARY
 from platequant.reports.names import plate_of, report_path
-from platequant.sources.files import STAGED_FILE, column_values, list_files, share_out, spark_schema
+from platequant.sources.files import BY_PRODUCT, list_files, share_out, spark_schema
+from platequant.sources.hadoop_files import read_through_spark, tasks_can_open
 from platequant.sources.paths import open_folder, qualified
 
 _BATCH_RECORDS = 10_000
@@ -74,29 +76,44 @@ def _placed_records(text: Iterable[str], last_part: int) -> Iterator[tuple]:
         raise ValueError("ends before its footer")
 
 
-def _file_records(folder: str, paths: Iterable[str], last_part: int) -> Iterator[tuple]:
-    filesystem, root = open_folder(folder)
-    for path in paths:
+def _file_records(folder: str, files: Iterable[tuple[str, pa.NativeFile]], last_part: int) -> Iterator[tuple]:
+    for path, content in files:
         file = (f"{folder}/{path}", plate_of(path))
-        with io.TextIOWrapper(filesystem.open_input_file(f"{root}/{path}"), encoding="utf-8", newline="") as text:
+        with io.TextIOWrapper(content, encoding="utf-8", newline="") as text:
             try:
                 yield from ((*file, None, *placed) for placed in _placed_records(text, last_part))
             except (csv.Error, ValueError) as error:
                 yield (*file, str(error), None, None, None, None, None)
 
 
-def _split(folder: str, name: str, last_part: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _opened(folder: str, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, pa.NativeFile]]:
+    """Files that come with their ``content``, or are only named by their ``path`` or their ``plate_id``."""
+    for batch in batches:
+        if "content" in batch.schema.names:
+            yield from zip(batch["path"].to_pylist(), (pa.BufferReader(data.as_buffer()) for data in batch["content"]))
+            continue
+        filesystem, root = open_folder(folder)
+        names = batch.column(0).to_pylist()
+        for path in map(report_path, names) if "plate_id" in batch.schema.names else names:
+            yield path, filesystem.open_input_file(f"{root}/{path}")
+
+
+def _split(folder: str, last_part: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(_MAX_CELL_CHARACTERS)
-    names = column_values(batches, name)
-    records = _file_records(folder, map(report_path, names) if name == "plate_id" else names, last_part)
+    records = _file_records(folder, _opened(folder, batches), last_part)
     while batch := list(islice(records, _BATCH_RECORDS)):
         yield pa.RecordBatch.from_struct_array(pa.array(batch, _RECORD))
 
 
-def _records(files: DataFrame, name: str, folder: str, last_part: int) -> DataFrame:
-    """The records of files that are named by their ``path`` or by their ``plate_id``."""
-    split = partial(_split, qualified(files.sparkSession, folder), name, last_part)
-    return share_out(files, name).mapInArrow(split, spark_schema(pa.schema(_RECORD)))
+def _records(files: DataFrame, folder: str, last_part: int) -> DataFrame:
+    split = partial(_split, qualified(files.sparkSession, folder), last_part)
+    return files.mapInArrow(split, spark_schema(pa.schema(_RECORD)))
+
+
+def _all_files(spark: SparkSession, folder: str) -> DataFrame:
+    if not tasks_can_open(spark, folder):
+        return read_through_spark(spark, folder)
+    return share_out(list_files(spark, folder).where(~F.col("path").rlike(BY_PRODUCT)))
 
 
 def read_records(spark: SparkSession, *folders: str, last_part: int = FOOTER) -> DataFrame:
@@ -105,13 +122,15 @@ def read_records(spark: SparkSession, *folders: str, last_part: int = FOOTER) ->
     Gaps have no ``line_no``. A file that is no report ends in a row that gives only its ``fault``. Records after
     ``last_part`` are checked, but not returned.
     """
-    listings = ((list_files(spark, folder).where(~F.col("path").rlike(STAGED_FILE)), folder) for folder in folders)
-    return reduce(DataFrame.unionByName, (_records(files, "path", folder, last_part) for files, folder in listings))
+    return reduce(DataFrame.unionByName, (_records(_all_files(spark, folder), folder, last_part) for folder in folders))
 
 
 def read_reports_of(plates: DataFrame, folder: str, last_part: int = FOOTER) -> DataFrame:
-    """Like ``read_records``, for the reports of known plates, without listing the folder."""
-    return _records(plates, "plate_id", folder, last_part)
+    """Like ``read_records``, for the reports of known plates. Where tasks can open them, the folder is not listed."""
+    if not tasks_can_open(plates.sparkSession, folder):
+        records = read_records(plates.sparkSession, folder, last_part=last_part)
+        return KeySet(plates.select("plate_id")).keep(records).select(records.columns)
+    return _records(share_out(plates, "plate_id"), folder, last_part)
 
 
 def _printed_number(cell: Expression, kind: str = "double") -> Column:

@@ -20,8 +20,11 @@ from platequant.reports import layouts
 from platequant.reports.layouts import LAYOUTS, OUTLIERS, SUMMARY, WELLS, Layout, record
 from platequant.reports.names import report_path
 from platequant.sources.files import FILES_PER_TASK, FileDelivery
+from platequant.sources.hadoop_files import deliver_through_spark, tasks_can_open
 from platequant.sources.paths import qualified
 
+LINE_ORDER = ("part", "line_no")
+
 
 def _fixed_text(metadata: DataFrame, layout: Layout, config: AssayConfig) -> DataFrame:
     """Per plate, the text that opens each part. Its ``line_no`` is null, which sorts before any data row."""
@@ -85,12 +88,18 @@ def _deliver(delivery: FileDelivery, batches: Iterable[pa.RecordBatch]) -> Itera
 def deliver_reports(analysis: Analysis, folder: str, stamp: RunStamp = DEFAULT_STAMP) -> DataFrame:
     """Deliver one report per plate with a well to ``<folder>/<plate_id>.csv``, and return those plates.
 
-    A plate's earlier report is replaced in one step. Reports of other plates are left alone.
+    A plate's earlier report is replaced, and no part of a report is ever seen. Reports of other plates are left
+    alone. The folder may be on any file system that Spark can write to.
     """
     with analysis.flagged.cached():
         lines = report_lines(analysis, stamp)
+        if not tasks_can_open(lines.sparkSession, folder):
+            plates = checkpoint(analysis.wells.select("plate_id").distinct())
+            files = plates.selectExpr("plate_id AS name", "false AS only_replaces")
+            deliver_through_spark(lines.withColumnRenamed("plate_id", "name"), LINE_ORDER, files, folder, report_path)
+            return plates
         delivery = FileDelivery(qualified(lines.sparkSession, folder))
-        ordered = lines.repartition("plate_id").sortWithinPartitions("plate_id", "part", "line_no")
+        ordered = lines.repartition("plate_id").sortWithinPartitions("plate_id", *LINE_ORDER)
         return checkpoint(ordered.select("plate_id", "text").mapInArrow(partial(_deliver, delivery), "plate_id string"))
 
 

@@ -27,7 +27,8 @@ from platequant.plans.workspace import checkpoint
 from platequant.sources.paths import exists, open_folder, qualified
 
 STAGING_FOLDER = "_staging"
-STAGED_FILE = rf"(^|/){STAGING_FOLDER}/\w+\.part$"
+# What a delivery may leave beside its files: those of a stopped attempt, and Hadoop's checksums.
+BY_PRODUCT = rf"(^|/)({STAGING_FOLDER}/\w+(\.part$|/)|\.[^/]+\.crc$)"
 LISTED_PER_TASK = 20_000
 FILES_PER_TASK = 5000
 _BATCH_BYTES = 16 << 20

@@ -12,14 +12,15 @@ from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
-def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system of a path, with the session's settings, and the path as Hadoop takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path with its scheme. Without one, it means the cluster's default file system, not a task's own disk."""
-    filesystem, location = _hadoop_path(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     return filesystem.makeQualified(location).toString()
 
 
@@ -30,32 +31,32 @@ def literal_path(path: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    filesystem, location = _hadoop_path(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     return filesystem.exists(location)
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
-    filesystem, location = _hadoop_path(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     filesystem.mkdirs(location)
 
 
 def count_files(spark: SparkSession, path: str) -> int:
     """How many files lie below a folder."""
-    filesystem, location = _hadoop_path(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     return filesystem.getContentSummary(location).getFileCount()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    filesystem, location = _hadoop_path(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     with closing(filesystem.open(location)) as stream:
         return stream.readAllBytes().decode()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small text file, which appears whole or not at all."""
-    filesystem, location = _hadoop_path(spark, path)
+    filesystem, location = hadoop_path(spark, path)
     staged = location.suffix(f".{uuid.uuid4().hex}.part")
     with closing(filesystem.create(staged)) as stream:
         stream.write(text.encode())

@@ -165,4 +165,6 @@ def write_files(folder: Path, files: Mapping[str, bytes]) -> str:
 
 
 def read_reports(folder: str | Path) -> dict[str, bytes]:
-    return {str(file.relative_to(folder)): file.read_bytes() for file in Path(folder).rglob("*") if file.is_file()}
+    """Every file below the folder, but for the checksums that Hadoop keeps beside files on a local disk."""
+    files = (file for file in Path(folder).rglob("*") if file.is_file() and file.suffix != ".crc")
+    return {str(file.relative_to(folder)): file.read_bytes() for file in files}

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -41,6 +42,14 @@ def cramped(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def remote(spark: SparkSession, tmp_path: Path) -> tuple[SparkSession, str]:
+    """A session, and a name for the test's folder that means something only under that session's Hadoop settings."""
+    session, cluster = spark.newSession(), f"c{uuid.uuid4().hex}"
+    session.conf.set(f"fs.viewfs.mounttable.{cluster}.link./lab", tmp_path.as_uri())
+    return session, f"viewfs://{cluster}/lab"
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """The folder of sample tables with a few hundred plates."""

@@ -12,6 +12,7 @@ import pytest
 from platequant import RunStamp
 from platequant.jobs.workbook_reports import WITHDRAWN, ReportJob
 from platequant.sources.keyed_table import KeyedTable
+from platequant.sources.workbooks import PART_ROWS
 from platequant.streaming.workbook_watch import results_table, watch_folder
 from tests.builders import CONTROL, EVERY_BRANCH, export, frame, plate, read_reports, values, write_files
 
@@ -80,6 +81,27 @@ def test_a_resumed_run_finishes_the_rest_and_leaves_finished_reports_alone(spark
     assert read_reports(job.reports_folder) == read_reports(unbroken.reports_folder)
 
 
+def test_a_job_delivers_resumes_and_withdraws_where_only_spark_can_write(remote, tmp_path, unbroken):
+    session, root = remote
+    job = replace(_job(session, tmp_path), output_folder=f"{root}/out")
+    assert (job.resume(), job.resume()) == (len(FILES), 0)
+    assert _outcomes(job) == OUTCOMES
+    expected = read_reports(unbroken.reports_folder)
+    assert read_reports(tmp_path / "out/reports") == expected
+
+    write_files(tmp_path / "in", {"2023/full.xlsx": b""})
+    job.run()
+    assert read_reports(tmp_path / "out/reports") == expected | {"2023/full.csv": WITHDRAWN}
+    standing = set(values(job.report_records(), "plate_id", "fault"))
+    assert standing == {("2024/_rerun", None), ("2024/small é%20[1]", None)}
+
+
+def test_a_sheet_in_several_parts_gives_one_report_and_one_outcome(spark, tmp_path):
+    job = _job(spark, tmp_path, {"long.xlsx": export(plate(CONTROL * (PART_ROWS // 3)))})
+    assert job.run() == 1
+    assert _outcomes(job) == [("long.xlsx", "REPORTED", 2 * (PART_ROWS // 3), 0, 1)]
+
+
 def test_saved_times_can_be_given_as_a_table(spark, tmp_path):
     times = frame(spark, [("2023/full.xlsx", datetime(1999, 1, 1))], "path string, modified_at timestamp_ntz")
     job = replace(_job(spark, tmp_path), saved_times=times)

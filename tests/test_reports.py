@@ -87,6 +87,19 @@ def test_a_report_byte_for_byte(spark, tmp_path, analyze, lines):
     assert read_reports(tmp_path) == {"site/run 1.csv": _file(lines)}
 
 
+def test_reports_reach_a_file_system_that_only_spark_can_open(remote, tmp_path):
+    session, root = remote
+    names = ["site/run 1", "_50%: é [x]/../=", "", "long " * 100]
+    analysis = analyze_corrected(frame(session, [row for name in names for row in plate(WELLS, name)]))
+    write_files(tmp_path / "out [1]", {"site/run 1.csv": b"stale"})
+    for _ in range(2):
+        assert write_reports(analysis, f"{root}/out [1]", STAMP) == len(names)
+        assert read_reports(tmp_path / "out [1]") == dict.fromkeys(map(report_path, names), _file(CORRECTED_REPORT))
+    assert not list((tmp_path / "out [1]" / "_staging").iterdir())
+    remotely, directly = (read_records(session, f"{folder}/out [1]").drop("path") for folder in (root, tmp_path))
+    assert values(remotely, *remotely.columns) == values(directly, *directly.columns) != []
+
+
 def test_a_negative_target_without_reference_prints_minus_infinity_even_if_cut_to_zero(spark, tmp_path):
     write_reports(analyze_uncorrected(frame(spark, plate([("a", -5, 0), ("b", -0.5, 0)]))), str(tmp_path), STAMP)
     lines = read_reports(tmp_path)["p.csv"].decode().splitlines()
