@@ -23,7 +23,7 @@ from platequant.functions.columns import named
 from platequant.operators.channels import split_channels
 from platequant.plans.grouping import Grouping
 from platequant.plans.plates import per_plate
-from platequant.plans.sequences import group_total, overlapping_blocks, total_before, with_running
+from platequant.plans.sequences import following, group_total, overlapping_blocks, previous, total_before, with_running
 from platequant.schemas import WELL
 
 PRIOR_PLATES = 20
@@ -102,12 +102,10 @@ def episodes(readings: DataFrame, plates: DataFrame, config: AssayConfig = DEFAU
 
     A plate without blanks is skipped and breaks no run.
     """
-    levels = target_readings_of(readings, config.blank_name, config).groupBy("plate_id").agg(*named(level="max(conc)"))
+    levels = _blank_levels(readings, plates, config)
     # The plates of one episode have the same number of clean plates before them.
     clean = "int(level <= 0)"
-    runs = with_running(
-        with_run(levels, plates), INSTRUMENT, RUN_ORDER, clean_before=total_before(clean), n_clean=group_total(clean)
-    )
+    runs = with_running(levels, INSTRUMENT, RUN_ORDER, clean_before=total_before(clean), n_clean=group_total(clean))
     return (
         runs.where("level > 0")
         .groupBy(*INSTRUMENT, "clean_before")
@@ -127,6 +125,18 @@ def episodes(readings: DataFrame, plates: DataFrame, config: AssayConfig = DEFAU
     )
 
 
+def plates_in_episodes(readings: DataFrame, plates: DataFrame, config: AssayConfig = DEFAULT_ASSAY) -> DataFrame:
+    """The ``plate_id`` of every plate that ``episodes`` counts."""
+    levels = _blank_levels(readings, plates, config)
+    runs = with_running(levels, INSTRUMENT, RUN_ORDER, before=previous("level"), after=following("level"))
+    return runs.where("level > 0 AND greatest(before.level, after.level) > 0").select("plate_id")
+
+
+def _blank_levels(readings: DataFrame, plates: DataFrame, config: AssayConfig) -> DataFrame:
+    blanks = target_readings_of(readings, config.blank_name, config)
+    return with_run(blanks.groupBy("plate_id").agg(*named(level="max(conc)")), plates)
+
+
 def neighbour_carryover(
     readings: DataFrame, config: AssayConfig = DEFAULT_ASSAY, strong_signal: float = STRONG_SIGNAL
 ) -> DataFrame:

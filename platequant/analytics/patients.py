@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import math
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platequant.analytics.specimens import RESPONSE_LEVELS
 from platequant.functions.columns import named
+from platequant.plans.grouping import SPREAD
 from platequant.plans.sequences import following, group_total, least_before, place, previous, total_before, with_running
 
 PATIENT = ("patient_id",)
@@ -19,6 +24,18 @@ FLOOR_LOG = -3
 LOG_LEVEL = f"log10(greatest(pct_is, 1e{FLOOR_LOG}))"
 
 
+class Milestone(NamedTuple):
+    """A check that is due on a day of treatment, with the percents up to which it is optimal and still no failure."""
+
+    month: int
+    due_day: int
+    optimal_is: float
+    failure_is: float
+
+
+MILESTONES = (Milestone(3, 91, 10.0, math.inf), Milestone(6, 182, 1.0, 10.0), Milestone(12, 365, 0.1, 1.0))
+
+
 def visits(released: DataFrame, *extra: str) -> DataFrame:
     """The results that can be placed in a patient's history."""
     dated = released.where("patient_id IS NOT NULL AND collected_at IS NOT NULL")
@@ -145,3 +162,31 @@ def time_to_response(released: DataFrame, threshold: float = MAJOR_RESPONSE_IS)
     return days.withColumn("n_at_risk", n_at_risk).select(
         "cohort_year", "day_no", "n_at_risk", "n_responded", "n_censored", *named(share_responded=1 - not_yet)
     )
+
+
+def graded_milestones(
+    released: DataFrame, milestones: Sequence[Milestone] = MILESTONES, leeway_days: int = 45
+) -> DataFrame:
+    """Each patient's result nearest to each milestone, the later on a tie, as OPTIMAL, WARNING or FAILURE.
+
+    Days are counted from the date of the patient's first result. Without a result within ``leeway_days``, a
+    milestone is MISSED if the patient has one after it, and NO_FOLLOW_UP otherwise.
+    """
+    dated = SPREAD.attach(visits(released), PATIENT, started_at="min(collected_at)")
+    days = dated.withColumn("day_no", F.datediff("collected_at", "started_at").cast("bigint"))
+
+    def graded(milestone: Milestone) -> Column:
+        days_off = F.abs(F.col("day_no") - milestone.due_day)
+        result = F.max(F.when(days_off <= leeway_days, F.struct(-days_off, *VISIT_ORDER, "day_no", "pct_is")))
+        grade = (
+            F.when(result["pct_is"] <= milestone.optimal_is, "OPTIMAL")
+            .when(result["pct_is"] <= milestone.failure_is, "WARNING")
+            .when(result.isNotNull(), "FAILURE")
+            .when(F.max("day_no") > milestone.due_day, "MISSED")
+            .otherwise("NO_FOLLOW_UP")
+        )
+        described = {name: result[name] for name in ("sample", "day_no", "pct_is")}
+        return F.struct(*named(milestone_month=f"{milestone.month:d}L", **described, grade=grade))
+
+    checks = days.groupBy(*PATIENT).agg(F.array(*map(graded, milestones)).alias("checks"))
+    return checks.select(*PATIENT, F.inline("checks"))

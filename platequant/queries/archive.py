@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from platequant.analytics.plate_links import duplicate_exports
+from platequant.analytics.revisions import result_history
 from platequant.analytics.site_settings import summary_with_site_settings
 from platequant.jobs.backfill import backfill
 from platequant.jobs.plate_screening import screen_plates
@@ -51,6 +52,12 @@ def reading_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(history, new_folder(spark, "reading-history"))
 
 
+def result_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return every value that each result has had under the edit log, with the span in which it held."""
+    history = result_history(*read_tables(spark, data_dir, "readings", "reading_changes"))
+    return write_table(history, new_folder(spark, "result-history"))
+
+
 def mixed_archive_backfill(spark: SparkSession, data_dir: str, months: tuple[str, str] | None = None) -> DataFrame:
     """Write and return the corrected results of old and current exports alike, partitioned by month."""
     return backfill(*read_tables(spark, data_dir, "readings", "plates"), new_folder(spark, "monthly-results"), months)

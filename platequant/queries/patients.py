@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from platequant.analytics import patients, specimens
 from platequant.analytics.kinetics import response_kinetics
 from platequant.analytics.plate_links import linked_groups
+from platequant.analytics.recall import audited_results, recall_list
 from platequant.models.forecast import train_and_forecast
 from platequant.models.sample_swaps import swap_suspects
 from platequant.plans.workspace import new_folder
@@ -21,6 +22,13 @@ def specimen_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(released(spark, data_dir), new_folder(spark, "released-results"))
 
 
+def released_result_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the released results that a fault puts in doubt, and whether to retest, amend or confirm."""
+    audited = audited_results(*read_tables(spark, data_dir, "readings", "calibrators", "plates"))
+    recalls = recall_list(audited, *read_tables(spark, data_dir, "specimens", "plates"))
+    return write_table(recalls, new_folder(spark, "recall-list"))
+
+
 def rerun_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered specimens that were run but still have no usable result, with the reason."""
     analysis = corrected_analysis(spark, data_dir)
@@ -64,6 +72,11 @@ def sustained_deep_response(spark: SparkSession, data_dir: str) -> DataFrame:
     return patients.sustained_responses(released(spark, data_dir))
 
 
+def treatment_milestones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's result at 3, 6 and 12 months, graded against the goals of treatment, and the missed checks."""
+    return patients.graded_milestones(released(spark, data_dir))
+
+
 def time_to_major_response(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each yearly cohort that has reached a major response, day by day."""
     return patients.time_to_response(released(spark, data_dir))

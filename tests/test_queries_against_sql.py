@@ -26,6 +26,7 @@ _SAME_NAME = [
     analysis.run_provenance,
     archive.plate_validation,
     archive.reading_history,
+    archive.result_revision_history,
     archive.site_settings_summary,
     archive.duplicate_plate_exports,
     calibration.conversion_factor_estimate,
@@ -50,6 +51,7 @@ _SAME_NAME = [
     quality.contamination_episodes,
     quality.neighbour_carryover,
     patients.specimen_results,
+    patients.released_result_recall,
     patients.rerun_worklist,
     patients.turnaround_times,
     patients.specimen_reconciliation,
@@ -57,6 +59,7 @@ _SAME_NAME = [
     patients.patient_trends,
     patients.response_loss_alerts,
     patients.sustained_deep_response,
+    patients.treatment_milestones,
     patients.time_to_major_response,
 ]
 

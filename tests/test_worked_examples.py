@@ -9,6 +9,8 @@ from pytest import approx
 
 from platequant.analytics import patients
 from platequant.analytics.calibration import limit_of_detection
+from platequant.analytics.recall import audited_results, recall_list
+from platequant.analytics.revisions import result_history, results_as_of
 from platequant.analytics.run_acceptance import run_verdicts
 from platequant.analytics.site_settings import settings_in_force
 from platequant.analytics.specimens import released_results, rerun_agreement, response_level
@@ -154,18 +156,73 @@ def test_each_acceptance_rule_fires_at_the_end_of_its_run(spark):
     ]
 
 
-def test_a_release_run_accounts_for_every_specimen_and_can_be_repeated(spark, tmp_path):
-    def replicates(sample, target):
-        return [(sample, target - 1, 1000), (sample, target + 1, 1000)]
+def test_milestones_take_the_nearest_result_and_grade_it_on_the_bounds(spark):
+    released = _histories(
+        spark,
+        on_the_goals=[(0, 50), (46, 10), (227, 1), (365, 0.1)],
+        just_above=[(0, 50), (81, 1), (101, 99), (182, 10), (410, 1.01)],
+        absent=[(0, 50), (45, 1), (228, 1)],
+    )
+    assert values(patients.graded_milestones(released), "patient_id", "milestone_month", "day_no", "grade") == [
+        *((0, 3, 46, "OPTIMAL"), (0, 6, 227, "OPTIMAL"), (0, 12, 365, "OPTIMAL")),
+        *((1, 3, 101, "WARNING"), (1, 6, 182, "WARNING"), (1, 12, 410, "FAILURE")),
+        *((2, 3, None, "MISSED"), (2, 6, None, "MISSED"), (2, 12, None, "NO_FOLLOW_UP")),
+    ]
+
+
+def _replicates(sample, target):
+    return [(sample, target - 1, 1000), (sample, target + 1, 1000)]
+
+
+def test_a_recall_falls_back_on_the_latest_sound_result(spark):
+    dirty_blank = [("NTC", 3, 0)]
+    readings = [
+        *plate([*CONTROL, *_replicates("same", 6), *_replicates("lower", 6)], "sound"),
+        *plate([*CONTROL, *dirty_blank, *_replicates("same", 8), *_replicates("redone", 8)], "dirty"),
+        *plate([*CONTROL, *dirty_blank, *_replicates("lower", 50), ("lower", None, 1000)], "worse"),
+        *plate([*CONTROL, ("NTC", 0, 0), *_replicates("redone", 8), ("only", 9, 1000), ("only", None, 1000)], "last"),
+    ]
+    log = frame(spark, _run_log({"sound": 1, "dirty": 2, "worse": 3, "last": 4}), "plates")
+    audited = audited_results(
+        frame(spark, [row for row in readings if row.conc is not None]), frame(spark, [], "calibrators"), log
+    )
+    register = frame(spark, [(name, None, START, None) for name in ("same", "lower", "redone", "only")], "specimens")
+    assert values(recall_list(audited, register, log), "sample", "plate_id", "reasons", "new_plate_id", "action") == [
+        ("lower", "worse", "MISPAIRED|CONTAMINATION", "sound", "AMEND"),
+        ("only", "last", "MISPAIRED", None, "RETEST"),
+        ("same", "dirty", "CONTAMINATION", "sound", "CONFIRM"),
+    ]
 
-    edited = plate([*CONTROL, *replicates("typo", 11)], "edited")
-    old_form = [row._replace(dye=None) for row in plate([*CONTROL, *replicates("old", 201)], "old")]
-    unsafe = plate([*replicates("held", 5), *replicates("old", 5)], "short")[1:]
-    uncontrolled = plate(replicates("rerun", 5))
+
+def test_a_result_gets_a_version_whenever_it_changes_or_comes_back(spark):
+    rows = plate([*CONTROL, *_replicates("P1", 11)], "a:1")
+    target, reference = rows[4:6]
+    edits = [
+        (1, "upsert", reference._replace(droplets=9)),
+        *((2, "upsert", target._replace(conc=999)), (2, "upsert", target._replace(conc=30))),
+        *((3, "delete", reference), (4, "hold", reference), (5, "upsert", reference)),
+    ]
+    log = [(number, _day(day), op, *row[:-1]) for number, (day, op, row) in enumerate(edits)]
+    history = result_history(frame(spark, rows * 2), frame(spark, log[::-1] * 2, "reading_changes"))
+    history = history.where("sample = 'P1'").checkpoint()
+    assert values(history, "plate_id", "version_no", "valid_from", "valid_to", "corr_pct_is") == [
+        ("a:1", 1, None, _day(2), approx(0.89)),
+        ("a:1", 2, _day(2), _day(3), approx(1.78)),
+        ("a:1", 3, _day(5), None, approx(1.78)),
+    ]
+    looked_up = [values(results_as_of(history, _day(day)), "version_no") for day in (1, 2, 3, 9)]
+    assert looked_up == [[(1,)], [(2,)], [], [(3,)]]
+
+
+def test_a_release_run_accounts_for_every_specimen_and_can_be_repeated(spark, tmp_path):
+    edited = plate([*CONTROL, *_replicates("typo", 11)], "edited")
+    old_form = [row._replace(dye=None) for row in plate([*CONTROL, *_replicates("old", 201)], "old")]
+    unsafe = plate([*_replicates("held", 5), *_replicates("old", 5)], "short")[1:]
+    uncontrolled = plate(_replicates("rerun", 5))
     tables = {
-        "readings": edited + old_form + unsafe + uncontrolled + plate([*CONTROL, *replicates("gone", 5)], "again"),
+        "readings": edited + old_form + unsafe + uncontrolled + plate([*CONTROL, *_replicates("gone", 5)], "again"),
         "reading_changes": [(row.row_no, START, "upsert", *row._replace(sample="fixed")[:-1]) for row in edited[4:]],
-        "workbooks": [("again.xlsx", START, export(plate([*CONTROL, *replicates("new", 1)])))],
+        "workbooks": [("again.xlsx", START, export(plate([*CONTROL, *_replicates("new", 1)])))],
         "plates": _run_log({"edited": 1}),
         "instruments": [(1, "lab", None)],
         "assay_settings": [(5, "lab", START, 0.5, None, None, None)],
