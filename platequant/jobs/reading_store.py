@@ -16,13 +16,15 @@ from platequant.functions.columns import named
 from platequant.operators.changes import EDIT_ORDER, invalid_changes, latest_versions, valid_changes
 from platequant.operators.channels import clean_readings
 from platequant.plans.keys import KeySet
-from platequant.plans.plates import distinct_rows
+from platequant.plans.plates import count_rows, max_rows_per_task
 from platequant.plans.workspace import checkpoint
 from platequant.schemas import CORRECTED_SUMMARY, READING_COLUMNS, SAMPLE, SHEET_ROW, TABLES
 from platequant.sources.keyed_table import KeyedTable
 
 # A deleted row stays behind with the time of its deletion, so that an older edit that arrives late cannot revive it.
 _STORED_ROW = f"{SHEET_ROW}, origin string, changed_at timestamp_ntz, change_id bigint, is_deleted boolean"
+# What a full plate has. These only size the buckets of a write.
+_READINGS_PER_PLATE, _READINGS_PER_SAMPLE = 192, 8
 
 
 def plates_in(rows: DataFrame) -> KeySet:
@@ -70,33 +72,44 @@ class ReadingStore:
     def seed(self, readings: DataFrame, *, with_summary: bool = False) -> None:
         """Fill a new store. Readings and a summary that it already has are left as they are."""
         if not self.rows.exists():
-            self.rows.overwrite(_unedited(distinct_rows(clean_readings(readings)), "stored"))
+            self.start_over(readings)
         if with_summary and not self.summary.exists():
             self.refresh_summary()
 
+    def start_over(self, readings: DataFrame) -> None:
+        """Make these the only readings, less their copies and with no edit applied. The summary is not refreshed."""
+        n_rows, largest = count_rows(readings)
+        rows = _unedited(clean_readings(readings), "stored")
+        if largest <= max_rows_per_task(self.spark):
+            self.rows.overwrite_distinct(rows, "row_no", n_rows)
+        else:
+            self.rows.overwrite(rows.distinct(), n_rows)
+
     def replace_plates(self, readings: DataFrame, origin: str) -> None:
         """Make the given readings, which hold no copies, the only rows of their plates."""
         self.rows.replace(_unedited(clean_readings(readings), origin))
 
-    def add_readings(self, readings: DataFrame) -> KeySet:
-        """Add readings that may repeat stored ones, and return their plates."""
+    def add_readings(self, readings: DataFrame) -> KeySet | None:
+        """Add readings that may repeat stored ones, and return their plates, or ``None`` for all of a new store."""
         if self.rows.exists():
             return self._merge(_unedited(clean_readings(readings), "stored"))
-        self.seed(readings)
-        return plates_in(self.rows.read())
+        self.start_over(readings)
+        return None
 
     def apply_changes(self, changes: DataFrame) -> KeySet:
         """Apply any piece of the edit log, in any order, and return the plates that it touches."""
-        self.quarantine.replace(invalid_changes(changes))
+        self.quarantine.replace(invalid_changes(changes), about=0)
         edit = named(origin="'edit'", is_deleted="op = 'delete'")
         return self._merge(valid_changes(changes).select(*READING_COLUMNS, *EDIT_ORDER, *edit))
 
     def refresh_summary(self, plates: KeySet | None = None) -> None:
         """Analyse the given plates again, or all if none are given or there is no summary yet."""
         if plates is None or not self.summary.exists():
-            self.summary.overwrite(analyze_corrected(self.readings(), self.config).summary)
+            about = self.rows.n_stored() // _READINGS_PER_SAMPLE
+            self.summary.overwrite(analyze_corrected(self.readings(), self.config).summary, about)
         elif not plates.is_empty:
-            self.summary.replace(analyze_corrected(self.readings(plates), self.config).summary, plates.frame)
+            about = plates.n_keys * _READINGS_PER_PLATE // _READINGS_PER_SAMPLE
+            self.summary.replace(analyze_corrected(self.readings(plates), self.config).summary, plates.frame, about)
 
     def amend(self, changes: DataFrame) -> DataFrame:
         """Apply edits, refresh the touched plates, and list all their results, old beside new, for reissue."""
@@ -121,5 +134,6 @@ class ReadingStore:
     def _merge(self, versions: DataFrame) -> KeySet:
         touched = plates_in(versions)
         if not touched.is_empty:
-            self.rows.replace(latest_versions(self.rows.read(touched).unionByName(versions)))
+            merged = latest_versions(self.rows.read(touched).unionByName(versions))
+            self.rows.replace(merged, about=touched.n_keys * _READINGS_PER_PLATE)
         return touched

@@ -38,6 +38,10 @@ class KeySet:
 
     Up to some thousand keys become a filter, which lets Parquet skip row groups. Of more, only their range
     does; they are broadcast while they fit, and beyond that they are joined by a shuffle.
+
+    Attributes:
+        n_keys: How many there are.
+        hashes: The ``xxhash64`` of each if they are few enough for a filter, and otherwise ``None``.
     """
 
     def __init__(
@@ -45,14 +49,20 @@ class KeySet:
     ) -> None:
         (self._column,) = keys.columns
         self.frame = keys
-        listed = [key for (key,) in keys.take(max_listed + 1)]
-        self.is_empty = not listed
+        listed = keys.select(self._column, F.xxhash64(self._column)).take(max_listed + 1)
         if len(listed) <= max_listed:
-            self._filter, self._joined = F.col(self._column).isin(listed), None
+            self.n_keys, self.hashes = len(listed), [hashed for _, hashed in listed]
+            self._filter, self._joined = F.col(self._column).isin([key for key, _ in listed]), None
         else:
-            self._filter = F.col(self._column).between(*keys.agg(F.min(self._column), F.max(self._column)).first())
+            self.n_keys, *bounds = keys.agg(F.count("*"), F.min(self._column), F.max(self._column)).first()
+            self.hashes, self._filter = None, F.col(self._column).between(*bounds)
             self._joined = broadcast_if_small(keys, max_broadcast_bytes)
 
+    @property
+    def is_empty(self) -> bool:
+        """Whether there are no keys."""
+        return not self.n_keys
+
     def keep(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys."""
         rows = rows.where(self._filter)

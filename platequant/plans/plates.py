@@ -29,6 +29,12 @@ def max_rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_PLATE_ROWS_SETTING, str(DEFAULT_MAX_PLATE_ROWS)))
 
 
+def count_rows(rows: DataFrame) -> tuple[int, int]:
+    """How many rows there are in all, and how many the largest plate has."""
+    total, largest = rows.groupBy("plate_id").count().selectExpr("sum(count)", "max(count)").first()
+    return total or 0, largest or 0
+
+
 @dataclass(frozen=True)
 class Plates:
     """Rows of many plates, in parts that each hold whole plates and know which grouping suits them.
@@ -44,11 +50,10 @@ class Plates:
     def of(cls, rows: DataFrame) -> Plates:
         """Set the oversized plates apart. Runs one job, which counts rows per plate before it shuffles."""
         limit = max_rows_per_task(rows.sparkSession)
-        sizes = rows.groupBy("plate_id").count()
-        largest = sizes.selectExpr("max(count)").first()[0] or 0
+        _, largest = count_rows(rows)
         if largest <= limit:
             return cls(((rows.repartition("plate_id"), WINDOWED),), largest)
-        oversized = KeySet(sizes.where(f"count > {limit}").select("plate_id"))
+        oversized = KeySet(rows.groupBy("plate_id").count().where(f"count > {limit}").select("plate_id"))
         return cls(((oversized.drop(rows).repartition("plate_id"), WINDOWED), (oversized.keep(rows), SPREAD)), largest)
 
     def map(self, step: Step) -> Plates:

@@ -23,29 +23,30 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platequant.plans.keys import KeySet, broadcast_if_small
-from platequant.plans.workspace import cached
 from platequant.schemas import PLATE, column_names
 from platequant.sources.paths import exists, literal_path, read_text, write_text
 
 MERGE_RATIO = 7
 _ROWS_OF_ONE_BUCKET = 4096
 _ROW_GROUP_ROWS = 8192
+_ROWS_PER_TASK = 4_000_000
 
 
 class Layer(NamedTuple):
-    """A folder of the table, and the rows and markers that it holds."""
+    """A folder of the table, the rows and markers that it holds, and the buckets that they are hashed into."""
 
     name: str
     n_rows: int
+    n_buckets: int
 
-    @property
-    def n_buckets(self) -> int:
-        """A power of two that grows with the root of the size, so that buckets get neither many nor large."""
-        return 1 << math.isqrt(self.n_rows // _ROWS_OF_ONE_BUCKET).bit_length()
+
+def _buckets_for(n_rows: int) -> int:
+    """A power of two that grows with the root of the size, so that buckets get neither many nor large."""
+    return 1 << math.isqrt(n_rows // _ROWS_OF_ONE_BUCKET).bit_length()
 
 
 @dataclass(frozen=True)
@@ -79,45 +80,60 @@ class KeyedTable:
         """The layers that make up the table, oldest first. All others are no longer read and may be archived."""
         n_writes = self.n_writes()
         listed = json.loads(read_text(self.spark, self._log_entry(n_writes))) if n_writes else []
-        return [Layer(*layer) for layer in listed]
+        # An entry that names no number of buckets has the one that suits its rows.
+        return [Layer(name, n_rows, *n_buckets or [_buckets_for(n_rows)]) for name, n_rows, *n_buckets in listed]
 
     def read(self, only: KeySet | None = None) -> DataFrame:
         """The current rows, of all keys or ``only`` some. Later writes do not change the returned frame."""
         return self._newest(self.layers(), only).where("NOT is_marker").select(*column_names(self.schema))
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        self._commit(self._write(self._stored(rows)))
+    def overwrite(self, rows: DataFrame, about: int | None = None) -> None:
+        """Make ``rows`` the whole table. Saying ``about`` how many there are saves caching and counting them."""
+        self._commit(self._write(self._stored(rows), about))
+
+    def overwrite_distinct(self, rows: DataFrame, number: str, about: int) -> None:
+        """Like ``overwrite``, but of a key's rows with the same ``number`` only one stays, still in one shuffle.
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> None:
-        """Make ``rows`` the only rows of their keys. Further ``keys`` lose their rows and get none."""
+        All rows of a key go to one task, so the caller has to know that they are few.
+        """
+        n_buckets = _buckets_for(about)
+        n_tasks = n_buckets * (1 + about // (n_buckets * _ROWS_PER_TASK))
+        placed = self._stored(rows).withColumns({"bucket": self._bucket(n_buckets), "_task": self._bucket(n_tasks)})
+        before = F.lag(number).over(Window.partitionBy("bucket", *self.keys, "_task").orderBy(number))
+        marked = placed.repartitionById(n_tasks, "_task").withColumn("_is_copy", before.eqNullSafe(F.col(number)))
+        self._commit(self._save(marked.where("NOT _is_copy").drop("_task", "_is_copy"), n_buckets))
+
+    def replace(self, rows: DataFrame, keys: DataFrame | None = None, about: int | None = None) -> None:
+        """Make ``rows``, ``about`` so many, the only rows of their keys. Further ``keys`` lose theirs and get none."""
         layers, stored = self.layers(), self._stored(rows)
         if layers and keys is not None:
             markers = keys.select(*self.keys, F.lit(True).alias("is_marker"))
             stored = stored.unionByName(markers, allowMissingColumns=True)
-        layers += self._write(stored)
+        layers += self._write(stored, about)
         for depth, layer in enumerate(layers):
-            if sum(newer.n_rows for newer in layers[depth + 1 :]) >= MERGE_RATIO * layer.n_rows:
+            if (n_newer := sum(newer.n_rows for newer in layers[depth + 1 :])) >= MERGE_RATIO * layer.n_rows:
                 merged = self._newest(layers[depth:])
-                layers[depth:] = self._write(merged if depth else merged.where("NOT is_marker"))
+                layers[depth:] = self._write(merged if depth else merged.where("NOT is_marker"), layer.n_rows + n_newer)
                 break
         self._commit(layers)
 
     def compact(self) -> None:
         """Write the current rows as a single layer."""
-        self.overwrite(self.read())
+        self.overwrite(self.read(), self.n_stored())
+
+    def n_stored(self) -> int:
+        """How many rows the layers hold, replaced ones included."""
+        return sum(layer.n_rows for layer in self.layers())
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         return rows.select(*column_names(self.schema), F.lit(False).alias("is_marker"))
 
     def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(self.keys[0]), F.lit(n_buckets))
+        return F.pmod(F.xxhash64(self.keys[0]), F.lit(n_buckets)).cast("int")
 
     def _newest(self, layers: list[Layer], only: KeySet | None = None) -> DataFrame:
         """For each key, the rows and markers of the last of these layers that names it."""
-        most = max((layer.n_buckets for layer in layers), default=1)
-        buckets = only.frame.select(self._bucket(most)).distinct().collect() if only and most > 1 else None
-        scans = [scan for layer in layers if (scan := self._scan(layer, only, buckets)) is not None]
+        scans = [scan for layer in layers if (scan := self._scan(layer, only)) is not None]
         rows, *newer = scans or [self._stored(self.spark.createDataFrame([], self.schema).limit(0))]
         if not newer:
             return rows
@@ -128,29 +144,38 @@ class KeyedTable:
         unchanged = rows.join(latest if only else broadcast_if_small(latest), list(self.keys), "left_anti")
         return unchanged.unionByName(changes.drop("age"))
 
-    def _scan(self, layer: Layer, only: KeySet | None, buckets: list | None) -> DataFrame | None:
+    def _scan(self, layer: Layer, only: KeySet | None) -> DataFrame | None:
         root = f"{self.path}/layers/{layer.name}"
         folders = [root]
-        if buckets is not None and len(buckets) < layer.n_buckets:
-            wanted = {f"{root}/bucket={bucket % layer.n_buckets}" for (bucket,) in buckets}
-            if not (folders := [folder for folder in wanted if exists(self.spark, folder)]):
-                return None
+        if only and only.hashes is not None:
+            wanted = {f"{root}/bucket={hashed % layer.n_buckets}" for hashed in only.hashes}
+            if len(wanted) < layer.n_buckets:
+                folders = [folder for folder in wanted if exists(self.spark, folder)]
+        if not folders:
+            return None
         reader = self.spark.read.schema(f"{self.schema}, is_marker boolean").option("basePath", root)
         rows = reader.parquet(*map(literal_path, folders)).drop("bucket")
         return only.keep(rows) if only else rows
 
-    def _write(self, stored: DataFrame) -> list[Layer]:
+    def _write(self, stored: DataFrame, about: int | None) -> list[Layer]:
         """A new layer of these rows, or none if there are none."""
-        with cached(stored):
-            layer = Layer(uuid.uuid4().hex, stored.count())
-            if not layer.n_rows:
-                return []
-            folders = ["bucket", *self.partition_by]
-            # Unlike a repartition, a rebalance gathers small buckets into few tasks and still splits a large one.
-            dealt = stored.withColumn("bucket", self._bucket(layer.n_buckets)).hint("rebalance", *folders)
-            writer = dealt.sortWithinPartitions(*dict.fromkeys([*folders, *self.keys])).write.partitionBy(*folders)
-            writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(f"{self.path}/layers/{layer.name}")
-        return [layer]
+        if about is None:
+            try:
+                n_rows = stored.persist().count()
+                return self._write(stored, n_rows) if n_rows else []
+            finally:
+                stored.unpersist()
+        n_buckets = _buckets_for(about)
+        # Unlike a repartition, a rebalance gathers small buckets into few tasks and still splits a large one.
+        dealt = stored.withColumn("bucket", self._bucket(n_buckets)).hint("rebalance", "bucket", *self.partition_by)
+        return self._save(dealt, n_buckets)
+
+    def _save(self, dealt: DataFrame, n_buckets: int) -> list[Layer]:
+        name, folders, written = uuid.uuid4().hex, ["bucket", *self.partition_by], Observation()
+        ordered = dealt.sortWithinPartitions(*dict.fromkeys([*folders, *self.keys]))
+        writer = ordered.observe(written, F.count("*").alias("n_rows")).write.partitionBy(*folders)
+        writer.option("parquet.block.row.count.limit", _ROW_GROUP_ROWS).parquet(f"{self.path}/layers/{name}")
+        return [Layer(name, n_rows, n_buckets)] if (n_rows := written.get["n_rows"]) else []
 
     def _log_entry(self, number: int) -> str:
         return f"{self.path}/log/{number}.json"

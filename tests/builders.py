@@ -18,6 +18,7 @@ from platequant.schemas import TABLES
 from platequant.sources.workbooks import HEADERS
 
 _ARROW_TYPES = {
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "bigint": pa.int64(),
     "double": pa.float64(),

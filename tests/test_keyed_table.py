@@ -6,7 +6,7 @@ import pytest
 
 from platequant.plans.keys import KeySet
 from platequant.sources.keyed_table import MERGE_RATIO, KeyedTable
-from tests.builders import frame, values, write_rows
+from tests.builders import frame, values, write_files, write_rows
 from tests.metering import rows_scanned
 
 SCHEMA = "plate_id string, n bigint"
@@ -80,3 +80,27 @@ def test_a_lookup_reads_a_small_share_of_a_large_table(spark, table):
     assert found.count() == 25 * 200
     assert len(found.inputFiles()) <= 25 < len(table.read().inputFiles()) / 2
     assert rows_scanned(found) < n_rows / 20
+
+
+@pytest.mark.parametrize("about", [None, 0, 10**6])
+def test_a_wrong_estimate_changes_neither_rows_nor_counts(spark, table, about):
+    rows = frame(spark, [("a", 1), ("b", 2)], SCHEMA)
+    table.overwrite(rows, about)
+    for nothing in (rows.where("n < 0").distinct(), rows.limit(0)):
+        table.replace(nothing, about=about)
+    assert [layer.n_rows for layer in table.layers()] == [2]
+    assert values(table.read(KeySet(rows.select("plate_id").where("n = 2"))), "n") == [(2,)]
+
+
+def test_copies_are_dropped_as_the_table_is_written(spark, table):
+    table.overwrite_distinct(frame(spark, [], SCHEMA), "n", about=0)
+    assert table.exists() and not table.layers()
+    table.overwrite_distinct(frame(spark, [("a", 1), ("b", 1), ("a", 2)] * 3, SCHEMA).repartition(3), "n", about=10**5)
+    assert (_rows(table), table.n_stored()) == ([("a", 1), ("a", 2), ("b", 1)], 3)
+
+
+def test_a_log_entry_need_not_name_its_buckets(table):
+    file = Path(table.path, "layers/first/bucket=0/part-0.parquet")
+    write_rows(file, [("a", 1, False)], f"{SCHEMA}, is_marker boolean")
+    write_files(Path(table.path), {"log/1.json": b'[["first", 1]]'})
+    assert (table.layers(), _rows(table)) == ([("first", 1, 1)], [("a", 1)])
