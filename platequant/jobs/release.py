@@ -30,10 +30,11 @@ def release_results(spark: SparkSession, data_dir: str, folder: str, config: Ass
 
     Edits are applied first, and then the workbooks replace whole plates. Plates whose channels cannot be paired
     go to ``held_readings``. The others are analysed under their site's settings into ``site_summary``.
-    Running it again into the same folder changes nothing.
+    The result depends only on the tables as they are now: a later run into the same folder sees new readings, and
+    changes nothing if the tables have not changed.
     """
     store = ReadingStore(spark, folder, config)
-    store.seed(read_table(spark, data_dir, "readings"))
+    store.start_over(read_table(spark, data_dir, "readings"))
     store.apply_changes(read_table(spark, data_dir, "reading_changes"))
     load_workbooks(store, decode_workbooks(read_table(spark, data_dir, "workbooks"), config.sheet))
 

@@ -240,3 +240,9 @@ def test_a_release_run_accounts_for_every_specimen_and_can_be_repeated(spark, tm
             ("old", "RELEASED", 2, 1, 1, "old", None, approx(17.8), "NONE"),
             ("rerun", "RERUN", 1, 0, 0, None, None, None, None),
         ]
+
+    grown = tables["readings"] + plate([*CONTROL, *_replicates("gone", 11)], "late")
+    write_rows(tmp_path / "readings.parquet", grown, "readings")
+    later, fresh = (release_results(spark, str(tmp_path), str(tmp_path / folder)) for folder in ("store", "new"))
+    assert values(later, *later.columns) == values(fresh, *fresh.columns)
+    assert ("gone", "RELEASED") in values(later, "sample", "state")
