@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
-from dataclasses import dataclass, replace
+from collections import defaultdict
+from dataclasses import dataclass
 from enum import IntEnum
+from itertools import count
+from typing import NamedTuple
 
 # Element names of the HTML standard, by the part that they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -36,7 +38,8 @@ FURNITURE_WORDS = frozenset(
     promo recommended related replies reply respond search share sharing side sidebar signup social sponsor
     sponsored subscribe toolbar topbar widget""".split()
 )
-CONTENT_WORDS = frozenset("article content entry main post story".split())
+CONTENT_WORDS = frozenset("content main".split())
+POST_WORDS = frozenset("article entry post story".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
@@ -47,8 +50,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-# Classes like ``has-sidebar`` and ``tag-social`` describe an element instead of naming it.
-_DESCRIPTION = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*")
+# Classes like ``has-sidebar`` and ``tag-social`` only describe an element, and ones like ``c4ad7f`` are generated.
+_NO_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*|(?<![^\W_])[^\W_]*\d[A-Za-z][^\W_]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -58,7 +61,8 @@ class Region(IntEnum):
 
     UNMARKED = 0
     CONTENT = 1
-    ARTICLE = 2
+    POST = 2
+    ARTICLE = 3
 
 
 @dataclass
@@ -72,21 +76,26 @@ class Furniture:
     is_frame: bool = False
 
 
-@dataclass(frozen=True)
-class Element:
-    """An open element, with what it inherits. ``block_depth`` is that of the innermost block, named ``block``."""
+class Element(NamedTuple):
+    """An open element, with what it inherits.
+
+    Attributes:
+        block: The tag of the innermost block element, which lies at ``block_depth``.
+        number: Tells that block element from all others of the page, and ``parent`` the one around it.
+    """
 
     tag: str = ""
     block: str = ""
     block_depth: int = 0
+    number: int = 0
+    parent: int = 0
     region: Region = Region.UNMARKED
     furniture: Furniture | None = None
     is_link: bool = False
     is_hidden: bool = False
 
 
-@dataclass(frozen=True)
-class Block:
+class Block(NamedTuple):
     """The text between two block tags. ``shared_depth`` counts the elements around both it and the block before."""
 
     text: str
@@ -114,11 +123,25 @@ def split_blocks(page: str) -> list[Block]:
     return splitter.finish()
 
 
+def _name_words(attributes: dict[str, str]) -> set[str]:
+    names = " ".join([attributes[name] for name in ("class", "id", "role") if name in attributes])
+    return {word.lower() for word in _NAME_WORD.findall(_NO_NAME.sub("", names))} if names else set()
+
+
+def _own_region(tag: str, attributes: dict[str, str], words: set[str]) -> Region:
+    if tag == "article" or attributes.get("itemprop") == "articleBody":
+        return Region.ARTICLE
+    if not words.isdisjoint(POST_WORDS):
+        return Region.POST
+    return Region.CONTENT if tag == "main" or not words.isdisjoint(CONTENT_WORDS) else Region.UNMARKED
+
+
 class _Splitter:
     """Follows the open elements. Like a browser, it supplies missing end tags and passes over stray ones."""
 
     def __init__(self) -> None:
-        self._stack, self._n_open = [Element()], Counter()
+        self._stack, self._numbers = [Element()], count(1)
+        self._open_at: dict[str, list[int]] = defaultdict(list)
         self._blocks: list[Block] = []
         self._furniture: list[Furniture] = []
         self._pieces: list[str] = []
@@ -145,11 +168,14 @@ class _Splitter:
             return
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         self._stack.append(self._element(tag, values))
-        self._n_open[tag] += 1
+        self._open_at[tag].append(len(self._stack) - 1)
 
     def close(self, tag: str) -> None:
-        if self._n_open[tag]:
-            self._close_from(next(at for at in range(len(self._stack) - 1, 0, -1) if self._stack[at].tag == tag))
+        if depths := self._open_at[tag]:
+            element = self._stack[depths[-1]]
+            # The end of mere formatting, such as a stray ``</span>``, closes no block that was opened after it.
+            if element.number == self._stack[-1].number or tag in BLOCK_TAGS or element.is_link or element.is_hidden:
+                self._close_from(depths[-1])
         elif tag in BLOCK_TAGS or tag == "br":
             self.add_text(" ")
 
@@ -168,37 +194,36 @@ class _Splitter:
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
         outer = self._stack[-1]
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role") if tag not in HEADINGS)
-        words = {word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))}
-        # In a listing, a class like ``comment`` only colours the code.
-        is_named = not (words.isdisjoint(FURNITURE_WORDS) or tag in ("html", "body") or self._in_listing())
+        # The id of a heading repeats its text, and in a listing a class like ``comment`` only colours the code.
+        is_nameless = tag in HEADINGS or tag in ("html", "body") or self._in_listing()
+        words = set() if is_nameless else _name_words(attributes)
+        is_named = not words.isdisjoint(FURNITURE_WORDS)
         is_invisible = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")) is not None
         is_hidden = outer.is_hidden or is_invisible or tag in TAGS_WITHOUT_PROSE
         if tag not in BLOCK_TAGS:
             is_link = outer.is_link or (tag == "a" and "href" in attributes)
-            return replace(outer, tag=tag, is_link=is_link, is_hidden=is_hidden or is_named)
+            return outer._replace(tag=tag, is_link=is_link, is_hidden=is_hidden or is_named)
 
         is_main = tag == "main" or attributes.get("role") == "main"
-        region, furniture = outer.region, None if is_main else outer.furniture
-        if tag == "article" or attributes.get("itemprop") == "articleBody":
-            region = Region.ARTICLE
-        elif is_main or (tag != "body" and not words.isdisjoint(CONTENT_WORDS)):
-            region = max(region, Region.CONTENT)
-        # The header of an article holds its headline; only that of the page is furniture.
-        is_certain = tag in FURNITURE_TAGS or (region == Region.UNMARKED and "header" in {tag, *words})
-        if not is_main and (is_certain or is_named or tag == "form"):
+        furniture = None if is_main else outer.furniture
+        # Only the header of the page is furniture, not that of an article. An article within another is a comment.
+        is_certain = tag in FURNITURE_TAGS or (outer.region == Region.UNMARKED and "header" in {tag, *words})
+        is_suspect = is_named or tag == "form" or (tag == "article" and bool(self._open_at[tag]))
+        if not is_main and (is_certain or is_suspect):
             self._furniture.append(furniture := Furniture(furniture, is_doubtful=not is_certain))
-        return Element(tag, tag, len(self._stack), region, furniture, outer.is_link, is_hidden)
+        region = max(outer.region, _own_region(tag, attributes, words))
+        place = len(self._stack), next(self._numbers), outer.number
+        return Element(tag, tag, *place, region, furniture, outer.is_link, is_hidden)
 
     def _in_listing(self) -> bool:
-        return self._n_open["pre"] + self._n_open["code"] > 0
+        return bool(self._open_at["pre"] or self._open_at["code"])
 
     def _close_from(self, depth: int) -> None:
         if self._stack[-1].block_depth >= depth:
             self._end_block()
             self._shared_depth = min(self._shared_depth, depth - 1)
-        self._n_open.subtract(element.tag for element in self._stack[depth:])
-        del self._stack[depth:]
+        while len(self._stack) > depth:
+            self._open_at[self._stack.pop().tag].pop()
 
     def _end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):

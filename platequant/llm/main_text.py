@@ -12,10 +12,11 @@ tables and formulas belong to it too.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from enum import Enum
-from itertools import accumulate, groupby
+from itertools import accumulate, pairwise, takewhile
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,8 +37,12 @@ STOP_WORDS = {
     "es": "a al como con de del el en es esta este ha la las le lo los más no o para pero por que se su sus un una y",
 }
 
+_PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
+_SUBHEADINGS = HEADINGS - {"h1"}
+_BLOCKS_BELOW_HEADLINE = 2
+_SENTENCE_ENDS = tuple(".!?。！？")
 _WORD = re.compile(r"[^\W\d_]+")
-_NOTICE = re.compile(r"©|\ball rights reserved\b|\buses? cookies\b|^(advertisement|sponsored)\b", re.IGNORECASE)
+_NOTICE = re.compile(r"©|\buses? cookies\b|^(advertisement|sponsored)\b", re.IGNORECASE)
 _COMMENTS_TITLE = re.compile(
     r"[\W\d]*(reader )?(comments?|replies|leave a (comment|reply)|kommentare|commentaires|comentarios)[\W\d]*",
     re.IGNORECASE,
@@ -76,6 +81,7 @@ class BlockRules:
         few_stop_words: With a smaller share of stop words, a block is no running text.
         many_stop_words: With a smaller share, it is at best likely.
         max_link_density: With a greater share of its code points in links, a block is boilerplate.
+        max_paragraph_link_density: The same for a paragraph, since a sentence may be mostly links too.
         min_article_share: A marked article without a headline is believed if it holds this share of the prose.
     """
 
@@ -85,8 +91,14 @@ class BlockRules:
     few_stop_words: float = 0.1
     many_stop_words: float = 0.2
     max_link_density: float = 0.5
+    max_paragraph_link_density: float = 0.75
     min_article_share: float = 0.25
 
+    def is_mostly_links(self, block: Block) -> bool:
+        """Whether a block has too many links for running text. A headline may link to its own page."""
+        limit = self.max_paragraph_link_density if block.element.block == "p" else self.max_link_density
+        return block.link_density > limit and block.element.block != "h1"
+
     def stop_word_density(self, text: str) -> float:
         """The share of a text's words that are stop words."""
         words = _WORD.findall(text.lower())
@@ -122,103 +134,144 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), separa
 def _judge_page(page: str, rules: BlockRules) -> list[tuple]:
     blocks = split_blocks(page)
     eligible = list(_beside_furniture(blocks, rules))
-    region = _article_region([block for block, is_eligible in zip(blocks, eligible) if is_eligible], rules)
-    eligible = [is_eligible and block.element.region >= region for block, is_eligible in zip(blocks, eligible)]
+    region = _article_region([blocks[at] for at in eligible], rules)
+    eligible = [at for at in eligible if blocks[at].element.region >= region]
+    in_article = region > Region.UNMARKED
+
     densities = [rules.stop_word_density(block.text) for block in blocks]
-    labels = [
-        _first_label(block, density, rules, in_article=region > Region.UNMARKED) if is_eligible else Label.BOILERPLATE
-        for block, density, is_eligible in zip(blocks, densities, eligible)
-    ]
-    is_main = _inherit_in_article(blocks, labels, eligible) if region else _inherit_in_page(blocks, labels)
+    labels = [Label.BOILERPLATE] * len(blocks)
+    for at in eligible:
+        labels[at] = _first_pass(blocks[at], densities[at], rules, in_article)
+    if not in_article:
+        _centre_on_longest_text(blocks, labels)
+    # An advert in the middle of a marked article says nothing of the blocks beside it.
+    neighbours = eligible if in_article else range(len(blocks))
+    main = _with_headline(blocks, set(_second_pass(blocks, {at: labels[at] for at in neighbours}, in_article)))
     return [
-        (block.text, block.element.block, block.link_density, density, label.value, kept)
-        for block, density, label, kept in zip(blocks, densities, labels, is_main)
+        (block.text, block.element.block, block.link_density, densities[at], labels[at].value, at in main)
+        for at, block in enumerate(blocks)
     ]
 
 
-def _beside_furniture(blocks: list[Block], rules: BlockRules) -> Iterator[bool]:
-    """Whether each block is neither furniture nor in the rest of an element after a title like "3 comments"."""
+def _beside_furniture(blocks: list[Block], rules: BlockRules) -> Iterator[int]:
+    """The blocks that are neither furniture nor in the rest of an element after a title like "3 comments"."""
     comments_depth = None
-    for block in blocks:
+    for at, block in enumerate(blocks):
         if comments_depth is not None and block.shared_depth < comments_depth:
             comments_depth = None
-        is_title = block.element.block in HEADINGS - {"h1"} and len(block.text) < rules.short_chars
-        if comments_depth is None and is_title and not block.is_furniture and _COMMENTS_TITLE.fullmatch(block.text):
-            comments_depth = block.element.block_depth - 1
-        yield comments_depth is None and not block.is_furniture
+        if comments_depth is None and not block.is_furniture:
+            is_title = block.element.block in _SUBHEADINGS and len(block.text) < rules.short_chars
+            if is_title and _COMMENTS_TITLE.fullmatch(block.text) and not block.link_density:
+                comments_depth = block.element.block_depth - 1
+            else:
+                yield at
 
 
 def _article_region(blocks: list[Block], rules: BlockRules) -> Region:
-    """The plainest mark that can be believed. Teasers of other pages are often marked as articles too."""
-    prose = [block for block in blocks if block.link_density <= rules.max_link_density]
+    """The plainest mark that can be believed, since teasers of other pages are often marked as articles too.
+
+    That is an article with the headline, a mark with its share of the prose, or one with paragraphs and no rival.
+    """
+    prose = [block for block in blocks if not rules.is_mostly_links(block)]
     enough = rules.min_article_share * sum(len(block.text) for block in prose)
-    for region in (Region.ARTICLE, Region.CONTENT):
-        inside = [block for block in prose if block.element.region >= region]
-        has_headline = region == Region.ARTICLE and any(block.element.block == "h1" for block in inside)
-        if has_headline or sum(len(block.text) for block in inside) > enough:
+    for region in (Region.ARTICLE, Region.POST, Region.CONTENT):
+        inside, has_rival = Counter(), False
+        for block in prose:
+            if block.element.region >= region:
+                inside[block.element.block] += len(block.text)
+            else:
+                has_rival |= len(block.text) >= rules.long_chars or block.element.block == "h1"
+        has_headline = inside.pop("h1", 0) and region == Region.ARTICLE
+        if has_headline or inside.total() > enough or (inside["p"] and not has_rival):
             return region
     return Region.UNMARKED
 
 
-def _first_label(block: Block, stop_word_density: float, rules: BlockRules, in_article: bool) -> Label:
+def _first_pass(block: Block, stop_word_density: float, rules: BlockRules, in_article: bool) -> Label:
     is_long = len(block.text) >= rules.long_chars
-    if block.link_density > rules.max_link_density:
-        return Label.BOILERPLATE
-    if block.element.region < Region.ARTICLE and not is_long and _NOTICE.search(block.text):
+    is_notice = block.element.region < Region.POST and not is_long and _NOTICE.search(block.text)
+    if is_notice or rules.is_mostly_links(block):
         return Label.BOILERPLATE
     if len(block.text) < rules.short_chars:
         return Label.UNCLEAR
     if stop_word_density < rules.few_stop_words:
-        return Label.UNCLEAR if in_article or block.element.block in {"p", "pre", *HEADINGS} else Label.BOILERPLATE
-    return Label.MAIN if is_long and stop_word_density >= rules.many_stop_words else Label.LIKELY
+        is_set_as_prose = in_article or block.element.block in _PROSE_TAGS or block.text.endswith(_SENTENCE_ENDS)
+        return Label.UNCLEAR if is_set_as_prose else Label.BOILERPLATE
+    return Label.MAIN if in_article or (is_long and stop_word_density >= rules.many_stop_words) else Label.LIKELY
 
 
-def _undecided_runs(labels: list[Label]) -> Iterator[range]:
-    for is_open, run in groupby(range(len(labels)), lambda at: labels[at] in (Label.LIKELY, Label.UNCLEAR)):
-        if is_open:
-            places = list(run)
-            yield range(places[0], places[-1] + 1)
+def _reads_well(block: Block, label: Label) -> bool:
+    return label in (Label.MAIN, Label.LIKELY) or (label == Label.UNCLEAR and block.element.block == "p")
 
 
-def _inherit_in_article(blocks: list[Block], labels: list[Label], eligible: list[bool]) -> list[bool]:
-    """The second pass in a marked article. Its edges count as main text, and furniture within it as absent.
+def _centre_on_longest_text(blocks: list[Block], labels: list[Label]) -> None:
+    """On a page without a marked article, make sure of main text in the element whose children have the most prose.
 
-    An unclear block goes only between two pieces of boilerplate, and a subheading if it introduces one.
+    If a headline comes before that, prose outside the element around both, such as a long comment, is only likely.
     """
-    places = [at for at, is_eligible in enumerate(eligible) if is_eligible]
-    inside = [Label.MAIN, *(labels[at] for at in places), Label.MAIN]
-    is_main = [label in (Label.MAIN, Label.LIKELY) for label in labels]
-    for run in _undecided_runs(inside):
-        around = inside[run.start - 1 : run.stop + 1]
-        if Label.MAIN in around or Label.LIKELY in around:
-            *others, last = places[run.start - 1 : run.stop - 1]
-            for at in others:
-                is_main[at] = True
-            is_main[last] = around[-1] == Label.MAIN or blocks[last].element.block not in HEADINGS - {"h1"}
-    return is_main
-
-
-def _inherit_in_page(blocks: list[Block], labels: list[Label]) -> list[bool]:
-    """The second pass on an unmarked page, whose edges count as boilerplate.
-
-    If no block is plainly main text, the longest paragraph or likely block stands for it. Between neighbours
-    that disagree and are equally near, a block stays if it is likely, a paragraph, or a heading above main text.
+    prose = [at for at, label in enumerate(labels) if _reads_well(blocks[at], label)]
+    prose, n_chars = prose or [at for at, label in enumerate(labels) if _is_sentence(blocks[at], label)], Counter()
+    if not prose:
+        return
+    for at in prose:
+        n_chars[blocks[at].element.parent] += len(blocks[at].text)
+    centre = max(prose, key=lambda at: (n_chars[blocks[at].element.parent], len(blocks[at].text)))
+    labels[centre] = Label.MAIN
+    if headlines := [at for at in range(centre) if blocks[at].element.block == "h1" and not blocks[at].is_furniture]:
+        story = _span_around(blocks, headlines[-1], centre)
+        for at in prose:
+            if labels[at] == Label.MAIN and at not in story:
+                labels[at] = Label.LIKELY
+
+
+def _is_sentence(block: Block, label: Label) -> bool:
+    return label == Label.UNCLEAR and block.text.endswith(_SENTENCE_ENDS)
+
+
+def _span_around(blocks: list[Block], first: int, last: int) -> range:
+    """The blocks of the innermost element around two, and of the siblings after it that open with a subheading."""
+    depth = min(block.shared_depth for block in blocks[first + 1 : last + 1])
+    while first and blocks[first].shared_depth >= depth:
+        first -= 1
+    goes_on = takewhile(lambda block: block.shared_depth >= depth - (block.element.block == "h2"), blocks[last + 1 :])
+    return range(first, last + 1 + len(list(goes_on)))
+
+
+def _second_pass(blocks: list[Block], labels: dict[int, Label], in_article: bool) -> Iterator[int]:
+    """Which of the labelled blocks are main text. The edges of an article count as such, those of a page do not.
+
+    Between neighbours that disagree, a block of an article stays unless it is the title of the boilerplate.
+    Elsewhere the nearer neighbour decides. If both are as near, a sibling of the main one stays if it reads well
+    or is a heading above it.
     """
-    reads_well = [label == Label.LIKELY or block.element.block == "p" for block, label in zip(blocks, labels)]
-    hopeful = [at for at, label in enumerate(labels) if reads_well[at] and label != Label.BOILERPLATE]
-    labels = [*labels, Label.BOILERPLATE]
-    if hopeful and Label.MAIN not in labels:
-        labels[max(hopeful, key=lambda at: len(blocks[at].text))] = Label.MAIN
-
-    is_main = [label == Label.MAIN for label in labels]
-    shared_depths = [*(block.shared_depth for block in blocks), 0]
-    for run in _undecided_runs(labels):
-        before, after = run.start > 0 and is_main[run.start - 1], is_main[run.stop]
-        with_before = accumulate(shared_depths[run.start : run.stop], min)
-        with_after = reversed(list(accumulate(shared_depths[run.stop : run.start : -1], min)))
-        for at, depth_before, depth_after in zip(run, with_before, with_after):
-            if before == after or depth_before != depth_after:
-                is_main[at] = before if depth_before > depth_after else after
+    decided = {at: label == Label.MAIN for at, label in labels.items() if label in (Label.MAIN, Label.BOILERPLATE)}
+    yield from (at for at, is_main in decided.items() if is_main)
+
+    inner_depths = [block.shared_depth for block in blocks[1:]]
+    page_depth = min(inner_depths, default=0)
+    shared_depths, edges = [page_depth, *inner_depths, page_depth], {-1: in_article, len(blocks): in_article}
+    for (start, above), (stop, below) in pairwise(sorted((decided | edges).items())):
+        with_above = accumulate(shared_depths[start + 1 : stop], min)
+        with_below = reversed(list(accumulate(reversed(shared_depths[start + 2 : stop + 1]), min)))
+        for at, depth_above, depth_below in zip(range(start + 1, stop), with_above, with_below):
+            tag = blocks[at].element.block
+            if above == below:
+                stays = above
+            elif in_article:
+                stays = below or at + 1 < stop or tag not in _SUBHEADINGS
+            elif depth_above != depth_below:
+                stays = above if depth_above > depth_below else below
             else:
-                is_main[at] = reads_well[at] or (after and blocks[at].element.block in HEADINGS)
-    return is_main[:-1]
+                is_sibling = depth_above >= blocks[start if above else stop].element.block_depth - 1
+                stays = is_sibling and (_reads_well(blocks[at], labels[at]) or (below and tag in HEADINGS))
+            if stays and at in labels:
+                yield at
+
+
+def _with_headline(blocks: list[Block], main: set[int]) -> set[int]:
+    """The main blocks with their headline, which a byline or the edge of the article may have cut off."""
+    if main and not any(blocks[at].element.block == "h1" for at in main):
+        for at in range(min(main))[::-1][: _BLOCKS_BELOW_HEADLINE + 1]:
+            if blocks[at].element.block == "h1" and not blocks[at].is_furniture:
+                return main | {at}
+    return main

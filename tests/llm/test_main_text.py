@@ -35,6 +35,12 @@ LAYOUTS = [
     f"<div>{BODY}</div><div><h3>2 comments</h3><div><b>Kim</b><p>{CHATTER}</div><div><p>{CHATTER}</div></div>",
     f"<nav>{LINKS}<main>{BODY}<h3>Read on</h3>{LINKS}<form><p>{MEDIUM}<button>Send</button></form></main>",
     f"<div>{BODY}</div><div>{LINKS}<article><p>Other news</p><a href=/d>Read all about the other news</a></article>",
+    f"""<div class=main-header>{MEDIUM}</div><div id=main><div>{MEDIUM}</div><div class="entry c4ad7f">{BODY}</div>""",
+    f"<article>{BODY}<section><article><p>{CHATTER}</article></section></article>",
+    BODY.replace("High water</h1>", "<a href=/>High water</a></h1><div><a href=/kim>Kim</a></div><article>"),
+    f"<div>{CHATTER}</div>{LINKS}<div>{BODY}</div><div><div><i>Kim</i><p>{CHATTER}</div><div><p>{CHATTER}</div></div>",
+    f"{LINKS}<div><section>{BODY.replace('<h2>', '</section><section><h2>')}</section></div>",
+    f"<span><div>{MEDIUM}</div><article>{BODY.replace('<h2>', '</span><h2>')}</article><div>{CHATTER}</div>",
     f"<ARTICLE>{BODY}<DIV hidden>{LONG}</DIV><p style='display: none'>Hidden<svg><text>7</text></svg><script>cut <p>",
 ]
 
@@ -110,10 +116,19 @@ def test_any_soup_of_tags_gives_trimmed_blocks(pieces):
         assert block.text == " ".join(block.text.split()) != "" and 0 <= block.link_density <= 1
 
 
+def _article_element(source):
+    article = re.search("(?s)<article>(.*)</article>", source)[1]
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
+
+
 def test_sample_pages_give_their_article_element(spark, data_dir):
-    expected = Counter()
-    for page_id, url, source in stored(data_dir, "pages", "page_id", "url", "html"):
-        article = re.search("(?s)<article>(.*)</article>", source)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        expected[page_id, url, text, len(text)] += 1
+    pages = stored(data_dir, "pages", "page_id", "url", "html")
+    expected = Counter((*page, text := _article_element(source), len(text)) for *page, source in pages)
     assert bag(main_texts(spark, data_dir)) == expected
+
+
+def test_the_rules_find_the_article_when_all_marks_are_taken_away(spark, data_dir):
+    sources = [source for (source,) in stored(data_dir, "pages", "html")]
+    unmarked = [re.sub(r"<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", source) for source in sources]
+    n_exact = sum(text == _article_element(source) for text, source in zip(_extracted(spark, unmarked), sources))
+    assert n_exact > 0.97 * len(sources)
