@@ -82,16 +82,17 @@ def compare_texts(
     """Fingerprint several text columns of each row, and compare the first with the others.
 
     Returns the columns ``keep``, a ``<column>_fingerprint`` for each text, and a ``<column>_likeness`` for
-    each of the others: the Jaccard similarity of the two fingerprints, which is 1 if both are empty.
+    each of the others: the Jaccard similarity of the two fingerprints, which is 1 if both are empty or null.
+    A text column may be kept too. A kept column that has the name of a result is replaced by it.
     """
     texts = [text, *others]
-    schema = rows.select(*keep).schema
-    for name in texts:
-        schema.add(f"{name}_fingerprint", "string")
-    for name in others:
-        schema.add(f"{name}_likeness", "double")
-    selected = rows.select(*keep, *(F.col(name).cast("string") for name in texts))
-    return selected.mapInArrow(partial(_compare, scheme, texts, len(keep), schema.names), schema)
+    results = {f"{name}_fingerprint": "string" for name in texts} | {f"{name}_likeness": "double" for name in others}
+    kept = [name for name in dict.fromkeys(keep) if name not in results]
+    schema = rows.select(*kept).schema
+    for name, kind in results.items():
+        schema.add(name, kind)
+    selected = rows.select(*kept, *(F.col(name).cast("string") for name in texts if name not in kept))
+    return selected.mapInArrow(partial(_compare, scheme, texts, len(kept), schema.names), schema)
 
 
 def document_anchors(docs: DataFrame, scheme: Syncmers = Syncmers()) -> DataFrame:

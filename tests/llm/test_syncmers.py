@@ -53,6 +53,13 @@ def test_likeness_is_the_jaccard_similarity_of_the_anchors(spark):
     assert found == [approx(len(left & right) / len(left | right)), 0, 1, 1, 1, 0, 0]
 
 
+def test_kept_columns_may_be_texts_or_clash_with_results(spark):
+    rows = documents(spark, [("same", "same", "old")], "a string, b string, b_likeness string")
+    compared = compare_texts(rows, "a", ["b"], keep=["b", "b_likeness", "b"])
+    assert compared.columns == ["b", "a_fingerprint", "b_fingerprint", "b_likeness"]
+    assert values(compared, "b", "b_likeness") == [("same", 1)]
+
+
 def test_fingerprints_of_odd_rows(spark):
     rows = odd_documents()
     found = fingerprint_documents(documents(spark, rows)).collect()
@@ -80,6 +87,7 @@ def test_a_moved_passage_is_located_in_both_texts(spark):
     assert 0 < found[1].start - len(before) <= 18
     assert len(passage) - 36 < found[1].length <= len(passage)
     assert found[5][2:] == (0, 0, 2000)
+    assert matching_passages(documents(spark, [], schema)).isEmpty()
 
 
 def _first_matches(rows, k=Syncmers().k):
