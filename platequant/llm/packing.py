@@ -24,7 +24,7 @@ from platequant.plans.workspace import scratch_table
 
 DEPTH = 4
 LENGTH_CLASSES = 256
-LANE_PIECES = 50_000
+LANE_PIECES = 2000
 
 _PLACE = pa.struct(dict.fromkeys(["place_units", "first_rank", "n_places", "first_sequence", "position"], pa.int64()))
 _PLACED = "piece bigint, length bigint, sequence_id bigint, position bigint"
