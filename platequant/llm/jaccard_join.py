@@ -5,8 +5,8 @@
    being listed in pairs, so a signature that many documents hold costs one edge for each of them.
 3. Boilerplate can chain unrelated documents into a block too large for one task. Such a block falls apart
    along its members' rarest shingles, which loses no link.
-4. Each block is verified exactly, in chunks of bounded size, all of which also hold its most typical member.
-5. Members that this leaves unconnected meet only those that depart from the block's template as they do.
+4. Each block is verified exactly, in tiles of bounded size. One that is still too large, because its members come
+   from a template, is verified only where they are not connected yet and depart from that template alike.
 
 Words are what lies between ASCII whitespace, with A to Z lower-cased. A document's set holds its distinct
 shingles, compared by 64-bit hash; with too few words it holds the whole sequence, and without any it is
@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platequant.functions.columns import named
-from platequant.llm import jaccard_tiles, templates
+from platequant.llm import jaccard_tiles
 from platequant.llm.blocks import (
     Batches,
     Ragged,
@@ -44,8 +44,9 @@ from platequant.llm.blocks import (
     text_blocks,
 )
 from platequant.llm.partenum import PartEnum
-from platequant.llm.rare_shingles import split_blocks
+from platequant.llm.rare_shingles import shingle_groups, split_blocks
 from platequant.llm.shingles import SHINGLE_WORDS, shingle_hashes
+from platequant.llm.templates import link_large_blocks
 from platequant.plans.components import connected_components, least_linked
 from platequant.plans.grouping import SPREAD
 from platequant.plans.keys import broadcast_if_small, salted_lookup
@@ -60,12 +61,12 @@ _EDGE = np.dtype([("a", "<i8"), ("b", "<i8")])
 
 @dataclass(frozen=True)
 class _Candidates:
-    """Each row's ``n_shingles`` and first copy, the members of the blocks, and whether any needs several chunks."""
+    """Each row's ``n_shingles`` and first copy, the blocks' members, and their groups if any block is still large."""
 
     scheme: PartEnum
     profiles: DataFrame
     members: DataFrame
-    has_oversized: bool
+    groups: DataFrame | None = None
 
 
 def similarity_components(
@@ -139,27 +140,23 @@ def _candidates(docs: DataFrame, threshold: float, n_words: int, chunk_docs: int
 
     oversized = members.where("n_chunks > 1")
     if oversized.isEmpty():
-        return _Candidates(scheme, profiles, members, has_oversized=False)
-    parts = scratch_table(_sized(split_blocks(oversized, scheme)))
+        return _Candidates(scheme, profiles, members)
+    with shuffles_released(docs.sparkSession):
+        groups = shingle_groups(oversized, scheme)
+        parts = scratch_table(_sized(split_blocks(groups)))
     moved = oversized.drop("block", "n_chunks", "weight").join(parts, ["doc_id", "set_id"])
-    has_oversized = not parts.where("n_chunks > 1").isEmpty()
-    return _Candidates(scheme, profiles, members.where("n_chunks = 1").unionByName(moved), has_oversized)
+    members = members.where("n_chunks = 1").unionByName(moved)
+    return _Candidates(scheme, profiles, members, None if parts.where("n_chunks > 1").isEmpty() else groups)
 
 
 def _spanning_links(found: _Candidates) -> DataFrame:
     """Edges ``a``, ``b`` that connect the same documents as all links do."""
-    members, scheme = found.members, found.scheme
-    if not found.has_oversized:
-        return jaccard_tiles.links_within_chunks(members, members.limit(0), scheme).select("a", "b")
-    oversized = members.where("n_chunks > 1")
-    with shuffles_released(members.sparkSession):
-        departed = templates.departures(oversized, scheme)
-        pivots = departed.groupBy("block").agg(*named(doc_id="min(struct(excess, doc_id)).doc_id"))
-        within = scratch_table(jaccard_tiles.links_within_chunks(members, pivots, scheme))
-        reached = within.groupBy("block", *named(doc_id="a")).agg(*named(reaches_pivot="bool_or(reaches_pivot)"))
-        groups = templates.meeting_groups(departed.join(reached, ["block", "doc_id"]), scheme)
-    regrouped = oversized.select("doc_id", "set_id", "shingles").join(groups, ["doc_id", "set_id"])
-    return within.select("a", "b").union(jaccard_tiles.links_of_loose_members(regrouped, scheme))
+    links = jaccard_tiles.links_within_chunks(found.members.where("n_chunks = 1"), found.scheme)
+    if found.groups is None:
+        return links
+    with shuffles_released(links.sparkSession):
+        large = scratch_table(found.members.where("n_chunks > 1"))
+        return links.union(link_large_blocks(large, found.groups, found.scheme))
 
 
 def _sized(members: DataFrame) -> DataFrame:

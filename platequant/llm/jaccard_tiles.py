@@ -26,16 +26,17 @@ CHUNK_SHINGLES = 500_000
 CHUNK_DOCS = 800
 OWN_CHUNK = "pmod(xxhash64(doc_id), n_chunks)"
 _MATRIX_CELLS = 1 << 22
+_LINKS_OF_A_HUB = 2
 
-_SPANNING = pa.schema([("a", pa.int64()), ("b", pa.int64()), ("block", pa.int64()), ("reaches_pivot", pa.bool_())])
+_SPANNING = pa.schema([("a", pa.int64()), ("b", pa.int64())])
+_HUBS = pa.schema([("doc_id", pa.int64())])
 _PAIRS = pa.schema([("doc_id", pa.int64()), ("other_id", pa.int64()), ("jaccard", pa.float64())])
 
 
 @dataclass(frozen=True)
 class _Tile:
-    """The members of a tile, its pivot first if it has one, with the pairs of them that are similar."""
+    """The members of a tile, with the pairs of them that are similar."""
 
-    block: int
     ids: np.ndarray
     left: np.ndarray
     right: np.ndarray
@@ -53,17 +54,22 @@ def all_links(members: DataFrame, scheme: PartEnum) -> DataFrame:
     return _verify(tiles, scheme, _pairs, _PAIRS).where("doc_id < other_id").distinct()
 
 
-def links_within_chunks(members: DataFrame, pivots: DataFrame, scheme: PartEnum) -> DataFrame:
-    """An edge from each member ``a`` to the first one ``b`` that it reaches in its chunk, and its ``block``.
+def hubs(members: DataFrame, scheme: PartEnum) -> DataFrame:
+    """The ``doc_id`` of the best linked member of each cluster that shows in its block's first chunk."""
+    return _verify(members.selectExpr("*", f"{OWN_CHUNK} AS tile").where("tile = 0"), scheme, _hubs, _HUBS)
 
-    ``pivots`` names one member of each block of several chunks, which is verified with all of them. Members
-    with ``reaches_pivot`` are connected already, so a huge group of near copies costs only this one pass.
+
+def links_within_chunks(members: DataFrame, scheme: PartEnum, pivots: DataFrame | None = None) -> DataFrame:
+    """An edge from each member ``a`` to the least one ``b`` that it reaches within its chunk.
+
+    The members that ``pivots`` names by ``doc_id`` are in every chunk of their block. They connect what reaches
+    them anywhere, so a huge group of near copies costs only this one pass.
     """
-    alone = members.selectExpr("*", f"{OWN_CHUNK} AS tile", "false AS is_pivot")
-    shared = members.join(pivots, ["block", "doc_id"], "left_semi").selectExpr(
-        "*", "explode(sequence(0, n_chunks - 1)) AS tile", "true AS is_pivot"
-    )
-    return _verify(alone.unionByName(shared), scheme, _spanning, _SPANNING)
+    tiles = members.selectExpr("*", f"{OWN_CHUNK} AS tile")
+    if pivots is not None:
+        shared = members.join(pivots, "doc_id", "left_semi")
+        tiles = tiles.unionByName(shared.selectExpr("*", "explode(sequence(0, n_chunks - 1)) AS tile"))
+    return _verify(tiles, scheme, _spanning, _SPANNING)
 
 
 def links_of_loose_members(members: DataFrame, scheme: PartEnum) -> DataFrame:
@@ -84,14 +90,14 @@ def _paired(members: DataFrame, chunk: Column, n_partners: Column) -> DataFrame:
     """Each member once for every tile that pairs its chunk with one of the first ``n_partners`` chunks."""
     placed = members.withColumn("chunk", chunk).withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
     tile = "(least(chunk, partner) << 32) + greatest(chunk, partner)"
-    return placed.selectExpr("*", f"{tile} AS tile", "false AS is_pivot")
+    return placed.selectExpr("*", f"{tile} AS tile")
 
 
 def _verify(tiles: DataFrame, scheme: PartEnum, report: Callable[[_Tile], tuple], schema: pa.Schema) -> DataFrame:
     return (
-        tiles.select("block", "tile", "is_pivot", "doc_id", "shingles")
+        tiles.select("block", "tile", "doc_id", "shingles")
         .repartition("block", "tile")
-        .sortWithinPartitions("block", "tile", F.desc("is_pivot"), "doc_id")
+        .sortWithinPartitions("block", "tile", "doc_id")
         .mapInArrow(partial(_report_tiles, scheme, report, schema), spark_schema(schema))
     )
 
@@ -103,18 +109,25 @@ def _report_tiles(scheme: PartEnum, report: Callable[[_Tile], tuple], schema: pa
 
 def _tiles(scheme: PartEnum, batches: Batches) -> Iterator[_Tile]:
     rows = (row for batch in batches for row in batch.to_pylist())
-    for (block, _), group in groupby(rows, itemgetter("block", "tile")):
+    for _, group in groupby(rows, itemgetter("block", "tile")):
         ids, packed = zip(*map(itemgetter("doc_id", "shingles"), group), strict=True)
         sizes = np.array([len(shingles) // 8 for shingles in packed])
         n_shared = intersection_sizes(Ragged.of_lengths(np.frombuffer(b"".join(packed), np.uint64), sizes))
         n_in_either = sizes[:, None] + sizes - n_shared
         left, right = np.nonzero(np.triu(scheme.is_met(n_shared, n_in_either), 1))
-        yield _Tile(block, np.array(ids, np.int64), left, right, n_shared[left, right] / n_in_either[left, right])
+        yield _Tile(np.array(ids, np.int64), left, right, n_shared[left, right] / n_in_either[left, right])
 
 
 def _spanning(tile: _Tile) -> tuple:
     roots = least_linked(tile.left, tile.right, len(tile.ids))
-    return tile.ids, tile.ids[roots], np.full(len(roots), tile.block), roots == 0
+    return tile.ids, tile.ids[roots]
+
+
+def _hubs(tile: _Tile) -> tuple:
+    roots = least_linked(tile.left, tile.right, len(tile.ids))
+    n_links = np.bincount(np.concatenate([tile.left, tile.right]), minlength=len(roots))
+    ranked = np.lexsort([-n_links, roots])
+    return (tile.ids[ranked[starts_run(roots[ranked]) & (n_links[ranked] >= _LINKS_OF_A_HUB)]],)
 
 
 def _pairs(tile: _Tile) -> tuple:

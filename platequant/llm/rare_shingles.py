@@ -1,8 +1,11 @@
 """Splitting oversized blocks of candidates along their members' rarest shingles, without losing a link.
 
-Rank shingles by how many members hold them. The first shingle that two similar sets share comes so early in
-both that only the share of them which the threshold lets differ can precede it. Boilerplate ranks last, so it
-keeps together only documents that consist of little else.
+A set's *excess* is its elements less its share of the differences that the threshold allows. Two sets are similar
+exactly if twice their common elements cover both excesses. Rank elements by how many members hold them, and let
+two sets meet in the group of the rarest that they share. A set's *reach* in a group is the greatest excess that it
+could make up for with that element and its commoner ones. Of two similar sets, one at least reaches its own
+excess and is called a *host*, so whoever cannot link with any host leaves the group. Boilerplate ranks last, and
+keeps together only documents that consist of little else. Excess and reach are scaled to whole numbers.
 
 Each chunk of a block tallies its own shingles and gets their totals back, so a shingle that every member
 holds travels once per chunk.
@@ -11,53 +14,62 @@ holds travels once per chunk.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platequant.llm.blocks import Ragged, parcels, ranges, shuffle_partitions, starts_run
+from platequant.llm.blocks import Ragged, parcels, scrambled, shuffle_partitions, starts_run
 from platequant.llm.jaccard_tiles import OWN_CHUNK
 from platequant.llm.partenum import PartEnum
 from platequant.plans.components import connected_components
+from platequant.plans.grouping import SPREAD
 from platequant.plans.workspace import scratch_table
 
 TALLIES_IN_MEMORY = 1_000_000
 MEMBER = ["doc_id", "set_id", "weight"]
+# Shingles with the same tally mostly come from one passage, and share a group. Elements below this never do.
+LONE_ELEMENTS = 1 << 48
 
 _TALLY = np.dtype([("shingle", "<u8"), ("n_holders", "<i8"), ("first_holder", "<i8")])
 
 
-def split_blocks(members: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The members that may still have a link, each with a smaller ``block``."""
-    schema = f"{members.select(MEMBER).schema.toDDL()}, partners array<bigint>"
-    rarest = scratch_table(judge_by_tallies(members, lambda *chunk: _rarest(*chunk, scheme), schema))
-    blocks = connected_components(rarest.selectExpr("doc_id AS a", "explode(partners) AS b")).toDF("doc_id", "block")
-    return rarest.drop("partners").join(blocks, "doc_id")
+def shingle_groups(members: DataFrame, scheme: PartEnum) -> DataFrame:
+    """``groups_within_reach`` for whole sets of shingles."""
+    size, (shared, whole) = F.col("n_shingles"), scheme.threshold.as_integer_ratio()
+    measured = members.withColumn("excess", scheme.excess(size, size))
+    return groups_within_reach(measured.selectExpr("*", f"excess * {shared} div {whole} AS least_excess"), scheme)
 
 
-def judge_by_tallies(
-    members: DataFrame, judge: Callable[[pa.Table, Ragged, Ragged], pa.Table], schema: str
-) -> DataFrame:
-    """Apply ``judge`` to the rows of each chunk, their sets, and the tallies of each one's shingles that others hold.
+def split_blocks(groups: DataFrame) -> DataFrame:
+    """The members of these groups that may have a link, each with the smaller ``block`` that the groups chain."""
+    blocks = connected_components(groups.selectExpr("doc_id AS a", "first_host AS b")).toDF("doc_id", "block")
+    return groups.select(MEMBER).distinct().join(blocks, "doc_id")
 
-    A tally has the ``shingle``, its ``n_holders`` among all members, and the least of their ids as ``first_holder``.
+
+def groups_within_reach(members: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Each ``group`` in which a member could link with a host, whether it ``is_host``, and the ``first_host`` there.
+
+    A member has its elements in ``shingles``, its ``excess``, and the ``least_excess`` that a partner can have.
     """
     (n_shingles,) = members.agg(F.sum("n_shingles")).first()
     n_buckets = max(math.ceil((n_shingles or 0) / TALLIES_IN_MEMORY), shuffle_partitions(members))
     chunks = members.selectExpr("*", f"xxhash64(block, {OWN_CHUNK}) AS chunk").groupBy("chunk")
     tallies = chunks.applyInArrow(lambda rows: _tally(rows, n_buckets), "bucket bigint, chunk bigint, tallies binary")
     totals = tallies.groupBy("bucket").applyInArrow(_answer, "chunk bigint, tallies binary")
+    schema = f"{members.select(*MEMBER, 'excess').schema.toDDL()}, group bigint, reach bigint"
+    answered = chunks.cogroup(totals.groupBy("chunk"))
+    entries = answered.applyInArrow(lambda rows, answers: _enter(rows, answers, scheme), schema)
 
-    def look_up(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        sets, known = _unpacked(rows, "shingles", np.uint64), _summed(_unpacked(answers, "tallies", _TALLY).values)
-        is_shared = np.isin(sets.values, known["shingle"])
-        shared = known.take(np.searchsorted(known["shingle"], sets.values[is_shared]))
-        return judge(rows, sets, Ragged.of_lengths(shared, sets.sums(is_shared)))
-
-    return chunks.cogroup(totals.groupBy("chunk")).applyInArrow(look_up, schema)
+    of_hosts = {"first_host": "min(doc_id)", "host_reach": "max(reach)", "host_excess": "min(excess)"}
+    bounded = SPREAD.attach(
+        entries.selectExpr("*", "reach >= excess AS is_host"),
+        ["group"],
+        **{name: f"{aggregate} FILTER (WHERE is_host)" for name, aggregate in of_hosts.items()},
+    )
+    within_reach = bounded.where("excess <= host_reach AND reach >= host_excess")
+    return scratch_table(within_reach.select(*MEMBER, "group", "is_host", "first_host"))
 
 
 def _unpacked(rows: pa.Table, column: str, dtype: np.dtype | type) -> Ragged:
@@ -94,11 +106,17 @@ def _answer(rows: pa.Table) -> pa.Table:
     return pa.table({"chunk": rows["chunk"], "tallies": packed})
 
 
-def _rarest(rows: pa.Table, sets: Ragged, shared: Ragged, scheme: PartEnum) -> pa.Table:
-    """Each member with the first holders of its rarest shingles."""
-    by_rarity = np.lexsort([shared.values["shingle"], shared.values["n_holders"], shared.owners])
-    n_early = np.maximum(shared.lengths - scheme.least_overlap(sets.lengths) + 1, 0)
-    early = shared.values.take(by_rarity[ranges(shared.bounds[:-1], n_early)])
-    partners = Ragged.of_lengths(early["first_holder"], n_early).as_sets()
-    listed = pa.ListArray.from_arrays(partners.bounds.astype(np.int32), partners.values)
-    return rows.select(MEMBER).append_column("partners", listed)
+def _enter(rows: pa.Table, answers: pa.Table, scheme: PartEnum) -> pa.Table:
+    """Each member once for each ``group`` in which its ``reach`` is enough for some partner."""
+    sets, totals = _unpacked(rows, "shingles", np.uint64), _summed(_unpacked(answers, "tallies", _TALLY).values)
+    is_shared = np.isin(sets.values, totals["shingle"])
+    shared, owners = totals.take(np.searchsorted(totals["shingle"], sets.values[is_shared])), sets.owners[is_shared]
+
+    passages = scrambled(scrambled(shared["first_holder"]) + shared["n_holders"].view(np.uint64))
+    groups = np.where(shared["shingle"] < LONE_ELEMENTS, shared["shingle"], passages).view(np.int64)
+    groups = groups[np.lexsort([groups, shared["n_holders"], owners])]
+    n_from_here = np.cumsum(sets.sums(is_shared))[owners] - np.arange(len(owners))
+    reach = scheme.excess(2 * n_from_here, 0) - rows["excess"].to_numpy()[owners]
+    entered = (starts_run(groups) | starts_run(owners)) & (reach >= rows["least_excess"].to_numpy()[owners])
+    entries = rows.select([*MEMBER, "excess"]).take(owners[entered])
+    return entries.append_column("group", pa.array(groups[entered])).append_column("reach", pa.array(reach[entered]))

@@ -1,39 +1,58 @@
-"""Finding out which members of an oversized block need to meet, from how each departs from the block's template.
+"""Linking the members of blocks that are too large to verify at once, such as the pages made from one template.
 
-Pages from one template share most PartEnum signatures, although few of them may be similar. So each set is
-replaced by its departures: the shingles of the template that it lacks, and those that it adds. Two sets differ
-exactly where their departures do. Call a set's *excess* its departures less its share of the differences that
-the threshold allows. Then two sets are similar exactly if twice their common departures cover both excesses.
+Such pages share most PartEnum signatures, although few of them may be similar. So each set is also described by its
+departures: the shingles of the template that it lacks, and those that it adds. Two sets differ exactly where their
+departures do, so all that ``rare_shingles`` says of elements holds for these too, and there are far fewer of them.
 
-- Sets that are similar without any common departure are both similar to the one of least excess, the pivot.
-- Any others share a rarest departure, and meet in its group. A set's *reach* there is the greatest excess that
-  it could make up for with that departure and its commoner ones. Sets out of all reach leave the group.
-- Of two similar sets, one at least reaches its own excess. Only such *hosts* need to meet everyone.
-
-None of this loses a link, whatever the template is taken to be. Excess and reach are scaled to whole numbers.
+A first pass verifies each chunk with a few pivots, and connects every large cluster of near copies. One pivot is
+the member of least excess: any two sets that are similar without a common departure are both similar to it. In the
+second pass, members that are not connected yet meet in the groups of their rarest departures or shingles. No link
+is lost, whatever the template is taken to be.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from platequant.functions.columns import named
-from platequant.llm.blocks import Ragged, scrambled, starts_run
-from platequant.llm.jaccard_tiles import OWN_CHUNK
+from platequant.llm.blocks import Ragged, scrambled
+from platequant.llm.jaccard_tiles import OWN_CHUNK, hubs, links_of_loose_members, links_within_chunks
 from platequant.llm.partenum import PartEnum
-from platequant.llm.rare_shingles import MEMBER, judge_by_tallies
+from platequant.llm.rare_shingles import LONE_ELEMENTS, MEMBER, groups_within_reach
+from platequant.plans.components import connected_components
 from platequant.plans.grouping import SPREAD
 from platequant.plans.keys import salted_lookup
 from platequant.plans.workspace import scratch_table
 
-_LACKED = np.uint64(1 << 63)
 _PLACED = [*MEMBER, "block", "n_chunks"]
-_ENTRY = [*MEMBER, "block", "excess", "reaches_pivot"]
 
 
-def departures(members: DataFrame, scheme: PartEnum) -> DataFrame:
+def link_large_blocks(members: DataFrame, shingle_groups: DataFrame, scheme: PartEnum) -> DataFrame:
+    """Edges ``a``, ``b`` that connect the same members as all links within their blocks do."""
+    departed = _departures(members, scheme)
+    typical = departed.groupBy("block").agg(*named(doc_id="min(struct(excess, doc_id)).doc_id")).select("doc_id")
+    first_pass = links_within_chunks(members, scheme, pivots=typical.union(hubs(members, scheme)))
+    connected = connected_components(first_pass).toDF("doc_id", "component")
+
+    placed = departed.join(connected, "doc_id", "left")
+    placed = placed.selectExpr(*departed.columns, "coalesce(component, doc_id) AS component")
+    totals = named(least_excess="min(excess)", is_settled="min(component) = max(component)")
+    unsettled = placed.groupBy("block").agg(*totals).where("NOT is_settled")
+    pending = scratch_table(salted_lookup(placed, unsettled, "block", "doc_id"))
+    if pending.isEmpty():
+        return connected.toDF("a", "b")
+
+    whole_blocks = pending.selectExpr(*MEMBER, "block AS group", "true AS is_host")
+    groups = _cheapest([whole_blocks, shingle_groups, groups_within_reach(pending, scheme)], pending)
+    regrouped = members.select("doc_id", "set_id", "shingles").join(groups, ["doc_id", "set_id"])
+    return links_of_loose_members(regrouped, scheme).union(connected)
+
+
+def _departures(members: DataFrame, scheme: PartEnum) -> DataFrame:
     """The members with their ``excess``, and with their departures in place of their ``shingles``.
 
     A block's template is what most members of its first chunk hold.
@@ -47,33 +66,37 @@ def departures(members: DataFrame, scheme: PartEnum) -> DataFrame:
     return scratch_table(paired.applyInArrow(lambda rows, template: _depart(rows, template, scheme), schema))
 
 
-def meeting_groups(departed: DataFrame, scheme: PartEnum) -> DataFrame:
-    """Groups in which every link is found that a member may still have unless it ``reaches_pivot``.
+def _cheapest(ways: list[DataFrame], members: DataFrame) -> DataFrame:
+    """Of several ways to group members so that all linked ones meet, the one that costs each block the fewest tiles.
 
-    Returns each membership with the group as its ``block``, whether it ``is_loose`` and so has to meet all others,
-    and the group's ``loose_weight`` and ``total_weight``. The loose ones are the hosts or the stragglers, whichever
-    weigh less. A block whose members would be in so many groups that these cost more is left as one group.
+    Returns each membership with its group as the ``block``, whether it ``is_loose`` and so has to meet all others,
+    and the group's ``loose_weight`` and ``total_weight``. Loose are the hosts, or the members outside the heaviest
+    component if they weigh less. A group that is connected already is left out.
     """
-    totals = named(least_excess="min(excess)", is_settled="bool_and(reaches_pivot)")
-    unsettled = departed.groupBy("block").agg(*totals).where("NOT is_settled")
-    departed = scratch_table(salted_lookup(departed, unsettled, "block", "doc_id"))
-    whole = departed.selectExpr(*_ENTRY, "xxhash64(block) AS group", "true AS is_host", "false AS is_part")
-    options = scratch_table(whole.unionByName(_within_reach(departed, scheme)))
-
-    weights = named(
-        n_members="count(*)",
-        total_weight="sum(weight)",
-        hosts="sum(weight * int(is_host))",
-        stragglers="sum(weight * int(NOT reaches_pivot))",
+    numbered = (
+        groups.selectExpr(*MEMBER, "is_host", f"{way} AS way", f"xxhash64({way}, group) AS group")
+        for way, groups in enumerate(ways)
+    )
+    labels = members.select("doc_id", "set_id", "block", "component")
+    options = scratch_table(reduce(DataFrame.union, numbered).join(labels, ["doc_id", "set_id"]))
+
+    totals = named(total_weight="sum(weight)", hosts="sum(hosts)", heaviest="max(struct(weight, component))")
+    loose_weight = "if(total_weight > 1, least(hosts, total_weight - heaviest.weight), total_weight)"
+    groups = (
+        options.groupBy("block", "way", "group", "component")
+        .agg(*named(weight="sum(weight)", hosts="sum(weight * int(is_host))"))
+        .groupBy("block", "way", "group")
+        .agg(*totals, *named(n_components="count(*)"))
+        .where("n_components > 1")
+        .selectExpr("*", f"{loose_weight} AS loose_weight")
     )
-    groups = options.groupBy("block", "is_part", "group").agg(*weights).where("n_members > 1 AND stragglers > 0")
-    groups = groups.selectExpr("*", "if(total_weight > 1, least(hosts, stragglers), total_weight) AS loose_weight")
     cost = "total_weight * if(total_weight > 1, 1 + loose_weight, 1)"
-    compared = SPREAD.attach(groups, ["block"], saving=f"sum(if(is_part, -1, 1) * {cost})")
-    chosen = compared.where("is_part = (saving > 0)").drop("block", "is_part")
-    is_loose = "total_weight <= 1 OR if(hosts < stragglers, is_host, NOT reaches_pivot) AS is_loose"
+    costs = ", ".join(f"struct(sum(if(way = {way}, {cost}, 0)) AS cost, {way} AS way)" for way in range(len(ways)))
+    chosen = SPREAD.attach(groups, ["block"], cheapest=f"least({costs})").where("way = cheapest.way").drop("block")
+
+    is_loose = "total_weight <= 1 OR if(loose_weight = hosts, is_host, component != heaviest.component)"
     return salted_lookup(options, chosen, "group", "doc_id").selectExpr(
-        "doc_id", "set_id", "group AS block", is_loose, "loose_weight", "total_weight"
+        "doc_id", "set_id", "group AS block", f"{is_loose} AS is_loose", "loose_weight", "total_weight"
     )
 
 
@@ -88,50 +111,15 @@ def _sets(rows: pa.Table) -> Ragged:
 
 
 def _depart(rows: pa.Table, template: pa.Table, scheme: PartEnum) -> pa.Table:
-    """Departures are hashed with their block, so that each block's are tallied apart. The top bit marks a lack."""
+    """Departures are hashed with their block, to be tallied apart from those of others. A lack is a lone element."""
     sets, common = _sets(rows), _sets(template).values
     each = [np.setxor1d(sets[row], common, assume_unique=True) for row in range(len(sets))]
     apart = Ragged.of_lengths(np.concatenate([common[:0], *each]), [len(own) for own in each])
-    hashes = scrambled(apart.values + rows["block"].to_numpy().view(np.uint64)[apart.owners]) >> 1
-    hashes[np.isin(apart.values, common)] |= _LACKED
+    hashes = scrambled(apart.values + rows["block"].to_numpy().view(np.uint64)[apart.owners])
+    hashes[np.isin(apart.values, common)] %= LONE_ELEMENTS
     return (
         rows.select(_PLACED)
         .append_column("excess", pa.array(scheme.excess(apart.lengths, sets.lengths)))
         .append_column("n_shingles", pa.array(apart.lengths))
         .append_column("shingles", Ragged(hashes, apart.bounds).to_binary())
     )
-
-
-def _within_reach(departed: DataFrame, scheme: PartEnum) -> DataFrame:
-    """The members of each departure's group that could link with a host, and with a straggler unless they are one."""
-    schema = f"{departed.select(_ENTRY).schema.toDDL()}, group bigint, reach bigint"
-    entries = judge_by_tallies(departed, lambda rows, _, shared: _enter(rows, shared, scheme), schema)
-    bounded = SPREAD.attach(
-        entries.selectExpr("*", "reach >= excess AS is_host"),
-        ["group"],
-        host_reach="max(reach) FILTER (WHERE is_host)",
-        host_excess="min(excess) FILTER (WHERE is_host)",
-        straggler_reach="max(reach) FILTER (WHERE NOT reaches_pivot)",
-        straggler_excess="min(excess) FILTER (WHERE NOT reaches_pivot)",
-    )
-    return (
-        bounded.where("excess <= host_reach AND reach >= host_excess")
-        .where("NOT reaches_pivot OR (excess <= straggler_reach AND reach >= straggler_excess)")
-        .selectExpr(*_ENTRY, "group", "is_host", "true AS is_part")
-    )
-
-
-def _enter(rows: pa.Table, shared: Ragged, scheme: PartEnum) -> pa.Table:
-    """Each member with the ``group`` of each departure from which it can reach the pivot's excess, and its ``reach``.
-
-    Added shingles with the same tally mostly come from one passage, so they share a group.
-    """
-    tallies, owners = shared.values, shared.owners
-    passages = scrambled(scrambled(tallies["first_holder"]) + tallies["n_holders"].view(np.uint64))
-    groups = np.where(tallies["shingle"] >= _LACKED, tallies["shingle"], passages).view(np.int64)
-    groups = groups[np.lexsort([groups, tallies["n_holders"], owners])]
-    n_from_here = shared.bounds[owners + 1] - np.arange(len(owners))
-    reach = scheme.excess(2 * n_from_here, 0) - rows["excess"].to_numpy()[owners]
-    entered = (starts_run(groups) | starts_run(owners)) & (reach >= rows["least_excess"].to_numpy()[owners])
-    entries = rows.select(_ENTRY).take(owners[entered])
-    return entries.append_column("group", pa.array(groups[entered])).append_column("reach", pa.array(reach[entered]))

@@ -105,9 +105,11 @@ def test_templated_pages_lose_no_link(spark, chunk_docs):
     assert bag(similarity_components(documents(spark, rows), chunk_docs=chunk_docs)) == _components(rows)
 
 
-def test_verified_sets_grow_in_step_with_templated_pages(spark, monkeypatch):
+@pytest.mark.parametrize(("n_variants", "n_edits"), [(0, 3), (3, 1)])
+def test_verified_sets_grow_in_step_with_templated_pages(spark, monkeypatch, n_variants, n_edits):
     random, verify, n_verified = Random(5), jaccard_tiles._verify, Counter()
-    template = prose(random, 104)
+    templates = [prose(random, 104)]
+    templates += [edited(random, templates[0], 5) for _ in range(n_variants)]
 
     def counted(tiles, *arguments):
         n_verified[n_pages] += tiles.count()
@@ -115,8 +117,9 @@ def test_verified_sets_grow_in_step_with_templated_pages(spark, monkeypatch):
 
     monkeypatch.setattr(jaccard_tiles, "_verify", counted)
     for n_pages in (3000, 12_000):
-        similarity_components(documents(spark, enumerate(edited(random, template, 3) for _ in range(n_pages))))
-    assert n_verified[12_000] < 4.5 * n_verified[3000] < 4.5 * 3 * 3000
+        pages = (edited(random, random.choice(templates), n_edits) for _ in range(n_pages))
+        similarity_components(documents(spark, enumerate(pages)))
+        assert n_verified[n_pages] < 2 * n_pages
 
 
 def test_no_link_between_different_sets_is_lost(spark):
