@@ -5,7 +5,8 @@ them front-coded. The receivers merge them with prefix-aware loser trees, and re
 prefixes of neighbours (Bingmann, Sanders and Schimek, IPDPS 2020). Three things keep every task bounded:
 
 - A run is cut into at most ``fan_out`` pieces, so that pieces stay long enough to code well. A corpus that
-  needs more groups than that is exchanged in several levels, each of which merges and cuts finer.
+  needs more groups than that is exchanged in several levels, each of which merges and cuts finer. It is then
+  sorted in as many waves as levels, each for a share of the seeds, so the disk never holds more than one exchange.
 - Every sort and merge settles equal suffixes at once, so a passage in a third of all documents travels
   once per run.
 - Seeds that a sample shows in many different surroundings are avoided or lengthened, so neither a frequent phrase
@@ -17,7 +18,8 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -108,49 +110,58 @@ def remove_repeated_passages(docs: DataFrame, sort: SuffixSort = SuffixSort()) -
     ids_repeat = not texts.groupBy("doc_id").count().where("count > 1").isEmpty()
     texts = texts.withColumn("version", F.xxhash64("text") if ids_repeat else F.lit(0).cast("bigint"))
     with shuffles_released(docs.sparkSession):
-        found = scratch_table(_find_repeats(texts.where("doc_id IS NOT NULL"), sort))
+        found = _find_repeats(texts.where("doc_id IS NOT NULL"), sort)
     spans = found.groupBy("doc_id", "version").agg(*named(spans="listagg(spans)"))
     return texts.join(spans, ["doc_id", "version"], "left").mapInArrow(_cut_spans, spark_schema(_RESULT))
 
 
 def _find_repeats(texts: DataFrame, sort: SuffixSort) -> DataFrame:
     """Packed start and end positions of repeats, in any number of rows per text. They may overlap."""
-    shared, parcels = _exchange(texts, sort)
-    return stream_groups(parcels.groupBy("group"), partial(_read_repeats, shared, sort), spark_schema(_SPANS))
+    waves = (
+        stream_groups(parcels.groupBy("group"), partial(_read_repeats, shared, sort), spark_schema(_SPANS))
+        for shared, parcels in _exchanges(texts, sort)
+    )
+    return reduce(DataFrame.union, map(scratch_table, waves))
 
 
-def _exchange(texts: DataFrame, sort: SuffixSort) -> tuple[Broadcast, DataFrame]:
-    """The layout, and the sorted runs, each addressed to the group that has all suffixes of its seeds."""
+def _exchanges(texts: DataFrame, sort: SuffixSort) -> Iterator[tuple[Broadcast, DataFrame]]:
+    """For each wave, the layout and the sorted runs, each addressed to the group that has all suffixes of its seeds."""
     layout, density = fit_layout(texts, sort.min_bytes, sort.seed_bytes, sort.group_suffixes, sort.max_common_seeds)
     shared = broadcast(texts.sparkSession, layout)
     (n_bytes,) = texts.agg(F.sum(F.octet_length("text"))).first()
     n_groups = max((n_bytes or 0) * density / sort.group_suffixes, shuffle_partitions(texts))
-    first, *finer = _levels(n_groups, sort.fan_out)
+    first, *finer = levels = _levels(n_groups, sort.fan_out)
 
     # What a run settles depends on the order of the rows, so that is fixed, for a retried task to send the same.
     ordered = texts.sortWithinPartitions("doc_id", "version").withColumn("source", F.spark_partition_id())
-    parcels = ordered.mapInArrow(partial(_sort_runs, shared, sort, first), spark_schema(_PARCEL))
-    for level in finer:
-        parcels = stream_groups(parcels.groupBy("group"), partial(_cut_finer, shared, sort, level), parcels.schema)
-    return shared, parcels
+    for wave in range(len(levels)):
+        sort_runs = partial(_sort_runs, shared, sort, first, wave, len(levels))
+        parcels = ordered.mapInArrow(sort_runs, spark_schema(_PARCEL))
+        for level in finer:
+            parcels = stream_groups(parcels.groupBy("group"), partial(_cut_finer, shared, sort, level), parcels.schema)
+        yield shared, parcels
 
 
 def _levels(n_groups: float, fan_out: int) -> list[_Level]:
-    n_levels = max(1, math.ceil(math.log(n_groups, fan_out)))
-    pieces = math.ceil(n_groups ** (1 / n_levels))
+    """The fewest levels that, with a wave for each, make so many groups."""
+    n_levels = next(n for n in count(1) if n * fan_out**n >= n_groups)
+    pieces = math.ceil((n_groups / n_levels) ** (1 / n_levels))
     return [_Level(pieces ** (level + 1), pieces**n_levels) for level in range(n_levels)]
 
 
-def _suffixes(batches: Batches, layout: Layout) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+def _suffixes(batches: Batches, layout: Layout, wave: int, n_waves: int) -> Iterator[tuple]:
+    """The keys and origins of a wave's suffixes in portions, each with the partition that it comes from."""
     for block in text_blocks(batches):
         documents = np.column_stack([block["doc_id"], block["version"]])
         for keys, origins in seed_suffixes(Ragged.of_bytes(block["text"]), documents, layout):
-            yield keys, origins, block["source"][0].as_py()
+            is_due = (layout.seed_hashes(keys) >> 32) % n_waves == wave if n_waves > 1 else slice(None)
+            yield keys[is_due], origins[is_due], block["source"][0].as_py()
 
 
-def _sort_runs(shared: Broadcast, sort: SuffixSort, level: _Level, batches: Batches) -> Batches:
+def _sort_runs(shared: Broadcast, sort: SuffixSort, level: _Level, wave: int, n_waves: int, batches: Batches) -> Batches:
     layout = shared.value
-    for portions in gathered(_suffixes(batches, layout), 2 * sort.group_suffixes, lambda portion: len(portion[0])):
+    suffixes = _suffixes(batches, layout, wave, n_waves)
+    for portions in gathered(suffixes, 2 * sort.group_suffixes, lambda portion: len(portion[0])):
         source = portions[0][2]
         keys, origins = (np.concatenate([portion[part] for portion in portions]) for part in (0, 1))
         portions.clear()

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from platequant.llm.blocks import Ragged, bounds_of
 from platequant.llm.loser_trees import merge_runs
 from platequant.llm.queries import deduplicated_passages
-from platequant.llm.suffix_dedup import SuffixSort, _exchange, remove_repeated_passages
+from platequant.llm.suffix_dedup import SuffixSort, _exchanges, remove_repeated_passages
 from platequant.llm.suffix_runs import Layout, Suffixes, decode_runs, front_code, seed_suffixes
 from tests.llm.corpora import bag, documents, edited, odd_documents, prose, stored
 
@@ -98,8 +98,9 @@ def test_no_group_grows_with_text_of_little_variety(spark, max_common_seeds):
     random, sort = Random(6), SuffixSort(group_suffixes=4000, max_common_seeds=max_common_seeds)
     for n_texts in (500, 2000):
         rows = [(doc_id, ",".join(random.choices("01", k=1000)), 0) for doc_id in range(n_texts)]
-        _, parcels = _exchange(documents(spark, rows, "doc_id bigint, text string, version bigint"), sort)
-        assert max(size for _, size in parcels.groupBy("group").sum("n_suffixes").collect()) < 2 * sort.group_suffixes
+        for _, parcels in _exchanges(documents(spark, rows, "doc_id bigint, text string, version bigint"), sort):
+            sizes = parcels.groupBy("group").sum("n_suffixes").collect()
+            assert max(size for _, size in sizes) < 2 * sort.group_suffixes
 
 
 @pytest.mark.parametrize(
