@@ -120,8 +120,10 @@ def _relationships(archive: zipfile.ZipFile, part: str) -> Iterator[tuple[str, s
 
 def _sheet_rows(stream: IO[bytes]) -> Iterator[tuple[int, dict[str, Element]]]:
     """Each row's number and its cells by column letters. A row or cell without a position follows the one before."""
-    row_no = 0
-    for _, row in ElementTree.iterparse(stream):
+    # The parser hands out its tree only at the end. Built below an element of ours, it can be pruned as it grows.
+    builder = ElementTree.TreeBuilder()
+    document, row_no, sheet_data = builder.start("document", {}), 0, None
+    for _, row in ElementTree.iterparse(stream, parser=ElementTree.XMLParser(target=builder)):
         if row.tag not in _ROW:
             continue
         row_no = int(row.get("r", row_no + 1))
@@ -132,7 +134,9 @@ def _sheet_rows(stream: IO[bytes]) -> Iterator[tuple[int, dict[str, Element]]]:
             column = cell.get("r", "").rstrip("0123456789") or _column_after(column)
             cells[column] = cell
         yield row_no, cells
-        row.clear()
+        sheet_data = sheet_data or document.findall("*/{*}sheetData")
+        for read in (row, *sheet_data):
+            read.clear()
 
 
 def _column_after(letters: str) -> str:

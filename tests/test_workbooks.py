@@ -3,6 +3,7 @@ from __future__ import annotations
 import io
 import os
 import re
+import tracemalloc
 import zipfile
 from datetime import datetime
 from random import Random
@@ -129,6 +130,18 @@ def test_sheets_and_columns_are_found_by_name_and_rows_keep_their_numbers(spark,
     ]
 
 
+def test_reading_a_sheet_takes_no_more_memory_for_more_rows():
+    def peak_bytes(n_rows):
+        content = workbook({"S": {1: ["x"]} | {row_no: [row_no] for row_no in range(2, n_rows + 2)}})
+        tracemalloc.start()
+        assert sum(1 for _ in SheetColumns(content, "S", ["x"])) == n_rows
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        return peak
+
+    assert peak_bytes(60_000) < 1.3 * peak_bytes(30_000)
+
+
 def test_a_very_long_sheet_comes_in_parts_unless_its_end_is_damaged(spark):
     n_rows = 2 * PART_ROWS + 7
     sheet = {1: HEADER_ROW} | {row_no: ["A01", "s", None, row_no] for row_no in range(2, n_rows + 2)}
