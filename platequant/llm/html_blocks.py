@@ -73,6 +73,7 @@ class Furniture:
     is_doubtful: bool
     n_chars: int = 0
     has_headline: bool = False
+    has_furniture: bool = False
     is_frame: bool = False
 
 
@@ -128,6 +129,11 @@ def _name_words(attributes: dict[str, str]) -> set[str]:
     return {word.lower() for word in _NAME_WORD.findall(_NO_NAME.sub("", names))} if names else set()
 
 
+def _is_invisible(attributes: dict[str, str]) -> bool:
+    is_styled_away = _INVISIBLE.search(attributes.get("style", "")) is not None
+    return is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
+
+
 def _own_region(tag: str, attributes: dict[str, str], words: set[str]) -> Region:
     if tag == "article" or attributes.get("itemprop") == "articleBody":
         return Region.ARTICLE
@@ -164,7 +170,7 @@ class _Splitter:
             self.add_text(" ")
         elif tag == self._stack[-1].tag == "a":
             self.close(tag)
-        if tag in VOID_TAGS or (attributes.endswith("/") and tag != "a"):
+        if tag in VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
         values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
         self._stack.append(self._element(tag, values))
@@ -180,16 +186,18 @@ class _Splitter:
             self.add_text(" ")
 
     def finish(self) -> list[Block]:
-        """A doubtful mark that holds the headline and most of the text turns out to be on a frame."""
+        """A doubtful mark is on a frame if it holds the headline and most text, or other furniture and all text."""
         self._end_block()
         n_chars = sum(len(block.text) for block in self._blocks)
         for inner in reversed(self._furniture):
             if inner.outer:
                 inner.outer.n_chars += inner.n_chars
                 inner.outer.has_headline |= inner.has_headline
+                inner.outer.has_furniture |= inner.has_furniture or not inner.is_doubtful
         for part in self._furniture:
-            holds_page = part.is_doubtful and part.has_headline and 2 * part.n_chars > n_chars
-            part.is_frame = holds_page and (part.outer is None or part.outer.is_frame)
+            least_chars = n_chars / 2 if part.has_headline else n_chars
+            holds_page = (part.has_headline or part.has_furniture) and part.n_chars >= least_chars
+            part.is_frame = part.is_doubtful and holds_page and (part.outer is None or part.outer.is_frame)
         return self._blocks
 
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
@@ -198,8 +206,7 @@ class _Splitter:
         is_nameless = tag in HEADINGS or tag in ("html", "body") or self._in_listing()
         words = set() if is_nameless else _name_words(attributes)
         is_named = not words.isdisjoint(FURNITURE_WORDS)
-        is_invisible = "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")) is not None
-        is_hidden = outer.is_hidden or is_invisible or tag in TAGS_WITHOUT_PROSE
+        is_hidden = outer.is_hidden or tag in TAGS_WITHOUT_PROSE or _is_invisible(attributes)
         if tag not in BLOCK_TAGS:
             is_link = outer.is_link or (tag == "a" and "href" in attributes)
             return outer._replace(tag=tag, is_link=is_link, is_hidden=is_hidden or is_named)

@@ -38,11 +38,13 @@ STOP_WORDS = {
 }
 
 _PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
+_SET_OFF = {"blockquote", "dd", "dt", "li", "pre"}
 _SUBHEADINGS = HEADINGS - {"h1"}
 _BLOCKS_BELOW_HEADLINE = 2
 _SENTENCE_ENDS = tuple(".!?。！？")
 _WORD = re.compile(r"[^\W\d_]+")
-_NOTICE = re.compile(r"©|\buses? cookies\b|^(advertisement|sponsored)\b", re.IGNORECASE)
+_NOTICE = re.compile(r"©|\buses? cookies\b", re.IGNORECASE)
+_ADVERT_LABEL = re.compile(r"\W*(advertisement|sponsored( content| links)?)\s*(:|$)", re.IGNORECASE)
 _COMMENTS_TITLE = re.compile(
     r"[\W\d]*(reader )?(comments?|replies|leave a (comment|reply)|kommentare|commentaires|comentarios)[\W\d]*",
     re.IGNORECASE,
@@ -142,10 +144,9 @@ def _judge_page(page: str, rules: BlockRules) -> list[tuple]:
     labels = [Label.BOILERPLATE] * len(blocks)
     for at in eligible:
         labels[at] = _first_pass(blocks[at], densities[at], rules, in_article)
-    if not in_article:
-        _centre_on_longest_text(blocks, labels)
-    # An advert in the middle of a marked article says nothing of the blocks beside it.
-    neighbours = eligible if in_article else range(len(blocks))
+    # An advert in the middle of the article says nothing of the blocks beside it.
+    body = range(len(blocks)) if in_article else _centre_on_longest_text(blocks, labels)
+    neighbours = {*eligible, *range(body.start), *range(body.stop, len(blocks))}
     main = _with_headline(blocks, set(_second_pass(blocks, {at: labels[at] for at in neighbours}, in_article)))
     return [
         (block.text, block.element.block, block.link_density, densities[at], labels[at].value, at in main)
@@ -190,7 +191,7 @@ def _article_region(blocks: list[Block], rules: BlockRules) -> Region:
 def _first_pass(block: Block, stop_word_density: float, rules: BlockRules, in_article: bool) -> Label:
     is_long = len(block.text) >= rules.long_chars
     is_notice = block.element.region < Region.POST and not is_long and _NOTICE.search(block.text)
-    if is_notice or rules.is_mostly_links(block):
+    if is_notice or _ADVERT_LABEL.match(block.text) or rules.is_mostly_links(block):
         return Label.BOILERPLATE
     if len(block.text) < rules.short_chars:
         return Label.UNCLEAR
@@ -204,74 +205,87 @@ def _reads_well(block: Block, label: Label) -> bool:
     return label in (Label.MAIN, Label.LIKELY) or (label == Label.UNCLEAR and block.element.block == "p")
 
 
-def _centre_on_longest_text(blocks: list[Block], labels: list[Label]) -> None:
+def _centre_on_longest_text(blocks: list[Block], labels: list[Label]) -> range:
     """On a page without a marked article, make sure of main text in the element whose children have the most prose.
 
-    If a headline comes before that, prose outside the element around both, such as a long comment, is only likely.
+    Returns that element's blocks, or none if it is the whole page. If a headline comes before it, prose outside the
+    element around both, such as a long comment, is made merely likely.
     """
     prose = [at for at, label in enumerate(labels) if _reads_well(blocks[at], label)]
-    prose, n_chars = prose or [at for at, label in enumerate(labels) if _is_sentence(blocks[at], label)], Counter()
+    prose = prose or [at for at, label in enumerate(labels) if _is_sentence(blocks[at], label)]
     if not prose:
-        return
+        return range(0)
+    n_chars = Counter()
     for at in prose:
         n_chars[blocks[at].element.parent] += len(blocks[at].text)
     centre = max(prose, key=lambda at: (n_chars[blocks[at].element.parent], len(blocks[at].text)))
     labels[centre] = Label.MAIN
+
     if headlines := [at for at in range(centre) if blocks[at].element.block == "h1" and not blocks[at].is_furniture]:
-        story = _span_around(blocks, headlines[-1], centre)
+        story = _span(blocks, centre, min(block.shared_depth for block in blocks[headlines[-1] + 1 : centre + 1]))
         for at in prose:
             if labels[at] == Label.MAIN and at not in story:
                 labels[at] = Label.LIKELY
+    body = _span(blocks, centre, blocks[centre].element.block_depth - 1)
+    return body if len(body) < len(blocks) else range(0)
 
 
 def _is_sentence(block: Block, label: Label) -> bool:
     return label == Label.UNCLEAR and block.text.endswith(_SENTENCE_ENDS)
 
 
-def _span_around(blocks: list[Block], first: int, last: int) -> range:
-    """The blocks of the innermost element around two, and of the siblings after it that open with a subheading."""
-    depth = min(block.shared_depth for block in blocks[first + 1 : last + 1])
-    while first and blocks[first].shared_depth >= depth:
-        first -= 1
-    goes_on = takewhile(lambda block: block.shared_depth >= depth - (block.element.block == "h2"), blocks[last + 1 :])
-    return range(first, last + 1 + len(list(goes_on)))
+def _span(blocks: list[Block], inner: int, depth: int) -> range:
+    """The blocks of the element at a depth around one, and of the siblings after it that open with a subheading."""
+    first = next((at for at in range(inner, 0, -1) if blocks[at].shared_depth < depth), 0)
+    after = takewhile(lambda block: block.shared_depth >= depth - (block.element.block == "h2"), blocks[inner + 1 :])
+    return range(first, inner + 1 + len(list(after)))
 
 
 def _second_pass(blocks: list[Block], labels: dict[int, Label], in_article: bool) -> Iterator[int]:
     """Which of the labelled blocks are main text. The edges of an article count as such, those of a page do not.
 
     Between neighbours that disagree, a block of an article stays unless it is the title of the boilerplate.
-    Elsewhere the nearer neighbour decides. If both are as near, a sibling of the main one stays if it reads well
-    or is a heading above it.
+    Elsewhere the nearer neighbour decides. If both are as near, a sibling of the main one stays if it reads well,
+    is a list or listing below it, or is the heading of what stays. If nothing at all is decided, everything stays.
     """
     decided = {at: label == Label.MAIN for at, label in labels.items() if label in (Label.MAIN, Label.BOILERPLATE)}
     yield from (at for at, is_main in decided.items() if is_main)
 
     inner_depths = [block.shared_depth for block in blocks[1:]]
     page_depth = min(inner_depths, default=0)
-    shared_depths, edges = [page_depth, *inner_depths, page_depth], {-1: in_article, len(blocks): in_article}
+    shared_depths = [page_depth, *inner_depths, page_depth]
+    edges = dict.fromkeys([-1, len(blocks)], in_article or not decided)
     for (start, above), (stop, below) in pairwise(sorted((decided | edges).items())):
-        with_above = accumulate(shared_depths[start + 1 : stop], min)
-        with_below = reversed(list(accumulate(reversed(shared_depths[start + 2 : stop + 1]), min)))
-        for at, depth_above, depth_below in zip(range(start + 1, stop), with_above, with_below):
+        with_above = list(accumulate(shared_depths[start + 1 : stop], min))
+        with_below = accumulate(reversed(shared_depths[start + 2 : stop + 1]), min)
+        # Going upwards, ``stays`` holds the fate of the next block until that of this one is known.
+        stays = below
+        for at, depth_above, depth_below in zip(range(stop - 1, start, -1), reversed(with_above), with_below):
+            if at not in labels:
+                continue
             tag = blocks[at].element.block
             if above == below:
                 stays = above
             elif in_article:
-                stays = below or at + 1 < stop or tag not in _SUBHEADINGS
+                stays = stays or tag not in _SUBHEADINGS
             elif depth_above != depth_below:
                 stays = above if depth_above > depth_below else below
-            else:
-                is_sibling = depth_above >= blocks[start if above else stop].element.block_depth - 1
-                stays = is_sibling and (_reads_well(blocks[at], labels[at]) or (below and tag in HEADINGS))
-            if stays and at in labels:
+            elif depth_above < blocks[start if above else stop].element.block_depth - 1:
+                stays = False
+            elif tag not in HEADINGS:
+                stays = _reads_well(blocks[at], labels[at]) or (above and tag in _SET_OFF)
+            if stays:
                 yield at
 
 
 def _with_headline(blocks: list[Block], main: set[int]) -> set[int]:
-    """The main blocks with their headline, which a byline or the edge of the article may have cut off."""
-    if main and not any(blocks[at].element.block == "h1" for at in main):
-        for at in range(min(main))[::-1][: _BLOCKS_BELOW_HEADLINE + 1]:
-            if blocks[at].element.block == "h1" and not blocks[at].is_furniture:
+    """The main blocks with their headline, which a byline or the edge of the article may have cut off.
+
+    A heading beyond a menu, or one that is a link, is taken for the name of the site.
+    """
+    if main and blocks[min(main)].element.block not in HEADINGS:
+        above = range(min(main))[::-1][: _BLOCKS_BELOW_HEADLINE + 1]
+        for at in takewhile(lambda at: not blocks[at].is_furniture, above):
+            if blocks[at].element.block == "h1" and not blocks[at].link_density:
                 return main | {at}
     return main

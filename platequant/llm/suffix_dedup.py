@@ -158,7 +158,9 @@ def _suffixes(batches: Batches, layout: Layout, wave: int, n_waves: int) -> Iter
             yield keys[is_due], origins[is_due], block["source"][0].as_py()
 
 
-def _sort_runs(shared: Broadcast, sort: SuffixSort, level: _Level, wave: int, n_waves: int, batches: Batches) -> Batches:
+def _sort_runs(
+    shared: Broadcast, sort: SuffixSort, level: _Level, wave: int, n_waves: int, batches: Batches
+) -> Batches:
     layout = shared.value
     suffixes = _suffixes(batches, layout, wave, n_waves)
     for portions in gathered(suffixes, 2 * sort.group_suffixes, lambda portion: len(portion[0])):

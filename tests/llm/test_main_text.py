@@ -37,10 +37,14 @@ LAYOUTS = [
     f"<div>{BODY}</div><div>{LINKS}<article><p>Other news</p><a href=/d>Read all about the other news</a></article>",
     f"""<div class=main-header>{MEDIUM}</div><div id=main><div>{MEDIUM}</div><div class="entry c4ad7f">{BODY}</div>""",
     f"<article>{BODY}<section><article><p>{CHATTER}</article></section></article>",
-    BODY.replace("High water</h1>", "<a href=/>High water</a></h1><div><a href=/kim>Kim</a></div><article>"),
+    BODY.replace("</h1>", "</h1><div><a href=/kim>Kim</a></div><article>"),
+    "<h1>The Bugle</h1><article>" + BODY.replace("High water", "<a href=/news/>High water</a>") + "<p>Advertisement",
+    f"<form action=/page/><nav>{LINKS}</nav><div>{BODY.replace('h1', 'h2')}</div><footer>{MEDIUM}</footer></form>",
     f"<div>{CHATTER}</div>{LINKS}<div>{BODY}</div><div><div><i>Kim</i><p>{CHATTER}</div><div><p>{CHATTER}</div></div>",
     f"{LINKS}<div><section>{BODY.replace('<h2>', '</section><section><h2>')}</section></div>",
     f"<span><div>{MEDIUM}</div><article>{BODY.replace('<h2>', '</span><h2>')}</article><div>{CHATTER}</div>",
+    f"{LINKS}<div>{BODY.replace('</p>', '</p><aside>Buy now</aside>')}</div><div>Contact</div>",
+    BODY,
     f"<ARTICLE>{BODY}<DIV hidden>{LONG}</DIV><p style='display: none'>Hidden<svg><text>7</text></svg><script>cut <p>",
 ]
 
@@ -100,8 +104,8 @@ def test_an_article_keeps_what_does_not_read_like_prose(spark):
 
 def test_odd_rows(spark):
     many = f"<article>{'<div><b>word ' * 50_000}"
-    cases = [(None, ""), ("", ""), (" \n", ""), (LINKS, ""), ("<a " * 100_000, ""), ("<!--" * 100_000, "")]
-    cases += [(LONG, LONG), (LONG, LONG), (many, " ".join(["word"] * 50_000))]
+    cases = [(None, ""), ("", ""), (" Just\n this ", "Just this"), (LINKS, ""), ("<a " * 100_000, "")]
+    cases += [("<!--" * 100_000, ""), (LONG, LONG), (LONG, LONG), (many, " ".join(["word"] * 50_000))]
     ids = [None, *range(6), 5, 9]
     pages = documents(spark, [(page_id, None, source) for page_id, (source, _) in zip(ids, cases)], PAGES)
     expected = Counter((page_id, None, text, len(text)) for page_id, (_, text) in zip(ids, cases))
