@@ -86,6 +86,13 @@ def test_counts_match_those_without_sharing(spark, rows):
     assert bag(counted) == Counter((doc_id, *_without_sharing(text, scores, unknown)) for doc_id, text in rows)
 
 
+def test_sample_counts_match_those_without_sharing(spark, data_dir):
+    scores, rows = read_unigram_scores(), stored(data_dir, "documents", "doc_id", "text")
+    unknown = min(scores.values()) - UNKNOWN_PENALTY
+    expected = Counter((doc_id, *_without_sharing(text, scores, unknown)) for doc_id, text in rows)
+    assert bag(unigram_token_counts(spark, data_dir).drop("log_probability")) == expected
+
+
 def test_sample_counts_are_close_to_those_of_the_vocabulary_s_own_tokenizer(spark, data_dir):
     texts = [text or "" for (text,) in stored(data_dir, "documents", "text")]
     merged = SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model")).encode(texts)
