@@ -35,8 +35,8 @@ def trickle(spark, tables, tmp_path, monkeypatch):
     """
     write = KeyedTable.replace
 
-    def write_and_stop(table, *args):
-        write(table, *args)
+    def write_and_stop(table, *args, **keywords):
+        write(table, *args, **keywords)
         raise ConnectionError("stopped")
 
     def run(name, start, output, statement):
