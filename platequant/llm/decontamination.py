@@ -1,6 +1,7 @@
 """Finding benchmark items inside documents, by size-partitioned MinHash containment search.
 
-1. Each item is sketched by its rarest shingles, so a prompt that many items share makes no candidates.
+1. Each item is sketched by its rarest shingles. A prompt that many items share makes no candidates, unless it is
+   so much of them that it meets the threshold by itself.
 2. The documents are scanned once, however large the benchmark is. Two Bloom filters of bounded size let through
    the MinHash values of their passages, and the shingles, that an item may have.
 3. A join on those values gives the candidates, and a join on their shingles counts exactly what they share.
@@ -31,6 +32,9 @@ from platequant.llm.shingles import SHINGLE_WORDS, shingles_of, unicode_words
 from platequant.plans.keys import broadcast_if_small, salted_lookup
 from platequant.plans.workspace import scratch_table
 
+# A sketch leaves out the shingles that are over so many times as common as the commonest that it has to hold.
+_RARITY_SPAN = 8
+
 
 @dataclass(frozen=True)
 class ContainmentSearch:
@@ -79,9 +83,10 @@ def drop_contaminated(
 def _matches(docs: DataFrame, benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
     texts = id_and_text(docs).withColumn("text_hash", F.xxhash64("text"))
     items = _items(benchmark, search)
-    values = scratch_table(_sketches(items).mapInArrow(item_values, "item bigint, value bigint, key bigint"))
+    sketches = scratch_table(_sketches(items, search.miss_rate))
+    values = scratch_table(sketches.mapInArrow(item_values, "item bigint, value bigint, key bigint"))
 
-    screen = broadcast(docs.sparkSession, _screen(items, values, search.filter_bytes))
+    screen = broadcast(docs.sparkSession, _screen(items, sketches, values, search.filter_bytes))
     schema = "doc_id bigint, text_hash bigint, values array<bigint>, shingles array<bigint>"
     suspects = _numbered(texts.mapInArrow(partial(_scan, screen), schema), "suspect")
     screen.destroy()
@@ -102,23 +107,12 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _items(benchmark: DataFrame, search: ContainmentSearch) -> DataFrame:
-    """Each item with its ``shingles``, the ``n_needed`` of them, its partition and its ``n_hashes``.
-
-    A sketch has more than twice the shingles that a document may lack. Each of those that the document holds has
-    an equal chance to be the least of the sketch and its passage together, which is when the two agree.
-    """
+    """Each item with its ``shingles`` and the ``n_needed`` of them."""
     share = Fraction(search.threshold).limit_denominator(10_000)
     texts = benchmark.select(F.col("item_id").cast("bigint"), "text").distinct()
     schema = "item_id bigint, width bigint, n_shingles bigint, shingles array<bigint>"
-    agreement = "(sketch_size - (n_shingles - n_needed)) / (sketch_size + passage_size - 1)"
-    sizes = named(
-        n_needed=f"(n_shingles * {share.numerator} - 1) div {share.denominator} + 1",
-        sketch_size="least(2 * (n_shingles - n_needed) + 1, n_shingles)",
-        passage_size="1L << int(ceil(log2(sketch_size)))",
-        salt="xxhash64(width, passage_size)",
-        n_hashes=f"coalesce(ceil({math.log(search.miss_rate)} / log1p(-{agreement})), 1)",
-    )
-    return _numbered(texts.mapInArrow(partial(_shingle_items, search.n_words), schema).select("*", *sizes), "item")
+    needed = named(n_needed=f"(n_shingles * {share.numerator} - 1) div {share.denominator} + 1")
+    return _numbered(texts.mapInArrow(partial(_shingle_items, search.n_words), schema).select("*", *needed), "item")
 
 
 def _shingle_items(n_words: int, batches: Batches) -> Batches:
@@ -133,21 +127,39 @@ def _shingle_items(n_words: int, batches: Batches) -> Batches:
             yield pa.record_batch({"item_id": block["item_id"].take(rows), **columns})
 
 
-def _sketches(items: DataFrame) -> DataFrame:
-    """Each ``item`` with its ``n_hashes``, and as ``keys`` those of its shingles that the fewest items have."""
+def _by_rarity(items: DataFrame) -> DataFrame:
+    """The items with their shingles ``ranked`` by the ``count`` of items that have each, rarest first."""
     held = items.selectExpr("item", "explode(shingles) AS shingle")
-    common = held.groupBy("shingle").count().where("count > 1")
-    by_rarity = "sort_array(collect_list(struct(count, shingle))).shingle"
-    ranked = salted_lookup(held, common, "shingle", "item").groupBy("item").agg(*named(common=by_rarity))
-    rarest = "slice(coalesce(concat(array_except(shingles, common), common), shingles), 1, sketch_size)"
-    return items.join(ranked, "item", "left").selectExpr(
-        "item", "n_hashes", f"transform({rarest}, shingle -> shingle ^ salt) AS keys"
+    counts = held.groupBy("shingle").count().where("count > 1")
+    in_order = named(common="sort_array(collect_list(struct(count, shingle)))")
+    common = salted_lookup(held, counts, "shingle", "item").groupBy("item").agg(*in_order)
+    own = "coalesce(array_except(shingles, common.shingle), shingles)"
+    ranked = f"concat(transform({own}, own -> struct(1L AS count, own AS shingle)), coalesce(common, array()))"
+    return items.join(common, "item", "left").selectExpr(*items.columns, f"{ranked} AS ranked")
+
+
+def _sketches(items: DataFrame, miss_rate: float) -> DataFrame:
+    """Each ``item`` with its partition, its rarest shingles as ``keys``, and its ``n_hashes``.
+
+    A sketch has to hold more shingles than a document may lack. Each of those that the document has is equally
+    likely to be the least of the sketch and its passage together, which is when the two agree. So twice as many
+    are taken where they are about as rare, and a sketch that stops short of a common prompt gets more hashes.
+    """
+    is_rare = f"held -> held.count <= {_RARITY_SPAN} * ranked[n_spare].count"
+    rarest = named(n_spare="int(n_shingles - n_needed)", sketch=f"filter(slice(ranked, 1, 2 * n_spare + 1), {is_rare})")
+    agreement = "(size(sketch) - n_spare) / (size(sketch) + passage_size - 1)"
+    sizes = named(
+        passage_size="1L << int(ceil(log2(size(sketch))))",
+        salt="xxhash64(width, passage_size)",
+        n_hashes=f"coalesce(ceil({math.log(miss_rate)} / log1p(-{agreement})), 1)",
     )
+    sketches = _by_rarity(items).select("item", "width", "n_shingles", *rarest).select("*", *sizes)
+    return sketches.withColumn("keys", F.expr("transform(sketch, held -> held.shingle ^ salt)")).drop("sketch")
 
 
-def _screen(items: DataFrame, values: DataFrame, filter_bytes: int) -> Screen:
+def _screen(items: DataFrame, sketches: DataFrame, values: DataFrame, filter_bytes: int) -> Screen:
     totals = named(n_hashes="max(n_hashes)", n_shingles="sum(n_shingles)")
-    partitions = items.groupBy("width", "passage_size", "salt").agg(*totals).collect()
+    partitions = sketches.groupBy("width", "passage_size", "salt").agg(*totals).collect()
     n_shingles = sum(partition.n_shingles for partition in partitions)
     return Screen(
         sorted(Partition(*partition[:-1]) for partition in partitions),

@@ -42,14 +42,21 @@ def min_hashes(keys: Ragged, n_hashes: int) -> Iterator[tuple[np.ndarray, np.nda
 
 def item_values(batches: Batches) -> Batches:
     """From each ``item`` with its ``keys`` and ``n_hashes``, so many rows of its ``value`` and the ``key`` with it."""
-    for batch in batches:
+    for batch in _with_like_numbers_of_hashes(batches):
         keys = Ragged.of_lengths(batch["keys"].flatten().to_numpy().view(np.uint64), batch["keys"].value_lengths())
         n_hashes = batch["n_hashes"].to_numpy()
-        for function, (values, least) in enumerate(min_hashes(keys, n_hashes.max(initial=0))):
+        for function, (values, least) in enumerate(min_hashes(keys, n_hashes.max())):
             rows = pa.record_batch({"item": batch["item"], "value": values.view(np.int64), "key": least.view(np.int64)})
             yield rows.filter(function < n_hashes)
 
 
+def _with_like_numbers_of_hashes(batches: Batches) -> Batches:
+    """The same items in batches within which ``n_hashes`` differs by less than a factor of two."""
+    for batch in batches:
+        _, n_bits = np.frexp(batch["n_hashes"].to_numpy())
+        yield from (batch.filter(n_bits == level) for level in np.unique(n_bits))
+
+
 @dataclass(frozen=True)
 class Screen:
     """All that the scan of the documents knows of the benchmark. Its size is bounded, and it passes every match.

@@ -151,3 +151,22 @@ def test_nothing_to_search(spark, rows, items):
 def test_sample_documents(spark, data_dir):
     rows, items = stored(data_dir, "documents", "doc_id", "text"), stored(data_dir, "benchmark", "item_id", "text")
     assert bag(benchmark_contamination(spark, data_dir)) == _brute_force(rows, items) != Counter()
+
+
+def test_a_prompt_just_short_of_the_threshold_makes_no_candidates(spark, monkeypatch):
+    random, candidates, n_candidates = Random(23), decontamination._candidates, []
+    prompt = prose(random, 80)
+    questions = [" ".join(f"q{item}w{word}" for word in range(random.randint(20, 30))) for item in range(200)]
+    items = list(enumerate(f"{prompt} {question}" for question in questions))
+    # The prompt and the first few words of a question are just enough, or just too little.
+    starts = [" ".join(question.split()[: random.randint(1, 10)]) for question in questions[:60]]
+    rows = list(enumerate(f"{prose(random, 40)} {prompt} {start} {prose(random, 40)}" for start in starts + [""] * 240))
+
+    def counted(*tables):
+        n_candidates.append((pairs := candidates(*tables)).count())
+        return pairs
+
+    monkeypatch.setattr(decontamination, "_candidates", counted)
+    expected = _brute_force(rows, items)
+    assert bag(find_contamination(documents(spark, rows), documents(spark, items, ITEMS))) == expected
+    assert 20 < len(expected) <= sum(n_candidates) <= len(starts)
