@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from platequant.llm.blocks import in_small_batches
+from platequant.llm.comment_threads import unmarked_comments
 from platequant.llm.html_blocks import HEADINGS, Block, Region, split_blocks
 
 # The commonest function words of each language.
@@ -155,12 +156,12 @@ def _judge_page(page: str, rules: BlockRules) -> list[tuple]:
 
 
 def _beside_furniture(blocks: list[Block], rules: BlockRules) -> Iterator[int]:
-    """The blocks that are neither furniture nor in the rest of an element after a title like "3 comments"."""
-    comments_depth = None
+    """The blocks that are not furniture, in a thread, or in the rest of an element after a title like "3 comments"."""
+    in_threads, comments_depth = unmarked_comments(blocks, rules.short_chars), None
     for at, block in enumerate(blocks):
         if comments_depth is not None and block.shared_depth < comments_depth:
             comments_depth = None
-        if comments_depth is None and not block.is_furniture:
+        if comments_depth is None and not block.is_furniture and at not in in_threads:
             is_title = block.element.block in _SUBHEADINGS and len(block.text) < rules.short_chars
             if is_title and _COMMENTS_TITLE.fullmatch(block.text) and not block.link_density:
                 comments_depth = block.element.block_depth - 1

@@ -58,6 +58,36 @@ def test_every_layout_gives_the_same_article(spark):
     assert _extracted(spark, LAYOUTS) == [TEXT] * len(LAYOUTS)
 
 
+def _thread(entry, names=("Kim", "Lee", "Sam")):
+    return "".join(entry.format(name=name, text=CHATTER) for name in names)
+
+
+def test_comments_without_any_mark_are_told_by_their_shape(spark):
+    story = f"<p>{LONG}</p><p>{MEDIUM}</p>"
+    bare = _thread("<div><b>{name}</b><p>{text}</p></div>")
+    answered = _thread("<li><div>{name}, 3 May</div><p>{text}<p>Thanks!<ul><li><div>Jo</div><p>{text}</ul></li>")
+    pages = [
+        f"{LINKS}<div>{story}</div><div>{bare}</div>",
+        f"<main><div>{story}</div>{bare}</main>",
+        f"<div><h2>High water</h2>{story}</div><ol>{answered}</ol>",
+        f"<article>{story}{_thread('<div><p>{name} wrote on 3 May:<p>{text}</div>')}</article>",
+        f"<div>{story}{_thread('<div>{name}<p>{text}</p><a href=#>Reply</a></div>', ['Kim', 'Lee'])}</div>",
+    ]
+    assert [text.removeprefix("High water ") for text in _extracted(spark, pages)] == [f"{LONG} {MEDIUM}"] * len(pages)
+
+
+def test_interviews_tables_and_forum_pages_are_no_comments(spark):
+    turns, said = _thread("<div><b>{name}</b><p>{text}</p></div>"), _thread("{name} {text} ").strip()
+    cases = {
+        f"{LINKS}<div><p>{LONG}</p><div>{turns}</div></div>": f"{LONG} {said}",
+        f"<article><div><p>{LONG}</p></div><div>{turns}</div></article>": f"{LONG} {said}",
+        f"<div><section><p>{LONG}</section><section><h2>Voices</h2>{turns}</section></div>": f"{LONG} Voices {said}",
+        f"<main><div><p>{LONG}</div><table>{_thread('<tr><td>{name}<td>{text}')}</table></main>": f"{LONG} {said}",
+        f"<main><h1>Who saw it?</h1><div>{turns}</div></main>": f"Who saw it? {said}",
+    }
+    assert _extracted(spark, cases) == list(cases.values())
+
+
 def test_both_passes_on_a_page_without_any_marks(spark):
     link = "<a href=/>Home</a>"
     blocks = [
