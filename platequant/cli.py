@@ -24,7 +24,7 @@ from platequant.jobs.workbook_reports import ReportJob
 from platequant.queries import analysis, archive, calibration, methods, patients, quality, streams
 from platequant.reports.writer import write_reports
 from platequant.session import build_session
-from platequant.sources.files import list_files, read_files
+from platequant.sources.folders import list_folder, read_listed
 from platequant.sources.tables import read_table, read_tables, write_table
 from platequant.sources.workbooks import ENDING
 from platequant.streaming.workbook_watch import SWEEP_SECONDS, watch_folder
@@ -82,7 +82,7 @@ def _follow(spark: SparkSession, args: Namespace) -> None:
 
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Check every file of an export folder, and quarantine the faulty ones."""
-    files = read_files(list_files(spark, args.exports), args.exports, ENDING)
+    files = read_listed(list_folder(spark, args.exports), args.exports, ENDING)
     validate_workbooks(files, args.output, args.sheet).groupBy("status").count().show()
 
 

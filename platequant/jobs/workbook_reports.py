@@ -23,7 +23,8 @@ from platequant.reports.layouts import FOOTER
 from platequant.reports.names import report_path
 from platequant.reports.reader import read_reports_of
 from platequant.reports.writer import LINE_ORDER, report_lines, reports_in
-from platequant.sources.files import FILES_PER_TASK, FileDelivery, list_files, read_files
+from platequant.sources.files import FILES_PER_TASK, FileDelivery
+from platequant.sources.folders import list_folder, read_listed
 from platequant.sources.hadoop_files import deliver_through_spark, tasks_can_open
 from platequant.sources.keyed_table import KeyedTable
 from platequant.sources.paths import make_folder, qualified
@@ -84,7 +85,7 @@ class ReportJob:
 
     def run(self) -> int:
         """Handle every file of the input folder, replacing earlier reports, and return how many there were."""
-        return self.deliver(list_files(self.spark, self.input_folder))
+        return self.deliver(list_folder(self.spark, self.input_folder))
 
     def resume(self, modified_before: datetime | None = None, run_no: int | None = None) -> int:
         """Handle the unfinished files, or only those saved before a time in UTC, and return how many there were."""
@@ -95,7 +96,7 @@ class ReportJob:
 
     def unfinished_files(self) -> DataFrame:
         """The listing of the input files that have no record of progress."""
-        return list_files(self.spark, self.input_folder).join(self.progress.read(), "path", "left_anti")
+        return list_folder(self.spark, self.input_folder).join(self.progress.read(), "path", "left_anti")
 
     def deliver(self, listing: DataFrame, run_no: int | None = None, results: KeyedTable | None = None) -> int:
         """Report on the listed files, optionally store their summary rows, and return how many there were.
@@ -113,7 +114,7 @@ class ReportJob:
         return n_files
 
     def _deliver_wave(self, paths: DataFrame, run_no: int, results: KeyedTable | None) -> None:
-        files = read_files(paths, self.input_folder, ENDING)
+        files = read_listed(paths, self.input_folder, ENDING)
         decoded = decode_workbooks(files, self.config.sheet, require_dye=self.method == "corrected").drop("content")
         with cached(decoded):
             analysis = METHODS[self.method](workbook_readings(decoded), self.config)

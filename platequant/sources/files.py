@@ -34,8 +34,8 @@ FILES_PER_TASK = 5000
 _BATCH_BYTES = 16 << 20
 
 _FILE = [("path", pa.string()), ("modified_at", pa.timestamp("us"))]
-_LISTING = pa.schema([*_FILE, ("n_bytes", pa.int64()), ("is_folder", pa.bool_())])
-_CONTENTS = pa.schema([*_FILE, ("content", pa.binary())])
+LISTING = pa.schema([*_FILE, ("n_bytes", pa.int64()), ("is_folder", pa.bool_())])
+CONTENTS = pa.schema([*_FILE, ("content", pa.binary())])
 
 
 def spark_schema(schema: pa.Schema) -> StructType:
@@ -86,7 +86,7 @@ def walk(folder: str, budget: int, batches: Iterable[pa.RecordBatch]) -> Iterato
     """
     entries = _found_below(folder, budget, column_values(batches, "path"))
     while batch := list(islice(entries, budget)):
-        yield pa.RecordBatch.from_pylist(batch, _LISTING)
+        yield pa.RecordBatch.from_pylist(batch, LISTING)
 
 
 def list_files(spark: SparkSession, folder: str, entries_per_task: int = LISTED_PER_TASK) -> DataFrame:
@@ -100,7 +100,7 @@ def list_files(spark: SparkSession, folder: str, entries_per_task: int = LISTED_
     pending = spark.range(1, numPartitions=1).select(F.lit("").alias("path"))
     files = None
     while True:
-        found = checkpoint(pending.mapInArrow(list_some, spark_schema(_LISTING)))
+        found = checkpoint(pending.mapInArrow(list_some, spark_schema(LISTING)))
         files = found if files is None else files.unionByName(found)
         pending = found.where("is_folder")
         if pending.isEmpty():
@@ -127,9 +127,9 @@ def _load(folder: str, ending: str, batches: Iterable[pa.RecordBatch]) -> Iterat
         else:
             files.append(_describe(path, info) if info.is_file else {"path": path})
         if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(files, _CONTENTS)
+            yield pa.RecordBatch.from_pylist(files, CONTENTS)
             files, size = [], 0
-    yield pa.RecordBatch.from_pylist(files, _CONTENTS)
+    yield pa.RecordBatch.from_pylist(files, CONTENTS)
 
 
 def read_files(listing: DataFrame, folder: str, ending: str = "") -> DataFrame:
@@ -139,7 +139,7 @@ def read_files(listing: DataFrame, folder: str, ending: str = "") -> DataFrame:
     instrument data, or temporary files that are gone by now.
     """
     load = partial(_load, qualified(listing.sparkSession, folder), ending)
-    return share_out(listing).mapInArrow(load, spark_schema(_CONTENTS))
+    return share_out(listing).mapInArrow(load, spark_schema(CONTENTS))
 
 
 class FileDelivery:

@@ -14,7 +14,8 @@ from platequant.config import DEFAULT_ASSAY
 from platequant.functions.text import parse_count, parse_number
 from platequant.plans.workspace import scratch_table
 from platequant.schemas import READING_COLUMNS
-from platequant.sources.files import list_files, read_files, spark_schema
+from platequant.sources.files import spark_schema
+from platequant.sources.folders import list_folder, read_listed
 from platequant.sources.xlsx import MissingSheet, SheetColumns, UnreadableWorkbook
 
 ENDING = ".xlsx"
@@ -127,7 +128,7 @@ def rejected_files(decoded: DataFrame) -> DataFrame:
 
 def decode_folder(spark: SparkSession, folder: str, sheet: str = DEFAULT_ASSAY.sheet) -> DataFrame:
     """``decode_workbooks`` for every file of a folder and its subfolders."""
-    return decode_workbooks(read_files(list_files(spark, folder), folder, ENDING), sheet)
+    return decode_workbooks(read_listed(list_folder(spark, folder), folder, ENDING), sheet)
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str = DEFAULT_ASSAY.sheet) -> DataFrame:

@@ -81,9 +81,9 @@ def test_a_resumed_run_finishes_the_rest_and_leaves_finished_reports_alone(spark
     assert read_reports(job.reports_folder) == read_reports(unbroken.reports_folder)
 
 
-def test_a_job_delivers_resumes_and_withdraws_where_only_spark_can_write(remote, tmp_path, unbroken):
+def test_a_job_delivers_resumes_and_withdraws_where_only_spark_can_read_and_write(remote, tmp_path, unbroken):
     session, root = remote
-    job = replace(_job(session, tmp_path), output_folder=f"{root}/out")
+    job = replace(_job(session, tmp_path), input_folder=f"{root}/in", output_folder=f"{root}/out")
     assert (job.resume(), job.resume()) == (len(FILES), 0)
     assert _outcomes(job) == OUTCOMES
     expected = read_reports(unbroken.reports_folder)
