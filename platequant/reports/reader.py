@@ -22,8 +22,9 @@ from platequant.plans.keys import KeySet
 from platequant.reports import layouts
 from platequant.reports.layouts import FIRST_DATA_LINE, FOOTER, HEADER_LINE, LAYOUTS, OUTLIERS, SUMMARY
 from platequant.reports.names import plate_of, report_path
-from platequant.sources.files import BY_PRODUCT, list_files, share_out, spark_schema
-from platequant.sources.hadoop_files import read_through_spark, tasks_can_open
+from platequant.sources.files import BY_PRODUCT, share_out, spark_schema
+from platequant.sources.folders import list_folder, read_listed
+from platequant.sources.hadoop_files import tasks_can_open
 from platequant.sources.paths import open_folder, qualified
 
 _BATCH_RECORDS = 10_000
@@ -111,9 +112,8 @@ def _records(files: DataFrame, folder: str, last_part: int) -> DataFrame:
 
 
 def _all_files(spark: SparkSession, folder: str) -> DataFrame:
-    if not tasks_can_open(spark, folder):
-        return read_through_spark(spark, folder)
-    return share_out(list_files(spark, folder).where(~F.col("path").rlike(BY_PRODUCT)))
+    listing = list_folder(spark, folder).where(~F.col("path").rlike(BY_PRODUCT))
+    return share_out(listing) if tasks_can_open(spark, folder) else read_listed(listing, folder)
 
 
 def read_records(spark: SparkSession, *folders: str, last_part: int = FOOTER) -> DataFrame:

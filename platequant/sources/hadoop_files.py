@@ -1,8 +1,8 @@
-"""Named files on any file system that Spark can open, under the session's own settings and credentials.
+"""Delivering named files to any file system that Spark can open, under the session's own settings and credentials.
 
 Python tasks reach a file system through Arrow, which knows only a few of them and none of Spark's settings. Here
-Spark's own writer and reader move the content. That writer cannot name its files, so the driver renames each
-one, as it would to commit any partitioned write. It never sees their content, nor holds all their names.
+Spark's own writer moves the content. That writer cannot name its files, so the driver renames each one, as it
+would to commit any partitioned write. It never sees their content, nor holds all their names.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from platequant.plans.workspace import checkpoint
 from platequant.sources.files import FILES_PER_TASK, STAGING_FOLDER
-from platequant.sources.paths import hadoop_path, literal_path, qualified
+from platequant.sources.paths import hadoop_path, qualified
 
 ARROW_SCHEMES_SETTING = "spark.platequant.arrowSchemes"
 _RENAMES_AT_ONCE = 16
@@ -64,10 +64,3 @@ def deliver_through_spark(
                 list(pool.map(publish, batch))
     finally:
         filesystem.delete(as_path(staging), True)
-
-
-def read_through_spark(spark: SparkSession, folder: str) -> DataFrame:
-    """The relative ``path`` and the ``content`` of the files below a folder, but for empty and hidden ones."""
-    root = qualified(spark, folder)
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(literal_path(root))
-    return files.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), "content")

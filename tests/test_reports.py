@@ -96,7 +96,9 @@ def test_reports_reach_a_file_system_that_only_spark_can_open(remote, tmp_path):
         assert write_reports(analysis, f"{root}/out [1]", STAMP) == len(names)
         assert read_reports(tmp_path / "out [1]") == dict.fromkeys(map(report_path, names), _file(CORRECTED_REPORT))
     assert not list((tmp_path / "out [1]" / "_staging").iterdir())
+    write_files(tmp_path / "out [1]", {"empty.csv": b"", "_notes.txt": b"no report"})
     remotely, directly = (read_records(session, f"{folder}/out [1]").drop("path") for folder in (root, tmp_path))
+    assert remotely.where("fault IS NOT NULL").count() == 2
     assert values(remotely, *remotely.columns) == values(directly, *directly.columns) != []
 
 
