@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from platequant.llm.html_blocks import HEADINGS, Block, Region
+from platequant.llm.html_blocks import HEADINGS, SENTENCE_ENDS, Block, Region
 
 _BYLINE_TAGS = {"address", "div", "header", "li", "p", "section"}
 # How forums sign a comment and invite an answer to it, in English, German, French and Spanish.
@@ -50,13 +50,14 @@ def _threads(blocks: list[Block], short_chars: int) -> dict[int, _Thread]:
 
     def has_byline(entry: range) -> bool:
         text, _, element, _ = blocks[entry.start]
-        return len(entry) > 1 and element.block in _BYLINE_TAGS and len(text) < short_chars and text[-1] not in ".!?"
+        is_label = len(text) < short_chars and not text.endswith(SENTENCE_ENDS)
+        return is_label and element.block in _BYLINE_TAGS and len(entry) > 1
 
     def is_signed(entry: range) -> bool:
         return bool(_SIGNATURE.search(blocks[entry.start].text) or _INVITATION.fullmatch(blocks[entry[-1]].text))
 
     threads, firsts = {}, {}
-    for earlier, later in _siblings(blocks):
+    for earlier, later in siblings(blocks):
         one, other = blocks[earlier.start].element, blocks[later.start].element
         is_alike = one.block == other.block and one.block_depth == other.block_depth
         if is_alike and has_byline(earlier) and has_byline(later):
@@ -66,7 +67,7 @@ def _threads(blocks: list[Block], short_chars: int) -> dict[int, _Thread]:
     return threads
 
 
-def _siblings(blocks: list[Block]) -> Iterator[tuple[range, range]]:
+def siblings(blocks: list[Block]) -> Iterator[tuple[range, range]]:
     """The blocks of every two elements that follow each other within the same one, as the later of them ends."""
     unfinished: list[range] = []
     for at, depth in enumerate([*(block.shared_depth for block in blocks[1:]), -1], 1):

@@ -31,19 +31,22 @@ IMPLIED_ENDS = {
 }
 
 # Words by which sites name the parts of a page in classes, ids and roles.
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot
-    footer gdpr login masthead menu menubar modal nav navbar navigation newsletter notice pager pagination popup
-    promo recommended related replies reply respond search share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
+FURNITURE_WORDS = ADVERT_WORDS.union(
+    """alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
+    cookies copyright dialog disclaimer disqus foot footer gdpr login masthead menu menubar modal nav navbar
+    navigation newsletter notice pager pagination popup recommended related replies reply respond search share
+    sharing side sidebar signup social subscribe toolbar topbar widget""".split()
 )
 CONTENT_WORDS = frozenset("content main".split())
 POST_WORDS = frozenset("article entry post story".split())
 
+SENTENCE_ENDS = tuple(".!?。！？")
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))
-      | <(?P<raw>script|style|title|textarea|noscript|iframe)(?=[\s>])[^>]*(?<!/)>.*?(?:</(?P=raw)\b[^>]*>?|\Z)
+      | <(?P<raw>script|style|title|textarea|noscript|noembed|noframes|iframe)(?=[\s>])[^>]*(?<![\s"']/)>
+        .*?(?:</(?P=raw)\b[^>]*>?|\Z)
       | <(?P<ends>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
       | <[!?/][^>]*>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
@@ -83,6 +86,7 @@ class Element(NamedTuple):
     Attributes:
         block: The tag of the innermost block element, which lies at ``block_depth``.
         number: Tells that block element from all others of the page, and ``parent`` the one around it.
+        article: The number of the innermost ``article``, or 0 outside any.
     """
 
     tag: str = ""
@@ -90,6 +94,7 @@ class Element(NamedTuple):
     block_depth: int = 0
     number: int = 0
     parent: int = 0
+    article: int = 0
     region: Region = Region.UNMARKED
     furniture: Furniture | None = None
     is_link: bool = False
@@ -152,12 +157,15 @@ class _Splitter:
         self._furniture: list[Furniture] = []
         self._pieces: list[str] = []
         self._n_link_chars = self._shared_depth = 0
+        self._in_sentence = False
 
     def add_text(self, raw: str) -> None:
         if raw and not self._stack[-1].is_hidden:
             # Python refuses to read a number of thousands of digits. Eight are already beyond Unicode.
             text = html.unescape(_LONG_REFERENCE.sub(r"&#\1", raw))
             self._pieces.append(text)
+            if visible := text.rstrip():
+                self._in_sentence = not visible.endswith(SENTENCE_ENDS)
             if self._stack[-1].is_link:
                 self._n_link_chars += len(" ".join(text.split()))
 
@@ -198,8 +206,21 @@ class _Splitter:
             least_chars = n_chars / 2 if part.has_headline else n_chars
             holds_page = (part.has_headline or part.has_furniture) and part.n_chars >= least_chars
             part.is_frame = part.is_doubtful and holds_page and (part.outer is None or part.outer.is_frame)
+        self._free_lone_article()
         return self._blocks
 
+    def _free_lone_article(self) -> None:
+        """If the marks leave no paragraph and little else, the doubtful ones on the first titled article are frames."""
+        left = [block for block in self._blocks if not block.is_furniture]
+        if any(block.element.block == "p" for block in left):
+            return
+        titles = (block.element for block in self._blocks if block.element.article and block.element.block in HEADINGS)
+        part = next((title.furniture for title in titles if not title.furniture or title.furniture.is_doubtful), None)
+        if part and part.n_chars > sum(len(block.text) for block in left):
+            while part:
+                part.is_frame = True
+                part = part.outer
+
     def _element(self, tag: str, attributes: dict[str, str]) -> Element:
         outer = self._stack[-1]
         # The id of a heading repeats its text, and in a listing a class like ``comment`` only colours the code.
@@ -209,7 +230,9 @@ class _Splitter:
         is_hidden = outer.is_hidden or tag in TAGS_WITHOUT_PROSE or _is_invisible(attributes)
         if tag not in BLOCK_TAGS:
             is_link = outer.is_link or (tag == "a" and "href" in attributes)
-            return outer._replace(tag=tag, is_link=is_link, is_hidden=is_hidden or is_named)
+            # Within a sentence, a class like ``related-link`` or ``search-hit`` is on some of its own words.
+            is_inserted = not words.isdisjoint(ADVERT_WORDS) if self._in_sentence else is_named
+            return outer._replace(tag=tag, is_link=is_link, is_hidden=is_hidden or is_inserted)
 
         is_main = tag == "main" or attributes.get("role") == "main"
         furniture = None if is_main else outer.furniture
@@ -219,7 +242,8 @@ class _Splitter:
         if not is_main and (is_certain or is_suspect):
             self._furniture.append(furniture := Furniture(furniture, is_doubtful=not is_certain))
         region = max(outer.region, _own_region(tag, attributes, words))
-        place = len(self._stack), next(self._numbers), outer.number
+        number = next(self._numbers)
+        place = len(self._stack), number, outer.number, number if tag == "article" else outer.article
         return Element(tag, tag, *place, region, furniture, outer.is_link, is_hidden)
 
     def _in_listing(self) -> bool:
@@ -240,4 +264,4 @@ class _Splitter:
             if element.furniture:
                 element.furniture.n_chars += len(text)
                 element.furniture.has_headline |= element.block == "h1"
-        self._pieces, self._n_link_chars = [], 0
+        self._pieces, self._n_link_chars, self._in_sentence = [], 0, False

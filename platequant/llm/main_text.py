@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from platequant.llm.blocks import in_small_batches
 from platequant.llm.comment_threads import unmarked_comments
-from platequant.llm.html_blocks import HEADINGS, Block, Region, split_blocks
+from platequant.llm.html_blocks import HEADINGS, SENTENCE_ENDS, Block, Region, split_blocks
 
 # The commonest function words of each language.
 STOP_WORDS = {
@@ -42,12 +42,12 @@ _PROSE_TAGS = HEADINGS | {"blockquote", "p", "pre"}
 _SET_OFF = {"blockquote", "dd", "dt", "li", "pre"}
 _SUBHEADINGS = HEADINGS - {"h1"}
 _BLOCKS_BELOW_HEADLINE = 2
-_SENTENCE_ENDS = tuple(".!?。！？")
 _WORD = re.compile(r"[^\W\d_]+")
 _NOTICE = re.compile(r"©|\buses? cookies\b", re.IGNORECASE)
 _ADVERT_LABEL = re.compile(r"\W*(advertisement|sponsored( content| links)?)\s*(:|$)", re.IGNORECASE)
 _COMMENTS_TITLE = re.compile(
-    r"[\W\d]*(reader )?(comments?|replies|leave a (comment|reply)|kommentare|commentaires|comentarios)[\W\d]*",
+    r"[\W\d]*(reader )?(comments?|replies|leave a (comment|reply)|kommentare|commentaires|comentarios)[\W\d]*"
+    r"|(\d+|one) (comments?|repl(y|ies)|responses?|thoughts?)( (on|to) [\"“].*)?",
     re.IGNORECASE,
 )
 _BLOCKS = pa.list_(
@@ -136,7 +136,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules(), separa
 
 def _judge_page(page: str, rules: BlockRules) -> list[tuple]:
     blocks = split_blocks(page)
-    eligible = list(_beside_furniture(blocks, rules))
+    eligible = _beside_other_articles(blocks, list(_beside_furniture(blocks, rules)))
     region = _article_region([blocks[at] for at in eligible], rules)
     eligible = [at for at in eligible if blocks[at].element.region >= region]
     in_article = region > Region.UNMARKED
@@ -169,6 +169,14 @@ def _beside_furniture(blocks: list[Block], rules: BlockRules) -> Iterator[int]:
                 yield at
 
 
+def _beside_other_articles(blocks: list[Block], eligible: list[int]) -> list[int]:
+    """If an article has a headline and a paragraph, the articles that lack either are teasers or comments."""
+    held = {(blocks[at].element.article, blocks[at].element.block) for at in eligible}
+    stories = {article for article, tag in held if article and tag == "h1" and (article, "p") in held}
+    others = {article for article, _ in held if article} - stories if stories else set()
+    return [at for at in eligible if blocks[at].element.article not in others]
+
+
 def _article_region(blocks: list[Block], rules: BlockRules) -> Region:
     """The plainest mark that can be believed, since teasers of other pages are often marked as articles too.
 
@@ -197,7 +205,7 @@ def _first_pass(block: Block, stop_word_density: float, rules: BlockRules, in_ar
     if len(block.text) < rules.short_chars:
         return Label.UNCLEAR
     if stop_word_density < rules.few_stop_words:
-        is_set_as_prose = in_article or block.element.block in _PROSE_TAGS or block.text.endswith(_SENTENCE_ENDS)
+        is_set_as_prose = in_article or block.element.block in _PROSE_TAGS or block.text.endswith(SENTENCE_ENDS)
         return Label.UNCLEAR if is_set_as_prose else Label.BOILERPLATE
     return Label.MAIN if in_article or (is_long and stop_word_density >= rules.many_stop_words) else Label.LIKELY
 
@@ -232,7 +240,7 @@ def _centre_on_longest_text(blocks: list[Block], labels: list[Label]) -> range:
 
 
 def _is_sentence(block: Block, label: Label) -> bool:
-    return label == Label.UNCLEAR and block.text.endswith(_SENTENCE_ENDS)
+    return label == Label.UNCLEAR and block.text.endswith(SENTENCE_ENDS)
 
 
 def _span(blocks: list[Block], inner: int, depth: int) -> range:

@@ -5,11 +5,13 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
+from itertools import count, pairwise
 from random import Random
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from platequant.llm.comment_threads import siblings
 from platequant.llm.html_blocks import split_blocks
 from platequant.llm.main_text import extract_main_text, label_blocks
 from platequant.llm.queries import main_texts
@@ -45,6 +47,15 @@ LAYOUTS = [
     f"<span><div>{MEDIUM}</div><article>{BODY.replace('<h2>', '</span><h2>')}</article><div>{CHATTER}</div>",
     f"{LINKS}<div>{BODY.replace('</p>', '</p><aside>Buy now</aside>')}</div><div>Contact</div>",
     BODY,
+    f"<nav>{LINKS}</nav><article class='post comments-open'>{BODY.replace('h1', 'h2')}</article><footer>End</footer>",
+    f"<div class=content-sidebar-wrap><article>{BODY.replace('h1', 'h2')}</article><aside>{CHATTER}</aside></div>End",
+    f"<div class=sidebar-right><article>{BODY}</article></div><div id=comments><p>{CHATTER}<p>{CHATTER}</div>",
+    f"<div class=cookie>{MEDIUM}</div><form><nav>{LINKS}</nav><article>{BODY.replace('h1', 'h2')}</article></form>",
+    f"<article class=page><nav>{LINKS}</nav><article>{BODY.replace('h1', 'h2')}</article></article>",
+    f"<div>{BODY}</div><div id=comments><article><h4>Kim</h4><p>{CHATTER}<p>{CHATTER}</article></div>",
+    f"<main><article>{BODY}</article><h2>More</h2><article><h3><a href=/d>Other</a></h3><p>{MEDIUM}</article></main>",
+    f"<article>{BODY}</article><section><article><p>{CHATTER}</article><article><p>{CHATTER}</article></section>",
+    f"<main>{BODY}<h3>2 thoughts on “High water”</h3><p>{CHATTER}</p></main>",
     f"<ARTICLE>{BODY}<DIV hidden>{LONG}</DIV><p style='display: none'>Hidden<svg><text>7</text></svg><script>cut <p>",
 ]
 
@@ -88,6 +99,21 @@ def test_interviews_tables_and_forum_pages_are_no_comments(spark):
     assert _extracted(spark, cases) == list(cases.values())
 
 
+@given(st.recursive(st.none(), lambda children: st.lists(children, min_size=1, max_size=4), max_leaves=30))
+def test_siblings_are_those_of_the_element_tree(tree):
+    expected, numbers = [], count()
+
+    def rendered(node):
+        if node is None:
+            return "<div>text</div>", range(at := next(numbers), at + 1)
+        sources, spans = zip(*map(rendered, node))
+        expected.extend(pairwise(spans))
+        return f"<div>{''.join(sources)}</div>", range(spans[0].start, spans[-1].stop)
+
+    page, _ = rendered(tree)
+    assert Counter(siblings(split_blocks(page))) == Counter(expected)
+
+
 def test_both_passes_on_a_page_without_any_marks(spark):
     link = "<a href=/>Home</a>"
     blocks = [
@@ -127,6 +153,8 @@ def test_an_article_keeps_what_does_not_read_like_prose(spark):
         "<pre>x = 1\n  <span class=comment># one</span></pre><table><tr><td>1<td>2</table>": "x = 1 # one 1 2",
         "<p>in<b>line</b><br>a &lt;b&gt;&nbsp;&amp;amp; &#x1F642;&eacute &am 1 < 2": "inline a <b> &amp; 🙂é &am 1 < 2",
         "<p>a<!-- <p>b --><script>'</p>'</script><style>p{}</style>c</i></div>": "ac",
+        "<p>See <a class=related-link href=/>it</a><i class=ad>Buy</i> now. <b class=share>Share</b>": "See it now.",
+        "<p>a<noembed>No plugin</noembed><script src=/a/>b()</script><script src='/c'/>d": "ad",
         f"<p>&#{'0' * 5000}65;&#{'9' * 5000};": "A�",
     }
     assert _extracted(spark, [f"<article>{inner}</article>" for inner in cases]) == list(cases.values())
