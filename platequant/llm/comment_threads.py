@@ -1,8 +1,9 @@
 """Telling reader comments by their shape, where neither markup nor a title names them.
 
 Comments read like running text, so no density gives them away. But they come as a thread: a run of sibling
-elements, each of which opens with a short byline that is set in the same way. Interviews and lists of questions
-have that shape too, so a thread counts only if it follows prose and either lies apart from it or is signed.
+elements that are set alike, each of which opens with a short byline or ends by inviting a reply. Interviews and lists
+of questions have that shape too, so a thread counts only if it follows prose and either lies apart from it or is
+signed. A lone comment counts only if it both has a signature and invites a reply.
 """
 
 from __future__ import annotations
@@ -11,7 +12,8 @@ import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from platequant.llm.html_blocks import HEADINGS, SENTENCE_ENDS, Block, Region
+from platequant.llm.html_blocks import HEADINGS, SENTENCE_ENDS, Block
+from platequant.llm.html_marks import Region
 
 _BYLINE_TAGS = {"address", "div", "header", "li", "p", "section"}
 # How forums sign a comment and invite an answer to it, in English, German, French and Spanish.
@@ -51,19 +53,30 @@ def _threads(blocks: list[Block], short_chars: int) -> dict[int, _Thread]:
     def has_byline(entry: range) -> bool:
         text, _, element, _ = blocks[entry.start]
         is_label = len(text) < short_chars and not text.endswith(SENTENCE_ENDS)
-        return is_label and element.block in _BYLINE_TAGS and len(entry) > 1
+        return is_label and element.block in _BYLINE_TAGS
+
+    def has_signature(entry: range) -> bool:
+        return has_byline(entry) and bool(_SIGNATURE.search(blocks[entry.start].text))
+
+    def invites_reply(entry: range) -> bool:
+        return len(text := blocks[entry[-1]].text) < short_chars and bool(_INVITATION.fullmatch(text))
+
+    def is_entry(entry: range) -> bool:
+        return len(entry) > 1 and (has_byline(entry) or invites_reply(entry))
 
     def is_signed(entry: range) -> bool:
-        return bool(_SIGNATURE.search(blocks[entry.start].text) or _INVITATION.fullmatch(blocks[entry[-1]].text))
+        return has_signature(entry) or invites_reply(entry)
 
     threads, firsts = {}, {}
     for earlier, later in siblings(blocks):
         one, other = blocks[earlier.start].element, blocks[later.start].element
         is_alike = one.block == other.block and one.block_depth == other.block_depth
-        if is_alike and has_byline(earlier) and has_byline(later):
+        if is_alike and is_entry(earlier) and is_entry(later):
             first = firsts[later] = firsts.get(earlier, earlier.start)
             so_far = threads[first].is_signed if earlier in firsts else is_signed(earlier)
             threads[first] = _Thread(later.stop, so_far and is_signed(later))
+        elif len(later) > 1 and invites_reply(later) and has_signature(later):
+            threads.setdefault(later.start, _Thread(later.stop, is_signed=True))
     return threads
 
 

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import html
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from dataclasses import dataclass
-from enum import IntEnum
+from functools import cache
 from itertools import count
 from typing import NamedTuple
 
+from platequant.llm.html_marks import Marks, Region, read_marks
+
 # Element names of the HTML standard, by the part that they play in a page.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 FURNITURE_TAGS = frozenset("aside dialog footer menu nav search".split())
@@ -30,17 +32,6 @@ IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words by which sites name the parts of a page in classes, ids and roles.
-ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split())
-FURNITURE_WORDS = ADVERT_WORDS.union(
-    """alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
-    cookies copyright dialog disclaimer disqus foot footer gdpr login masthead menu menubar modal nav navbar
-    navigation newsletter notice pager pagination popup recommended related replies reply respond search share
-    sharing side sidebar signup social subscribe toolbar topbar widget""".split()
-)
-CONTENT_WORDS = frozenset("content main".split())
-POST_WORDS = frozenset("article entry post story".split())
-
 SENTENCE_ENDS = tuple(".!?。！？")
 
 _MARKUP = re.compile(
@@ -51,21 +42,8 @@ _MARKUP = re.compile(
       | <[!?/][^>]*>?""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
-# Classes like ``has-sidebar`` and ``tag-social`` only describe an element, and ones like ``c4ad7f`` are generated.
-_NO_NAME = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S*|(?<![^\W_])[^\W_]*\d[A-Za-z][^\W_]*")
-_INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
-
-
-class Region(IntEnum):
-    """How plainly the markup says that an element holds the page's content."""
-
-    UNMARKED = 0
-    CONTENT = 1
-    POST = 2
-    ARTICLE = 3
+_FORM_CHARS = 300
 
 
 @dataclass
@@ -129,24 +107,6 @@ def split_blocks(page: str) -> list[Block]:
     return splitter.finish()
 
 
-def _name_words(attributes: dict[str, str]) -> set[str]:
-    names = " ".join([attributes[name] for name in ("class", "id", "role") if name in attributes])
-    return {word.lower() for word in _NAME_WORD.findall(_NO_NAME.sub("", names))} if names else set()
-
-
-def _is_invisible(attributes: dict[str, str]) -> bool:
-    is_styled_away = _INVISIBLE.search(attributes.get("style", "")) is not None
-    return is_styled_away or "hidden" in attributes or attributes.get("aria-hidden") == "true"
-
-
-def _own_region(tag: str, attributes: dict[str, str], words: set[str]) -> Region:
-    if tag == "article" or attributes.get("itemprop") == "articleBody":
-        return Region.ARTICLE
-    if not words.isdisjoint(POST_WORDS):
-        return Region.POST
-    return Region.CONTENT if tag == "main" or not words.isdisjoint(CONTENT_WORDS) else Region.UNMARKED
-
-
 class _Splitter:
     """Follows the open elements. Like a browser, it supplies missing end tags and passes over stray ones."""
 
@@ -155,6 +115,8 @@ class _Splitter:
         self._open_at: dict[str, list[int]] = defaultdict(list)
         self._blocks: list[Block] = []
         self._furniture: list[Furniture] = []
+        self._around_fields: set[int] = set()
+        self._marks_of = cache(read_marks)
         self._pieces: list[str] = []
         self._n_link_chars = self._shared_depth = 0
         self._in_sentence = False
@@ -170,7 +132,11 @@ class _Splitter:
                 self._n_link_chars += len(" ".join(text.split()))
 
     def open(self, tag: str, attributes: str) -> None:
-        if tag in BLOCK_TAGS:
+        # The id of a heading repeats its text, and in a listing a class like ``comment`` only colours the code.
+        is_nameless = tag in HEADINGS or tag in ("html", "body") or self._in_listing()
+        marks = self._marks_of(tag, attributes, not is_nameless)
+        is_custom_part = "-" in tag and not self._in_sentence and (marks.is_furniture or marks.region)
+        if is_block := tag in BLOCK_TAGS or is_custom_part:
             self._end_block()
             while (inner := self._stack[-1]).block == "p" or inner.block in IMPLIED_ENDS.get(tag, ()):
                 self._close_from(inner.block_depth)
@@ -178,17 +144,19 @@ class _Splitter:
             self.add_text(" ")
         elif tag == self._stack[-1].tag == "a":
             self.close(tag)
+        elif marks.is_field and self._stack[-1].number:
+            self._around_fields.add(self._stack[-1].number)
         if tag in VOID_TAGS or attributes[-2:] in ("/", " /", '"/', "'/"):
             return
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
-        self._stack.append(self._element(tag, values))
+        self._stack.append(self._block_element(tag, marks) if is_block else self._inline_element(tag, marks))
         self._open_at[tag].append(len(self._stack) - 1)
 
     def close(self, tag: str) -> None:
         if depths := self._open_at[tag]:
             element = self._stack[depths[-1]]
             # The end of mere formatting, such as a stray ``</span>``, closes no block that was opened after it.
-            if element.number == self._stack[-1].number or tag in BLOCK_TAGS or element.is_link or element.is_hidden:
+            is_weighty = element.block == tag or element.is_link or element.is_hidden
+            if element.number == self._stack[-1].number or is_weighty:
                 self._close_from(depths[-1])
         elif tag in BLOCK_TAGS or tag == "br":
             self.add_text(" ")
@@ -207,6 +175,7 @@ class _Splitter:
             holds_page = (part.has_headline or part.has_furniture) and part.n_chars >= least_chars
             part.is_frame = part.is_doubtful and holds_page and (part.outer is None or part.outer.is_frame)
         self._free_lone_article()
+        self._mark_bare_forms()
         return self._blocks
 
     def _free_lone_article(self) -> None:
@@ -221,30 +190,38 @@ class _Splitter:
                 part.is_frame = True
                 part = part.outer
 
-    def _element(self, tag: str, attributes: dict[str, str]) -> Element:
+    def _mark_bare_forms(self) -> None:
+        """A few lines beside a field to write in are a form even without that tag, unless they are most of the page."""
+        holders, n_chars = {}, Counter()
+        for at, block in enumerate(self._blocks if self._around_fields else ()):
+            if not block.is_furniture:
+                holders[at] = max(self._around_fields & {block.element.number, block.element.parent}, default=0)
+                n_chars[holders[at]] += len(block.text)
+        most_chars, form = min(_FORM_CHARS, n_chars.total() / 2), Furniture(None, is_doubtful=False)
+        titled = {holder for at, holder in holders.items() if self._blocks[at].element.block == "h1"}
+        for at, holder in holders.items():
+            if holder and holder not in titled and n_chars[holder] < most_chars:
+                block = self._blocks[at]
+                self._blocks[at] = block._replace(element=block.element._replace(furniture=form))
+
+    def _inline_element(self, tag: str, marks: Marks) -> Element:
         outer = self._stack[-1]
-        # The id of a heading repeats its text, and in a listing a class like ``comment`` only colours the code.
-        is_nameless = tag in HEADINGS or tag in ("html", "body") or self._in_listing()
-        words = set() if is_nameless else _name_words(attributes)
-        is_named = not words.isdisjoint(FURNITURE_WORDS)
-        is_hidden = outer.is_hidden or tag in TAGS_WITHOUT_PROSE or _is_invisible(attributes)
-        if tag not in BLOCK_TAGS:
-            is_link = outer.is_link or (tag == "a" and "href" in attributes)
-            # Within a sentence, a class like ``related-link`` or ``search-hit`` is on some of its own words.
-            is_inserted = not words.isdisjoint(ADVERT_WORDS) if self._in_sentence else is_named
-            return outer._replace(tag=tag, is_link=is_link, is_hidden=is_hidden or is_inserted)
-
-        is_main = tag == "main" or attributes.get("role") == "main"
-        furniture = None if is_main else outer.furniture
+        # Within a sentence, a class like ``related-link`` or ``search-hit`` is on some of its own words.
+        is_inserted = marks.is_advert if self._in_sentence else marks.is_furniture
+        is_hidden = outer.is_hidden or marks.is_hidden or is_inserted or tag in TAGS_WITHOUT_PROSE
+        return outer._replace(tag=tag, is_link=outer.is_link or marks.is_link, is_hidden=is_hidden)
+
+    def _block_element(self, tag: str, marks: Marks) -> Element:
+        outer = self._stack[-1]
+        furniture = None if marks.is_main else outer.furniture
         # Only the header of the page is furniture, not that of an article. An article within another is a comment.
-        is_certain = tag in FURNITURE_TAGS or (outer.region == Region.UNMARKED and "header" in {tag, *words})
-        is_suspect = is_named or tag == "form" or (tag == "article" and bool(self._open_at[tag]))
-        if not is_main and (is_certain or is_suspect):
+        is_certain = tag in FURNITURE_TAGS or (outer.region == Region.UNMARKED and marks.is_header)
+        is_suspect = marks.is_furniture or tag == "form" or (tag == "article" and bool(self._open_at[tag]))
+        if not marks.is_main and (is_certain or is_suspect):
             self._furniture.append(furniture := Furniture(furniture, is_doubtful=not is_certain))
-        region = max(outer.region, _own_region(tag, attributes, words))
-        number = next(self._numbers)
+        region, number = max(outer.region, marks.region), next(self._numbers)
         place = len(self._stack), number, outer.number, number if tag == "article" else outer.article
-        return Element(tag, tag, *place, region, furniture, outer.is_link, is_hidden)
+        return Element(tag, tag, *place, region, furniture, outer.is_link, outer.is_hidden or marks.is_hidden)
 
     def _in_listing(self) -> bool:
         return bool(self._open_at["pre"] or self._open_at["code"])

@@ -25,7 +25,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from platequant.llm.blocks import in_small_batches
 from platequant.llm.comment_threads import unmarked_comments
-from platequant.llm.html_blocks import HEADINGS, SENTENCE_ENDS, Block, Region, split_blocks
+from platequant.llm.html_blocks import HEADINGS, SENTENCE_ENDS, Block, split_blocks
+from platequant.llm.html_marks import Region
 
 # The commonest function words of each language.
 STOP_WORDS = {
@@ -44,12 +45,18 @@ _SUBHEADINGS = HEADINGS - {"h1"}
 _BLOCKS_BELOW_HEADLINE = 2
 _WORD = re.compile(r"[^\W\d_]+")
 _NOTICE = re.compile(r"©|\buses? cookies\b", re.IGNORECASE)
+_COOKIE_NOTICE = re.compile(r"(we|(this|our) (web)?site) uses? cookies\b", re.IGNORECASE)
 _ADVERT_LABEL = re.compile(r"\W*(advertisement|sponsored( content| links)?)\s*(:|$)", re.IGNORECASE)
 _COMMENTS_TITLE = re.compile(
     r"[\W\d]*(reader )?(comments?|replies|leave a (comment|reply)|kommentare|commentaires|comentarios)[\W\d]*"
     r"|(\d+|one) (comments?|repl(y|ies)|responses?|thoughts?)( (on|to) [\"“].*)?",
     re.IGNORECASE,
 )
+_BOX_TITLE = re.compile(
+    r"(about the authors?|(related|recent|popular) (articles|posts|stories)|most (read|popular)"
+    r"|you (may|might) also like|share this( article| post| story)?)\W*",
+    re.IGNORECASE,
+)
 _BLOCKS = pa.list_(
     pa.struct(
         {
@@ -156,19 +163,28 @@ def _judge_page(page: str, rules: BlockRules) -> list[tuple]:
 
 
 def _beside_furniture(blocks: list[Block], rules: BlockRules) -> Iterator[int]:
-    """The blocks that are not furniture, in a thread, or in the rest of an element after a title like "3 comments"."""
-    in_threads, comments_depth = unmarked_comments(blocks, rules.short_chars), None
+    """The blocks that are not furniture, in a thread, or in the rest of an element after the title of furniture."""
+    in_threads, titled_depth, follows_prose = unmarked_comments(blocks, rules.short_chars), None, False
     for at, block in enumerate(blocks):
-        if comments_depth is not None and block.shared_depth < comments_depth:
-            comments_depth = None
-        if comments_depth is None and not block.is_furniture and at not in in_threads:
-            is_title = block.element.block in _SUBHEADINGS and len(block.text) < rules.short_chars
-            if is_title and _COMMENTS_TITLE.fullmatch(block.text) and not block.link_density:
-                comments_depth = block.element.block_depth - 1
+        if titled_depth is not None and block.shared_depth < titled_depth:
+            titled_depth = None
+        if titled_depth is None and not block.is_furniture and at not in in_threads:
+            is_short = len(block.text) < rules.short_chars
+            if is_short and _is_furniture_title(block, follows_prose):
+                titled_depth = block.element.block_depth - 1
             else:
+                follows_prose |= not is_short and not rules.is_mostly_links(block)
                 yield at
 
 
+def _is_furniture_title(block: Block, follows_prose: bool) -> bool:
+    """A title like "3 comments" ends an article. One like "Related posts" counts only atop a box of its own."""
+    if block.element.block not in _SUBHEADINGS or block.link_density:
+        return False
+    opens_box = follows_prose and block.shared_depth < block.element.block_depth - 1
+    return bool(_COMMENTS_TITLE.fullmatch(block.text) or (opens_box and _BOX_TITLE.fullmatch(block.text)))
+
+
 def _beside_other_articles(blocks: list[Block], eligible: list[int]) -> list[int]:
     """If an article has a headline and a paragraph, the articles that lack either are teasers or comments."""
     held = {(blocks[at].element.article, blocks[at].element.block) for at in eligible}
@@ -199,7 +215,7 @@ def _article_region(blocks: list[Block], rules: BlockRules) -> Region:
 
 def _first_pass(block: Block, stop_word_density: float, rules: BlockRules, in_article: bool) -> Label:
     is_long = len(block.text) >= rules.long_chars
-    is_notice = block.element.region < Region.POST and not is_long and _NOTICE.search(block.text)
+    is_notice = block.element.region < Region.POST and (_COOKIE_NOTICE.match if is_long else _NOTICE.search)(block.text)
     if is_notice or _ADVERT_LABEL.match(block.text) or rules.is_mostly_links(block):
         return Label.BOILERPLATE
     if len(block.text) < rules.short_chars:

@@ -56,6 +56,8 @@ LAYOUTS = [
     f"<main><article>{BODY}</article><h2>More</h2><article><h3><a href=/d>Other</a></h3><p>{MEDIUM}</article></main>",
     f"<article>{BODY}</article><section><article><p>{CHATTER}</article><article><p>{CHATTER}</article></section>",
     f"<main>{BODY}<h3>2 thoughts on “High water”</h3><p>{CHATTER}</p></main>",
+    f"<app-sidebar-layout><nav>{LINKS}</nav><blog-post>{BODY}</blog-post><div>{MEDIUM}</div></app-sidebar-layout>",
+    f"<div><p>We use cookies. {CHATTER}</p><button>Accept</button></div><div>{BODY.replace('h1', 'h2')}</div>",
     f"<ARTICLE>{BODY}<DIV hidden>{LONG}</DIV><p style='display: none'>Hidden<svg><text>7</text></svg><script>cut <p>",
 ]
 
@@ -69,6 +71,40 @@ def test_every_layout_gives_the_same_article(spark):
     assert _extracted(spark, LAYOUTS) == [TEXT] * len(LAYOUTS)
 
 
+def test_furniture_within_an_article_goes_however_it_is_marked(spark):
+    reply = "<a href=#>Reply</a>"
+    inserts = [
+        f"<div class=author-bio><p>{CHATTER}</div>",
+        f"<div><h4>About the author</h4><p>{CHATTER}</div>",
+        f"<div><h3>Related articles</h3><p><a href=/d>Other</a> {MEDIUM}</div>",
+        f"<div itemscope itemtype='https://schema.org/Comment'><p>{CHATTER}</div>",
+        f"<section aria-label=Comments><p>{CHATTER}</section>",
+        f"<div data-ad-slot=3><p>{MEDIUM}</div><div data-testid=comment-list><p>{CHATTER}</div>",
+        f"<amp-ad><p>{MEDIUM}</amp-ad><comment-list><p>{CHATTER}</comment-list>",
+        f"<div class=commentbox><p>{CHATTER}</div><div class=adbox>{MEDIUM}</div><div id=rightsidebar>{MEDIUM}</div>",
+        "<div><p>Sign up, and have the news of the day in your inbox.</p><input type=email><button>Go</button></div>",
+        f"<div><p>Kim wrote on 3 May:<p>{CHATTER}</p>{reply}</div>",
+        f"<div><div><p>{CHATTER}</p>{reply}</div><div><p>{CHATTER}</p>{reply}</div></div>",
+    ]
+    pages = [f"<article>{BODY.replace('<h2>', insert + '<h2>')}</article>" for insert in inserts]
+    pages += [f"<{tag}>{BODY}{insert}</{tag}>" for insert in inserts for tag in ("main", "div")]
+    assert _extracted(spark, pages) == [TEXT] * len(pages)
+
+
+def test_what_only_resembles_furniture_stays(spark):
+    cases = {
+        f"<section id=discussion aria-label='Search for life'><p>{MEDIUM}</section>": MEDIUM,
+        f"<div class='commentary address authority'><p>{MEDIUM}</div>": MEDIUM,
+        f"<h3>Related stories</h3><p>{MEDIUM}": f"Related stories {MEDIUM}",
+        f"<div><p>The miller wrote:<p>{MEDIUM}</div>": f"The miller wrote: {MEDIUM}",
+        "<ul><li><input type=checkbox> Buy sacks</ul>": "Buy sacks",
+        "<p>A <search-hit>mill</search-hit> race.": "A mill race.",
+        "<input type=search>": "",
+    }
+    pages = [f"<article>{BODY}{more}</article>" for more in cases]
+    assert _extracted(spark, pages) == [f"{TEXT} {text}".strip() for text in cases.values()]
+
+
 def _thread(entry, names=("Kim", "Lee", "Sam")):
     return "".join(entry.format(name=name, text=CHATTER) for name in names)
 
