@@ -68,7 +68,11 @@ DESCRIPTIVE_WORDS = frozenset(
     "count dir endpoint env field file hint id label length message name path policy prompt size type uri url".split()
 )
 _PLACEHOLDER = re.compile(r"(?i)^<.*>$|\{\{|%\(|x{4}|\*{3}|change_?me|example|placeholder|redacted|your[_ -]|\[secret]")
+# What code wraps a secret in: the scheme of an HTTP header, or a format of nothing but fields and punctuation.
+_WRAPPING = re.compile(r"(?:(?:Basic|Bearer|Token) )?(?:(?:%[ds]|\{})[ ,.:/-]?)*")
 _CODE = re.compile(r"=*[A-Za-z_][\w.]*[(\[]|=*[A-Za-z_]+(\.[A-Za-z_]+)+\W?", re.ASCII)
+# A name where code gives it a value: as the target of an assignment, as a parameter, or by an import.
+_BOUND_NAME = re.compile(r"(?:^|[(,])[ \t]*([A-Za-z_]+)(?=[ \t]*[=:,)])|\bimport +([A-Za-z_]+)\b", re.MULTILINE)
 _ENCODED_KEY = re.compile(r"[A-Za-z0-9+/]{40}")
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _CHARACTER_CLASSES = [re.compile(members) for members in ("[a-z]", "[A-Z]", "[0-9]", r"[^\w\s.,-]")]
@@ -153,13 +157,15 @@ def redact_secrets(docs: DataFrame, min_score: float = MIN_SCORE, mask: str = MA
 
 def scan_text(text: str, min_score: float = MIN_SCORE) -> list[Finding]:
     """The findings of one text. A literal is left out if an ``assign`` finding already covers it."""
-    found = [
-        Finding(kind, *match.span(pattern.groups), score=_pattern_score(kind, text, *match.span(pattern.groups)))
+    matched = [
+        Finding(kind, *match.span(pattern.groups))
         for kind, pattern in _COMPILED.items()
         for match in pattern.finditer(text)
         if len(match[pattern.groups]) >= MIN_PATTERN_LENGTH
     ]
-    assigned = [finding for finding in found if finding.kind == "assign"]
+    assigned = [finding for finding in matched if finding.kind == "assign"]
+    variables = _variables_among({text[finding.start : finding.end] for finding in assigned}, text)
+    found = [finding._replace(score=_pattern_score(finding, text, variables)) for finding in matched]
     for literal in _scored_literals(text):
         before = bisect.bisect_right(assigned, literal.start, key=lambda finding: finding.start)
         if literal.score >= min_score and not (before and assigned[before - 1].end >= literal.end):
@@ -176,19 +182,26 @@ def sensitivity(name: str) -> float:
     return max((weight for known, weight in SENSITIVE_WORDS.items() if known.replace(" ", "") in spelt), default=0.0)
 
 
-def _pattern_score(kind: str, text: str, start: int, end: int) -> float:
+def _variables_among(values: set[str], text: str) -> set[str]:
+    """The values that are themselves sensitive names, like ``old_password``, and that the text binds somewhere."""
+    names = {value for value in values if sensitivity(value)}
+    return names and names & {bound[bound.lastindex] for bound in _BOUND_NAME.finditer(text)}
+
+
+def _pattern_score(finding: Finding, text: str, variables: set[str]) -> float:
     """From 0 to 1, how likely what a pattern found is a secret, going by its surroundings.
 
     Hex digits are one only after a telling word on their line, and never as the decimals of a number. An assigned
-    value is one unless it is unquoted and reads as a call, an index or a path of attributes.
+    value is one unless it is unquoted and reads as a call, an index, a path of attributes or one of the variables.
     """
+    kind, start, end, *_ = finding
     before = text[max(0, start - _CONTEXT_CHARS) : start].rpartition("\n")[2]
     if kind == "hex":
         is_decimals = before.endswith(".") and text[start:end].isdigit()
         weights = (HEX_KEY_WORDS.get(word.lower(), 0.0) for word in _NAME_WORD.findall(before))
         return 0.0 if is_decimals else max([sensitivity(before), *weights])
-    is_code = kind == "assign" and not before.endswith(("'", '"')) and _CODE.fullmatch(text, start, end + 1)
-    return 0.0 if is_code else 1.0
+    is_unquoted = kind == "assign" and not before.endswith(("'", '"'))
+    return 0.0 if is_unquoted and (text[start:end] in variables or _CODE.fullmatch(text, start, end + 1)) else 1.0
 
 
 def _scan_suspects(
@@ -261,7 +274,7 @@ def _is_literal(operand: Operand, classes: set[re.Pattern]) -> bool:
     """A bare word of letters alone is taken for prose or a variable, not for a value."""
     has_more_than_letters = not classes.isdisjoint(_CHARACTER_CLASSES[2:])
     spelt_out = operand.kind == STRING or (operand.kind == BARE and has_more_than_letters)
-    return spelt_out and not _PLACEHOLDER.search(operand.text)
+    return spelt_out and not _PLACEHOLDER.search(operand.text) and not _WRAPPING.fullmatch(operand.text)
 
 
 def _masked(text: str, findings: list[Finding], mask: str) -> str:
