@@ -16,10 +16,13 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from platequant.llm.blocks import Batches, Ragged, ranges, scrambled, starts_run
+from platequant.llm.blocks import Batches, Ragged, gathered, ranges, scrambled, starts_run
 from platequant.llm.bloom import BloomFilter
 from platequant.llm.shingles import shingles_of, unicode_words
 
+_PRODUCTS_AT_ONCE = 1 << 17
+_VALUES_PER_BATCH = 1 << 16
+
 
 class Partition(NamedTuple):
     """The items with shingles of ``width`` words whose sketches round up to ``passage_size``.
@@ -33,21 +36,40 @@ class Partition(NamedTuple):
     n_hashes: int
 
 
-def min_hashes(keys: Ragged, n_hashes: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each hash function, the least value of each row, none of which is empty, and the key that has it."""
-    for factor in (scrambled(np.arange(1, n_hashes + 1)) | 1).tolist():
-        values = np.minimum.reduceat(keys.values * np.uint64(factor), keys.bounds[:-1])
-        yield values, values * np.uint64(pow(factor, -1, 1 << 64))
+def min_hashes(keys: Ragged, n_hashes: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Some hash functions at a time: their numbers, each row's least value under each, and the key that has it.
+
+    All three have a line per function. No row may be empty. A function multiplies the keys by an odd factor.
+    """
+    functions = np.arange(n_hashes if len(keys) else 0)[:, None]
+    factors = scrambled(functions + 1) | 1
+    inverses, step = _inverses(factors), _PRODUCTS_AT_ONCE // (len(keys.values) + 1) + 1
+    for some in (slice(first, first + step) for first in range(0, len(functions), step)):
+        values = np.minimum.reduceat(factors[some] * keys.values, keys.bounds[:-1], axis=1)
+        yield functions[some], values, values * inverses[some]
+
+
+def _inverses(odd: np.ndarray) -> np.ndarray:
+    """Modulo 2 to the 64. An odd number is its own inverse in three bits, and each of Newton's steps doubles them."""
+    inverses = odd
+    for _ in range(5):
+        inverses = inverses * (2 - odd * inverses)
+    return inverses
 
 
 def item_values(batches: Batches) -> Batches:
     """From each ``item`` with its ``keys`` and ``n_hashes``, so many rows of its ``value`` and the ``key`` with it."""
-    for batch in _with_like_numbers_of_hashes(batches):
-        keys = Ragged.of_lengths(batch["keys"].flatten().to_numpy().view(np.uint64), batch["keys"].value_lengths())
-        n_hashes = batch["n_hashes"].to_numpy()
-        for function, (values, least) in enumerate(min_hashes(keys, n_hashes.max())):
-            rows = pa.record_batch({"item": batch["item"], "value": values.view(np.int64), "key": least.view(np.int64)})
-            yield rows.filter(function < n_hashes)
+    parts = (part for batch in _with_like_numbers_of_hashes(batches) for part in _values_of(batch))
+    for held in gathered(parts, _VALUES_PER_BATCH, lambda part: part.shape[1]):
+        yield pa.record_batch(list(np.hstack(held)), ["item", "value", "key"])
+
+
+def _values_of(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    keys = Ragged.of_lengths(batch["keys"].flatten().to_numpy().view(np.uint64), batch["keys"].value_lengths())
+    items, n_hashes = batch["item"].to_numpy(), batch["n_hashes"].to_numpy()
+    for functions, values, least in min_hashes(keys, n_hashes.max()):
+        _, rows = needed = np.nonzero(functions < n_hashes)
+        yield np.array([items[rows], values[needed].view(np.int64), least[needed].view(np.int64)])
 
 
 def _with_like_numbers_of_hashes(batches: Batches) -> Batches:
@@ -96,9 +118,9 @@ class Screen:
         rows = rows[firsts]
         lengths = np.minimum(size, held.bounds[rows + 1] - starts)
         passages = Ragged.of_lengths(held.values[ranges(starts, lengths)] ^ salt, lengths)
-        for values, least in min_hashes(passages, partition.n_hashes if len(passages) else 0):
-            plausible = self.least_keys.may_hold(least)
-            yield rows[plausible], values[plausible]
+        for _, values, least in min_hashes(passages, partition.n_hashes):
+            plausible = self.least_keys.may_hold(least.ravel())
+            yield rows[plausible % len(rows)], values.ravel()[plausible]
 
 
 def _sets_by_row(found: list[tuple[np.ndarray, np.ndarray]], n_rows: int) -> pa.ListArray:

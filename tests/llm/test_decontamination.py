@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from platequant.llm import decontamination
+from platequant.llm.blocks import Ragged, scrambled
 from platequant.llm.bloom import BloomFilter
 from platequant.llm.decontamination import ContainmentSearch, drop_contaminated, find_contamination
+from platequant.llm.item_sketches import min_hashes
 from platequant.llm.queries import benchmark_contamination
 from tests.builders import values
 from tests.llm.corpora import bag, documents, edited, odd_documents, prose, stored
@@ -115,6 +117,18 @@ def test_a_filter_keeps_to_its_size_and_passes_all_its_keys(spark):
         assert len(bloom.may_hold(given)) == len(given) and len(bloom.may_hold(others)) < most_passed
 
 
+@pytest.mark.parametrize("lengths", [[], [1], [3, 900, 1, 40]])
+def test_min_hashes_are_those_of_one_function_after_another(lengths):
+    keys = Ragged.of_lengths(np.random.default_rng(1).integers(0, 2**64, sum(lengths), np.uint64), lengths)
+    expected = [
+        (function, *min((key * factor % 2**64, key) for key in keys[row].tolist()))
+        for function, factor in enumerate((scrambled(np.arange(1, 301)) | 1).tolist())
+        for row in range(len(keys))
+    ]
+    parts = (np.broadcast_arrays(*part) for part in min_hashes(keys, 300))
+    assert [line for part in parts for line in zip(*(column.ravel().tolist() for column in part))] == expected
+
+
 def test_a_shared_template_loses_no_match(spark):
     random = Random(16)
     template = prose(random, 20)
