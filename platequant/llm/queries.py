@@ -13,7 +13,7 @@ from platequant.llm.jaccard_join import similarity_components
 from platequant.llm.language_id import identify_languages, train_language_model
 from platequant.llm.main_text import extract_main_text
 from platequant.llm.packing import pack_pieces
-from platequant.llm.secret_scan import PATTERNS, find_secrets
+from platequant.llm.secret_scan import KINDS, PATTERNS, find_secrets
 from platequant.llm.suffix_dedup import remove_repeated_passages
 from platequant.llm.token_counts import count_tokens, read_unigram_scores
 from platequant.llm.token_ids import tokenize_pieces
@@ -85,13 +85,21 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each document, the number and the digest of its findings by pattern, and all its ``kind:start:end``."""
+    """For each document, the number and the digest of its findings by pattern, and all its ``kind:start:end``.
+
+    A pattern's span is its whole match, so that of an assignment starts at the word before the value.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))
 
+    def span(finding: Column) -> Column:
+        start, place = finding["start"] - finding["lead_in"], F.array_position(F.lit(list(KINDS)), finding["kind"])
+        return F.struct(*named(start=start, place=place, end=finding["end"], kind=finding["kind"]))
+
     def listed(findings: Column) -> Column:
-        return F.array_join(F.transform(findings, lambda f: F.concat_ws(":", f["kind"], f["start"], f["end"])), ",")
+        spans = F.sort_array(F.transform(findings, span))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     counts = {f"n_{kind}": F.size(of_kinds(kind)).cast("bigint") for kind in PATTERNS}
     digests = named(**counts, base_sha256=F.sha2(listed(of_kinds(*PATTERNS)), 256), spans=listed(F.col("findings")))
