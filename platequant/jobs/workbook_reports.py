@@ -24,11 +24,11 @@ from platequant.reports.names import report_path
 from platequant.reports.reader import read_reports_of
 from platequant.reports.writer import LINE_ORDER, report_lines, reports_in
 from platequant.sources.files import FILES_PER_TASK, FileDelivery
-from platequant.sources.folders import list_folder, read_listed
+from platequant.sources.folders import list_folder
 from platequant.sources.hadoop_files import deliver_through_spark, tasks_can_open
 from platequant.sources.keyed_table import KeyedTable
 from platequant.sources.paths import make_folder, qualified
-from platequant.sources.workbooks import ENDING, decode_workbooks, workbook_files, workbook_readings
+from platequant.sources.workbooks import ENDING, decode_listed, workbook_files, workbook_readings
 
 WITHDRAWN = b"Withdrawn: this plate's workbook no longer gives a report.\n"
 
@@ -114,8 +114,8 @@ class ReportJob:
         return n_files
 
     def _deliver_wave(self, paths: DataFrame, run_no: int, results: KeyedTable | None) -> None:
-        files = read_listed(paths, self.input_folder, ENDING)
-        decoded = decode_workbooks(files, self.config.sheet, require_dye=self.method == "corrected").drop("content")
+        require_dye = self.method == "corrected"
+        decoded = decode_listed(paths, self.input_folder, self.config.sheet, require_dye=require_dye).drop("content")
         with cached(decoded):
             analysis = METHODS[self.method](workbook_readings(decoded), self.config)
             with analysis.flagged.cached():

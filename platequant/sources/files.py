@@ -11,7 +11,7 @@ import os
 import posixpath
 import uuid
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import suppress
 from functools import partial
 from itertools import islice
@@ -31,12 +31,14 @@ STAGING_FOLDER = "_staging"
 BY_PRODUCT = rf"(^|/)({STAGING_FOLDER}/\w+(\.part$|/)|\.[^/]+\.crc$)"
 LISTED_PER_TASK = 20_000
 FILES_PER_TASK = 5000
-_BATCH_BYTES = 16 << 20
+BATCH_BYTES = 16 << 20
 
 _FILE = [("path", pa.string()), ("modified_at", pa.timestamp("us"))]
 LISTING = pa.schema([*_FILE, ("n_bytes", pa.int64()), ("is_folder", pa.bool_())])
 CONTENTS = pa.schema([*_FILE, ("content", pa.binary())])
 
+FileHandler = Callable[[Iterable[dict]], Iterator[pa.RecordBatch]]
+
 
 def spark_schema(schema: pa.Schema) -> StructType:
     """The Spark schema of the Arrow batches that a task yields."""
@@ -115,21 +117,37 @@ def share_out(listing: DataFrame, name: str = "path") -> DataFrame:
     return listing.select(name).repartition(max(1, min(n_files, cores), n_files // FILES_PER_TASK), name)
 
 
-def _load(folder: str, ending: str, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _load(folder: str, ending: str, paths: Iterable[str]) -> Iterator[dict]:
     filesystem, root = open_folder(folder)
-    files, size = [], 0
-    for path in column_values(batches, "path"):
+    for path in paths:
         info = filesystem.get_file_info(f"{root}/{path}")
         if path.endswith(ending):
             with filesystem.open_input_file(info.path) as stream:
-                files.append({**_describe(path, info), "content": stream.read()})
-            size += info.size
+                content = stream.read()
+            yield {**_describe(path, info), "content": content}
         else:
-            files.append(_describe(path, info) if info.is_file else {"path": path})
-        if size >= _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(files, CONTENTS)
-            files, size = [], 0
-    yield pa.RecordBatch.from_pylist(files, CONTENTS)
+            yield _describe(path, info) if info.is_file else {"path": path}
+
+
+def _in_batches(files: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    batch, size = [], 0
+    for file in files:
+        batch.append(file)
+        size += len(file.get("content", b""))
+        if size >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(batch, CONTENTS)
+            batch, size = [], 0
+    yield pa.RecordBatch.from_pylist(batch, CONTENTS)
+
+
+def map_files(listing: DataFrame, folder: str, ending: str, handle: FileHandler, schema: pa.Schema) -> DataFrame:
+    """What ``handle`` makes of the rows of ``read_files``, which it gets one at a time in the task that reads them."""
+    load = partial(_load, qualified(listing.sparkSession, folder), ending)
+
+    def handled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return handle(load(column_values(batches, "path")))
+
+    return share_out(listing).mapInArrow(handled, spark_schema(schema))
 
 
 def read_files(listing: DataFrame, folder: str, ending: str = "") -> DataFrame:
@@ -138,8 +156,7 @@ def read_files(listing: DataFrame, folder: str, ending: str = "") -> DataFrame:
     Files without the given ``ending`` are never opened and have no content. They may be gigabytes of raw
     instrument data, or temporary files that are gone by now.
     """
-    load = partial(_load, qualified(listing.sparkSession, folder), ending)
-    return share_out(listing).mapInArrow(load, spark_schema(CONTENTS))
+    return map_files(listing, folder, ending, _in_batches, CONTENTS)
 
 
 class FileDelivery:

@@ -14,8 +14,9 @@ from platequant.config import DEFAULT_ASSAY
 from platequant.functions.text import parse_count, parse_number
 from platequant.plans.workspace import scratch_table
 from platequant.schemas import READING_COLUMNS
-from platequant.sources.files import spark_schema
+from platequant.sources.files import BATCH_BYTES, map_files, spark_schema
 from platequant.sources.folders import list_folder, read_listed
+from platequant.sources.hadoop_files import tasks_can_open
 from platequant.sources.xlsx import MissingSheet, SheetColumns, UnreadableWorkbook
 
 ENDING = ".xlsx"
@@ -78,16 +79,22 @@ def _examine(columns: SheetColumns, require_dye: bool) -> dict:
     return {"status": "OK", "has_dye": has_dye, "n_rows": n_rows, "rows": first, "content": None}
 
 
+def _decode_files(sheet: str, require_dye: bool, files: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    """A batch is limited in sheet rows, and in the bytes that faulty files keep. A file without rows counts as one."""
+    decoded, n_rows, n_bytes = [], 0, 0
+    for part in (part for file in files for part in _decode_file(file, sheet, require_dye)):
+        decoded.append(part)
+        n_rows += len(part.get("rows", ())) or 1
+        n_bytes += len(part.get("content") or b"")
+        if n_rows >= _BATCH_ROWS or n_bytes >= BATCH_BYTES:
+            yield pa.RecordBatch.from_pylist(decoded, _DECODED)
+            decoded, n_rows, n_bytes = [], 0, 0
+    yield pa.RecordBatch.from_pylist(decoded, _DECODED)
+
+
 def _decode(sheet: str, require_dye: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        decoded, n_rows = [], 0
-        for part in (part for file in batch.to_pylist() for part in _decode_file(file, sheet, require_dye)):
-            decoded.append(part)
-            n_rows += len(part.get("rows", ()))
-            if n_rows >= _BATCH_ROWS:
-                yield pa.RecordBatch.from_pylist(decoded, _DECODED)
-                decoded, n_rows = [], 0
-        yield pa.RecordBatch.from_pylist(decoded, _DECODED)
+    files = (batch.slice(row, 1).to_pylist()[0] for batch in batches for row in range(len(batch)))
+    return _decode_files(sheet, require_dye, files)
 
 
 def decode_workbooks(files: DataFrame, sheet: str = DEFAULT_ASSAY.sheet, *, require_dye: bool = False) -> DataFrame:
@@ -101,6 +108,18 @@ def decode_workbooks(files: DataFrame, sheet: str = DEFAULT_ASSAY.sheet, *, requ
     return files.select("path", "modified_at", "content").mapInArrow(decode, spark_schema(_DECODED))
 
 
+def decode_listed(
+    listing: DataFrame, folder: str, sheet: str = DEFAULT_ASSAY.sheet, *, require_dye: bool = False
+) -> DataFrame:
+    """``decode_workbooks`` for each file of a folder that ``listing`` names.
+
+    A task that can open the folder decodes each file before it reads the next, so it never holds its whole share.
+    """
+    if tasks_can_open(listing.sparkSession, folder):
+        return map_files(listing, folder, ENDING, partial(_decode_files, sheet, require_dye), _DECODED)
+    return decode_workbooks(read_listed(listing, folder, ENDING), sheet, require_dye=require_dye)
+
+
 def normalize(raw: DataFrame) -> DataFrame:
     """Type sheet text as readings. A cell without a finite number, such as ``No Call``, becomes null."""
     return raw.withColumns({"conc": parse_number("conc"), "droplets": parse_count("droplets")}).select(*READING_COLUMNS)
