@@ -147,7 +147,7 @@ def rejected_files(decoded: DataFrame) -> DataFrame:
 
 def decode_folder(spark: SparkSession, folder: str, sheet: str = DEFAULT_ASSAY.sheet) -> DataFrame:
     """``decode_workbooks`` for every file of a folder and its subfolders."""
-    return decode_workbooks(read_listed(list_folder(spark, folder), folder, ENDING), sheet)
+    return decode_listed(list_folder(spark, folder), folder, sheet)
 
 
 def read_workbooks(spark: SparkSession, folder: str, sheet: str = DEFAULT_ASSAY.sheet) -> DataFrame:

@@ -8,6 +8,7 @@ import uuid
 import pyarrow as pa
 import pytest
 
+from platequant.jobs.workbook_intake import scan_folder
 from platequant.jobs.workbook_reports import ReportJob
 from platequant.sources.workbooks import HEADERS
 from tests.builders import CONTROL, plate, read_reports, workbook, write_files
@@ -50,3 +51,8 @@ def test_a_report_run_holds_few_workbooks_at_once(spark, exports, tmp_path, peak
     job = ReportJob(spark, exports, str(tmp_path))
     assert job.run() == len(read_reports(job.reports_folder)) == N_FILES
     assert peak_bytes() < 10 * FILE_BYTES
+
+
+def test_a_scan_holds_few_workbooks_at_once(spark, exports, tmp_path, peak_bytes):
+    assert scan_folder(spark, exports, str(tmp_path)).count() == N_FILES * len(plate(CONTROL))
+    assert peak_bytes() < 10 * FILE_BYTES
