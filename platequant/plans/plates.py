@@ -3,10 +3,14 @@
 A real plate has a few hundred readings, so partitioning by ``plate_id`` once serves every window and
 aggregate of the analysis. But a reused id or a runaway loader can put any number of rows under one id.
 Such plates are found by a count and take the same steps spread over the whole cluster.
+
+The same count sets the number of tasks. Spark would size them by the compressed bytes of the shuffle, whereas a
+task holds its rows uncompressed, and once for each sort of the analysis.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
@@ -20,6 +24,8 @@ from platequant.plans.workspace import cached
 
 MAX_PLATE_ROWS_SETTING = "spark.platequant.maxPlateRowsPerTask"
 DEFAULT_MAX_PLATE_ROWS = 50_000
+TASK_READINGS_SETTING = "spark.platequant.readingsPerTask"
+DEFAULT_TASK_READINGS = 400_000
 
 Step = Callable[[DataFrame, Grouping], DataFrame]
 
@@ -35,6 +41,16 @@ def count_rows(rows: DataFrame) -> tuple[int, int]:
     return total or 0, largest or 0
 
 
+def partition_by_plate(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal out whole plates so that more rows make more tasks, not larger ones, and every core gets as many."""
+    spark = rows.sparkSession
+    n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_READINGS_SETTING, str(DEFAULT_TASK_READINGS))))
+    if n_tasks <= 1:
+        return rows.repartition("plate_id")
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(math.ceil(n_tasks / cores) * cores, "plate_id")
+
+
 @dataclass(frozen=True)
 class Plates:
     """Rows of many plates, in parts that each hold whole plates and know which grouping suits them.
@@ -50,11 +66,12 @@ class Plates:
     def of(cls, rows: DataFrame) -> Plates:
         """Set the oversized plates apart. Runs one job, which counts rows per plate before it shuffles."""
         limit = max_rows_per_task(rows.sparkSession)
-        _, largest = count_rows(rows)
+        n_rows, largest = count_rows(rows)
         if largest <= limit:
-            return cls(((rows.repartition("plate_id"), WINDOWED),), largest)
+            return cls(((partition_by_plate(rows, n_rows), WINDOWED),), largest)
         oversized = KeySet(rows.groupBy("plate_id").count().where(f"count > {limit}").select("plate_id"))
-        return cls(((oversized.drop(rows).repartition("plate_id"), WINDOWED), (oversized.keep(rows), SPREAD)), largest)
+        ordinary = partition_by_plate(oversized.drop(rows), n_rows)
+        return cls(((ordinary, WINDOWED), (oversized.keep(rows), SPREAD)), largest)
 
     def map(self, step: Step) -> Plates:
         """Apply a step in which no plate affects another."""
