@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from platequant.plans.grouping import WINDOWED
 from platequant.plans.plates import MAX_PLATE_ROWS_SETTING, TASK_READINGS_SETTING, Plates
-from platequant.queries import analysis
+from platequant.queries import analysis, methods
 from tests.comparison import assert_same_rows
 
 TASK_READINGS = 4000
 
 QUERIES = [
     analysis.mispaired_wells,
+    methods.bootstrap_ratio_intervals,
 ]
 
 
