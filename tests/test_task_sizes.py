@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platequant.plans.grouping import WINDOWED
 from platequant.plans.plates import MAX_PLATE_ROWS_SETTING, TASK_READINGS_SETTING, Plates
-from platequant.queries import analysis, calibration, methods
+from platequant.queries import analysis, archive, calibration, methods
 from tests.comparison import assert_same_rows
 
 TASK_READINGS = 4000
@@ -17,6 +17,7 @@ QUERIES = [
     methods.bootstrap_ratio_intervals,
     methods.low_droplet_exclusion_impact,
     calibration.rerun_agreement,
+    archive.result_revision_history,
 ]
 
 
