@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from platequant.plans.grouping import WINDOWED
 from platequant.plans.plates import MAX_PLATE_ROWS_SETTING, TASK_READINGS_SETTING, Plates
-from platequant.queries import analysis, archive, calibration, methods
+from platequant.queries import analysis, archive, calibration, methods, patients
 from tests.comparison import assert_same_rows
 
 TASK_READINGS = 4000
@@ -19,6 +19,7 @@ QUERIES = [
     calibration.rerun_agreement,
     archive.result_revision_history,
     methods.version_comparison,
+    patients.released_result_recall,
 ]
 
 
