@@ -21,6 +21,7 @@ QUERIES = [
     methods.version_comparison,
     patients.released_result_recall,
     methods.denominator_swap_audit,
+    patients.next_result_forecast,
 ]
 
 
