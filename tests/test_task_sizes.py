@@ -25,6 +25,7 @@ QUERIES = [
     patients.sustained_deep_response,
     patients.time_to_major_response,
     patients.treatment_milestones,
+    patients.patient_response_kinetics,
 ]
 
 
