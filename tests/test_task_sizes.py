@@ -28,6 +28,7 @@ QUERIES = [
     patients.patient_response_kinetics,
     patients.patient_trends,
     patients.response_loss_alerts,
+    patients.sample_swap_suspects,
 ]
 
 
