@@ -17,6 +17,7 @@ from platequant.functions.columns import named, timestamp_literal
 from platequant.operators.changes import valid_changes
 from platequant.operators.channels import clean_readings
 from platequant.plans.keys import KeySet, salted_lookup
+from platequant.plans.plates import deal_rows
 from platequant.plans.sequences import following, place, previous, total_before, with_running
 from platequant.plans.workspace import scratch_table
 from platequant.schemas import PLATE, READING_COLUMNS, ROW, SAMPLE
@@ -76,10 +77,19 @@ def _sheets(readings: DataFrame, edits: DataFrame, states: DataFrame, n_states:
     events = numbered.select(*originals.columns, "change_id").unionByName(originals, allowMissingColumns=True)
     followed = with_running(events.distinct(), ROW, ["state_no", "change_id"], successor=following("state_no"))
     held = followed.where("op = 'upsert' AND successor.state_no IS DISTINCT FROM state_no")
-    span = "sequence(state_no, coalesce(successor.state_no, n_states) - 1)"
+    return _copy_into_states(scratch_table(salted_lookup(held, n_states, "plate_id", "row_no")))
+
+
+def _copy_into_states(held: DataFrame) -> DataFrame:
+    """Each row once for every state in which it holds.
+
+    A task may have to sort all the copies that it makes for the next shuffle, so they set the number of tasks.
+    """
+    end = "coalesce(successor.state_no, n_states)"
+    (n_copies,) = held.selectExpr(f"sum({end} - state_no)").first()
     return (
-        scratch_table(salted_lookup(held, n_states, "plate_id", "row_no"))
-        .withColumn("state_no", F.explode(F.expr(span)))
+        deal_rows(held, n_copies or 0, *ROW)
+        .withColumn("state_no", F.expr(f"explode(sequence(state_no, {end} - 1))"))
         .withColumn("plate_id", F.concat_ws(":", "state_no", "plate_id"))
         .select(*READING_COLUMNS)
     )

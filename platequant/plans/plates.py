@@ -41,14 +41,19 @@ def count_rows(rows: DataFrame) -> tuple[int, int]:
     return total or 0, largest or 0
 
 
-def partition_by_plate(rows: DataFrame, n_rows: int) -> DataFrame:
-    """Deal out whole plates so that more rows make more tasks, not larger ones, and every core gets as many."""
+def deal_rows(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """Partition by ``keys`` so that a greater ``n_rows`` makes more tasks, not larger ones, as many for every core."""
     spark = rows.sparkSession
     n_tasks = math.ceil(n_rows / int(spark.conf.get(TASK_READINGS_SETTING, str(DEFAULT_TASK_READINGS))))
     if n_tasks <= 1:
-        return rows.repartition("plate_id")
+        return rows.repartition(*keys)
     cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(math.ceil(n_tasks / cores) * cores, "plate_id")
+    return rows.repartition(math.ceil(n_tasks / cores) * cores, *keys)
+
+
+def partition_by_plate(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Deal out whole plates so that more rows make more tasks, not larger ones, and every core gets as many."""
+    return deal_rows(rows, n_rows, "plate_id")
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from platequant.analytics.revisions import result_history
 from platequant.plans.grouping import WINDOWED
 from platequant.plans.plates import MAX_PLATE_ROWS_SETTING, TASK_READINGS_SETTING, Plates
 from platequant.queries import analysis, archive, calibration, methods, patients
@@ -55,6 +56,25 @@ def test_tasks_do_not_grow_with_the_readings(small_tasks, n_rows, first_plate_ro
     assert _largest_task(plates) < 1.5 * TASK_READINGS
 
 
+def test_the_states_of_a_much_edited_plate_are_built_in_small_tasks(small_tasks, monkeypatch):
+    n_rows, n_edits = 200, 100
+    cells = ("'p' AS plate_id", "id AS row_no", "'A01' AS well", "'S' AS sample", "'FAM' AS target", "'FAM' AS dye")
+    sheet = small_tasks.range(n_rows).selectExpr(*cells, "double(id) AS conc", "15000L AS droplets")
+    changes = sheet.where(f"row_no < {n_edits}").selectExpr(
+        "*", "row_no AS change_id", "cast(timestamp_seconds(row_no) AS timestamp_ntz) AS changed_at", "'upsert' AS op"
+    )
+    task_rows, deal = [], Plates.of
+
+    def recorded(rows):
+        task_rows.extend(count for _, count in rows.groupBy(F.spark_partition_id()).count().collect())
+        return deal(rows)
+
+    monkeypatch.setattr(Plates, "of", recorded)
+    result_history(sheet, changes)
+    assert sum(task_rows) == n_rows * (n_edits + 1)
+    assert max(task_rows) < 1.5 * TASK_READINGS
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_a_query_gives_the_same_rows_from_small_tasks(spark, small_tasks, data_dir, monkeypatch, query):
     expected = query(spark, data_dir).toArrow()
